@@ -1,0 +1,166 @@
+"""The arithmetic of the forecast networks, as it runs inside a task on one mini-batch.
+
+A layer's ``start`` draws its weights. Its ``run`` returns its output together with a function that
+maps the output's gradient to the gradients of the input and of the weights. ``rng`` is ``None``
+outside training.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import numpy as np
+from numpy.random import Generator
+
+Weights = list[np.ndarray]
+Traced = tuple[np.ndarray, Callable[[np.ndarray], tuple[np.ndarray, Weights]]]
+
+
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(0.5 * x)
+
+
+def _glorot(rng: Generator, inputs: int, outputs: int) -> np.ndarray:
+    return rng.uniform(-1, 1, (inputs, outputs)) * np.sqrt(6 / (inputs + outputs))
+
+
+def _rows(x: np.ndarray) -> np.ndarray:
+    return x.reshape(-1, x.shape[-1])
+
+
+def _swish(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    gate = _sigmoid(x)
+    value = x * gate
+    return value, value + gate * (1 - value)
+
+
+def _elu(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    slope = np.exp(np.minimum(x, 0))
+    return np.maximum(x, slope - 1), slope
+
+
+def _leaky_relu(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    slope = 0.6 + 0.4 * np.sign(x)
+    return x * slope, slope
+
+
+# Each activation returns its values and its slopes.
+ACTIVATIONS = {
+    "linear": lambda x: (x, 1),
+    "relu": lambda x: (np.maximum(x, 0), x > 0),
+    "leaky_relu": _leaky_relu,
+    "elu": _elu,
+    "swish": _swish,
+}
+
+
+@dataclass(frozen=True)
+class Dense:
+    """A fully connected layer over the last axis, with its activation and dropout."""
+
+    inputs: int
+    units: int
+    activation: str = "linear"
+    dropout: float = 0.0
+
+    def start(self, rng: Generator) -> Weights:
+        return [_glorot(rng, self.inputs, self.units), np.zeros(self.units)]
+
+    def run(self, weights: Weights, x: np.ndarray, rng: Generator | None) -> Traced:
+        matrix, bias = weights
+        output, slope = ACTIVATIONS[self.activation](x @ matrix + bias)
+        if rng and self.dropout:
+            kept = rng.random(output.shape, np.float32) >= self.dropout
+            factor = kept * np.float32(1 / (1 - self.dropout))
+            output, slope = output * factor, slope * factor
+
+        def back(gradient: np.ndarray) -> tuple[np.ndarray, Weights]:
+            inner = gradient * slope
+            return inner @ matrix.T, [_rows(x).T @ _rows(inner), _rows(inner).sum(axis=0)]
+
+        return output, back
+
+
+@dataclass(frozen=True)
+class Recurrent:
+    """A long short-term memory that reads (rows, visits, inputs) and returns its last state."""
+
+    inputs: int
+    units: int
+
+    def start(self, rng: Generator) -> Weights:
+        open_forget_gate = np.repeat([0.0, 1.0, 0.0, 0.0], self.units)
+        return [_glorot(rng, self.inputs + self.units, 4 * self.units), open_forget_gate]
+
+    def run(self, weights: Weights, x: np.ndarray, rng: Generator | None) -> Traced:
+        matrix, bias = weights
+        state = memory = np.zeros((len(x), self.units), x.dtype)
+        trace = []
+        for visit in x.swapaxes(0, 1):
+            seen = np.concatenate([visit, state], axis=1)
+            raw = (seen @ matrix + bias).reshape(len(x), 4, -1).swapaxes(0, 1)
+            (write, keep, read), news = _sigmoid(raw[:3]), np.tanh(raw[3])
+            before, memory = memory, keep * memory + write * news
+            recalled = np.tanh(memory)
+            state = read * recalled
+            trace.append((seen, write, keep, read, news, before, recalled))
+
+        def back(to_state: np.ndarray) -> tuple[np.ndarray, Weights]:
+            to_memory, to_matrix, to_bias, to_visits = 0, 0, 0, []
+            for seen, write, keep, read, news, before, recalled in reversed(trace):
+                to_memory = to_memory + to_state * read * (1 - recalled**2)
+                to_gates = [
+                    to_memory * news * write * (1 - write),
+                    to_memory * before * keep * (1 - keep),
+                    to_state * recalled * read * (1 - read),
+                    to_memory * write * (1 - news**2),
+                ]
+                to_raw = np.concatenate(to_gates, axis=1)
+                to_matrix, to_bias = to_matrix + seen.T @ to_raw, to_bias + to_raw.sum(axis=0)
+                to_seen = to_raw @ matrix.T
+                to_visits.append(to_seen[:, : self.inputs])
+                to_state, to_memory = to_seen[:, self.inputs :], to_memory * keep
+            return np.stack(to_visits[::-1], axis=1), [to_matrix, to_bias]
+
+        return state, back
+
+
+@dataclass(frozen=True)
+class Attention:
+    """The latest of (rows, visits, units) attends to all visits and adds what it finds to itself."""
+
+    visits: int
+    units: int
+    heads: int
+
+    def start(self, rng: Generator) -> Weights:
+        positions = 0.05 * rng.standard_normal((self.visits, self.units))
+        return [positions, _glorot(rng, self.units, 3 * self.units)]
+
+    def run(self, weights: Weights, x: np.ndarray, rng: Generator | None) -> Traced:
+        positions, matrix = weights
+        placed = x + positions
+        projected = (_rows(placed) @ matrix).reshape(len(x), self.visits, 3, self.heads, -1)
+        query, keys, values = projected[:, -1:, 0], projected[:, :, 1], projected[:, :, 2]
+        sharpness = (self.units // self.heads) ** -0.5
+        match = sharpness * (query * keys).sum(axis=-1, keepdims=True)
+        focus = np.exp(match - match.max(axis=1, keepdims=True))
+        focus /= focus.sum(axis=1, keepdims=True)
+
+        def back(gradient: np.ndarray) -> tuple[np.ndarray, Weights]:
+            to_found = gradient.reshape(query.shape)
+            to_focus = (to_found * values).sum(axis=-1, keepdims=True)
+            to_match = sharpness * focus * (to_focus - (focus * to_focus).sum(1, keepdims=True))
+            to_projected = np.zeros_like(projected)
+            to_projected[:, -1, 0] = (to_match * keys).sum(axis=1)
+            to_projected[:, :, 1], to_projected[:, :, 2] = to_match * query, focus * to_found
+            flat = to_projected.reshape(-1, 3 * self.units)
+            to_placed = (flat @ matrix.T).reshape(x.shape)
+            to_placed[:, -1] += gradient
+            return to_placed, [to_placed.sum(axis=0), _rows(placed).T @ flat]
+
+        return placed[:, -1] + (focus * values).sum(axis=1).reshape(len(x), -1), back
+
+
+Layer = Dense | Recurrent | Attention

@@ -1,0 +1,172 @@
+"""Passes over sharded examples, for the models that MLlib does not have.
+
+A task turns its shard into a few vectors whose length is set by the model and not by the data.
+Spark adds those up by model, so no row ever leaves the executors.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from leafcast.domain import VISIT
+from leafcast.models.examples import FORECASTS, Examples
+
+# At most this many vectors are added in one group; more shards are added up in several steps.
+FAN_IN = 64
+
+_VECTORS = "model_no int, shard int, vector binary"
+
+
+@dataclass(frozen=True)
+class Shard:
+    """Rows of one data set as arrays. ``fold`` is -1 for rows that lie in no fold."""
+
+    dataset: int
+    fold: np.ndarray
+    features: np.ndarray
+    target: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table) -> Shard:
+        """The arrays of a non-empty Arrow table of examples."""
+        return cls(
+            rows["dataset"][0].as_py(),
+            rows["fold_no"].fill_null(-1).to_numpy(),
+            rows["features"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1),
+            rows["target"].to_numpy(),
+        )
+
+
+@dataclass(frozen=True)
+class Split:
+    """A data set without one fold, and the ranges that scale those training rows to 0-1.
+
+    ``low`` and ``high`` hold one entry per feature and a last one for the target.
+    """
+
+    dataset: int
+    left_out: int
+    low: np.ndarray
+    high: np.ndarray
+
+    @property
+    def n_features(self) -> int:
+        """The number of features."""
+        return len(self.low) - 1
+
+    @property
+    def width(self) -> np.ndarray:
+        """Each column's range, 1 where it is constant."""
+        return np.where(self.high > self.low, self.high - self.low, 1.0)
+
+    def scale(self, features: np.ndarray) -> np.ndarray:
+        """Features on the training rows' scale."""
+        return ((features - self.low[:-1]) / self.width[:-1]).astype(np.float32)
+
+    def training_rows(self, shard: Shard) -> tuple[np.ndarray, np.ndarray]:
+        """The scaled features and targets that a model may learn from, in its data set's shard."""
+        rows = shard.fold != self.left_out
+        target = (shard.target[rows] - self.low[-1]) / self.width[-1]
+        return self.scale(shard.features[rows]), target.astype(np.float32)
+
+
+@dataclass(frozen=True)
+class Fitted:
+    """A trained model: ``predict`` maps its split's scaled features to scaled targets."""
+
+    name: str
+    split: Split
+    predict: Callable[[np.ndarray], np.ndarray]
+
+    def forecast(self, rows: pa.RecordBatch) -> pa.RecordBatch:
+        """The ``FORECASTS`` columns for some examples of the model's data set."""
+        split, shard = self.split, Shard.of(pa.Table.from_batches([rows]))
+        scaled = self.predict(split.scale(shard.features)).astype(float)
+        return pa.record_batch(
+            {
+                **{name: rows[name] for name in ("dataset", *VISIT, "fold_no")},
+                "left_out": np.full(len(rows), split.left_out, np.int32),
+                "actual": shard.target,
+                "model_name": pa.repeat(self.name, len(rows)),
+                "predicted": split.low[-1] + split.width[-1] * scaled,
+            }
+        )
+
+
+def scaled_splits(examples: Examples, splits: Iterable[tuple[int, int]]) -> list[Split]:
+    """The ranges of each (data set, fold) that has training rows, all from one aggregation."""
+    values = F.posexplode(F.array_append("features", F.col("target"))).alias("at", "value")
+    extremes = (
+        examples.rows.select("dataset", F.coalesce("fold_no", F.lit(-1)).alias("fold"), values)
+        .groupBy("dataset", "fold", "at")
+        .agg(F.min("value").alias("low"), F.max("value").alias("high"))
+        .toArrow()
+        .to_pandas()
+    )
+    scaled = []
+    for dataset, left_out in splits:
+        rows = extremes[(extremes["dataset"] == dataset) & (extremes["fold"] != left_out)]
+        if len(rows):
+            columns = rows.groupby("at")
+            low, high = columns["low"].min().to_numpy(), columns["high"].max().to_numpy()
+            scaled.append(Split(dataset, left_out, low, high))
+    return scaled
+
+
+def sum_over_shards(
+    shards: DataFrame,
+    work: Callable[[Shard], Iterable[tuple[int, np.ndarray]]],
+    dtype: type = np.float64,
+    fan_in: int = FAN_IN,
+) -> dict[int, np.ndarray]:
+    """Add up, by model number, the vectors that ``work`` yields for each shard.
+
+    Vectors are added in shard order, so the sums are the same on every run.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (batches := list(batches)):
+            return
+        shard_no = TaskContext.get().partitionId()
+        for model_no, vector in work(Shard.of(pa.Table.from_batches(batches))):
+            numbers = [pa.array([number], pa.int32()) for number in (model_no, shard_no)]
+            payload = pa.array([vector.astype(dtype).tobytes()])
+            yield pa.record_batch([*numbers, payload], ["model_no", "shard", "vector"])
+
+    def add(group: pa.Table) -> pa.Table:
+        vectors = [np.frombuffer(each.as_buffer(), dtype) for each in group.sort_by("shard")[2]]
+        return group.slice(0, 1).set_column(2, "vector", pa.array([sum(vectors).tobytes()]))
+
+    sums = shards.select("dataset", "fold_no", "features", "target").mapInArrow(run, _VECTORS)
+    remaining = shards.rdd.getNumPartitions()
+    while remaining > 1:
+        grouped = sums.withColumn("shard", (F.col("shard") / fan_in).cast("int"))
+        sums = grouped.groupBy("model_no", "shard").applyInArrow(add, _VECTORS)
+        remaining = -(-remaining // fan_in)
+    return {row["model_no"]: np.frombuffer(row["vector"], dtype) for row in sums.collect()}
+
+
+def forecast(examples: Examples, models: list[Fitted], everywhere: bool = False) -> DataFrame:
+    """Each model's forecasts for the fold it left out, in the target's units.
+
+    With ``everywhere``, a model forecasts its whole data set. The result has the ``FORECASTS``
+    columns.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            dataset, fold = batch["dataset"].to_numpy(), batch["fold_no"].fill_null(-1).to_numpy()
+            for model in models:
+                unseen = fold == model.split.left_out
+                wanted = (dataset == model.split.dataset) & (everywhere | unseen)
+                if wanted.any():
+                    yield model.forecast(batch.filter(pa.array(wanted)))
+
+    return examples.rows.mapInArrow(run, FORECASTS)

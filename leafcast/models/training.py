@@ -1,0 +1,144 @@
+"""Data-parallel training of many networks at once.
+
+An epoch is one Spark job. Every shard starts from a network's shared weights and trains on its own
+rows; the results are averaged, weighted by rows (local SGD; Stich, 2019). All networks of an
+experiment share that pass, so ten folds or 250 trials read the data no more often than one.
+Only the weights, whose size the architectures fix, go to and from the executors.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from leafcast.domain import SEED
+from leafcast.models.examples import Examples
+from leafcast.models.networks import Recipe
+from leafcast.models.passes import Fitted, Shard, Split, scaled_splits, sum_over_shards
+
+# Rows per shard at the small end. A shard has to be long enough for an epoch to make progress.
+NETWORK_GRAIN = 512
+
+# The one (data set, fold) of a plain hold-out.
+HOLD_OUT = ((0, 0),)
+
+# Every fifth training row is kept out of training to measure the validation loss.
+_VALIDATION_STRIDE = 5
+
+# What a shard reports ahead of its state: training rows and loss, validation rows and loss.
+_TALLIES = 4
+
+
+def _predict(recipe: Recipe, weights: np.ndarray, clip: bool, features: np.ndarray) -> np.ndarray:
+    forecasts = recipe.network.predict(weights, recipe.inputs(features))
+    return np.clip(forecasts, 0, 1) if clip else forecasts
+
+
+class Training:
+    """One network in training, with its losses per epoch and its best weights so far."""
+
+    def __init__(self, name: str, recipe: Recipe, split: Split, seed: int):
+        self.name, self.recipe, self.split, self.seed = name, recipe, split, seed
+        self.best_weights = recipe.network.start(np.random.default_rng(seed))
+        self.state = np.zeros((3, len(self.best_weights)), np.float32)
+        self.state[0] = self.best_weights
+        self.training_losses: list[float] = []
+        self.validation_losses: list[float] = []
+
+    @property
+    def epochs(self) -> int:
+        """The number of epochs trained."""
+        return len(self.training_losses)
+
+    @property
+    def best_loss(self) -> float:
+        """The least validation loss so far."""
+        return min(self.validation_losses, default=np.inf)
+
+    def is_done(self, epochs: int, patience: int | None) -> bool:
+        """Whether ``epochs`` epochs are validated, or the last ``patience`` brought no progress."""
+        losses = self.validation_losses
+        stalled = patience is not None and self.best_loss in losses[:-patience]
+        return stalled or len(losses) >= epochs
+
+    def work_on(self, shard: Shard, epochs: int) -> np.ndarray:
+        """In a task: validate the current weights on a shard, then train the next epoch on it."""
+        features, target = self.split.training_rows(shard)
+        recipe, inputs = self.recipe, self.recipe.inputs(features)
+        spare = np.arange(1, len(target) + 1) % _VALIDATION_STRIDE == 0
+        residuals = recipe.network.predict(self.state[0], inputs[spare]) - target[spare]
+        validation = [spare.sum(), recipe.loss(residuals)[0].sum()]
+        if self.epochs >= epochs:
+            return np.array([0, 0, *validation])
+        state, rng = self.state.copy(), np.random.default_rng([self.seed, self.epochs, len(target)])
+        loss = recipe.run_epoch(state, self.epochs, inputs[~spare], target[~spare], rng)
+        size = len(target) - int(spare.sum())
+        return np.concatenate([[size, loss, *validation], size * state.ravel()], dtype=np.float32)
+
+    def take(self, sums: np.ndarray, epochs: int, patience: int | None) -> None:
+        """Take in the sums of ``work_on`` over all shards."""
+        size, loss, n_validated, validation_loss = map(float, sums[:_TALLIES])
+        if len(self.validation_losses) < self.epochs:
+            score = validation_loss / n_validated if n_validated else self.training_losses[-1]
+            if score < self.best_loss:
+                self.best_weights = self.state[0]
+            self.validation_losses.append(score if np.isfinite(score) else np.inf)
+        if not self.is_done(epochs, patience):
+            self.state = (sums[_TALLIES:] / size).reshape(self.state.shape)
+            self.training_losses.append(loss / size)
+
+    def fitted(self, clip: bool = True) -> Fitted:
+        """The model with the best weights, by default clipped to the training targets' range."""
+        return Fitted(self.name, self.split, partial(_predict, self.recipe, self.best_weights, clip))
+
+    def history(self) -> list[dict[str, float]]:
+        """The losses of each epoch, for an experiment log."""
+        losses = zip(self.training_losses, self.validation_losses)
+        return [
+            {"epoch": epoch, "loss": loss, "validation_loss": validation_loss}
+            for epoch, (loss, validation_loss) in enumerate(losses, start=1)
+        ]
+
+
+def _work_on(
+    trainings: Sequence[Training], epochs: int, shard: Shard
+) -> Iterator[tuple[int, np.ndarray]]:
+    for number, training in enumerate(trainings):
+        if training.split.dataset == shard.dataset:
+            yield number, training.work_on(shard, epochs)
+
+
+def train(
+    shards: DataFrame, trainings: Sequence[Training], epochs: int, patience: int | None = None
+) -> None:
+    """Bring each training up to ``epochs`` epochs, or stop it after ``patience`` without progress.
+
+    A pass validates one epoch while it trains the next. Calling again with more epochs goes on
+    from where the trainings stand.
+    """
+    while active := [each for each in trainings if not each.is_done(epochs, patience)]:
+        sums = sum_over_shards(shards, partial(_work_on, active, epochs), np.float32)
+        for number, training in enumerate(active):
+            training.take(sums[number], epochs, patience)
+
+
+def train_recipes(
+    examples: Examples,
+    recipes: Mapping[str, Recipe],
+    epochs: int,
+    patience: int | None = None,
+    splits: Sequence[tuple[int, int]] = HOLD_OUT,
+) -> list[Training]:
+    """Train each named recipe, from a random start of its own, on each split that has rows."""
+    trainings = [
+        Training(name, recipe, split, SEED + number)
+        for split in scaled_splits(examples, splits)
+        for number, (name, recipe) in enumerate(recipes.items())
+    ]
+    if trainings:
+        with examples.sharded(sorted(examples.sizes), NETWORK_GRAIN) as shards:
+            train(shards, trainings, epochs, patience)
+    return trainings

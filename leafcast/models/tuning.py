@@ -1,0 +1,95 @@
+"""Random search over feed-forward networks with successive halving (Jamieson and Talwalkar, 2016).
+
+All trials train side by side in the same passes. Every trial gets a few epochs, and only the best
+of each batch size go on to more.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+
+from leafcast.models.examples import Examples
+from leafcast.models.networks import Recipe, feed_forward, log_cosh_loss
+from leafcast.models.passes import scaled_splits
+from leafcast.models.training import HOLD_OUT, NETWORK_GRAIN, Training, train
+
+# The search space. A layer's width is a multiple of the number of features.
+DEPTHS = (2, 3, 4, 5, 6)
+WIDTH_FACTORS = (1, 2, 3, 4, 5, 6)
+DROPOUTS = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6)
+LEARNING_RATES = (0.00005, 0.0001, 0.0005, 0.0008, 0.001, 0.002)
+
+# For each number of epochs, the share of the trials that is trained that far.
+HALVING = {2: 1.0, 6: 0.2, 20: 0.04}
+
+
+@dataclass(frozen=True)
+class Trial:
+    """One point of the search space."""
+
+    batch_size: int
+    trial_no: int
+    widths: tuple[int, ...]
+    dropout: float
+    learning_rate: float
+
+    @classmethod
+    def draw(cls, batch_size: int, trial_no: int, n_features: int, seed: int) -> Trial:
+        """A random trial, the same for the same arguments."""
+        rng = np.random.default_rng([seed, batch_size, trial_no])
+        widths = n_features * rng.choice(WIDTH_FACTORS, rng.choice(DEPTHS))
+        dropout, learning_rate = float(rng.choice(DROPOUTS)), float(rng.choice(LEARNING_RATES))
+        return cls(batch_size, trial_no, tuple(widths.tolist()), dropout, learning_rate)
+
+    def recipe(self, n_features: int) -> Recipe:
+        """The network that the trial stands for."""
+        network = feed_forward(n_features, self.widths, "swish", self.dropout)
+        return Recipe(network, log_cosh_loss, self.learning_rate, self.batch_size)
+
+
+def _leaders(trials: Mapping[Trial, Training], count: int) -> dict[Trial, Training]:
+    """The ``count`` trials of each batch size with the least validation loss."""
+    by_batch_size: dict[int, list[Trial]] = {}
+    for trial in sorted(trials, key=lambda trial: trials[trial].best_loss):
+        by_batch_size.setdefault(trial.batch_size, []).append(trial)
+    return {trial: trials[trial] for ranked in by_batch_size.values() for trial in ranked[:count]}
+
+
+def search_networks(
+    examples: Examples,
+    batch_sizes: Sequence[int],
+    n_trials: int,
+    halving: Mapping[int, float],
+    seed: int,
+) -> tuple[dict[Trial, Training], dict[Trial, Training]]:
+    """All trials with their trainings, and each batch size's best trial trained anew.
+
+    The held-out fold plays no part in the search.
+    """
+    splits = scaled_splits(examples, HOLD_OUT)
+    if not splits:
+        return {}, {}
+    (split,) = splits
+
+    def start(trial: Trial, attempt: int) -> Training:
+        name = f"{trial.batch_size}/{trial.trial_no}"
+        return Training(name, trial.recipe(split.n_features), split, seed + attempt)
+
+    drawn = [
+        Trial.draw(batch_size, trial_no, split.n_features, seed)
+        for batch_size in batch_sizes
+        for trial_no in range(1, n_trials + 1)
+    ]
+    trials = running = {trial: start(trial, attempt=0) for trial in drawn}
+    stages = sorted((int(epochs), share) for epochs, share in halving.items())
+    with examples.sharded([split.dataset], NETWORK_GRAIN) as shards:
+        for epochs, share in stages:
+            running = _leaders(running, math.ceil(share * n_trials))
+            train(shards, list(running.values()), epochs)
+        winners = {trial: start(trial, attempt=1) for trial in _leaders(running, 1)}
+        train(shards, list(winners.values()), epochs=stages[-1][0])
+    return trials, winners

@@ -1,0 +1,165 @@
+"""Ward's merge tree over the divergences between all series, built in blocks.
+
+The squared dissimilarity of two series is the mean of their two squared Kullback-Leibler
+divergences. A divergence is an inner product of one vector per series, so the Ward distance of two
+clusters follows exactly from each cluster's size and mean outer products, without any pairs.
+
+Clusters are sorted by the shape of their distribution and cut into blocks of fixed size. Each block
+makes the lowest half of its merges, and the clusters that remain are sorted and cut again, until
+one block finishes the tree. Every distance is exact. With no more series than fit in a block the
+tree is Ward's own; beyond that, the low merges are chosen among similar clusters of one block.
+
+A cluster goes by its smallest series id, so a merge is one series joining a smaller one.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from functools import partial, reduce
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from leafcast.domain import SERIES
+from leafcast.operators.ordering import row_numbers
+from leafcast.runtime import materialize
+
+BLOCK_SIZE = 2048
+
+# For sorting similar clusters together, a bin counts as occupied above this probability.
+_OCCUPIED = 0.01
+
+_CLUSTER = ("size", "height", "distribution", "products")
+_BLOCK_RESULT = """series_id bigint, label bigint, merged_into bigint, step int, size bigint,
+    height double, distribution array<double>, products array<double>"""
+
+
+def _outer_products(distributions: np.ndarray) -> np.ndarray:
+    """Per series, u uᵀ and v vᵀ side by side, where KL(a, b) is the product of u(a) and v(b)."""
+    logs = np.log(distributions)
+    u = np.column_stack([(distributions * logs).sum(axis=1), distributions])
+    v = np.column_stack([np.ones(len(logs)), -logs])
+    return np.hstack([np.einsum("ni,nj->nij", w, w).reshape(len(w), -1) for w in (u, v)])
+
+
+def _squared_distances(sizes: np.ndarray, products: np.ndarray) -> np.ndarray:
+    own, other = np.hsplit(products, 2)
+    across = own @ other.T
+    within = np.diag(across)
+    excess = across + across.T - np.add.outer(within, within)
+    return excess * (np.outer(sizes, sizes) / np.add.outer(sizes, sizes))
+
+
+def _ward_merges(
+    squared: np.ndarray, sizes: np.ndarray, heights: np.ndarray
+) -> Iterator[tuple[float, int, int]]:
+    """All merges of a block as (height, kept, absorbed), by the nearest-neighbour chain.
+
+    A merge is never lower than the merges that made its two clusters.
+    """
+    sizes, heights = sizes.copy(), heights.copy()
+    np.fill_diagonal(squared, np.inf)
+    chain: list[int] = []
+    for _ in range(len(sizes) - 1):
+        chain = chain or [0]
+        while len(chain) < 2 or squared[chain[-1]].min() < squared[chain[-1], chain[-2]]:
+            chain.append(int(squared[chain[-1]].argmin()))
+        kept, gone = sorted((chain.pop(), chain.pop()))
+        between = squared[kept, gone]
+        heights[kept] = max(np.sqrt(max(between, 0.0)), heights[kept], heights[gone])
+        yield heights[kept], kept, gone
+        pulls = (sizes + sizes[kept]) * squared[kept] + (sizes + sizes[gone]) * squared[gone]
+        merged = (pulls - sizes * between) / (sizes + sizes[kept] + sizes[gone])
+        squared[kept], squared[:, kept] = merged, merged
+        squared[gone], squared[:, gone] = np.inf, np.inf
+        sizes[kept] += sizes[gone]
+
+
+def _merge_block(block: pd.DataFrame, cut: float, finish: bool) -> pd.DataFrame:
+    """Merge within one block, and return each of its clusters as absorbed or as grown.
+
+    An absorbed cluster carries the size and height of its merge. ``label`` names the cluster that
+    it is part of after the merges up to ``cut``.
+    """
+    block = block.sort_values(SERIES, ignore_index=True)
+    ids, sizes = block[SERIES].to_numpy(), block["size"].to_numpy(float)
+    heights, shapes = block["height"].to_numpy(copy=True), np.stack(block["distribution"])
+    is_leaves = block["products"].isna().all()
+    products = _outer_products(shapes) if is_leaves else np.stack(block["products"])
+    merges = _ward_merges(_squared_distances(sizes, products), sizes, heights)
+    lowest = sorted(merges, key=lambda merge: merge[0])[: None if finish else len(ids) // 2]
+
+    labels, merged_into, steps = ids.copy(), [None] * len(ids), [None] * len(ids)
+    for step, (height, kept, gone) in enumerate(lowest):
+        share = sizes[gone] / (sizes[kept] + sizes[gone])
+        for means in (shapes, products):
+            means[kept] += share * (means[gone] - means[kept])
+        sizes[[kept, gone]], heights[[kept, gone]] = sizes[kept] + sizes[gone], height
+        merged_into[gone], steps[gone] = ids[kept], step
+        if height <= cut:
+            labels[labels == ids[gone]] = ids[kept]
+    return pd.DataFrame(
+        {
+            SERIES: ids,
+            "label": labels,
+            "merged_into": pd.array(merged_into, "Int64"),
+            "step": pd.array(steps, "Int32"),
+            "size": sizes.astype(np.int64),
+            "height": heights,
+            "distribution": list(shapes),
+            "products": [row if step is None else None for row, step in zip(products, steps)],
+        }
+    )
+
+
+def _merge_level(clusters: DataFrame, size: int, cut: float, block_size: int) -> DataFrame:
+    blocks = max(1, -(-size // block_size))
+    if blocks == 1:
+        placed = clusters.withColumn("block", F.lit(0))
+    else:
+        occupied = F.transform("distribution", lambda weight: weight > _OCCUPIED)
+        ranked = row_numbers(clusters, [], [occupied, "distribution", SERIES])
+        placed = ranked.withColumn("block", (F.col("row_no") / size * blocks).cast("int"))
+    merge = partial(_merge_block, cut=cut, finish=blocks == 1)
+    grouped = placed.repartitionById(blocks, "block").groupBy("block")
+    return materialize(grouped.applyInPandas(lambda block: merge(block), _BLOCK_RESULT))
+
+
+def ward_tree(distributions: DataFrame, cut: float, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """The whole tree as one row per series, with its ``cluster_id`` when cut at distance ``cut``.
+
+    Every series but the smallest has one merge, at which the cluster that it leads joins the
+    cluster ``merged_into`` at ``merge_distance``, making one of ``merged_size`` series.
+    ``merge_no`` counts the merges from 1 by rising distance, and ``clusters_left`` remain after it.
+    """
+    start = (F.lit(1).cast("long"), F.lit(0.0), F.col("distribution"), F.lit(None))
+    clusters = distributions.withColumns(dict(zip(_CLUSTER, start)))
+    clusters = materialize(clusters.withColumn("products", F.col("products").cast("array<double>")))
+    levels = []
+    while True:
+        size = clusters.count()
+        levels.append(_merge_level(clusters, size, cut, block_size))
+        if size <= block_size:
+            break
+        clusters = levels[-1].where(F.col("merged_into").isNull()).select(SERIES, *_CLUSTER)
+
+    labels = levels[-1].select(SERIES, "label")
+    for level in reversed(levels[:-1]):
+        later = labels.select(F.col(SERIES).alias("label"), F.col("label").alias("final"))
+        joined = level.select(SERIES, "label").join(later, "label", "left")
+        labels = joined.select(SERIES, F.coalesce("final", "label").alias("label"))
+
+    tagged = [level.withColumn("level", F.lit(number)) for number, level in enumerate(levels)]
+    merges = reduce(DataFrame.unionByName, tagged).dropna(subset="merged_into")
+    order = ["height", "level", "step", SERIES]
+    numbered = row_numbers(merges.select(*order, "merged_into", "size"), [], order).select(
+        SERIES,
+        (F.col("row_no") + 1).alias("merge_no"),
+        "merged_into",
+        F.col("height").alias("merge_distance"),
+        F.col("size").alias("merged_size"),
+        (F.col("group_size") - F.col("row_no")).alias("clusters_left"),
+    )
+    return labels.withColumnRenamed("label", "cluster_id").join(numbered, SERIES, "left")
