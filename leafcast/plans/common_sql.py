@@ -43,7 +43,7 @@ def first_known(column: str, condition: str = "true") -> str:
 
 def projected(source: str, lon: str, lat: str, meridian: str = "15") -> str:
     """The rows of ``source`` with the transverse Mercator ``northing`` and ``easting``."""
-    terms = ((2, 8.377318247344e-4), (4, 7.608527788826e-7), (6, 1.197638019173e-9))
+    terms = ((2, 8.377318247344e-4), (4, 7.608527788826e-7), (6, 1.197638019e-9), (8, 2.4434e-12))
     north = " + ".join(f"{c} * sin({k} * xi) * cosh({k} * eta)" for k, c in terms)
     east = " + ".join(f"{c} * cos({k} * xi) * sinh({k} * eta)" for k, c in terms)
     return f"""(
