@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leafcast.functions.dates import from_epoch_millis
 from leafcast.functions.parsing import to_moment, to_number
 from leafcast.operators.frames import compute_once
+from leafcast.sources.files import read_whole_files
 
 # Header fields of a station file. The quality field marks the header and follows the reading.
 QUALITY_FIELD = "Kvalitet"
@@ -27,14 +27,12 @@ def archive_file_name(param_key: Column, station_id: Column) -> Column:
 
 def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:
     """A folder of files named ``PARAM-STATION.csv`` in the shape of ``station_archives``."""
-    name = F.col("_metadata.file_name")
-    saved_at = F.unix_millis(F.col("_metadata.file_modification_time"))
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*-*.csv")
+    name, files = F.col("file_name"), read_whole_files(spark, folder, "*-*.csv")
     return files.where(name.rlike(_FILE_NAME)).select(
         F.regexp_extract(name, _FILE_NAME, 2).try_cast("long").alias("station_id"),
         F.regexp_extract(name, _FILE_NAME, 1).alias("param_key"),
-        from_epoch_millis(saved_at).alias("fetched_at"),
-        F.col("value").alias("csv_text"),
+        F.col("saved_at").alias("fetched_at"),
+        F.col("text").alias("csv_text"),
     )
 
 

@@ -1,4 +1,4 @@
-"""Small control files (manifests, reports) on any file system that Spark can reach."""
+"""Whole text files, and small control files, on any file system that Spark can reach."""
 
 from __future__ import annotations
 
@@ -6,7 +6,24 @@ import json
 import uuid
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from leafcast.functions.dates import from_epoch_millis
+from leafcast.operators.frames import small_frame
+
+
+def read_whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The ``file_name``, ``saved_at`` and ``text`` of each matching file in a folder.
+
+    Spark's scan passes over empty files. They are added from its listing, with a null time.
+    """
+    scan = spark.read.text(folder, wholetext=True, pathGlobFilter=pattern)
+    saved_at = from_epoch_millis(F.unix_millis(F.col("_metadata.file_modification_time")))
+    texts = scan.select("_metadata.file_name", saved_at.alias("saved_at"), scan.value.alias("text"))
+    names = ([path.rpartition("/")[2]] for path in scan.inputFiles())
+    listed = small_frame(spark, names, "file_name string")
+    return listed.join(texts, "file_name", "left").fillna({"text": ""})
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:

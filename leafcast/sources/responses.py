@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leafcast.functions.dates import from_epoch_millis
 from leafcast.operators.frames import compute_once
 from leafcast.operators.gradings import explode_gradings
 from leafcast.operators.sites import with_site
+from leafcast.sources.files import read_whole_files
 from leafcast.sources.schemas import TABLES, VISITS, visit_list
 from leafcast.sources.store import StoredTable
 
@@ -80,13 +80,11 @@ def response_gradings(parsed: DataFrame) -> DataFrame:
 
 def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
     """A folder of saved answers, one ``.json`` file each, as responses with status 200."""
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json")
-    saved_at = F.unix_millis(F.col("_metadata.file_modification_time"))
-    return files.select(
-        F.xxhash64("_metadata.file_name").alias("response_id"),
-        from_epoch_millis(saved_at).alias("fetched_at"),
+    return read_whole_files(spark, folder, "*.json").select(
+        F.xxhash64("file_name").alias("response_id"),
+        F.col("saved_at").alias("fetched_at"),
         F.lit(200).alias("http_status"),
-        F.col("value").alias("body_text"),
+        F.col("text").alias("body_text"),
     )
 
 

@@ -2,18 +2,46 @@
 
 import json
 import math
+from contextlib import contextmanager
+from datetime import date, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from leafcast.domain import WEATHER_COLUMNS, WINTER_WHEAT, pest_columns
+from leafcast.plans.common_sql import SAMPLES
+from leafcast.sources import store
 from leafcast.sources.schemas import TABLES
 from leafcast.sources.tables import declared_schema
 
+SMALL_FOREST = {"numTrees": 5, "maxDepth": 4}
+
+
+def wheat_series(severities):
+    """Panel rows of one wheat series per list of blotch severities; all else is constant."""
+    constant = dict.fromkeys([*pest_columns(WINTER_WHEAT), *WEATHER_COLUMNS], 1.0)
+    return [
+        {
+            **constant,
+            "series_id": series_id,
+            "graderingsdatum": date(2022, 5, 2) + timedelta(weeks=visit),
+            "groda": WINTER_WHEAT,
+            "iso_week": 18 + visit,
+            "utvecklingsstadium": 31.0,
+            "geometry_wkt": "POINT (13.4 55.9)",
+            "svartpricksjuka": float(severity),
+        }
+        for series_id, series in enumerate(severities)
+        for visit, severity in enumerate(series)
+    ]
+
 
 def add_file(folder, table, rows):
     """Add one Parquet file of dict rows to a table's folder. Missing fields are null."""
@@ -56,6 +84,38 @@ def run_sql(statement, data_dir):
     return list(result.columns), result.fetchall()
 
 
+def sql_frame(statement, data_dir):
+    columns, rows = run_sql(statement, data_dir)
+    return pd.DataFrame(rows, columns=columns)
+
+
+def sql_samples(data_dir):
+    """The complete wheat blotch samples according to SQL, ordered by series and date."""
+    return sql_frame(f"WITH {SAMPLES} FROM samples ORDER BY series_id, graderingsdatum", data_dir)
+
+
+@contextmanager
+def settings(spark, values):
+    """Run a block under other Spark SQL settings."""
+    before = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+@contextmanager
+def stopped_at_commit(after=0):
+    """Expect a block to die when, ``after`` so many commits, it has written the next one's files."""
+    outcomes = [mock.DEFAULT] * after + [InterruptedError("stopped by the test")]
+    with mock.patch.object(store, "publish_json", wraps=store.publish_json, side_effect=outcomes):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
 def to_pandas(frame):
     return frame.toArrow().to_pandas()
 
