@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,13 +45,19 @@ def point_text(lon: Column, lat: Column) -> Column:
     return F.concat(F.lit("POINT ("), lon, F.lit(" "), lat, F.lit(")"))
 
 
+def _lowered(text: Column, letters: str) -> Column:
+    """``text`` with the given letters in lower case; far cheaper than full Unicode case mapping."""
+    return F.translate(text, "".join(letter.upper()[0] for letter in letters), letters)
+
+
 def equals_in_any_case(text: Column, name: str) -> Column:
     """Whether ``text`` is ``name`` apart from case. Padding and Unicode form still matter."""
-    return F.lower(text) == name.lower()
+    letters = "".join(sorted(set(name.lower())))
+    return _lowered(text, letters) == name.lower()
 
 
 def folder_name(text: Column) -> Column:
     """A short ASCII stand-in for ``text`` that every file system accepts as a partition name."""
-    letters = F.translate(F.lower(F.trim(text)), "åäöé", "aaoe")
+    letters = F.translate(_lowered(text, f"{ascii_lowercase}åäöé"), "åäöé", "aaoe")
     plain = F.regexp_replace(letters, "[^a-z0-9]", "")
     return F.when(F.length(plain).between(1, 64), plain).otherwise("other")

@@ -14,16 +14,20 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leafcast.domain import SITE
 from leafcast.operators.frames import first_rows, lookup
-from leafcast.runtime import materialize
+from leafcast.runtime import fan_out, materialize
 
 LEAF_SIZE = 512
 
+# A tree of up to this many points, some tens of megabytes, is broadcast. A larger one is shuffled.
+BROADCAST_POINTS = 500_000
+
 # A crowded cell is cut into this many parts along each axis. A cell's name is its parent's name
 # followed by one digit per axis; the root's name is empty.
 _CUTS = 4
@@ -65,28 +69,42 @@ def _child_cell() -> Column:
     return F.concat(_CELL, *digits)
 
 
-def _build_tree(
-    points: DataFrame, by: Sequence[str], leaf_size: int
-) -> tuple[list[DataFrame], DataFrame]:
-    """The cells of each level below the root, and all points labelled with their leaf."""
+class _Tree(NamedTuple):
+    """Per level, each cut cell with its children (``_kin``); and each leaf with its ``_points``."""
+
+    levels: list[DataFrame]
+    leaves: DataFrame
+    n_points: int
+
+
+def _families(cells: DataFrame, by: Sequence[str]) -> DataFrame:
+    parent = F.left(F.col(_CELL), F.length(_CELL) - len(SITE)).alias("_parent")
+    children = F.collect_list(F.struct(_CELL, "_box")).alias("_kin")
+    return cells.groupBy(*by, parent).agg(children).withColumnRenamed("_parent", _CELL)
+
+
+def _build_tree(points: DataFrame, by: Sequence[str], leaf_size: int) -> _Tree:
+    size = F.col("_box.size")
     levels, settled = [], []
     pending = materialize(points.withColumn(_CELL, F.lit("")))
     cells = _describe_cells(pending, by)
-    while not (crowded := cells.where(F.col("_box.size") > leaf_size)).isEmpty():
-        placed = lookup(pending, crowded, [*by, _CELL])
-        settled.append(placed.where(F.col("_box").isNull()).drop("_box"))
-        moving = placed.where(F.col("_box").isNotNull())
-        pending = materialize(moving.withColumn(_CELL, _child_cell()).drop("_box"))
+    n_points, largest = cells.agg(F.sum(size), F.max(size)).first()
+    while (largest or 0) > leaf_size:
+        placed = lookup(pending, cells.where(size > leaf_size), [*by, _CELL])
+        cell = F.when(size.isNull(), F.col(_CELL)).otherwise(_child_cell())
+        cut = materialize(placed.withColumns({_CELL: cell, "_moved": size.isNotNull()}).drop("_box"))
+        settled.append(cut.where(~F.col("_moved")).drop("_moved"))
+        pending = cut.where("_moved").drop("_moved")
         cells = materialize(_describe_cells(pending, by))
-        levels.append(cells)
-    return levels, reduce(DataFrame.unionByName, settled, pending)
+        levels.append(_families(cells, by))
+        (largest,) = cells.agg(F.max(size)).first()
+    content = F.struct(*[name for name in points.columns if name not in by])
+    in_leaves = reduce(DataFrame.unionByName, settled, pending).groupBy(*by, _CELL)
+    return _Tree(levels, in_leaves.agg(F.collect_list(content).alias("_points")), n_points or 0)
 
 
-def _descend(frontier: DataFrame, cells: DataFrame, by: Sequence[str], k: int) -> DataFrame:
+def _descend(opened: DataFrame, by: Sequence[str], k: int) -> DataFrame:
     """Move each query from its cut cells to those of their children that are within its reach."""
-    parent = F.left(F.col(_CELL), F.length(_CELL) - len(SITE)).alias("_parent")
-    families = cells.groupBy(*by, parent).agg(F.collect_list(F.struct(_CELL, "_box")).alias("_kin"))
-    opened = lookup(frontier, families.withColumnRenamed("_parent", _CELL), [*by, _CELL])
 
     def promise(child: Column) -> Column:
         return F.when(child["_box"]["size"] >= k, _span(child["_box"]))
@@ -100,7 +118,7 @@ def _descend(frontier: DataFrame, cells: DataFrame, by: Sequence[str], k: int) -
                 _gap(F.col("_child._box"))
             ),
         }
-    ).select(frontier.columns)
+    ).drop("_kin", "_child")
     in_reach = F.col("_gap") <= F.col("_reach")
     shortest = F.min("_reach").over(Window.partitionBy(*by, *SITE))
     return moved.where(in_reach).withColumn("_reach", shortest).where(in_reach)
@@ -143,17 +161,18 @@ def nearest_points(
     on_plane = _length(*map(F.col, SITE)) < math.inf
     # Of many points at one position only the first k can ever be chosen.
     contenders = first_rows(points.where(on_plane), place, details, k)
-    levels, placed = _build_tree(contenders, by, max(leaf_size, k))
+    tree = _build_tree(contenders, by, max(leaf_size, k))
 
-    start = {_CELL: F.lit(""), "_gap": F.lit(0.0), "_reach": F.lit(reach)}
-    frontier = queries.where(on_plane).select(*place).withColumns(start)
-    for cells in levels:
-        frontier = _descend(frontier, cells, by, k)
+    def visit(frontier: DataFrame, cells: DataFrame, how: str) -> DataFrame:
+        if tree.n_points <= BROADCAST_POINTS:
+            return frontier.join(F.broadcast(cells), [*by, _CELL], how)
+        return lookup(frontier, cells.hint("shuffle_hash"), [*by, _CELL], how)
 
-    leaves = placed.groupBy(*by, _CELL).agg(
-        F.collect_list(F.struct(*SITE, *details)).alias("_points")
-    )
-    searched = _search_leaves(lookup(frontier, leaves, [*by, _CELL], "inner"), k, details)
+    start = {_CELL: F.lit(""), "_gap": F.lit(0.0), "_reach": F.lit(reach)}
+    frontier = fan_out(queries.where(on_plane).select(*place), place).withColumns(start)
+    for families in tree.levels:
+        frontier = _descend(visit(frontier, families, "left"), by, k)
+    searched = _search_leaves(visit(frontier, tree.leaves, "inner"), k, details)
     best = F.slice(F.sort_array(F.flatten(F.collect_list("_found"))), 1, k)
     nearest = F.filter(best, lambda point: point["distance"] < reach).alias("nearest")
     return searched.groupBy(*place).agg(nearest).where(F.size("nearest") > 0)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafcast.domain import DAY, SITE, WEATHER_AGGREGATES, Measure, Period
@@ -15,12 +15,15 @@ from leafcast.operators.geodesy import to_plane
 from leafcast.operators.nearest import nearest_points
 from leafcast.operators.sites import with_point
 from leafcast.operators.timeseries import full_window_aggregate, trailing_days
+from leafcast.runtime import materialize
 
 STATION = ("station_id", "param_key")
 READING_KEY = (*STATION, "observed_at")
 POINT_WEATHER = ("avg_temp", "min_temp", "max_temp", "precipitation")
 WEEK = 7
 
+_BLOCK_DAYS = 16
+
 
 def covering_stations(stations: DataFrame, period: Period) -> DataFrame:
     """The core stations that opened strictly before the period and closed strictly after it."""
@@ -89,8 +92,24 @@ def station_days(readings: DataFrame) -> DataFrame:
     )
 
 
+def _block(day: str) -> Column:
+    return F.floor(F.unix_date(day) / _BLOCK_DAYS).cast("int")
+
+
+def _station_blocks(daily: DataFrame, measures: Sequence[Measure]) -> DataFrame:
+    """Per station, parameter and block: its reported ``days`` and an array for each measure."""
+    figures = dict.fromkeys(f"day_{measure.aggregate}" for measure in measures)
+    reports = F.collect_list(F.struct("obs_date", *figures))
+    arrays = [
+        F.when(F.col("param_key") == each.param_key, reports[f"day_{each.aggregate}"]).alias(each.name)
+        for each in measures
+    ]
+    blocks = daily.groupBy(*STATION, _block("obs_date").alias("block"))
+    return blocks.agg(reports["obs_date"].alias("days"), *arrays)
+
+
 def site_weather(
-    site_days: DataFrame,
+    spans: DataFrame,
     stations: DataFrame,
     readings: DataFrame,
     period: Period,
@@ -98,22 +117,29 @@ def site_weather(
     k: int,
     within: float | None = None,
 ) -> DataFrame:
-    """Each measure on distinct sites and days (``obs_date``), averaged over the nearest stations.
+    """Each measure per site and day (``obs_date``), averaged over the site's nearest stations.
+
+    ``spans`` asks for sites from a ``first_day`` to a ``last_day``; a few days around them come
+    along. ``n_MEASURE`` counts the stations that had a value; a silent one is not replaced. A day
+    on which none of the stations has any row is left out.
 
-    ``n_MEASURE`` counts the stations that had a value; a silent one is not replaced. A site and day
-    for which no station has any row is left out.
+    A station's days travel to its sites in blocks, as plain arrays, and are unpacked only there.
     """
     param_keys = [measure.param_key for measure in measures]
-    sites = site_days.select(*SITE).distinct()
+    blocks = F.explode(F.sequence(_block("first_day"), _block("last_day"))).alias("block")
+    sites = materialize(
+        spans.select(*SITE, blocks).groupBy(*SITE).agg(F.collect_set("block").alias("blocks"))
+    )
     links = link_stations(sites, covering_stations(stations, period), k, param_keys, within)
-    daily = station_days(readings_in(readings, period, param_keys))
+    needed = sites.join(links, list(SITE)).select(*SITE, *STATION, F.explode("blocks").alias("block"))
+    reported = _station_blocks(station_days(readings_in(readings, period, param_keys)), measures)
+    delivered = fan_out(lookup(needed, reported, [*STATION, "block"], "inner"), SITE)
     figures = []
     for measure in measures:
-        value = F.when(F.col("param_key") == measure.param_key, F.col(f"day_{measure.aggregate}"))
+        value = F.get(measure.name, "at")
         figures += [F.avg(value).alias(measure.name), F.count(value).alias(f"n_{measure.name}")]
-    needed = site_days.join(links, list(SITE))
-    reported = lookup(needed, daily, [*STATION, "obs_date"], "inner")
-    return reported.groupBy(*SITE, "obs_date").agg(*figures)
+    unpacked = delivered.select("*", F.posexplode("days").alias("at", "obs_date"))
+    return unpacked.groupBy(*SITE, "obs_date").agg(*figures)
 
 
 def with_trailing_weather(
@@ -129,14 +155,13 @@ def with_trailing_weather(
 ) -> DataFrame:
     """Add each measure over the ``days`` days that end on a row's day, at the row's site.
 
-    Stations are averaged day by day first; a measure is null unless every day has a value. Only
-    the days that some row needs are computed, each once per site.
+    Stations are averaged day by day first; a measure is null unless every day has a value. A
+    site's weather is computed once, however many rows share the site.
     """
     if not measures:
         return rows
-    window_days = F.array(*[F.date_sub(day, back) for back in range(days)])
-    site_days = rows.select(*SITE, F.explode(window_days).alias("obs_date")).distinct()
-    daily = site_weather(site_days, stations, readings, period, measures, k, within)
+    spans = rows.withColumns({"first_day": F.date_sub(day, days - 1), "last_day": F.col(day)})
+    daily = site_weather(spans, stations, readings, period, measures, k, within)
     window = trailing_days(SITE, "obs_date", days)
     trailing = daily.select(
         *SITE,

@@ -21,7 +21,6 @@ from leafcast.domain import (
 )
 from leafcast.functions.aggregates import add_up, sketched_quantiles
 from leafcast.functions.dates import days_of, from_epoch_millis
-from leafcast.operators.frames import lookup
 from leafcast.operators.geodesy import to_plane
 from leafcast.operators.sites import located_sites, with_point
 from leafcast.operators.weather import (
@@ -35,7 +34,7 @@ from leafcast.operators.weather import (
     station_days,
     with_point_weather,
 )
-from leafcast.runtime import materialize
+from leafcast.runtime import fan_out, materialize
 from leafcast.sources.archives import archive_file_name, has_header
 from leafcast.sources.tables import load_table
 
@@ -163,7 +162,7 @@ def station_calendar_trailing_week(
             add_up(reversed(by_age)).alias("rain_week"),
         )
     )
-    stations = reported.select("station_id").distinct()
+    stations = fan_out(reported.select("station_id").distinct(), ["station_id"])
     calendar = stations.withColumn("obs_date", F.explode(days_of(period)))
     return calendar.join(weeks, ["station_id", "obs_date"], "left").withColumn(
         "days_known", _or_zero("days_known").cast("int")
@@ -184,19 +183,19 @@ def season_daily_weather(
         .groupBy(SERIES, "geometry_wkt")
         .agg(F.min(DAY).alias("first_day"), F.max(DAY).alias("last_day"))
     )
-    fields = to_plane(with_point(spans), F.col("lon"), F.col("lat"))
-    days = materialize(fields.select(SERIES, *SITE, "first_day", "last_day")).select(
-        SERIES, *SITE, F.explode(F.sequence("first_day", "last_day")).alias("obs_date")
-    )
+    placed = to_plane(with_point(spans), F.col("lon"), F.col("lat"))
+    fields = materialize(placed.select(SERIES, *SITE, "first_day", "last_day"))
     weather = site_weather(
-        days.select(*SITE, "obs_date").distinct(),
+        fields,
         load_table(spark, data_dir, "stations"),
         load_table(spark, data_dir, "station_readings"),
         Period.between(start, end),
         [Measure.named("temp_mean"), Measure.named("rain_sum")],
         n_stations,
     )
-    return lookup(days, weather, [*SITE, "obs_date"]).select(
+    every_day = F.explode(F.sequence("first_day", "last_day"))
+    days = fan_out(fields, [SERIES]).withColumn("obs_date", every_day)
+    return days.join(weather, [*SITE, "obs_date"], "left").select(
         SERIES,
         "obs_date",
         "temp_mean",

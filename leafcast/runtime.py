@@ -87,6 +87,16 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def fan_out(rows: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """Partition ``rows`` by ``keys`` over the whole cluster, ahead of work that multiplies them.
+
+    Left to itself, adaptive execution sizes tasks by the bytes that go in and merges them into few.
+    """
+    spark = rows.sparkSession
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(shuffle_partitions, spark.sparkContext.defaultParallelism), *keys)
+
+
 def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

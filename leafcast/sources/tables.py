@@ -35,7 +35,7 @@ def check_table(spark: SparkSession, data_dir: str, name: str) -> None:
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, read with its declared schema."""
     schema = declared_schema(name)
-    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet").to(schema)
+    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet").select(schema.names)
 
 
 def load_panel(spark: SparkSession, data_dir: str, crop: str) -> DataFrame:
