@@ -1,0 +1,151 @@
+"""Regression trees for grids of hundreds of models, grown from histograms in shared passes.
+
+MLlib reads the data once for every level of every tree of every model, which a cross-validated
+grid turns into tens of thousands of passes. Here one pass serves all models: each shard totals its
+residuals per node, feature and bin, Spark adds the totals up by model, and the task that holds a
+model's totals picks its splits.
+
+Each pass also starts a model's next tree, so a few trees grow at once and every pass finishes one.
+A tree's upper splits then rest on slightly older residuals, but its leaves never do.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
+
+import numpy as np
+
+from leafcast.models.examples import Examples
+from leafcast.models.passes import Fitted, Shard, Split, sum_over_shards
+
+BINS = 64
+
+# Rows per shard at the small end. Fewer rows would outweigh their histograms by too little.
+_GRAIN = 16_384
+
+# A split has to remove more squared error than this, on the 0-1 scale of the target.
+_LEAST_GAIN = 1e-12
+
+
+@dataclass(frozen=True)
+class TreeSettings:
+    """How trees are boosted on squared loss. One tree at rate 1 is a plain regression tree.
+
+    ``columns`` limits the trees to some of the features.
+    """
+
+    depth: int
+    trees: int = 1
+    learning_rate: float = 1.0
+    least_leaf: int = 1
+    columns: tuple[int, ...] | None = None
+
+
+def _binned(scaled: np.ndarray) -> np.ndarray:
+    """The bins of 0-1 scaled features. They are narrowest near 0, where most severities lie."""
+    return np.minimum(BINS * np.sqrt(np.maximum(scaled, 0)), BINS - 1).astype(np.uint8)
+
+
+class Booster:
+    """The trees of one model. The root is node 1, and node i has the children 2i and 2i + 1."""
+
+    def __init__(self, name: str, settings: TreeSettings, split: Split):
+        self.name, self.settings, self.split = name, settings, split
+        self.columns = list(settings.columns or range(split.n_features))
+        shape = (settings.trees, 2**settings.depth)
+        self.features, self.thresholds = np.zeros(shape, np.uint16), np.zeros(shape, np.uint8)
+        self.leaves = np.zeros(shape, np.float32)
+        self.passes = 0
+        # No two growing trees are on the same level, so a node's number also tells its tree.
+        self.open_nodes = np.array([1])
+
+    def _nodes(self, bins: np.ndarray, tree: int) -> np.ndarray:
+        """The deepest node of a tree that each row reaches so far."""
+        node, starts = np.ones(len(bins), np.intp), np.arange(0, bins.size, bins.shape[1])
+        for _ in range(min(self.settings.depth, self.passes - tree)):
+            asked = bins.take(starts + self.features[tree].take(node))
+            node += node + (asked > self.thresholds[tree].take(node))
+        return node
+
+    def _forecasts(self, bins: np.ndarray) -> np.ndarray:
+        depth, total = self.settings.depth, np.zeros(len(bins))
+        for tree in range(self.passes - depth + 1):
+            total += self.leaves[tree].take(self._nodes(bins, tree) - 2**depth)
+        return total
+
+    def predict(self, scaled: np.ndarray) -> np.ndarray:
+        """The sum of the finished trees for rows of scaled features."""
+        return self._forecasts(_binned(scaled))
+
+    def histograms(self, bins: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """On a shard: its rows and their summed residuals per open node, feature and bin."""
+        cells = bins.take(self.columns, axis=1) + BINS * np.arange(len(self.columns))
+        residuals = np.repeat(target - self._forecasts(bins), len(self.columns))
+        levels, width, parts = np.log2(self.open_nodes).astype(int), BINS * len(self.columns), []
+        for level in np.unique(levels):
+            nodes = self.open_nodes[levels == level]
+            starts = width * np.searchsorted(nodes, np.arange(2 << level))
+            places = (cells + starts.take(self._nodes(bins, self.passes - level))[:, None]).ravel()
+            parts.append([np.bincount(places, by, width * len(nodes)) for by in (None, residuals)])
+        return np.concatenate([part[kind] for kind in (0, 1) for part in parts], dtype=np.float32)
+
+    def best_splits(self, histograms: np.ndarray) -> np.ndarray:
+        """From all shards' totals, per open node: column, threshold, and each side's two totals.
+
+        A node that no split improves sends all its rows to the left.
+        """
+        totals = histograms.reshape(2, -1, len(self.columns), BINS).cumsum(axis=3, dtype=float)
+        (n_left, left), (n_right, right) = totals, totals[..., -1:] - totals
+        imbalance = left * n_right - right * n_left
+        gains = imbalance * imbalance / np.maximum(n_left * n_right * n_left[..., -1:], 1)
+        gains *= np.minimum(n_left, n_right) >= self.settings.least_leaf
+        gains[:, 0, -1] = _LEAST_GAIN
+        column, threshold = np.divmod(gains.reshape(len(gains), -1).argmax(axis=1), BINS)
+        best = (np.arange(len(gains)), column, threshold)
+        return np.array([column, threshold, n_left[best], n_right[best], left[best], right[best]])
+
+    def take(self, splits: np.ndarray) -> None:
+        """Add ``best_splits`` to the trees, finish the oldest if it is deep enough, start a new one."""
+        settings = self.settings
+        (column, threshold), sizes, sums = splits.reshape(3, 2, -1)
+        trees = self.passes - np.log2(self.open_nodes).astype(int)
+        self.features[trees, self.open_nodes] = np.take(self.columns, column.astype(int))
+        self.thresholds[trees, self.open_nodes] = threshold
+        children, first_leaf = 2 * self.open_nodes + [[0], [1]], 2**settings.depth
+        self.passes += 1
+        if (is_leaf := (sizes > 0) & (children >= first_leaf)).any():
+            mean = sums[is_leaf].sum() / sizes[is_leaf].sum()
+            steps = mean + settings.learning_rate * (sums[is_leaf] / sizes[is_leaf] - mean)
+            self.leaves[self.passes - settings.depth, children[is_leaf] - first_leaf] = steps
+        self.open_nodes = np.sort(children[(sizes > 0) & ~is_leaf])
+        if self.passes < settings.trees:
+            self.open_nodes = np.insert(self.open_nodes, 0, 1)
+
+
+def _histograms(boosters: Sequence[Booster], shard: Shard) -> Iterator[tuple[int, np.ndarray]]:
+    for split, numbers in groupby(range(len(boosters)), lambda number: boosters[number].split):
+        if split.dataset == shard.dataset:
+            features, target = split.training_rows(shard)
+            bins = _binned(features)
+            yield from ((number, boosters[number].histograms(bins, target)) for number in numbers)
+
+
+def _best_splits(boosters: Sequence[Booster], number: int, histograms: np.ndarray) -> np.ndarray:
+    return boosters[number].best_splits(histograms)
+
+
+def grow_trees(
+    examples: Examples, splits: Sequence[Split], models: Mapping[str, TreeSettings]
+) -> list[Fitted]:
+    """Fit each named model on each split, in as many passes as the largest has trees and levels."""
+    boosters = [Booster(*model, split) for split in splits for model in models.items()]
+    if boosters:
+        with examples.sharded(_GRAIN) as shards:
+            while growing := [each for each in boosters if each.open_nodes.size]:
+                work, finish = partial(_histograms, growing), partial(_best_splits, growing)
+                for number, found in sum_over_shards(shards, work, np.float32, finish).items():
+                    growing[number].take(found)
+    return [Fitted(each.name, each.split, each.predict) for each in boosters]

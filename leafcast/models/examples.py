@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +48,13 @@ def into_shards(rows: DataFrame, shards: Mapping[int, int], key: Sequence[str])
     )
 
 
+class Shards(NamedTuple):
+    """Examples with one shard in each partition, and the number of shards of each data set."""
+
+    rows: DataFrame
+    counts: dict[int, int]
+
+
 class Examples:
     """Labelled visits of one or more numbered data sets, each cut into folds.
 
@@ -99,11 +107,12 @@ class Examples:
         )
 
     @contextmanager
-    def sharded(self, datasets: Sequence[int], grain: int) -> Iterator[DataFrame]:
-        """The rows of some data sets, in shards and cached, for the length of a ``with`` block."""
-        shards = {dataset: shard_count(self.size(dataset), grain) for dataset in datasets}
-        with cached(into_shards(self.rows, shards, VISIT)) as rows:
-            yield rows
+    def sharded(self, grain: int, datasets: Sequence[int] | None = None) -> Iterator[Shards]:
+        """All data sets or some, in shards and cached, for the length of a ``with`` block."""
+        numbers = sorted(datasets or self.sizes)
+        counts = {number: shard_count(self.size(number), grain) for number in numbers}
+        with cached(into_shards(self.rows, counts, VISIT)) as rows:
+            yield Shards(rows, counts)
 
 
 def in_fold(fold: int = 0) -> Column:

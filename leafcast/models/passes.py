@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafcast.domain import VISIT
-from leafcast.models.examples import FORECASTS, Examples
+from leafcast.models.examples import FORECASTS, Examples, Shards
 
 # At most this many vectors are added in one group; more shards are added up in several steps.
 FAN_IN = 64
@@ -44,7 +45,7 @@ class Shard:
         )
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Split:
     """A data set without one fold, and the ranges that scale those training rows to 0-1.
 
@@ -121,35 +122,49 @@ def scaled_splits(examples: Examples, splits: Iterable[tuple[int, int]]) -> list
 
 
 def sum_over_shards(
-    shards: DataFrame,
+    shards: Shards,
     work: Callable[[Shard], Iterable[tuple[int, np.ndarray]]],
     dtype: type = np.float64,
+    finish: Callable[[int, np.ndarray], np.ndarray] | None = None,
     fan_in: int = FAN_IN,
 ) -> dict[int, np.ndarray]:
-    """Add up, by model number, the vectors that ``work`` yields for each shard.
+    """Add up, by model number, the vectors that ``work`` yields for each shard of its data set.
 
-    Vectors are added in shard order, so the sums are the same on every run.
+    Vectors are added in shard order, so the sums are the same on every run. ``finish`` reduces a
+    model's sum in the task that completes it.
     """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (batches := list(batches)):
-            return
-        shard_no = TaskContext.get().partitionId()
-        for model_no, vector in work(Shard.of(pa.Table.from_batches(batches))):
-            numbers = [pa.array([number], pa.int32()) for number in (model_no, shard_no)]
-            payload = pa.array([vector.astype(dtype).tobytes()])
-            yield pa.record_batch([*numbers, payload], ["model_no", "shard", "vector"])
-
-    def add(group: pa.Table) -> pa.Table:
-        vectors = [np.frombuffer(each.as_buffer(), dtype) for each in group.sort_by("shard")[2]]
-        return group.slice(0, 1).set_column(2, "vector", pa.array([sum(vectors).tobytes()]))
-
-    sums = shards.select("dataset", "fold_no", "features", "target").mapInArrow(run, _VECTORS)
-    remaining = shards.rdd.getNumPartitions()
-    while remaining > 1:
-        grouped = sums.withColumn("shard", (F.col("shard") / fan_in).cast("int"))
-        sums = grouped.groupBy("model_no", "shard").applyInArrow(add, _VECTORS)
-        remaining = -(-remaining // fan_in)
+    counts = shards.counts
+
+    def record(model_no: int, part: int, parts: int, vector: np.ndarray) -> pa.RecordBatch:
+        if finish and parts == 1:
+            vector = finish(model_no, vector)
+        numbers = [pa.array([number], pa.int32()) for number in (model_no, part)]
+        payload = pa.array([np.asarray(vector, dtype).tobytes()], pa.binary())
+        return pa.record_batch([*numbers, payload], ["model_no", "shard", "vector"])
+
+    def run(parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            shard = Shard.of(pa.Table.from_batches(batches))
+            shard_no = TaskContext.get().partitionId() % counts[shard.dataset]
+            for model_no, vector in work(shard):
+                yield record(model_no, shard_no, parts, vector)
+
+    def added_into(parts: int, vectors: DataFrame) -> DataFrame:
+        def add(group: pa.Table) -> pa.Table:
+            in_order = group.sort_by("shard")["vector"]
+            total = sum(np.frombuffer(vector.as_buffer(), dtype) for vector in in_order)
+            model_no, part = (group[name][0].as_py() for name in ("model_no", "part"))
+            return pa.table(record(model_no, part, parts, total))
+
+        grouped = vectors.withColumn("part", (F.col("shard") / fan_in).cast("int"))
+        return grouped.groupBy("model_no", "part").applyInArrow(add, _VECTORS)
+
+    parts = max(counts.values())
+    examples = shards.rows.select("dataset", "fold_no", "features", "target")
+    sums = examples.mapInArrow(partial(run, parts), _VECTORS)
+    while parts > 1:
+        parts = -(-parts // fan_in)
+        sums = added_into(parts, sums)
     return {row["model_no"]: np.frombuffer(row["vector"], dtype) for row in sums.collect()}
 
 

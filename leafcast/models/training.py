@@ -12,10 +12,9 @@ from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
 
 from leafcast.domain import SEED
-from leafcast.models.examples import Examples
+from leafcast.models.examples import Examples, Shards
 from leafcast.models.networks import Recipe
 from leafcast.models.passes import Fitted, Shard, Split, scaled_splits, sum_over_shards
 
@@ -112,7 +111,7 @@ def _work_on(
 
 
 def train(
-    shards: DataFrame, trainings: Sequence[Training], epochs: int, patience: int | None = None
+    shards: Shards, trainings: Sequence[Training], epochs: int, patience: int | None = None
 ) -> None:
     """Bring each training up to ``epochs`` epochs, or stop it after ``patience`` without progress.
 
@@ -139,6 +138,6 @@ def train_recipes(
         for number, (name, recipe) in enumerate(recipes.items())
     ]
     if trainings:
-        with examples.sharded(sorted(examples.sizes), NETWORK_GRAIN) as shards:
+        with examples.sharded(NETWORK_GRAIN) as shards:
             train(shards, trainings, epochs, patience)
     return trainings

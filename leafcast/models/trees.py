@@ -1,17 +1,15 @@
-"""Tree models from MLlib, fitted singly or across many folds at once."""
+"""Tree models from MLlib, fitted singly or once per fold."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable
 from contextlib import ExitStack
 from functools import reduce
-from itertools import batched
 from typing import Any
 
-from pyspark.ml import Estimator, Model, Pipeline
-from pyspark.ml.feature import VectorSlicer
+from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,19 +22,11 @@ from leafcast.runtime import cached, materialize, run_concurrently
 _SINGLE_FIT_GRAIN = 512
 _SIDE_BY_SIDE_GRAIN = 16_384
 
-# How many models share one pass over the rows that they forecast.
-_MODELS_PER_PASS = 8
-
 _COMMON = {"featuresCol": "vector", "labelCol": "target", "seed": SEED}
 
 
-def single_tree(**settings: Any) -> Estimator:
-    """One regression tree. Like the other factories, it takes MLlib parameters as overrides."""
-    return DecisionTreeRegressor(**_COMMON | {"maxDepth": 10, "maxBins": 64} | settings)
-
-
 def boosted_trees(**settings: Any) -> Estimator:
-    """Shallow trees on binned features, boosted on squared loss.
+    """Shallow trees boosted on squared loss. ``settings`` override the MLlib parameters.
 
     MLlib starts from a tree at full weight and doubles the step, so few further trees are needed.
     """
@@ -44,24 +34,12 @@ def boosted_trees(**settings: Any) -> Estimator:
     return GBTRegressor(**_COMMON | defaults | {"maxBins": 64} | settings)
 
 
-def deep_boosted_trees(**settings: Any) -> Estimator:
-    """Fewer, deeper boosted trees with small leaves."""
-    defaults = {"maxIter": 5, "maxDepth": 6, "stepSize": 0.15, "minInstancesPerNode": 3}
-    return boosted_trees(**defaults | settings)
-
-
 def random_forest(**settings: Any) -> Estimator:
-    """A forest of 100 regression trees."""
-    defaults = {"numTrees": 100, "maxDepth": 8, "minInstancesPerNode": 3}
+    """A forest of 100 regression trees. ``settings`` override the MLlib parameters."""
+    defaults = {"numTrees": 100, "maxDepth": 8, "minInstancesPerNode": 3, "cacheNodeIds": True}
     return RandomForestRegressor(**_COMMON | defaults | settings)
 
 
-def tree_on_features(indices: Sequence[int]) -> Estimator:
-    """One regression tree that sees only the features at the given places."""
-    chosen = VectorSlicer(inputCol="vector", outputCol="chosen", indices=list(indices))
-    return Pipeline(stages=[chosen, single_tree(featuresCol="chosen", maxDepth=6)])
-
-
 def with_vector(rows: DataFrame) -> DataFrame:
     """Add ``vector``: the ``features`` array in the form that MLlib reads."""
     return rows.withColumn("vector", array_to_vector("features"))
@@ -87,33 +65,28 @@ def with_prediction(rows: DataFrame, model: Model | None, name: str = "predicted
 
 
 def cross_validate(
-    examples: Examples, estimators: Mapping[str, Callable[[], Estimator]], everywhere: bool = False
+    examples: Examples, estimator: Callable[[], Estimator], everywhere: bool = False
 ) -> DataFrame:
-    """Fit each named estimator without each fold of each data set, and forecast that fold.
+    """Fit a new estimator without each fold of each data set, and forecast that fold.
 
     Every fit is a distributed job of its own and many run side by side. With ``everywhere``, a
-    model also forecasts the rows it was trained on. The result has the ``FORECASTS`` columns.
+    model also forecasts the rows it was trained on. The result has the ``FORECASTS`` columns but
+    for the model's name.
     """
+    nothing = small_frame(examples.spark, [], FORECASTS).drop("model_name")
 
-    def fit_and_forecast(unit: tuple[int, int, Sequence[str]]) -> DataFrame:
-        dataset, left_out, names = unit
-        training = with_vector(shards[dataset].where(~in_fold(left_out)))
-        scored = shards[dataset] if everywhere else shards[dataset].where(in_fold(left_out))
-        for name in names:
-            scored = with_prediction(scored, estimators[name]().fit(training), name)
+    def fit_and_forecast(split: tuple[int, int]) -> DataFrame:
+        dataset, left_out = split
+        rows = shards[dataset].rows
+        model = estimator().fit(with_vector(rows.where(~in_fold(left_out))))
+        scored = with_prediction(rows if everywhere else rows.where(in_fold(left_out)), model)
         labels = {"left_out": F.lit(left_out), "actual": F.col("target")}
-        ids = ["dataset", *VISIT, "fold_no", *labels]
-        return materialize(scored.withColumns(labels).unpivot(ids, names, "model_name", "predicted"))
-
-    units = [
-        (dataset, fold, names)
-        for dataset, fold in examples.splits()
-        for names in batched(estimators, _MODELS_PER_PASS)
-    ]
+        return materialize(scored.withColumns(labels).select(nothing.columns))
+
     with ExitStack() as stack:
         shards = {
-            dataset: stack.enter_context(examples.sharded([dataset], _SIDE_BY_SIDE_GRAIN))
+            dataset: stack.enter_context(examples.sharded(_SIDE_BY_SIDE_GRAIN, [dataset]))
             for dataset in examples.sizes
         }
-        parts = run_concurrently(examples.spark, fit_and_forecast, units)
-    return reduce(DataFrame.unionByName, parts, small_frame(examples.spark, [], FORECASTS))
+        parts = run_concurrently(examples.spark, fit_and_forecast, examples.splits())
+    return reduce(DataFrame.unionByName, parts, nothing)

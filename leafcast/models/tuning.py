@@ -86,7 +86,7 @@ def search_networks(
     ]
     trials = running = {trial: start(trial, attempt=0) for trial in drawn}
     stages = sorted((int(epochs), share) for epochs, share in halving.items())
-    with examples.sharded([split.dataset], NETWORK_GRAIN) as shards:
+    with examples.sharded(NETWORK_GRAIN) as shards:
         for epochs, share in stages:
             running = _leaders(running, math.ceil(share * n_trials))
             train(shards, list(running.values()), epochs)

@@ -1,0 +1,70 @@
+"""Trees grown from shared histograms equal trees grown by exhaustive search."""
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from leafcast.models import boosting
+from leafcast.models.boosting import TreeSettings, grow_trees
+from leafcast.models.examples import Examples
+from leafcast.models.passes import forecast, scaled_splits
+from tests.support import r_squared, to_pandas
+
+
+@pytest.fixture(scope="module")
+def stepped(spark):
+    """A noisy target of features with so few values that each value has a bin to itself."""
+    a, b, c, noise = (F.pmod(F.xxhash64("id", F.lit(n)), F.lit(12)) for n in range(4))
+    rows = spark.range(3000).select(
+        F.col("id").alias("series_id"),
+        F.to_date(F.lit("2021-06-01")).alias("graderingsdatum"),
+        F.lit(7).alias("constant"),
+        a.alias("a"),
+        (-b).alias("b"),
+        c.alias("c"),
+        (a * F.sqrt(b) + 9 * F.sin(c) + F.log1p(noise)).alias("target"),
+        (F.col("id") % 4 == 0).alias("is_test"),
+    )
+    return Examples.held_out(rows, ["constant", "a", "b", "c"])
+
+
+def _forecasts(examples, models, everywhere=False):
+    fitted = grow_trees(examples, scaled_splits(examples, examples.splits()), models)
+    return to_pandas(forecast(examples, fitted, everywhere)).sort_values("series_id")
+
+
+def _searched_tree(features, target, depth, least_leaf):
+    """The fit of a tree that tries every threshold of every feature at every node."""
+    sides = [column <= value for column in features.T for value in np.unique(column)]
+    allowed = [left for left in sides if min(left.sum(), (~left).sum()) >= least_leaf]
+    fit = np.full(len(target), target.mean())
+    if depth and allowed:
+        best = min(allowed, key=lambda left: sum(target[s].var() * s.sum() for s in (left, ~left)))
+        for side in (best, ~best):
+            fit[side] = _searched_tree(features[side], target[side], depth - 1, least_leaf)
+    return fit
+
+
+@pytest.mark.parametrize("grain", [100_000, 50], ids=["one shard", "eight shards"])
+def test_single_trees_equal_an_exhaustive_search(stepped, monkeypatch, grain):
+    monkeypatch.setattr(boosting, "_GRAIN", grain)
+    models = {
+        "stump": TreeSettings(depth=1),
+        "large leaves": TreeSettings(depth=5, least_leaf=150),
+        "two features": TreeSettings(depth=3, columns=(3, 1)),
+        "no split": TreeSettings(depth=2, columns=(0,)),
+    }
+    rows = to_pandas(stepped.rows.where("fold_no is null")).sort_values("series_id")
+    features, target = np.stack(rows["features"]), rows["target"].to_numpy()
+    fits = _forecasts(stepped, models, everywhere=True).query("fold_no.isna()")
+    for name, tree in models.items():
+        seen = features[:, tree.columns or slice(None)]
+        expected = _searched_tree(seen, target, tree.depth, tree.least_leaf)
+        np.testing.assert_allclose(fits.query("model_name == @name").predicted, expected, atol=1e-4)
+
+
+def test_more_trees_forecast_better(stepped):
+    models = {str(n): TreeSettings(depth=3, trees=n, learning_rate=0.5) for n in (1, 6, 24)}
+    by_model = _forecasts(stepped, models).groupby("model_name")
+    scores = {name: r_squared(rows["actual"], rows["predicted"]) for name, rows in by_model}
+    assert 0 < scores["1"] < scores["6"] < scores["24"] and scores["24"] > 0.95

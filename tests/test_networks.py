@@ -76,7 +76,7 @@ def test_sums_pass_through_several_steps(curved):
         yield 0, np.array([1, len(shard.target)])
         yield 5, shard.features.sum(axis=0)
 
-    with curved.sharded([0], grain=32) as shards:
+    with curved.sharded(grain=32) as shards:
         sums = sum_over_shards(shards, work, fan_in=3)
     assert sums[0].tolist() == [16, 8000]
     np.testing.assert_allclose(sums[5], np.stack(to_pandas(curved.rows)["features"]).sum(axis=0))
@@ -86,7 +86,7 @@ def test_sharded_learners_find_a_curve_that_no_line_fits(curved):
     network = networks.feed_forward(3, [16, 16], "elu", dropout=0.0)
     recipe = networks.Recipe(network, networks.squared_loss, learning_rate=0.02, batch_size=16)
     models = [training.fitted() for training in train_recipes(curved, {"network": recipe}, 8)]
-    with curved.sharded([0], grain=512) as shards:
+    with curved.sharded(grain=512) as shards:
         models += fit_kernel_models(shards, scaled_splits(curved, curved.splits()), "kernel")
     forecasts = dict(list(to_pandas(forecast(curved, models)).groupby("model_name")))
     for rows in (forecasts["network"], forecasts["kernel"]):
