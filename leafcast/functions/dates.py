@@ -50,8 +50,3 @@ def on_days_of(day: Column, period: Period) -> Column:
 def strictly_inside(moment: Column, period: Period) -> Column:
     """Whether a time lies between the period's two midnights, both excluded."""
     return (moment > midnight(period.start)) & (moment < midnight(period.end))
-
-
-def days_of(period: Period) -> Column:
-    """The array of the period's days, both ends included."""
-    return F.sequence(midnight(period.start).cast("date"), midnight(period.end).cast("date"))

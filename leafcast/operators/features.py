@@ -6,8 +6,9 @@ The panel has one row per series and date, so the calendar limits every window u
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate, pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leafcast.domain import DAY, SERIES, VISIT, crop_name, pest_columns, plain_name
@@ -100,6 +101,13 @@ def category_vocabulary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def _flags(position: Column, start: int, end: int) -> Column:
+    """One boolean for each position from ``start`` to before ``end``, true only at ``position``."""
+    before, after = (F.array_repeat(F.lit(False), n) for n in (position - start, end - position - 1))
+    marked = F.concat(before, F.lit([True]), after)
+    return F.coalesce(marked, F.array_repeat(F.lit(False), end - start))
+
+
 def one_hot(rows: DataFrame, columns: Sequence[str], vocabulary: DataFrame) -> DataFrame:
     """Add ``indicators``, one boolean per vocabulary entry, and the ``active_names``."""
     joined = rows
@@ -110,10 +118,9 @@ def one_hot(rows: DataFrame, columns: Sequence[str], vocabulary: DataFrame) -> D
         keyed = joined.withColumn("_value", F.col(name).cast("string"))
         joined = keyed.join(entries, "_value", "left")
     active = F.array_compact(F.array(*[f"_entry_{name}" for name in columns]))
-    positions = [F.coalesce(f"_entry_{name}.position", F.lit(-1)) for name in columns]
-    slots = F.array_repeat(F.lit(False), vocabulary.count())
+    sizes = dict(vocabulary.groupBy("source").count().collect())
+    bounds = pairwise(accumulate((sizes.get(name, 0) for name in columns), initial=0))
+    parts = [_flags(F.col(f"_entry_{name}.position"), *ends) for name, ends in zip(columns, bounds)]
     return joined.select(
-        *rows.columns,
-        F.transform(slots, lambda _, position: position.isin(*positions)).alias("indicators"),
-        active["name"].alias("active_names"),
+        *rows.columns, F.concat(*parts).alias("indicators"), active["name"].alias("active_names")
     )

@@ -1,143 +1,105 @@
 """Exact k-nearest-neighbour join on the plane, without comparing all pairs.
 
-The candidate points of each group are put into a tree of cells: a cell with too many points is cut
-into a grid over its own bounding box, level by level, until all cells are small. Every query then
-walks down the tree, one equi-join per level. Its *reach* is a distance within which k points are
-known to lie, and it leaves every cell that lies beyond its reach. Only the points of the few
-remaining leaves are measured.
-
-No task ever holds more than one leaf per row, however the points crowd together.
+Queries and points meet in *cells* of bounded size, each of which one task searches. A small group
+is a single cell. A large one is cut into a tree of cells, see ``cell_tree``, and a cell that very
+many queries ask for is copied to as many tasks as they need.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import reduce
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from leafcast.domain import SITE
-from leafcast.operators.frames import first_rows, lookup
-from leafcast.runtime import fan_out, materialize
-
-LEAF_SIZE = 512
-
-# A tree of up to this many points, some tens of megabytes, is broadcast. A larger one is shuffled.
-BROADCAST_POINTS = 500_000
-
-# A crowded cell is cut into this many parts along each axis. A cell's name is its parent's name
-# followed by one digit per axis; the root's name is empty.
-_CUTS = 4
-_CELL = "_cell"
-
-
-def _length(north: Column, east: Column) -> Column:
-    return F.sqrt(north * north + east * east)
-
-
-def _gap(box: Column) -> Column:
-    """The distance from the query to the nearest spot of a box."""
-    sides = [(box[f"{axis}_min"] - F.col(axis), F.col(axis) - box[f"{axis}_max"]) for axis in SITE]
-    return _length(*[F.greatest(below, above, F.lit(0.0)) for below, above in sides])
-
-
-def _span(box: Column) -> Column:
-    """The distance from the query to the farthest corner of a box."""
-    sides = [(F.col(axis) - box[f"{axis}_min"], box[f"{axis}_max"] - F.col(axis)) for axis in SITE]
-    return _length(*[F.greatest(*pair) for pair in sides])
-
-
-def _describe_cells(points: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per cell, the ``box`` around its points, which also holds their number."""
-    box = F.struct(
-        F.count("*").alias("size"),
-        *[F.min(axis).alias(f"{axis}_min") for axis in SITE],
-        *[F.max(axis).alias(f"{axis}_max") for axis in SITE],
-    )
-    return points.groupBy(*by, _CELL).agg(box.alias("_box"))
-
-
-def _child_cell() -> Column:
-    digits = []
-    for axis in SITE:
-        low, high = F.col("_box")[f"{axis}_min"], F.col("_box")[f"{axis}_max"]
-        part = F.floor(_CUTS * F.try_divide(F.col(axis) - low, high - low))
-        digits.append(F.least(part, F.lit(_CUTS - 1)).cast("string"))
-    return F.concat(_CELL, *digits)
+from leafcast.operators.cell_tree import CELL, build_tree, cells_in_reach
+from leafcast.operators.frames import first_rows
+from leafcast.runtime import materialize
 
+# The most points, and about the most queries, that one task holds at a time.
+CELL_SIZE = 50_000
 
-class _Tree(NamedTuple):
-    """Per level, each cut cell with its children (``_kin``); and each leaf with its ``_points``."""
+# Up to this many distances are cheaper to measure than to rule out.
+_FEW_DISTANCES = 4096
 
-    levels: list[DataFrame]
-    leaves: DataFrame
-    n_points: int
+# Keeps rounding from ruling out a point that lies exactly at the edge of reach.
+_REACH_MARGIN = 1 + 1e-9
 
 
-def _families(cells: DataFrame, by: Sequence[str]) -> DataFrame:
-    parent = F.left(F.col(_CELL), F.length(_CELL) - len(SITE)).alias("_parent")
-    children = F.collect_list(F.struct(_CELL, "_box")).alias("_kin")
-    return cells.groupBy(*by, parent).agg(children).withColumnRenamed("_parent", _CELL)
+def _distances(positions: np.ndarray, points: np.ndarray) -> np.ndarray:
+    north, east = (positions[..., axis, None] - points[:, axis] for axis in (0, 1))
+    return np.sqrt(north * north + east * east)
 
 
-def _build_tree(points: DataFrame, by: Sequence[str], leaf_size: int) -> _Tree:
-    size = F.col("_box.size")
-    levels, settled = [], []
-    pending = materialize(points.withColumn(_CELL, F.lit("")))
-    cells = _describe_cells(pending, by)
-    n_points, largest = cells.agg(F.sum(size), F.max(size)).first()
-    while (largest or 0) > leaf_size:
-        placed = lookup(pending, cells.where(size > leaf_size), [*by, _CELL])
-        cell = F.when(size.isNull(), F.col(_CELL)).otherwise(_child_cell())
-        cut = materialize(placed.withColumns({_CELL: cell, "_moved": size.isNotNull()}).drop("_box"))
-        settled.append(cut.where(~F.col("_moved")).drop("_moved"))
-        pending = cut.where("_moved").drop("_moved")
-        cells = materialize(_describe_cells(pending, by))
-        levels.append(_families(cells, by))
-        (largest,) = cells.agg(F.max(size)).first()
-    content = F.struct(*[name for name in points.columns if name not in by])
-    in_leaves = reduce(DataFrame.unionByName, settled, pending).groupBy(*by, _CELL)
-    return _Tree(levels, in_leaves.agg(F.collect_list(content).alias("_points")), n_points or 0)
+def _closest(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per query, the numbers and distances of its ``k`` nearest points; ties go to the first.
 
+    The queries are halved again and again, and each half keeps only the points within its reach.
+    """
+    numbers, distances = np.empty((len(queries), k), int), np.empty((len(queries), k))
+    pending = [(np.arange(len(queries)), np.arange(len(points)))]
+    while pending:
+        asking, near = pending.pop()
+        own = queries[asking]
+        if len(asking) == 1 or len(asking) * len(near) <= _FEW_DISTANCES:
+            apart = _distances(own, points[near])
+            best = np.argsort(apart, kind="stable")[:, :k]
+            numbers[asking], distances[asking] = near[best], np.take_along_axis(apart, best, 1)
+            continue
+        along_longer_side = np.argsort(own[:, np.ptp(own, axis=0).argmax()])
+        for half in np.array_split(asking[along_longer_side], 2):
+            centre = queries[half].mean(axis=0)
+            radius, apart = _distances(centre, queries[half]).max(), _distances(centre, points[near])
+            reach = np.partition(apart, k - 1)[k - 1] + 2 * radius
+            pending.append((half, near[apart <= reach * _REACH_MARGIN]))
+    return numbers, distances
+
+
+def _search_cells(queries: DataFrame, points: DataFrame, cell: Sequence[str], k: int) -> DataFrame:
+    """Add to each query the ``nearest`` among the points that agree with it in ``cell``."""
+    details = [name for name in points.columns if name not in (*cell, *SITE)]
+
+    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        offered, size = offered.sort_by([(n, "ascending") for n in details]), min(k, len(offered))
+        positions = [np.column_stack(side.select(SITE).columns) for side in (asking, offered)]
+        numbers, distances = _closest(*positions, size)
+        fields = [offered[name].combine_chunks().take(numbers.ravel()) for name in details]
+        hits = pa.StructArray.from_arrays([distances.ravel(), *fields], ["distance", *details])
+        starts = size * np.arange(len(asking) + 1)
+        return asking.append_column("nearest", pa.ListArray.from_arrays(starts, hits))
+
+    hit = StructType([StructField("distance", DoubleType()), *points.select(details).schema])
+    schema = StructType([*queries.schema, StructField("nearest", ArrayType(hit.toNullable()))])
+    # Both sides may stem from one table; fresh column names keep Spark from mixing them up.
+    offers = points.toDF(*points.columns).groupBy(*cell)
+    return queries.groupBy(*cell).cogroup(offers).applyInArrow(search, schema)
+
+
+def _search_tree(
+    queries: DataFrame, points: DataFrame, by: Sequence[str], k: int, reach: float, cell_size: int
+) -> DataFrame:
+    place, cell = [*by, *SITE], [*by, CELL]
+    # Of many points at one position only the first k can ever be chosen.
+    contenders = first_rows(points, place, [n for n in points.columns if n not in place], k)
+    tree = build_tree(contenders, by, max(cell_size, k))
+    requests = materialize(cells_in_reach(queries, tree, by, k, reach))
+    demand = materialize(requests.groupBy(*cell).agg(F.ceil(F.count("*") / cell_size).alias("_n")))
+    asking = requests.join(demand, cell).withColumn("_n", F.pmod(F.xxhash64(*SITE), "_n"))
+    every_copy = F.explode(F.sequence(F.lit(0), F.col("_n") - 1))
+    offered = tree.points.join(demand, cell).withColumn("_n", every_copy)
+    best = F.slice(F.sort_array(F.flatten(F.collect_list("nearest"))), 1, k)
+    found = _search_cells(asking, offered, [*cell, "_n"], k)
+    return found.groupBy(*queries.columns).agg(best.alias("nearest"))
 
-def _descend(opened: DataFrame, by: Sequence[str], k: int) -> DataFrame:
-    """Move each query from its cut cells to those of their children that are within its reach."""
-
-    def promise(child: Column) -> Column:
-        return F.when(child["_box"]["size"] >= k, _span(child["_box"]))
-
-    reach = F.least("_reach", F.array_min(F.transform("_kin", promise)))
-    children = opened.withColumn("_reach", reach).withColumn("_child", F.explode_outer("_kin"))
-    moved = children.withColumns(
-        {
-            _CELL: F.coalesce(F.col("_child")[_CELL], F.col(_CELL)),
-            "_gap": F.when(F.col("_child").isNull(), F.col("_gap")).otherwise(
-                _gap(F.col("_child._box"))
-            ),
-        }
-    ).drop("_kin", "_child")
-    in_reach = F.col("_gap") <= F.col("_reach")
-    shortest = F.min("_reach").over(Window.partitionBy(*by, *SITE))
-    return moved.where(in_reach).withColumn("_reach", shortest).where(in_reach)
-
-
-def _search_leaves(frontier: DataFrame, k: int, details: Sequence[str]) -> DataFrame:
-    """Add ``_found``: the k nearest among the ``_points`` of each row's leaf."""
-    distances = F.transform("_points", lambda point: _length(*[point[a] - F.col(a) for a in SITE]))
-    # Plain numbers sort much faster than records, so the k-th distance is found first.
-    limit = F.least("_reach", F.get(F.sort_array("_distances"), k - 1))
-
-    def if_close(distance: Column, point: Column) -> Column:
-        found = F.struct(distance.alias("distance"), *[point[name].alias(name) for name in details])
-        return F.when(distance <= F.col("_limit"), found)
 
-    close = F.array_compact(F.zip_with("_distances", "_points", if_close))
-    measured = frontier.withColumn("_distances", distances)
-    limited = measured.select("*", F.explode(F.array(limit)).alias("_limit"))
-    return limited.withColumn("_found", F.slice(F.sort_array(close), 1, k))
+def _largest_group(queries: DataFrame, points: DataFrame, by: Sequence[str]) -> int:
+    sides = queries.select(*by, F.lit(0).alias("side")).union(points.select(*by, F.lit(1)))
+    return sides.groupBy(*by, "side").count().agg(F.max("count")).first()[0] or 0
 
 
 def nearest_points(
@@ -146,33 +108,21 @@ def nearest_points(
     by: Sequence[str],
     k: int,
     within: float | None = None,
-    leaf_size: int = LEAF_SIZE,
+    cell_size: int = CELL_SIZE,
 ) -> DataFrame:
     """For each query, the ``k`` nearest points of its group, strictly nearer than ``within``.
 
     Both sides have the columns ``by``, ``northing`` and ``easting``, and queries are distinct in
     those. The points' other columns are their details, which break ties in their column order.
-    The result has one row per query that finds a point, with ``nearest``: an array of records of
+    The result has the queries that find a point, with ``nearest``: an array of records of
     ``distance`` and the details, nearest first.
     """
-    place = [*by, *SITE]
-    details = [name for name in points.columns if name not in place]
     reach = math.inf if within is None else float(within)
-    on_plane = _length(*map(F.col, SITE)) < math.inf
-    # Of many points at one position only the first k can ever be chosen.
-    contenders = first_rows(points.where(on_plane), place, details, k)
-    tree = _build_tree(contenders, by, max(leaf_size, k))
-
-    def visit(frontier: DataFrame, cells: DataFrame, how: str) -> DataFrame:
-        if tree.n_points <= BROADCAST_POINTS:
-            return frontier.join(F.broadcast(cells), [*by, _CELL], how)
-        return lookup(frontier, cells.hint("shuffle_hash"), [*by, _CELL], how)
-
-    start = {_CELL: F.lit(""), "_gap": F.lit(0.0), "_reach": F.lit(reach)}
-    frontier = fan_out(queries.where(on_plane).select(*place), place).withColumns(start)
-    for families in tree.levels:
-        frontier = _descend(visit(frontier, families, "left"), by, k)
-    searched = _search_leaves(visit(frontier, tree.leaves, "inner"), k, details)
-    best = F.slice(F.sort_array(F.flatten(F.collect_list("_found"))), 1, k)
-    nearest = F.filter(best, lambda point: point["distance"] < reach).alias("nearest")
-    return searched.groupBy(*place).agg(nearest).where(F.size("nearest") > 0)
+    queries, points = (side.where(F.hypot(*SITE) < math.inf) for side in (queries, points))
+    if _largest_group(queries, points, by) <= cell_size:
+        found = _search_cells(queries, points, by, k)
+    else:
+        found = _search_tree(queries, points, by, k, reach, cell_size)
+    if within is not None:
+        found = found.withColumn("nearest", F.filter("nearest", lambda hit: hit.distance < reach))
+    return found.where(F.size("nearest") > 0)

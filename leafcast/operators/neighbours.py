@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from leafcast.domain import DAY, SERIES, SITE
 from leafcast.operators.frames import first_rows, lookup
-from leafcast.operators.nearest import LEAF_SIZE, nearest_points
+from leafcast.operators.nearest import CELL_SIZE, nearest_points
 
 
 def with_recent_neighbours(
-    observations: DataFrame, value: str, k: int, days_back: int, leaf_size: int = LEAF_SIZE
+    observations: DataFrame, value: str, k: int, days_back: int, cell_size: int = CELL_SIZE
 ) -> DataFrame:
     """Add ``neighbours``: the ``k`` nearest observations of other series in the last days.
 
@@ -29,7 +29,7 @@ def with_recent_neighbours(
         DAY, F.explode(F.array(*[F.date_add(seen_on, lag) for lag in range(days_back + 1)]))
     )
     queries = observations.select(*place).distinct()
-    found = nearest_points(queries, points, [DAY], k + days_back + 1, leaf_size=leaf_size)
+    found = nearest_points(queries, points, [DAY], k + days_back + 1, cell_size=cell_size)
     others = F.filter("nearest", lambda other: other[SERIES] != F.col(SERIES))
     return lookup(observations, found, place).select(
         *observations.columns, F.slice(others, 1, k).alias("neighbours")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from leafcast.domain import DAY, SITE, WEATHER_AGGREGATES, Measure, Period
 from leafcast.functions.aggregates import aggregate_named
 from leafcast.functions.dates import epoch_millis, strictly_inside
-from leafcast.operators.frames import lookup
+from leafcast.operators.frames import first_rows, lookup
 from leafcast.operators.geodesy import to_plane
 from leafcast.operators.nearest import nearest_points
 from leafcast.operators.sites import with_point
@@ -22,7 +22,8 @@ READING_KEY = (*STATION, "observed_at")
 POINT_WEATHER = ("avg_temp", "min_temp", "max_temp", "precipitation")
 WEEK = 7
 
-_BLOCK_DAYS = 16
+# A station's daily values travel to the sites that need them in blocks of this many days.
+_BLOCK_DAYS = 8
 
 
 def covering_stations(stations: DataFrame, period: Period) -> DataFrame:
@@ -51,13 +52,12 @@ def link_stations(
     else:
         parameters = F.lit(sorted(set(param_keys)))
         stations = stations.where(F.col("param_key").isin(*param_keys))
-    wanted = sites.withColumn("parameters", parameters)
-    queries = wanted.select(F.explode("parameters").alias("param_key"), *SITE)
+    wanted = materialize(sites.withColumn("param_key", parameters))
+    queries = wanted.withColumn("param_key", F.explode("param_key"))
     points = to_plane(stations, F.col("longitude"), F.col("latitude")).select(*STATION, *SITE)
     found = nearest_points(queries, points, ["param_key"], k, within)
-    return found.select(*SITE, "param_key", F.posexplode("nearest").alias("rank", "hit")).select(
-        *SITE,
-        "param_key",
+    return found.select("*", F.posexplode("nearest").alias("rank", "hit")).select(
+        *queries.columns,
         (F.col("rank") + 1).alias("place"),
         "hit.station_id",
         F.col("hit.distance").alias("distance_m"),
@@ -75,8 +75,7 @@ def readings_in(
 
 def latest_readings(readings: DataFrame) -> DataFrame:
     """One row per station, parameter and time: the last loaded, then the greatest reading."""
-    winner = F.max(F.struct("loaded_at", "reading", "quality")).alias("winner")
-    return readings.groupBy(*READING_KEY).agg(winner).select(*READING_KEY, "winner.*")
+    return first_rows(readings, READING_KEY, [*map(F.desc, ["loaded_at", "reading", "quality"])], 1)
 
 
 def station_days(readings: DataFrame) -> DataFrame:
@@ -92,20 +91,29 @@ def station_days(readings: DataFrame) -> DataFrame:
     )
 
 
-def _block(day: str) -> Column:
+def _block(day: Column | str) -> Column:
     return F.floor(F.unix_date(day) / _BLOCK_DAYS).cast("int")
 
 
-def _station_blocks(daily: DataFrame, measures: Sequence[Measure]) -> DataFrame:
-    """Per station, parameter and block: its reported ``days`` and an array for each measure."""
-    figures = dict.fromkeys(f"day_{measure.aggregate}" for measure in measures)
-    reports = F.collect_list(F.struct("obs_date", *figures))
-    arrays = [
-        F.when(F.col("param_key") == each.param_key, reports[f"day_{each.aggregate}"]).alias(each.name)
-        for each in measures
-    ]
-    blocks = daily.groupBy(*STATION, _block("obs_date").alias("block"))
-    return blocks.agg(reports["obs_date"].alias("days"), *arrays)
+def _station_blocks(readings: DataFrame, measures: Sequence[Measure]) -> DataFrame:
+    """Per station, parameter and block: an array of daily values for each of its measures."""
+
+    def daily(how: str) -> Column:
+        reading = F.coalesce("reading", F.lit(0.0)) if how == "sum" else F.col("reading")
+        by_day = [F.when(F.col("at") == at, reading) for at in range(_BLOCK_DAYS)]
+        return F.array(*[F.call_function(how, value) for value in by_day]).alias(how)
+
+    def if_own(measure: Measure) -> Column:
+        is_own = F.col("param_key") == measure.param_key
+        return F.when(is_own, F.col(measure.aggregate)).alias(measure.name)
+
+    day = F.to_date("observed_at")
+    return (
+        readings.withColumn("at", F.pmod(F.unix_date(day), F.lit(_BLOCK_DAYS)))
+        .groupBy(*STATION, _block(day).alias("block"))
+        .agg(*map(daily, sorted({measure.aggregate for measure in measures})))
+        .select(*STATION, "block", *map(if_own, measures))
+    )
 
 
 def site_weather(
@@ -120,26 +128,23 @@ def site_weather(
     """Each measure per site and day (``obs_date``), averaged over the site's nearest stations.
 
     ``spans`` asks for sites from a ``first_day`` to a ``last_day``; a few days around them come
-    along. ``n_MEASURE`` counts the stations that had a value; a silent one is not replaced. A day
-    on which none of the stations has any row is left out.
-
-    A station's days travel to its sites in blocks, as plain arrays, and are unpacked only there.
+    along. ``n_MEASURE`` counts the stations that had a value; a silent one is not replaced. Days
+    far from any reading are left out.
     """
     param_keys = [measure.param_key for measure in measures]
     blocks = F.explode(F.sequence(_block("first_day"), _block("last_day"))).alias("block")
-    sites = materialize(
-        spans.select(*SITE, blocks).groupBy(*SITE).agg(F.collect_set("block").alias("blocks"))
-    )
+    sites = spans.select(*SITE, blocks).groupBy(*SITE).agg(F.collect_set("block").alias("blocks"))
     links = link_stations(sites, covering_stations(stations, period), k, param_keys, within)
-    needed = sites.join(links, list(SITE)).select(*SITE, *STATION, F.explode("blocks").alias("block"))
-    reported = _station_blocks(station_days(readings_in(readings, period, param_keys)), measures)
+    needed = fan_out(links, SITE).select(*SITE, *STATION, F.explode("blocks").alias("block"))
+    reported = _station_blocks(readings_in(readings, period, param_keys), measures)
     delivered = fan_out(lookup(needed, reported, [*STATION, "block"], "inner"), SITE)
     figures = []
     for measure in measures:
         value = F.get(measure.name, "at")
         figures += [F.avg(value).alias(measure.name), F.count(value).alias(f"n_{measure.name}")]
-    unpacked = delivered.select("*", F.posexplode("days").alias("at", "obs_date"))
-    return unpacked.groupBy(*SITE, "obs_date").agg(*figures)
+    day = F.date_from_unix_date(F.col("block") * _BLOCK_DAYS + F.col("at"))
+    unpacked = delivered.withColumn("at", F.explode(F.lit(list(range(_BLOCK_DAYS)))))
+    return unpacked.groupBy(*SITE, day.alias("obs_date")).agg(*figures)
 
 
 def with_trailing_weather(

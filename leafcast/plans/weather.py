@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leafcast.domain import (
@@ -20,7 +20,7 @@ from leafcast.domain import (
     Period,
 )
 from leafcast.functions.aggregates import add_up, sketched_quantiles
-from leafcast.functions.dates import days_of, from_epoch_millis
+from leafcast.functions.dates import from_epoch_millis
 from leafcast.operators.geodesy import to_plane
 from leafcast.operators.sites import located_sites, with_point
 from leafcast.operators.weather import (
@@ -144,28 +144,31 @@ def station_calendar_trailing_week(
 ) -> DataFrame:
     """Every rain station on every day of the period, with the week's rain if no day is missing.
 
-    Each reported day is handed to the seven weeks that contain it, so the totals cost nothing on
-    the many days of the calendar that have no report near them.
+    The window runs over the reported days only. Each of them then stands in for the silent days
+    up to the next, so the full calendar is never shuffled or sorted.
     """
     period = Period.between(start, end)
-    reported = station_days(
-        readings_in(load_table(spark, data_dir, "station_readings"), period, [RAIN])
-    )
-    ahead = F.col("ahead")
-    by_age = [F.max(F.when(ahead == age, F.col("day_sum"))) for age in range(WEEK)]
-    weeks = (
-        reported.withColumn("ahead", F.explode(F.lit(list(range(WEEK)))))
-        .groupBy("station_id", F.date_add("obs_date", ahead).alias("obs_date"))
-        .agg(
-            by_age[0].alias("rain_day"),
-            F.count("*").alias("days_known"),
-            add_up(reversed(by_age)).alias("rain_week"),
-        )
+    rain = readings_in(load_table(spark, data_dir, "station_readings"), period, [RAIN])
+    reported = fan_out(station_days(rain), ["station_id"])
+    day, station = F.col("obs_date"), Window.partitionBy("station_id").orderBy("obs_date")
+    first = F.when(F.row_number().over(station) == 1, period.start).otherwise(day)
+    last = F.coalesce(F.lead(day).over(station) - 1, F.lit(period.end))
+    weeks = reported.select(
+        "station_id",
+        "day_sum",
+        F.array(*[F.lag(day, back).over(station) for back in range(WEEK)]).alias("latest_reports"),
+        F.sum("day_sum").over(station.rowsBetween(1 - WEEK, 0)).alias("their_sum"),
+        F.sequence(F.unix_date(first), F.unix_date(last)).alias("days"),
     )
-    stations = fan_out(reported.select("station_id").distinct(), ["station_id"])
-    calendar = stations.withColumn("obs_date", F.explode(days_of(period)))
-    return calendar.join(weeks, ["station_id", "obs_date"], "left").withColumn(
-        "days_known", _or_zero("days_known").cast("int")
+    calendar = weeks.withColumn("obs_date", F.explode("days"))
+    ages = [F.datediff(day, F.get("latest_reports", back)) for back in range(WEEK)]
+    days_known = add_up(F.when(age.between(0, WEEK - 1), 1).otherwise(0) for age in ages)
+    return calendar.withColumn("obs_date", F.date_from_unix_date(day)).select(
+        "station_id",
+        day,
+        F.when(ages[0] == 0, F.col("day_sum")).alias("rain_day"),
+        days_known.alias("days_known"),
+        F.when(days_known == WEEK, F.col("their_sum")).alias("rain_week"),
     )
 
 

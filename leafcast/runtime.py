@@ -81,10 +81,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has few splits, ahead of costly per-row work."""
+def spread(scan: DataFrame, keys: Iterable[str] = ()) -> DataFrame:
+    """Give every core a share of a scan that has few splits, ahead of costly per-row work.
+
+    With ``keys``, the same shuffle serves a later grouping by them.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, *keys) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def fan_out(rows: DataFrame, keys: Iterable[str]) -> DataFrame:

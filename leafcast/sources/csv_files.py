@@ -17,9 +17,9 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, folder: str, mode: str = "errorifexists") -> None:
+def write_csv(rows: DataFrame, folder: str) -> None:
     """Write UTF-8 files with a header. Null is an empty field and the empty text is ``""``."""
-    rows.write.mode(mode).options(**_DIALECT).csv(folder)
+    rows.write.options(**_DIALECT).csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

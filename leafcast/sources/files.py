@@ -31,6 +31,20 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder. It is an error if the target exists."""
+    system, location = _locate(spark, target)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(_locate(spark, source)[1], location):
+        raise FileExistsError(f"{target} was written by another run")
+
+
 def list_names(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted names of the files and folders that match a glob pattern."""
     system, location = _locate(spark, pattern)
@@ -48,9 +62,9 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Write one small JSON file."""
+    """Write one small, new JSON file."""
     system, location = _locate(spark, path)
-    stream = system.create(location)
+    stream = system.create(location, False)
     try:
         stream.write(json.dumps(content, indent=1, ensure_ascii=False, default=str).encode())
     finally:
@@ -61,6 +75,4 @@ def publish_json(spark: SparkSession, path: str, content: Any) -> None:
     """Make a new JSON file appear whole or not at all. It is an error if the file exists."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     write_json(spark, draft, content)
-    system, location = _locate(spark, path)
-    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
-        raise FileExistsError(f"{path} was written by another run")
+    move(spark, draft, path)

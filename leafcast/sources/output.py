@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leafcast.runtime import fresh_folder
 from leafcast.sources.csv_files import write_csv
-from leafcast.sources.files import write_json
+from leafcast.sources.files import exists, move, write_json
 
 log = logging.getLogger("leafcast")
 
@@ -18,7 +21,8 @@ log = logging.getLogger("leafcast")
 class Output:
     """Named results inside an output folder, by default a new one in the shared folder.
 
-    Publishing under a name replaces the earlier result of that name and touches nothing else.
+    Publishing under a name replaces the earlier result of that name once the new one is complete.
+    Nothing is deleted: the earlier result is kept under ``_superseded``.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
@@ -29,23 +33,37 @@ class Output:
         """Where the result called ``name`` lies."""
         return f"{self.folder}/{name}"
 
+    @contextmanager
+    def _publishing(self, name: str) -> Iterator[str]:
+        target = self.path(name)
+        if exists(self.spark, target):
+            stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+            draft = self.path(f"_drafts/{stamp}")
+            yield draft
+            move(self.spark, target, self.path(f"_superseded/{stamp}/{name}"))
+            move(self.spark, draft, target)
+        else:
+            yield target
+        log.info("wrote %s", target)
+
     def table(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish ``rows`` as Parquet and return them as read from there."""
-        rows.write.mode("overwrite").parquet(self.path(name))
-        log.info("wrote %s", self.path(name))
+        with self._publishing(name) as path:
+            rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def csv(self, name: str, rows: DataFrame) -> None:
         """Publish ``rows`` as UTF-8 CSV files with a header."""
-        write_csv(rows, self.path(name), mode="overwrite")
-        log.info("wrote %s", self.path(name))
+        with self._publishing(name) as path:
+            write_csv(rows, path)
 
     def json(self, name: str, rows: DataFrame) -> None:
         """Publish ``rows`` as JSON files with one record on each line."""
-        rows.write.mode("overwrite").json(self.path(name))
-        log.info("wrote %s", self.path(name))
+        with self._publishing(name) as path:
+            rows.write.json(path)
 
     def report(self, name: str, figures: Mapping[str, Any]) -> None:
         """Log a few figures and keep them as ``NAME.json``."""
         log.info("%s: %s", name, dict(figures))
-        write_json(self.spark, self.path(f"{name}.json"), dict(figures))
+        with self._publishing(f"{name}.json") as path:
+            write_json(self.spark, path, dict(figures))

@@ -5,14 +5,12 @@ Data may be years late and is never dropped, so these streams set no watermark.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leafcast.domain import DAY, LEAF_METHOD, SITE
-from leafcast.functions.aggregates import joined_lists
+from leafcast.domain import DAY, LEAF_METHOD, SERIES, SITE
 from leafcast.functions.dates import month_number, period_start
-from leafcast.functions.parsing import to_day
-from leafcast.operators.frames import compute_once
+from leafcast.operators.gradings import dated_gradings
 from leafcast.runtime import materialize, spread
 from leafcast.sources.output import Output
 from leafcast.sources.responses import (
@@ -21,10 +19,9 @@ from leafcast.sources.responses import (
     rejected_responses,
     response_gradings,
 )
-from leafcast.sources.schemas import GRADINGS, VISITS
 from leafcast.sources.store import StoredTable, TableStore
 from leafcast.sources.tables import stream_table
-from leafcast.streaming.runner import keep_current, run_stream
+from leafcast.streaming.runner import run_stream
 
 GRADING_KEY = ("groda", *SITE, DAY, "skadegorare", "matmetod")
 CURRENT_GRADINGS = StoredTable(
@@ -38,7 +35,7 @@ WEEK_KEY = ("lan", "groda", "skadegorare", "week_start")
 WEEKLY_SEVERITY = StoredTable(
     "weekly_severity",
     """lan string, groda string, skadegorare string, week_start date, n_gradings bigint,
-    n_series bigint, varde_mean double, varde_max double""",
+    n_series bigint, varde_sum double, varde_max double""",
     lambda: F.year("week_start"),
 )
 
@@ -82,18 +79,27 @@ def stream_grading_upsert(
     return store.read(CURRENT_GRADINGS)
 
 
-def _leaf_gradings(visit: Column) -> Column:
-    """A visit's leaf gradings that have a value, each labelled with its pest and week."""
-    week_start = period_start(to_day(visit[DAY]), "week").alias("week_start")
+def _weekly_totals(stored: DataFrame, arriving: DataFrame) -> DataFrame:
+    totals = [F.sum(name).alias(name) for name in ("n_gradings", "n_series", "varde_sum")]
+    weeks = stored.unionByName(arriving).groupBy(*WEEK_KEY)
+    return weeks.agg(*totals, F.max("varde_max").alias("varde_max"))
 
-    def labelled(grading: Column) -> Column:
-        label = F.struct(grading["skadegorare"].alias("skadegorare"), week_start)
-        return F.struct(label.alias("label"), grading["varde"].alias("varde"))
 
-    def is_leaf_value(grading: Column) -> Column:
-        return (grading["matmetod"] == LEAF_METHOD) & grading["varde"].isNotNull()
-
-    return F.transform(F.filter(visit[GRADINGS], is_leaf_value), labelled)
+def _series_weeks(seasons: DataFrame) -> DataFrame:
+    """What each series adds to the weekly totals: one row per pest and week with a leaf grading."""
+    return (
+        dated_gradings(seasons)
+        .where((F.col("matmetod") == LEAF_METHOD) & F.col("varde").isNotNull())
+        .withColumn("week_start", period_start(F.col(DAY), "week"))
+        .groupBy(SERIES, *WEEK_KEY)
+        .agg(
+            F.count("*").alias("n_gradings"),
+            F.lit(1).alias("n_series"),
+            F.sum("varde").alias("varde_sum"),
+            F.max("varde").alias("varde_max"),
+        )
+        .drop(SERIES)
+    )
 
 
 def stream_weekly_severity(
@@ -106,24 +112,16 @@ def stream_weekly_severity(
 ) -> DataFrame:
     """Keep a weekly picture of leaf disease per county, crop and pest as field records arrive.
 
-    A record holds its whole series, so a series is counted at its first grading of each pest and
-    week. The stream's state is then four numbers per key and holds no series ids.
+    A record holds its whole series and each batch is applied exactly once, so even the counts of
+    distinct series add up over batches and the stream has no series ids to remember.
     """
-    seasons = stream_table(spark, data_dir, "field_seasons", files_per_batch)
-    by_label = F.sort_array(joined_lists(F.transform(VISITS, _leaf_gradings)))
-    opens_label = ~F.get("leaves", F.col("at") - 1)["label"].eqNullSafe(F.col("leaf.label"))
-    weekly = (
-        compute_once(seasons, leaves=by_label)
-        .select("lan", "groda", "leaves", F.posexplode("leaves").alias("at", "leaf"))
-        .select("lan", "groda", "leaf.label.*", "leaf.varde", opens_label.alias("opens_label"))
-        .dropna(subset="week_start")
-        .groupBy(*WEEK_KEY)
-        .agg(
-            F.count("*").alias("n_gradings"),
-            F.count_if("opens_label").alias("n_series"),
-            F.avg("varde").alias("varde_mean"),
-            F.max("varde").alias("varde_max"),
-        )
-    )
     store = TableStore(spark, Output(spark, output_dir).path("severity_stream"))
-    return keep_current(weekly, store, WEEKLY_SEVERITY, WEEK_KEY, every)
+
+    def apply_batch(seasons: DataFrame) -> None:
+        store.upsert(WEEKLY_SEVERITY, _series_weeks(spread(seasons, [SERIES])), _weekly_totals)
+
+    seasons = stream_table(spark, data_dir, "field_seasons", files_per_batch)
+    run_stream(seasons, store, apply_batch, every)
+    mean = (F.col("varde_sum") / F.col("n_gradings")).alias("varde_mean")
+    weekly = store.read(WEEKLY_SEVERITY)
+    return weekly.select(*WEEK_KEY, "n_gradings", "n_series", mean, "varde_max")

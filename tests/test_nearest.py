@@ -21,8 +21,8 @@ def _distance(a, b):
     return math.sqrt((a[0] - b[0]) * (a[0] - b[0]) + (a[1] - b[1]) * (a[1] - b[1]))
 
 
-@pytest.mark.parametrize(("leaf_size", "within"), [(1000, None), (12, None), (12, 3000.0)])
-def test_nearest_points_equal_all_pairs(spark, leaf_size, within):
+@pytest.mark.parametrize(("cell_size", "within"), [(1000, None), (1000, 3000.0), (12, None), (12, 3000.0)])
+def test_nearest_points_equal_all_pairs(spark, cell_size, within):
     rng = Random(3)
     points = [(rng.choice("aab"), *_position(rng), number) for number in range(600)]
     points += [("line", 0.0, float(number), number) for number in range(40)]
@@ -37,7 +37,7 @@ def test_nearest_points_equal_all_pairs(spark, leaf_size, within):
         ["kind"],
         4,
         within,
-        leaf_size,
+        cell_size,
     )
 
     expected = {}
@@ -60,7 +60,7 @@ def test_neighbours_at_a_crowded_site_and_of_daily_series(spark):
     schema = "series_id bigint, graderingsdatum date, northing double, easting double, varde double"
 
     rows = spark.createDataFrame(observations, schema)
-    result = with_recent_neighbours(rows, "varde", k=3, days_back=7, leaf_size=16).collect()
+    result = with_recent_neighbours(rows, "varde", k=3, days_back=7, cell_size=16).collect()
 
     assert len(result) == len(observations)
     for series_id, day, northing, easting, _, neighbours in result:

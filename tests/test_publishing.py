@@ -1,6 +1,5 @@
 """What the data set jobs write can be read back, and a rerun replaces only its own output."""
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +11,7 @@ from leafcast.sources.feature_files import read_feature_files, write_feature_fil
 from leafcast.sources.output import Output
 from leafcast.sources.responses import read_season_json
 from leafcast.sources.tables import SchemaMismatch, load_table
-from tests.support import assert_same_rows, read_csv_folder, read_report, settings, to_pandas
+from tests.support import read_csv_folder, read_report, settings, to_pandas
 
 POINT = r"POINT \(\d+\.\d+ \d+\.\d+\)"
 
@@ -56,7 +55,21 @@ def test_a_rerun_replaces_the_weekly_export(spark, awkward_dir, tmp_path):
     assert counts == sorted(counts, reverse=True) and counts[-1] == second
 
 
-@pytest.mark.parametrize("wanted", [{"crop": "höstvete", "pest": BLOTCH}, {"crop": None, "pest": None}])
+def test_a_result_is_replaced_only_by_a_complete_one_and_is_kept(spark, tmp_path):
+    output = Output(spark, tmp_path)
+    first = output.table("numbers", spark.range(3))
+    with pytest.raises(Exception, match="stopped by the test"):
+        output.table("numbers", first.where(F.raise_error("stopped by the test").isNull()))
+    assert spark.read.parquet(output.path("numbers")).count() == 3
+
+    assert output.table("numbers", first.where("id > 0")).count() == 2
+    (kept,) = tmp_path.glob("_superseded/*/numbers")
+    assert spark.read.parquet(str(kept)).count() == 3
+
+
+@pytest.mark.parametrize(
+    "wanted", [{"crop": "höstvete", "pest": BLOTCH}, {"crop": None, "pest": None}]
+)
 def test_extracted_records_read_back_the_same(spark, awkward_dir, tmp_path, wanted):
     period = {"start": "2021-01-03", "end": "2021-06-07"}
     gradings.gradings_extract(spark, awkward_dir, tmp_path, **period, **wanted)
