@@ -16,6 +16,9 @@ from leafcast.runtime import cached, materialize
 # A shard is the part of a data set that one task works on. It never has more rows than this.
 LARGEST_SHARD = 500_000
 
+# Where cores outnumber shards, up to this many tasks (lanes) share the models of one shard.
+MOST_LANES = 16
+
 # What every learner returns: per example and model, the fold that the model never saw.
 FORECASTS = """dataset int, series_id bigint, graderingsdatum date, fold_no int, left_out int,
     actual double, model_name string, predicted double"""
@@ -30,10 +33,12 @@ def shard_count(n_rows: int, grain: int) -> int:
     return max(2**doublings, math.ceil(n_rows / LARGEST_SHARD))
 
 
-def into_shards(rows: DataFrame, shards: Mapping[int, int], key: Sequence[str]) -> DataFrame:
-    """Deal the rows of each ``dataset`` into its number of shards, one partition each.
+def into_shards(
+    rows: DataFrame, shards: Mapping[int, int], key: Sequence[str], lanes: int = 1
+) -> DataFrame:
+    """Deal each ``dataset`` into its number of shards, with one partition per shard and ``lane``.
 
-    Both a row's shard and its place in it follow from a hash of its key, never from row order.
+    Both a row's ``shard`` and its place in it follow from a hash of its key, never from row order.
     """
     draw = F.xxhash64(F.lit("shard"), *key)
     layout, total = [], 0
@@ -43,16 +48,19 @@ def into_shards(rows: DataFrame, shards: Mapping[int, int], key: Sequence[str])
     own = F.create_map(*layout)[F.col("dataset")]
     return (
         rows.where(F.col("dataset").isin(*shards))
-        .repartitionById(total, (own[0] + F.pmod(draw, own[1])).cast("int"))
+        .withColumn("shard", F.pmod(draw, own[1]).cast("int"))
+        .withColumn("lane", F.explode(F.lit(list(range(lanes)))))
+        .repartitionById(total * lanes, (own[0] + F.col("shard")) * lanes + F.col("lane"))
         .sortWithinPartitions(draw, *key)
     )
 
 
 class Shards(NamedTuple):
-    """Examples with one shard in each partition, and the number of shards of each data set."""
+    """Examples dealt ``into_shards``, and the number of shards of each data set."""
 
     rows: DataFrame
     counts: dict[int, int]
+    lanes: int
 
 
 class Examples:
@@ -107,12 +115,13 @@ class Examples:
         )
 
     @contextmanager
-    def sharded(self, grain: int, datasets: Sequence[int] | None = None) -> Iterator[Shards]:
-        """All data sets or some, in shards and cached, for the length of a ``with`` block."""
-        numbers = sorted(datasets or self.sizes)
-        counts = {number: shard_count(self.size(number), grain) for number in numbers}
-        with cached(into_shards(self.rows, counts, VISIT)) as rows:
-            yield Shards(rows, counts)
+    def sharded(self, grain: int) -> Iterator[Shards]:
+        """The rows in shards and cached, for the length of a ``with`` block."""
+        counts = {number: shard_count(self.size(number), grain) for number in sorted(self.sizes)}
+        cores_each = self.spark.sparkContext.defaultParallelism // sum(counts.values())
+        lanes = max(1, min(cores_each, MOST_LANES))
+        with cached(into_shards(self.rows, counts, VISIT, lanes)) as rows:
+            yield Shards(rows, counts, lanes)
 
 
 def in_fold(fold: int = 0) -> Column:

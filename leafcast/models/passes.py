@@ -1,23 +1,25 @@
-"""Passes over sharded examples, for the models that MLlib does not have.
+"""Passes over sharded examples that serve many models at once.
 
-A task turns its shard into a few vectors whose length is set by the model and not by the data.
-Spark adds those up by model, so no row ever leaves the executors.
+A task turns its shard into one vector per model, whose length is set by the model and not by the
+data. Spark adds those up by model, so no row ever leaves the executors.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafcast.domain import VISIT
 from leafcast.models.examples import FORECASTS, Examples, Shards
+from leafcast.runtime import spread
 
 # At most this many vectors are added in one group; more shards are added up in several steps.
 FAN_IN = 64
@@ -80,29 +82,39 @@ class Split:
 
 @dataclass(frozen=True)
 class Fitted:
-    """A trained model: ``predict`` maps its split's scaled features to scaled targets."""
+    """A trained model: ``predict`` maps its split's scaled features to scaled targets.
+
+    With ``clip``, its forecasts are kept within the range of the training targets.
+    """
 
     name: str
     split: Split
     predict: Callable[[np.ndarray], np.ndarray]
+    clip: bool = False
 
     def forecast(self, rows: pa.RecordBatch) -> pa.RecordBatch:
         """The ``FORECASTS`` columns for some examples of the model's data set."""
         split, shard = self.split, Shard.of(pa.Table.from_batches([rows]))
         scaled = self.predict(split.scale(shard.features)).astype(float)
+        predicted = split.low[-1] + split.width[-1] * scaled
+        if self.clip:
+            predicted = predicted.clip(split.low[-1], split.high[-1])
         return pa.record_batch(
             {
                 **{name: rows[name] for name in ("dataset", *VISIT, "fold_no")},
                 "left_out": np.full(len(rows), split.left_out, np.int32),
                 "actual": shard.target,
                 "model_name": pa.repeat(self.name, len(rows)),
-                "predicted": split.low[-1] + split.width[-1] * scaled,
+                "predicted": predicted,
             }
         )
 
 
-def scaled_splits(examples: Examples, splits: Iterable[tuple[int, int]]) -> list[Split]:
-    """The ranges of each (data set, fold) that has training rows, all from one aggregation."""
+def scaled_splits(examples: Examples, splits: Iterable[tuple[int, int]] = ()) -> list[Split]:
+    """The ranges of each (data set, fold) that has training rows, all from one aggregation.
+
+    Without ``splits``, every fold that has rows is left out in turn.
+    """
     values = F.posexplode(F.array_append("features", F.col("target"))).alias("at", "value")
     extremes = (
         examples.rows.select("dataset", F.coalesce("fold_no", F.lit(-1)).alias("fold"), values)
@@ -112,7 +124,7 @@ def scaled_splits(examples: Examples, splits: Iterable[tuple[int, int]]) -> list
         .to_pandas()
     )
     scaled = []
-    for dataset, left_out in splits:
+    for dataset, left_out in splits or examples.splits():
         rows = extremes[(extremes["dataset"] == dataset) & (extremes["fold"] != left_out)]
         if len(rows):
             columns = rows.groupby("at")
@@ -121,51 +133,76 @@ def scaled_splits(examples: Examples, splits: Iterable[tuple[int, int]]) -> list
     return scaled
 
 
+class Learner(Protocol):
+    """A model in training. It sees only the training rows of its split."""
+
+    split: Split
+
+
+# From some learners of one split and a shard's scaled features and targets, a vector for each.
+Work = Callable[[Sequence[Learner], np.ndarray, np.ndarray], Iterable[np.ndarray]]
+
+
+def _shard_vectors(
+    shards: Shards, learners: Sequence[Learner], work: Work, pack: Callable[..., pa.RecordBatch]
+) -> DataFrame:
+    """Run ``work`` on every shard. The lanes of a shard take turns with its learners."""
+    lanes = shards.lanes
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (batches := list(batches)):
+            return
+        table = pa.Table.from_batches(batches)
+        shard, lane, shard_no = Shard.of(table), table["lane"][0].as_py(), table["shard"][0].as_py()
+        own = [n for n, each in enumerate(learners) if each.split.dataset == shard.dataset]
+        for split, of_split in groupby(own[lane::lanes], lambda number: learners[number].split):
+            numbers = list(of_split)
+            vectors = work([learners[number] for number in numbers], *split.training_rows(shard))
+            yield from (pack(number, shard_no, vector) for number, vector in zip(numbers, vectors))
+
+    return shards.rows.drop(*VISIT).mapInArrow(run, _VECTORS)
+
+
 def sum_over_shards(
     shards: Shards,
-    work: Callable[[Shard], Iterable[tuple[int, np.ndarray]]],
+    learners: Sequence[Learner],
+    work: Work,
     dtype: type = np.float64,
-    finish: Callable[[int, np.ndarray], np.ndarray] | None = None,
+    finish: Callable[[Learner, np.ndarray], np.ndarray] | None = None,
     fan_in: int = FAN_IN,
-) -> dict[int, np.ndarray]:
-    """Add up, by model number, the vectors that ``work`` yields for each shard of its data set.
+) -> list[np.ndarray]:
+    """Per learner, the sum of its ``work`` on all shards of its data set.
 
     Vectors are added in shard order, so the sums are the same on every run. ``finish`` reduces a
-    model's sum in the task that completes it.
+    sum in the task that completes it.
     """
-    counts = shards.counts
 
-    def record(model_no: int, part: int, parts: int, vector: np.ndarray) -> pa.RecordBatch:
+    def pack(parts: int, number: int, part: int, vector: np.ndarray) -> pa.RecordBatch:
         if finish and parts == 1:
-            vector = finish(model_no, vector)
-        numbers = [pa.array([number], pa.int32()) for number in (model_no, part)]
+            vector = finish(to_finish[number], vector)
+        numbers = [pa.array([value], pa.int32()) for value in (number, part)]
         payload = pa.array([np.asarray(vector, dtype).tobytes()], pa.binary())
         return pa.record_batch([*numbers, payload], ["model_no", "shard", "vector"])
 
-    def run(parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if batches := list(batches):
-            shard = Shard.of(pa.Table.from_batches(batches))
-            shard_no = TaskContext.get().partitionId() % counts[shard.dataset]
-            for model_no, vector in work(shard):
-                yield record(model_no, shard_no, parts, vector)
-
     def added_into(parts: int, vectors: DataFrame) -> DataFrame:
         def add(group: pa.Table) -> pa.Table:
             in_order = group.sort_by("shard")["vector"]
             total = sum(np.frombuffer(vector.as_buffer(), dtype) for vector in in_order)
-            model_no, part = (group[name][0].as_py() for name in ("model_no", "part"))
-            return pa.table(record(model_no, part, parts, total))
+            number, part = (group[name][0].as_py() for name in ("model_no", "part"))
+            return pa.table(pack(parts, number, part, total))
 
         grouped = vectors.withColumn("part", (F.col("shard") / fan_in).cast("int"))
         return grouped.groupBy("model_no", "part").applyInArrow(add, _VECTORS)
 
-    parts = max(counts.values())
-    examples = shards.rows.select("dataset", "fold_no", "features", "target")
-    sums = examples.mapInArrow(partial(run, parts), _VECTORS)
+    # The adding tasks are sent the learners only if they need them.
+    to_finish = learners if finish else ()
+    parts = max(shards.counts.values())
+    sums = _shard_vectors(shards, learners, work, partial(pack, parts))
     while parts > 1:
         parts = -(-parts // fan_in)
         sums = added_into(parts, sums)
-    return {row["model_no"]: np.frombuffer(row["vector"], dtype) for row in sums.collect()}
+    by_number = {number: vector for number, _, vector in sums.collect()}
+    return [np.frombuffer(by_number[number], dtype) for number in range(len(learners))]
 
 
 def forecast(examples: Examples, models: list[Fitted], everywhere: bool = False) -> DataFrame:
@@ -184,4 +221,4 @@ def forecast(examples: Examples, models: list[Fitted], everywhere: bool = False)
                 if wanted.any():
                     yield model.forecast(batch.filter(pa.array(wanted)))
 
-    return examples.rows.mapInArrow(run, FORECASTS)
+    return spread(examples.rows).mapInArrow(run, FORECASTS)

@@ -16,10 +16,10 @@ import numpy as np
 from leafcast.domain import SEED
 from leafcast.models.examples import Examples, Shards
 from leafcast.models.networks import Recipe
-from leafcast.models.passes import Fitted, Shard, Split, scaled_splits, sum_over_shards
+from leafcast.models.passes import Fitted, Split, scaled_splits, sum_over_shards
 
 # Rows per shard at the small end. A shard has to be long enough for an epoch to make progress.
-NETWORK_GRAIN = 512
+NETWORK_GRAIN = 2048
 
 # The one (data set, fold) of a plain hold-out.
 HOLD_OUT = ((0, 0),)
@@ -31,9 +31,8 @@ _VALIDATION_STRIDE = 5
 _TALLIES = 4
 
 
-def _predict(recipe: Recipe, weights: np.ndarray, clip: bool, features: np.ndarray) -> np.ndarray:
-    forecasts = recipe.network.predict(weights, recipe.inputs(features))
-    return np.clip(forecasts, 0, 1) if clip else forecasts
+def _predict(recipe: Recipe, weights: np.ndarray, features: np.ndarray) -> np.ndarray:
+    return recipe.network.predict(weights, recipe.inputs(features))
 
 
 class Training:
@@ -63,9 +62,8 @@ class Training:
         stalled = patience is not None and self.best_loss in losses[:-patience]
         return stalled or len(losses) >= epochs
 
-    def work_on(self, shard: Shard, epochs: int) -> np.ndarray:
+    def work_on(self, features: np.ndarray, target: np.ndarray, epochs: int) -> np.ndarray:
         """In a task: validate the current weights on a shard, then train the next epoch on it."""
-        features, target = self.split.training_rows(shard)
         recipe, inputs = self.recipe, self.recipe.inputs(features)
         spare = np.arange(1, len(target) + 1) % _VALIDATION_STRIDE == 0
         residuals = recipe.network.predict(self.state[0], inputs[spare]) - target[spare]
@@ -91,7 +89,8 @@ class Training:
 
     def fitted(self, clip: bool = True) -> Fitted:
         """The model with the best weights, by default clipped to the training targets' range."""
-        return Fitted(self.name, self.split, partial(_predict, self.recipe, self.best_weights, clip))
+        predict = partial(_predict, self.recipe, self.best_weights)
+        return Fitted(self.name, self.split, predict, clip)
 
     def history(self) -> list[dict[str, float]]:
         """The losses of each epoch, for an experiment log."""
@@ -102,14 +101,6 @@ class Training:
         ]
 
 
-def _work_on(
-    trainings: Sequence[Training], epochs: int, shard: Shard
-) -> Iterator[tuple[int, np.ndarray]]:
-    for number, training in enumerate(trainings):
-        if training.split.dataset == shard.dataset:
-            yield number, training.work_on(shard, epochs)
-
-
 def train(
     shards: Shards, trainings: Sequence[Training], epochs: int, patience: int | None = None
 ) -> None:
@@ -118,10 +109,13 @@ def train(
     A pass validates one epoch while it trains the next. Calling again with more epochs goes on
     from where the trainings stand.
     """
+
+    def work(own: Sequence[Training], *rows: np.ndarray) -> Iterator[np.ndarray]:
+        return (training.work_on(*rows, epochs) for training in own)
+
     while active := [each for each in trainings if not each.is_done(epochs, patience)]:
-        sums = sum_over_shards(shards, partial(_work_on, active, epochs), np.float32)
-        for number, training in enumerate(active):
-            training.take(sums[number], epochs, patience)
+        for training, sums in zip(active, sum_over_shards(shards, active, work, np.float32)):
+            training.take(sums, epochs, patience)
 
 
 def train_recipes(

@@ -1,0 +1,185 @@
+"""Regression trees for grids of hundreds of models, grown from histograms in shared passes.
+
+MLlib reads the data once for every level of every tree of every model, which a cross-validated
+grid turns into tens of thousands of passes. Here one pass serves all models: each shard totals its
+residuals per node, feature and bin, Spark adds the totals up by model, and the task that holds a
+model's totals picks its splits.
+
+A forest's trees all grow at once. In boosting, each pass starts the next tree, so every pass also
+finishes one. A tree's upper splits then rest on slightly older residuals, but its leaves never do.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
+from typing import Any
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from leafcast.domain import SEED
+from leafcast.models.examples import Examples
+from leafcast.models.passes import Fitted, Split, forecast, scaled_splits, sum_over_shards
+
+BINS = 64
+
+# Rows per shard at the small end. Fewer rows would outweigh their histograms by too little.
+_GRAIN = 32_768
+
+# A split has to remove more squared error than this, on the 0-1 scale of the target.
+_LEAST_GAIN = 1e-12
+
+
+@dataclass(frozen=True)
+class TreeSettings:
+    """How regression trees are grown on squared loss and combined.
+
+    Trees are boosted at the ``learning_rate``, or, if ``bagged``, each grown on a bootstrap sample
+    and averaged. ``columns`` limits them to some of the features.
+    """
+
+    depth: int
+    trees: int = 1
+    learning_rate: float = 1.0
+    least_leaf: int = 1
+    bagged: bool = False
+    columns: tuple[int, ...] | None = None
+
+    def but(self, changes: Mapping[str, Any] | None) -> TreeSettings:
+        """These settings with some of them overridden."""
+        return replace(self, **(changes or {}))
+
+
+FOREST = TreeSettings(depth=8, trees=100, least_leaf=3, bagged=True)
+
+
+def _binned(scaled: np.ndarray) -> np.ndarray:
+    """Per 0-1 scaled feature, each row's bin. Bins are narrowest near 0, where most severities lie."""
+    bins = np.minimum(BINS * np.sqrt(np.maximum(scaled, 0)), BINS - 1)
+    return np.ascontiguousarray(bins.astype(np.uint8).T)
+
+
+class Booster:
+    """Trees that correct one another. The root is node 1; node i has the children 2i and 2i + 1."""
+
+    def __init__(self, settings: TreeSettings, split: Split, seed: int = SEED):
+        self.settings, self.split, self.seed = settings, split, seed
+        self.columns = list(settings.columns or range(split.n_features))
+        shape = (settings.trees, 2**settings.depth)
+        self.features, self.thresholds = np.zeros(shape, np.uint16), np.zeros(shape, np.uint8)
+        self.leaves = np.zeros(shape, np.float32)
+        self.passes = 0
+        # No two growing trees are on the same level, so a node's number also tells its tree.
+        self.open_nodes = np.array([1])
+
+    def _nodes(self, bins: np.ndarray, tree: int) -> np.ndarray:
+        """The deepest node of a tree that each row reaches so far."""
+        n_rows = bins.shape[1]
+        node, rows = np.ones(n_rows, np.intp), np.arange(n_rows)
+        starts, thresholds = n_rows * self.features[tree].astype(np.intp), self.thresholds[tree]
+        for _ in range(min(self.settings.depth, self.passes - tree)):
+            node += node + (bins.take(starts.take(node) + rows) > thresholds.take(node))
+        return node
+
+    def forecasts(self, bins: np.ndarray) -> np.ndarray:
+        """The sum of the finished trees."""
+        depth, total = self.settings.depth, np.zeros(bins.shape[1])
+        for tree in range(self.passes - depth + 1):
+            total += self.leaves[tree].take(self._nodes(bins, tree) - 2**depth)
+        return total
+
+    def histograms(self, bins: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """On a shard: its rows and their summed residuals, per feature, open node and bin."""
+        if self.settings.bagged:
+            drawn = np.random.default_rng(self.seed).integers(len(target), size=len(target))
+            bins, target = bins.take(drawn, axis=1), target.take(drawn)
+        levels = np.unique(np.log2(self.open_nodes).astype(int))
+        nodes = np.concatenate([self._nodes(bins, self.passes - level) for level in levels])
+        first_cells = BINS * np.searchsorted(self.open_nodes, np.arange(2**self.settings.depth))
+        starts = first_cells.take(nodes).reshape(len(levels), -1)
+        residuals = np.tile(target - self.forecasts(bins), len(levels))
+        totals = np.empty((2, len(self.columns), BINS * len(self.open_nodes)), np.float32)
+        for column, counts, sums in zip(self.columns, *totals):
+            cells = (starts + bins[column]).ravel()
+            counts[:], sums[:] = (np.bincount(cells, by, len(sums)) for by in (None, residuals))
+        return totals
+
+    def best_splits(self, histograms: np.ndarray) -> np.ndarray:
+        """From all shards' totals, per open node: column, threshold, and each side's two totals.
+
+        A node that no split improves sends all its rows to the left.
+        """
+        by_node = histograms.reshape(2, len(self.columns), -1, BINS).swapaxes(1, 2)
+        totals = np.ascontiguousarray(by_node, float).cumsum(axis=3)
+        (n_left, left), (n_right, right) = totals, totals[..., -1:] - totals
+        imbalance = left * n_right - right * n_left
+        gains = imbalance * imbalance / np.maximum(n_left * n_right * n_left[..., -1:], 1)
+        gains *= np.minimum(n_left, n_right) >= self.settings.least_leaf
+        gains[:, 0, -1] = _LEAST_GAIN
+        column, threshold = np.divmod(gains.reshape(len(gains), -1).argmax(axis=1), BINS)
+        best = (np.arange(len(gains)), column, threshold)
+        return np.array([column, threshold, n_left[best], n_right[best], left[best], right[best]])
+
+    def take(self, splits: np.ndarray) -> None:
+        """Add ``best_splits`` to the trees, finish the oldest if it is deep enough, start a new one."""
+        settings = self.settings
+        (column, threshold), sizes, sums = splits.reshape(3, 2, -1)
+        trees = self.passes - np.log2(self.open_nodes).astype(int)
+        self.features[trees, self.open_nodes] = np.take(self.columns, column.astype(int))
+        self.thresholds[trees, self.open_nodes] = threshold
+        children, first_leaf = 2 * self.open_nodes + [[0], [1]], 2**settings.depth
+        self.passes += 1
+        if (is_leaf := (sizes > 0) & (children >= first_leaf)).any():
+            mean = sums[is_leaf].sum() / sizes[is_leaf].sum()
+            steps = mean + settings.learning_rate * (sums[is_leaf] / sizes[is_leaf] - mean)
+            self.leaves[self.passes - settings.depth, children[is_leaf] - first_leaf] = steps
+        self.open_nodes = np.sort(children[(sizes > 0) & ~is_leaf])
+        if self.passes < settings.trees:
+            self.open_nodes = np.insert(self.open_nodes, 0, 1)
+
+
+def _histograms(
+    boosters: Sequence[Booster], features: np.ndarray, target: np.ndarray
+) -> Iterator[np.ndarray]:
+    bins = _binned(features)
+    return (booster.histograms(bins, target) for booster in boosters)
+
+
+def _members(settings: TreeSettings, split: Split) -> list[Booster]:
+    """What a model averages: its bagged trees, or its one chain of boosted trees."""
+    if not settings.bagged:
+        return [Booster(settings, split)]
+    single = replace(settings, trees=1)
+    return [Booster(single, split, SEED + number) for number in range(settings.trees)]
+
+
+def _mean_forecasts(members: Sequence[Booster], features: np.ndarray) -> np.ndarray:
+    bins = _binned(features)
+    return sum(member.forecasts(bins) for member in members) / len(members)
+
+
+def grow_trees(
+    examples: Examples, splits: Sequence[Split], models: Mapping[str, TreeSettings]
+) -> list[Fitted]:
+    """Fit each named model on each split."""
+    members = {(name, split): _members(models[name], split) for split in splits for name in models}
+    growing = [booster for boosters in members.values() for booster in boosters]
+    if growing:
+        with examples.sharded(_GRAIN) as shards:
+            while growing := [each for each in growing if each.open_nodes.size]:
+                best = sum_over_shards(shards, growing, _histograms, np.float32, Booster.best_splits)
+                for booster, found in zip(growing, best):
+                    booster.take(found)
+    return [
+        Fitted(name, split, partial(_mean_forecasts, boosters), clip=models[name].bagged)
+        for (name, split), boosters in members.items()
+    ]
+
+
+def cross_validate(
+    examples: Examples, models: Mapping[str, TreeSettings], everywhere: bool = False
+) -> DataFrame:
+    """Fit each named model without each fold of each data set, and ``forecast`` with them all."""
+    return forecast(examples, grow_trees(examples, scaled_splits(examples), models), everywhere)

@@ -1,10 +1,7 @@
-"""Tree models from MLlib, fitted singly or once per fold."""
+"""Tree models from MLlib, for the jobs that fit a single model."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from contextlib import ExitStack
-from functools import reduce
 from typing import Any
 
 from pyspark.ml import Estimator, Model
@@ -14,13 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafcast.domain import SEED, VISIT
-from leafcast.models.examples import FORECASTS, Examples, in_fold, into_shards, shard_count
-from leafcast.operators.frames import small_frame
-from leafcast.runtime import cached, materialize, run_concurrently
+from leafcast.models.examples import Examples, in_fold, into_shards, shard_count
+from leafcast.runtime import cached
 
-# Rows per shard at the small end. Fits that run side by side fill the cluster with fewer shards.
-_SINGLE_FIT_GRAIN = 512
-_SIDE_BY_SIDE_GRAIN = 16_384
+# Rows per shard at the small end.
+_GRAIN = 2048
 
 _COMMON = {"featuresCol": "vector", "labelCol": "target", "seed": SEED}
 
@@ -36,7 +31,7 @@ def boosted_trees(**settings: Any) -> Estimator:
 
 def random_forest(**settings: Any) -> Estimator:
     """A forest of 100 regression trees. ``settings`` override the MLlib parameters."""
-    defaults = {"numTrees": 100, "maxDepth": 8, "minInstancesPerNode": 3, "cacheNodeIds": True}
+    defaults = {"numTrees": 100, "maxDepth": 8, "minInstancesPerNode": 3}
     return RandomForestRegressor(**_COMMON | defaults | settings)
 
 
@@ -51,7 +46,7 @@ def fit_without_fold(examples: Examples, estimator: Estimator, left_out: int = 0
     if not size:
         return None
     training = examples.rows.where(~in_fold(left_out))
-    shards = into_shards(training, {0: shard_count(size, _SINGLE_FIT_GRAIN)}, VISIT)
+    shards = into_shards(training, {0: shard_count(size, _GRAIN)}, VISIT)
     with cached(shards):
         return estimator.fit(with_vector(shards))
 
@@ -62,31 +57,3 @@ def with_prediction(rows: DataFrame, model: Model | None, name: str = "predicted
         return rows.withColumn(name, F.lit(None).cast("double"))
     scored = model.transform(with_vector(rows))
     return scored.select(*rows.columns, F.col("prediction").alias(name))
-
-
-def cross_validate(
-    examples: Examples, estimator: Callable[[], Estimator], everywhere: bool = False
-) -> DataFrame:
-    """Fit a new estimator without each fold of each data set, and forecast that fold.
-
-    Every fit is a distributed job of its own and many run side by side. With ``everywhere``, a
-    model also forecasts the rows it was trained on. The result has the ``FORECASTS`` columns but
-    for the model's name.
-    """
-    nothing = small_frame(examples.spark, [], FORECASTS).drop("model_name")
-
-    def fit_and_forecast(split: tuple[int, int]) -> DataFrame:
-        dataset, left_out = split
-        rows = shards[dataset].rows
-        model = estimator().fit(with_vector(rows.where(~in_fold(left_out))))
-        scored = with_prediction(rows if everywhere else rows.where(in_fold(left_out)), model)
-        labels = {"left_out": F.lit(left_out), "actual": F.col("target")}
-        return materialize(scored.withColumns(labels).select(nothing.columns))
-
-    with ExitStack() as stack:
-        shards = {
-            dataset: stack.enter_context(examples.sharded(_SIDE_BY_SIDE_GRAIN, [dataset]))
-            for dataset in examples.sizes
-        }
-        parts = run_concurrently(examples.spark, fit_and_forecast, examples.splits())
-    return reduce(DataFrame.unionByName, parts, nothing)

@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 from leafcast.domain import SITE
 from leafcast.operators.cell_tree import CELL, build_tree, cells_in_reach
 from leafcast.operators.frames import first_rows
-from leafcast.runtime import materialize
+from leafcast.runtime import fan_out, materialize
 
 # The most points, and about the most queries, that one task holds at a time.
 CELL_SIZE = 50_000
@@ -76,8 +76,8 @@ def _search_cells(queries: DataFrame, points: DataFrame, cell: Sequence[str], k:
     hit = StructType([StructField("distance", DoubleType()), *points.select(details).schema])
     schema = StructType([*queries.schema, StructField("nearest", ArrayType(hit.toNullable()))])
     # Both sides may stem from one table; fresh column names keep Spark from mixing them up.
-    offers = points.toDF(*points.columns).groupBy(*cell)
-    return queries.groupBy(*cell).cogroup(offers).applyInArrow(search, schema)
+    offers = fan_out(points.toDF(*points.columns), cell).groupBy(*cell)
+    return fan_out(queries, cell).groupBy(*cell).cogroup(offers).applyInArrow(search, schema)
 
 
 def _search_tree(

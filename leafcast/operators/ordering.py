@@ -8,15 +8,25 @@ that spans several slices carries its subtotals from one to the next.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leafcast.operators.frames import lookup
 from leafcast.runtime import materialize
 
 _GROUP = "_group"
 _SLICE = "_slice"
 
+# Spark's increasing ids count the rows of a partition in this many of their lowest bits.
+_ROW_BITS = 33
+
+
+def _labels(by: Sequence[str]) -> dict[str, Column]:
+    """A row's group and slice. Slices rest on a sample, so these must be stored before use."""
+    return {_GROUP: F.struct(*by) if by else F.lit(0), _SLICE: F.spark_partition_id()}
+
 
 def _carried_over(sliced: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
     """For each part of a group that spans slices: the totals before it and of the whole group.
@@ -49,29 +59,41 @@ def running_totals(
     Both are taken within the groups of ``by``. ``order`` must leave no ties within a group, and
     amounts must not be null.
     """
-    labels = {_GROUP: F.struct(*by) if by else F.lit(0), _SLICE: F.spark_partition_id()}
-    # Range boundaries come from a sample, so the slice numbers are fixed before they are used twice.
-    sliced = materialize(rows.repartitionByRange(*by, *order).withColumns(labels))
+    sliced = materialize(rows.repartitionByRange(*by, *order).withColumns(_labels(by)))
+    n_slices = max(1, sliced.rdd.getNumPartitions())
     part = Window.partitionBy(_SLICE, *by)
     so_far = part.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = []
+    in_part, carried = {}, {}
     for name, amount in amounts.items():
-        before = F.coalesce(F.col("_before")[name], F.lit(0))
-        totals.append((before + F.sum(amount).over(so_far)).alias(name))
-        whole = F.coalesce(F.col("_whole")[name], F.sum(amount).over(part))
-        totals.append(whole.alias(f"{name}_total"))
-    carried = F.broadcast(_carried_over(sliced, amounts))
-    return sliced.join(carried, [_GROUP, _SLICE], "left").select(*rows.columns, *totals)
+        in_part[name] = F.sum(amount).over(so_far)
+        in_part[f"{name}_total"] = F.sum(amount).over(part)
+        carried[name] = F.coalesce(F.col("_before")[name], F.lit(0)) + F.col(name)
+        carried[f"{name}_total"] = F.coalesce(F.col("_whole")[name], F.col(f"{name}_total"))
+    totals = sliced.repartitionById(n_slices, _SLICE).withColumns(in_part)
+    if n_slices > 1:
+        handed_on = F.broadcast(_carried_over(sliced, amounts))
+        totals = totals.join(handed_on, [_GROUP, _SLICE], "left").withColumns(carried)
+    return totals.select(*rows.columns, *in_part)
 
 
 def row_numbers(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add ``row_no``, from 0 in the given order, and ``group_size`` within each group of ``by``."""
-    counted = running_totals(rows, by, order, {"_seen": F.lit(1)})
-    return counted.select(
-        *rows.columns,
-        (F.col("_seen") - 1).alias("row_no"),
-        F.col("_seen_total").alias("group_size"),
+    """Add ``row_no``, from 0 in the given order, and ``group_size`` within each group of ``by``.
+
+    The rows are shuffled once and numbered where they land; only the slices' sizes are gathered.
+    """
+    labels = _labels(by) | {"row_no": F.monotonically_increasing_id() % 2**_ROW_BITS}
+    sliced = materialize(rows.orderBy(*by, *order).withColumns(labels))
+    sizes = dict(sliced.groupBy(_SLICE).count().collect())
+    starts = [0, *accumulate(sizes.get(number, 0) for number in range(max(sizes, default=0) + 1))]
+    numbered = sliced.withColumn("row_no", F.get(F.lit(starts), _SLICE) + F.col("row_no"))
+    if not by:
+        size = F.lit(starts[-1]).cast("long").alias("group_size")
+        return numbered.select(*rows.columns, "row_no", size)
+    groups = numbered.groupBy(_GROUP).agg(
+        F.min("row_no").alias("_first"), F.count("*").alias("group_size")
     )
+    row_no = (F.col("row_no") - F.col("_first")).alias("row_no")
+    return lookup(numbered, groups, [_GROUP], "inner").select(*rows.columns, row_no, "group_size")
 
 
 def with_places(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

@@ -35,6 +35,7 @@ from leafcast.operators.gradings import (
 )
 from leafcast.operators.sensitivity import fill_sensitivity, with_sensitivity
 from leafcast.operators.sites import having_site
+from leafcast.runtime import spread
 from leafcast.sources.output import Output
 from leafcast.sources.responses import read_season_json
 from leafcast.sources.schemas import GRADINGS, VISITS
@@ -105,8 +106,8 @@ def graded_code_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gradings_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gradings fit for analysis: dated, staged, with numeric coordinates, each once."""
-    gradings = dated_gradings(having_site(load_table(spark, data_dir, "field_seasons")))
-    staged = gradings.dropna(subset="stage")
+    seasons = spread(load_table(spark, data_dir, "field_seasons"), [SERIES])
+    staged = dated_gradings(having_site(seasons)).dropna(subset="stage")
     return staged.select(*VISIT, "stage", "skadegorare", "matmetod", "varde", *SITE).distinct()
 
 
@@ -118,7 +119,8 @@ def pest_visit_pivot(
     pests: Sequence[str] | None = None,
 ) -> DataFrame:
     """One wide row per series and date of a crop, with a column per pest; ungraded pests are 0."""
-    gradings = dated_gradings(of_crop(load_table(spark, data_dir, "field_seasons"), crop))
+    seasons = spread(load_table(spark, data_dir, "field_seasons"), [SERIES])
+    gradings = dated_gradings(of_crop(seasons, crop))
     return pivot_pests(gradings, pests or crop_pests(crop)).drop("n_gradings")
 
 

@@ -13,6 +13,7 @@ from leafcast.operators.features import target_column
 from leafcast.operators.gradings import dated_gradings, list_position, of_crop
 from leafcast.operators.interpolation import fill_days_linear, fill_days_quadratic
 from leafcast.operators.timeseries import resample
+from leafcast.runtime import spread
 from leafcast.sources.tables import load_panel, load_table
 
 ALIGNED_COLUMNS = {
@@ -37,7 +38,7 @@ def series_weekly_align(
     ``aggregates`` maps each result column to a grading column and one of min, max, mean, sum,
     count and first.
     """
-    gradings = dated_gradings(load_table(spark, data_dir, "field_seasons"))
+    gradings = dated_gradings(spread(load_table(spark, data_dir, "field_seasons"), [SERIES]))
     named = gradings.dropna(subset="skadegorare")
     aligned = resample(named, [SERIES, "skadegorare"], [period], aggregates).drop("grain")
     return aligned.withColumnsRenamed({"period_start": f"{period}_start", "n_rows": "n_gradings"})

@@ -1,5 +1,7 @@
 """The networks' gradients are right, and training adds up correctly over shards."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -72,14 +74,17 @@ def curved(spark):
 
 
 def test_sums_pass_through_several_steps(curved):
-    def work(shard):
-        yield 0, np.array([1, len(shard.target)])
-        yield 5, shard.features.sum(axis=0)
-
-    with curved.sharded(grain=32) as shards:
-        sums = sum_over_shards(shards, work, fan_in=3)
-    assert sums[0].tolist() == [16, 8000]
-    np.testing.assert_allclose(sums[5], np.stack(to_pandas(curved.rows)["features"]).sum(axis=0))
+    def work(learners, features, target):
+        return ([1, len(target), features[:, each.column].sum()] for each in learners)
+
+    (split,) = scaled_splits(curved)
+    learners = [SimpleNamespace(split=split, column=column) for column in range(3)]
+    scaled = split.scale(np.stack(to_pandas(curved.rows.where("fold_no is null"))["features"]))
+    for grain, n_shards in ((32, 16), (2000, 2)):
+        with curved.sharded(grain) as shards:
+            sums = sum_over_shards(shards, learners, work, fan_in=3)
+        expected = [[n_shards, 6000, total] for total in scaled.sum(axis=0, dtype=float)]
+        np.testing.assert_allclose(sums, expected, rtol=1e-6)
 
 
 def test_sharded_learners_find_a_curve_that_no_line_fits(curved):

@@ -4,10 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from leafcast.models import boosting
-from leafcast.models.boosting import TreeSettings, grow_trees
+from leafcast.models import tree_grids
 from leafcast.models.examples import Examples
-from leafcast.models.passes import forecast, scaled_splits
+from leafcast.models.tree_grids import TreeSettings, cross_validate
 from tests.support import r_squared, to_pandas
 
 
@@ -29,8 +28,7 @@ def stepped(spark):
 
 
 def _forecasts(examples, models, everywhere=False):
-    fitted = grow_trees(examples, scaled_splits(examples, examples.splits()), models)
-    return to_pandas(forecast(examples, fitted, everywhere)).sort_values("series_id")
+    return to_pandas(cross_validate(examples, models, everywhere)).sort_values("series_id")
 
 
 def _searched_tree(features, target, depth, least_leaf):
@@ -47,7 +45,7 @@ def _searched_tree(features, target, depth, least_leaf):
 
 @pytest.mark.parametrize("grain", [100_000, 50], ids=["one shard", "eight shards"])
 def test_single_trees_equal_an_exhaustive_search(stepped, monkeypatch, grain):
-    monkeypatch.setattr(boosting, "_GRAIN", grain)
+    monkeypatch.setattr(tree_grids, "_GRAIN", grain)
     models = {
         "stump": TreeSettings(depth=1),
         "large leaves": TreeSettings(depth=5, least_leaf=150),
@@ -63,8 +61,17 @@ def test_single_trees_equal_an_exhaustive_search(stepped, monkeypatch, grain):
         np.testing.assert_allclose(fits.query("model_name == @name").predicted, expected, atol=1e-4)
 
 
-def test_more_trees_forecast_better(stepped):
+def _scores(examples, models):
+    by_model = _forecasts(examples, models).groupby("model_name")
+    return {name: r_squared(rows["actual"], rows["predicted"]) for name, rows in by_model}
+
+
+def test_more_boosted_trees_forecast_better(stepped):
     models = {str(n): TreeSettings(depth=3, trees=n, learning_rate=0.5) for n in (1, 6, 24)}
-    by_model = _forecasts(stepped, models).groupby("model_name")
-    scores = {name: r_squared(rows["actual"], rows["predicted"]) for name, rows in by_model}
+    scores = _scores(stepped, models)
     assert 0 < scores["1"] < scores["6"] < scores["24"] and scores["24"] > 0.95
+
+
+def test_a_forest_beats_one_of_its_trees(stepped):
+    scores = _scores(stepped, {str(n): TreeSettings(depth=6, trees=n, bagged=True) for n in (1, 30)})
+    assert 0.8 < scores["1"] < scores["30"] - 0.01
