@@ -128,7 +128,7 @@ class Recurrent:
 
 @dataclass(frozen=True)
 class Attention:
-    """The latest of (rows, visits, units) attends to all visits and adds what it finds to itself."""
+    """The latest of (rows, visits, units) attends to all visits and takes in what it finds."""
 
     visits: int
     units: int

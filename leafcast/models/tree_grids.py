@@ -56,7 +56,7 @@ FOREST = TreeSettings(depth=8, trees=100, least_leaf=3, bagged=True)
 
 
 def _binned(scaled: np.ndarray) -> np.ndarray:
-    """Per 0-1 scaled feature, each row's bin. Bins are narrowest near 0, where most severities lie."""
+    """Per 0-1 scaled feature, each row's bin. Bins are narrow near 0, where most severities lie."""
     bins = np.minimum(BINS * np.sqrt(np.maximum(scaled, 0)), BINS - 1)
     return np.ascontiguousarray(bins.astype(np.uint8).T)
 
@@ -123,7 +123,7 @@ class Booster:
         return np.array([column, threshold, n_left[best], n_right[best], left[best], right[best]])
 
     def take(self, splits: np.ndarray) -> None:
-        """Add ``best_splits`` to the trees, finish the oldest if it is deep enough, start a new one."""
+        """Add ``best_splits`` to the trees, finish the oldest if deep enough, start the next."""
         settings = self.settings
         (column, threshold), sizes, sums = splits.reshape(3, 2, -1)
         trees = self.passes - np.log2(self.open_nodes).astype(int)
@@ -169,7 +169,8 @@ def grow_trees(
     if growing:
         with examples.sharded(_GRAIN) as shards:
             while growing := [each for each in growing if each.open_nodes.size]:
-                best = sum_over_shards(shards, growing, _histograms, np.float32, Booster.best_splits)
+                finish = Booster.best_splits
+                best = sum_over_shards(shards, growing, _histograms, np.float32, finish)
                 for booster, found in zip(growing, best):
                     booster.take(found)
     return [

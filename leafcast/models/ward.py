@@ -26,7 +26,8 @@ from leafcast.domain import SERIES
 from leafcast.operators.ordering import row_numbers
 from leafcast.runtime import materialize
 
-BLOCK_SIZE = 2048
+# A block's matrix of distances takes 128 MiB at this size.
+BLOCK_SIZE = 4096
 
 # For sorting similar clusters together, a bin counts as occupied above this probability.
 _OCCUPIED = 0.01
@@ -46,10 +47,12 @@ def _outer_products(distributions: np.ndarray) -> np.ndarray:
 
 def _squared_distances(sizes: np.ndarray, products: np.ndarray) -> np.ndarray:
     own, other = np.hsplit(products, 2)
-    across = own @ other.T
-    within = np.diag(across)
-    excess = across + across.T - np.add.outer(within, within)
-    return excess * (np.outer(sizes, sizes) / np.add.outer(sizes, sizes))
+    within = (own * other).sum(axis=1)
+    squared = products @ np.hstack([other, own]).T
+    for row, size, own_within in zip(squared, sizes, within):
+        row[:] = (row - (own_within + within)) * (size * sizes / (size + sizes))
+    # The chain of nearest neighbours ends only if the matrix is symmetric to the last digit.
+    return np.maximum(squared, squared.T)
 
 
 def _ward_merges(

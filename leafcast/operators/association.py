@@ -81,7 +81,7 @@ def pair_statistics(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def fold_mutual_information(
     samples: DataFrame, features: Sequence[str], folds: int, bins: int
 ) -> DataFrame:
-    """Per ``feature`` and ``left_out`` fold, its ``mi`` with the target in the other folds, in nats.
+    """Per ``feature`` and ``left_out`` fold, its ``mi`` in nats with the target outside that fold.
 
     Samples carry a ``target`` and a ``fold_no``. Both variables are cut into equal bins over all
     samples. One aggregation counts the bin pairs per fold; all later steps work on those counts.

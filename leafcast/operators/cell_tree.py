@@ -81,7 +81,8 @@ def build_tree(points: DataFrame, by: Sequence[str], cell_size: int) -> CellTree
     while not (crowded := cells.where(size > cell_size)).isEmpty():
         cell = F.when(size.isNull(), F.col(CELL)).otherwise(_child_cell())
         moves = {CELL: cell, "_moved": size.isNotNull()}
-        cut = materialize(pending.join(crowded, [*by, CELL], "left").withColumns(moves).drop("_box"))
+        placed = pending.join(crowded, [*by, CELL], "left")
+        cut = materialize(placed.withColumns(moves).drop("_box"))
         settled.append(cut.where(~F.col("_moved")).drop("_moved"))
         pending = cut.where("_moved").drop("_moved")
         cells = _describe_cells(pending, by)

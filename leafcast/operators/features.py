@@ -103,7 +103,8 @@ def category_vocabulary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _flags(position: Column, start: int, end: int) -> Column:
     """One boolean for each position from ``start`` to before ``end``, true only at ``position``."""
-    before, after = (F.array_repeat(F.lit(False), n) for n in (position - start, end - position - 1))
+    before = F.array_repeat(F.lit(False), position - start)
+    after = F.array_repeat(F.lit(False), end - position - 1)
     marked = F.concat(before, F.lit([True]), after)
     return F.coalesce(marked, F.array_repeat(F.lit(False), end - start))
 

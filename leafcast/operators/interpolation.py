@@ -15,24 +15,27 @@ from pyspark.sql import functions as F
 from leafcast.domain import DAY, SERIES
 
 
-def _with_days_until(rows: DataFrame, next_day: Column) -> DataFrame:
-    """Repeat each visit for every ``_step`` of days that stays before the next visit."""
-    last_step = F.coalesce(F.datediff(next_day, DAY) - 1, F.lit(0))
+def _with_steps_until(rows: DataFrame, next_day: Column, per_day: int = 1) -> DataFrame:
+    """Repeat each visit for every ``_step`` that stays before the next visit."""
+    last_step = F.coalesce(F.datediff(next_day, DAY) * per_day - 1, F.lit(0))
     return rows.withColumn("_step", F.explode(F.sequence(F.lit(0), last_step)))
 
 
-def _day_columns() -> list[Column]:
+def _step_columns(per_day: int = 1) -> list[Column]:
     step = F.col("_step")
-    return [F.col(SERIES), F.date_add(DAY, step).alias(DAY), (step == 0).alias("measured")]
+    day = F.date_add(DAY, (step / per_day).cast("int")).alias(DAY)
+    time_of_day = [(step % per_day * 24 / per_day).alias("hour")] if per_day > 1 else []
+    return [F.col(SERIES), day, *time_of_day, (step == 0).alias("measured")]
 
 
 def fill_days_linear(
-    visits: DataFrame, values: Sequence[str], labels: Sequence[str] = ()
+    visits: DataFrame, values: Sequence[str], labels: Sequence[str] = (), per_day: int = 1
 ) -> DataFrame:
     """One row per day from each series' first to its last visit; ``measured`` marks the visits.
 
     Missing ``values`` lie on the line between the nearest known ones, and missing ``labels``
     repeat the last known one. Nothing is filled before a column's first or after its last value.
+    With several rows ``per_day``, each carries its ``hour``, and visits count as made at midnight.
     """
     series = Window.partitionBy(SERIES)
     up_to_here = series.orderBy(DAY).rowsBetween(Window.unboundedPreceding, 0)
@@ -44,8 +47,8 @@ def fill_days_linear(
         known = F.when(F.col(name).isNotNull(), F.struct(distance, F.col(name).alias("value")))
         anchors[f"_before_{name}"] = F.last(known, ignorenulls=True).over(up_to_here)
         anchors[f"_after_{name}"] = F.last(known, ignorenulls=True).over(later)
-    days = _with_days_until(visits.withColumns(anchors), F.col("_next"))
-    today = F.unix_date(DAY) + F.col("_step")
+    days = _with_steps_until(visits.withColumns(anchors), F.col("_next"), per_day)
+    today = F.unix_date(DAY) + F.col("_step") / per_day
 
     def filled(name: str) -> Column:
         before, after = F.col(f"_before_{name}"), F.col(f"_after_{name}")
@@ -56,7 +59,7 @@ def fill_days_linear(
         own = F.when(before["day"] == today, before["value"])
         return own.when(after.isNotNull(), between).alias(name)
 
-    return days.select(*_day_columns(), *map(filled, (*values, *labels)))
+    return days.select(*_step_columns(per_day), *map(filled, (*values, *labels)))
 
 
 def spline_slopes(days: np.ndarray, values: np.ndarray) -> np.ndarray | None:
@@ -119,5 +122,5 @@ def fill_days_quadratic(visits: DataFrame, value: str) -> DataFrame:
         .when(step <= rest, start + step * (slope + (middle - slope) * step / width))
         .otherwise(end - rest * (next_slope + (middle - next_slope) * rest / width))
     )
-    days = _with_days_until(intervals, F.col("next")[DAY])
-    return days.select(*_day_columns(), curve.alias(value))
+    days = _with_steps_until(intervals, F.col("next")[DAY])
+    return days.select(*_step_columns(), curve.alias(value))

@@ -54,7 +54,8 @@ def _closest(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarra
         along_longer_side = np.argsort(own[:, np.ptp(own, axis=0).argmax()])
         for half in np.array_split(asking[along_longer_side], 2):
             centre = queries[half].mean(axis=0)
-            radius, apart = _distances(centre, queries[half]).max(), _distances(centre, points[near])
+            radius = _distances(centre, queries[half]).max()
+            apart = _distances(centre, points[near])
             reach = np.partition(apart, k - 1)[k - 1] + 2 * radius
             pending.append((half, near[apart <= reach * _REACH_MARGIN]))
     return numbers, distances

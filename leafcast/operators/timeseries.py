@@ -14,6 +14,15 @@ from leafcast.operators.frames import lookup
 from leafcast.operators.ordering import running_totals
 from leafcast.runtime import materialize
 
+# From the number of rows in a group to the number of rows in its windows.
+WindowLength = Callable[[Column], Column]
+
+# Per strength of smoothing: the shortest window, and the rows of history that add one row to it.
+SMOOTHING_WINDOWS = {"low": (3, 50), "mid": (5, 45), "high": (7, 40)}
+
+# A longer pause than this lies between two seasons.
+LONGEST_GAP_DAYS = 30
+
 
 def resample(
     rows: DataFrame,
@@ -63,56 +72,61 @@ def break_at_gaps(
     return joined.select(*rows.columns, "gap_days")
 
 
+def window_length(strength: str) -> WindowLength:
+    """The rule for the window's length at a named strength of smoothing."""
+    if strength not in SMOOTHING_WINDOWS:
+        raise ValueError(f"unknown strength {strength!r}; choose from {list(SMOOTHING_WINDOWS)}")
+    shortest, rows_per_step = SMOOTHING_WINDOWS[strength]
+    return lambda n_rows: F.greatest(F.lit(shortest), F.floor(n_rows / rows_per_step))
+
+
 def moving_averages(
     rows: DataFrame,
     by: Sequence[str],
     order: Sequence[str],
-    value: str,
-    lengths: Mapping[str, Callable[[Column], Column]],
+    means: Mapping[str, tuple[str, WindowLength]],
 ) -> DataFrame:
-    """Add trailing means whose window length is a function of the ``group_size``, also added.
+    """Add trailing means whose windows widen with the ``group_size``, which is also added.
 
-    A null value takes up a place in the windows of others and has null means itself. Each mean is
-    a difference of two running totals, so its cost does not depend on the window's length, and a
-    group may span any number of tasks.
+    ``means`` maps each result column to a source column and its window's length. A null value
+    takes up a place in the windows of others and has a null mean itself. Each mean is a difference
+    of two running totals, so its cost does not depend on the window's length, and a group may span
+    any number of tasks.
     """
-    known = F.col(value).isNotNull()
-    amounts = {
-        "_place": F.lit(1),
-        "_sum": F.coalesce(value, F.lit(0.0)),
-        "_known": known.cast("int"),
-    }
-    totals = running_totals(rows, by, order, amounts)
-    totals = materialize(totals.select(*rows.columns, *amounts, "_place_total"))
-    size = F.col("_place_total")
+    amounts = {"_place": F.lit(1)}
+    for source, _ in means.values():
+        amounts[f"_sum_{source}"] = F.coalesce(source, F.lit(0.0))
+        amounts[f"_known_{source}"] = F.col(source).isNotNull().cast("int")
+    totals, size = running_totals(rows, by, order, amounts), F.col("_place_total")
+    totals = materialize(totals.select(*rows.columns, *amounts, size))
 
     # Every row passes its totals to the rows whose windows begin just after it.
-    receivers = [
-        F.struct(F.lit(name).alias("_mean"), (F.col("_place") + length(size)).alias("_receiver"))
-        for name, length in lengths.items()
-    ]
-    passed = totals.select(*by, "_sum", "_known", size, F.inline(F.array(*receivers)))
-    starts = (
-        passed.where(F.col("_receiver") <= size)
-        .groupBy(*by, F.col("_receiver").alias("_place"))
-        .agg(
-            *[
-                F.max(F.when(F.col("_mean") == name, F.col(total))).alias(f"{total}_{name}")
-                for name in lengths
-                for total in ("_sum", "_known")
-            ]
+    handed_on = [
+        F.struct(
+            F.lit(name).alias("mean"),
+            (F.col("_place") + length(size)).alias("_place"),
+            F.col(f"_sum_{source}").alias("sum"),
+            F.col(f"_known_{source}").alias("known"),
         )
-    )
+        for name, (source, length) in means.items()
+    ]
+    received = [
+        F.max(F.when(F.col("mean") == name, F.col(total))).alias(f"_{total}_before_{name}")
+        for name in means
+        for total in ("sum", "known")
+    ]
+    passed = totals.select(*by, size, F.inline(F.array(*handed_on))).where(F.col("_place") <= size)
+    joined = totals.join(passed.groupBy(*by, "_place").agg(*received), [*by, "_place"], "left")
 
-    def in_window(total: str, name: str) -> Column:
-        return F.col(total) - F.coalesce(f"{total}_{name}", F.lit(0))
+    def mean(name: str, source: str) -> Column:
+        total, known = (
+            F.col(f"_{total}_{source}") - F.coalesce(f"_{total}_before_{name}", F.lit(0))
+            for total in ("sum", "known")
+        )
+        return F.when(F.col(source).isNotNull(), total / known).alias(name)
 
-    means = [
-        F.when(known, in_window("_sum", name) / in_window("_known", name)).alias(name)
-        for name in lengths
-    ]
-    joined = totals.join(starts, [*by, "_place"], "left")
-    return joined.select(*rows.columns, size.alias("group_size"), *means)
+    smoothed = [mean(name, source) for name, (source, _) in means.items()]
+    return joined.select(*rows.columns, size.alias("group_size"), *smoothed)
 
 
 def trailing_days(by: Sequence[str], day: str, days: int) -> Window:

@@ -161,7 +161,7 @@ WINDOW series AS (PARTITION BY series_id ORDER BY graderingsdatum),
        season AS (PARTITION BY series_id, year(graderingsdatum) ORDER BY graderingsdatum
                   ROWS 51 PRECEDING)"""
 
-# Defines ``samples``, the complete wheat blotch samples, and ``cells``, one row per feature of each.
+# Defines ``samples``, the complete wheat blotch samples, and ``cells``, a row per feature of each.
 SAMPLES = f"""
 samples AS (
     SELECT * FROM (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,14 +40,22 @@ from leafcast.operators.gradings import (
 )
 from leafcast.operators.sensitivity import with_sensitivity
 from leafcast.operators.sites import with_location, with_point
-from leafcast.operators.timeseries import resample
-from leafcast.operators.weather import with_trailing_weather
+from leafcast.operators.timeseries import (
+    LONGEST_GAP_DAYS,
+    break_at_gaps,
+    moving_averages,
+    resample,
+    window_length,
+)
+from leafcast.operators.weather import WEEK, with_trailing_weather
 from leafcast.runtime import materialize
 from leafcast.sources.csv_files import read_csv
 from leafcast.sources.output import Output
 from leafcast.sources.schemas import VISITS
 from leafcast.sources.tables import check_table, load_table
 
+EXPORT_WEATHER = ("temp_mean", "rain_sum")
+
 _POSITION = (*SITE, "lat", "lon")
 
 # Gradings that agree in these columns are copies of one another, even in different series.
@@ -74,6 +83,49 @@ def _cleaning_stages() -> dict[str, Column]:
     }
 
 
+def _with_weather(
+    rows: DataFrame, data_dir: str, period: Period, weather: Sequence[str], **options: Any
+) -> DataFrame:
+    """Add the named measures from the stored stations; see ``with_trailing_weather``."""
+    stations = load_table(rows.sparkSession, data_dir, "stations")
+    readings = load_table(rows.sparkSession, data_dir, "station_readings")
+    measures = [Measure.named(name) for name in weather]
+    return with_trailing_weather(rows, stations, readings, period, measures, **options)
+
+
+def _modelled_visits(
+    seasons: DataFrame, pests: Sequence[str], period: Period
+) -> tuple[DataFrame, dict[str, int]]:
+    """The staged visits of located series with a normal season, and each stage's row count."""
+    gradings = dated_gradings(with_location(seasons), period=period)
+    pivoted = pivot_pests(gradings, pests, carry=[*_POSITION, "located"])
+    staged, kept = F.col("stage").isNotNull(), F.col("in_season") & F.col("located")
+    visits = materialize(pivoted.withColumn("in_season", in_normal_season(staged)))
+    stages = {
+        "gradings": F.col("n_gradings"),
+        "visits": F.lit(True),
+        "with_stage": staged,
+        "in_normal_season": F.col("in_season"),
+        "located": kept,
+    }
+    counts = count_stages(visits, stages)
+    return visits.where(kept).drop("n_gradings", "in_season", "located"), counts
+
+
+def _site_weeks(seasons: DataFrame, pest: str, period: Period) -> tuple[DataFrame, dict[str, int]]:
+    """A pest's clean gradings averaged per site and week, and each stage's row count."""
+    gradings = materialize(_without_copies(dated_gradings(with_location(seasons), pest, period)))
+    stages = _cleaning_stages()
+    aggregates = {
+        "varde": ("varde", "mean"),
+        "stage": ("stage", "mean"),
+        "sortnamn": ("sortnamn", "first"),
+    }
+    clean = gradings.where(stages["n_located"] == 1)
+    weeks = resample(clean, [*_POSITION, "skadegorare"], ["week"], aggregates, ["position"])
+    return weeks.withColumnRenamed("period_start", DAY), count_stages(gradings, stages)
+
+
 def crop_dataset_build(
     spark: SparkSession,
     data_dir: str,
@@ -84,7 +136,9 @@ def crop_dataset_build(
     start: str = STUDY_START,
     end: str = STUDY_END,
     weather: Sequence[str] = WEATHER_COLUMNS,
+    weather_days: int = WEEK,
     n_stations: int = 3,
+    within_m: float | None = None,
 ) -> DataFrame:
     """Build one crop's modelling table: a row per visit with its pests and past week's weather.
 
@@ -92,47 +146,27 @@ def crop_dataset_build(
     The table becomes this crop's partition of ``crop_panel.parquet``, so the output folder can be
     the data folder of the training jobs. A CSV copy and the row count of each stage go with it.
     """
-    crop, period = crop_name(crop), Period.between(start, end)
-    pests, measures = pests or crop_pests(crop), [Measure.named(name) for name in weather]
+    crop, pests, period = crop_name(crop), pests or crop_pests(crop), Period.between(start, end)
     for name in ("field_seasons", "stations", "station_readings"):
         check_table(spark, data_dir, name)
-    output = Output(spark, output_dir)
 
     seasons = of_crop(load_table(spark, data_dir, "field_seasons"), crop)
-    gradings = dated_gradings(with_location(seasons), period=period)
-    staged = F.col("stage").isNotNull()
-    pivoted = pivot_pests(gradings, pests, carry=[*_POSITION, "located"])
-    visits = materialize(pivoted.withColumn("in_season", in_normal_season(staged)))
-    kept = F.col("in_season") & F.col("located")
-    counts = count_stages(
-        visits,
-        {
-            "gradings": F.col("n_gradings"),
-            "visits": F.lit(True),
-            "with_stage": staged,
-            "in_normal_season": F.col("in_season"),
-            "located": kept,
-        },
-    )
-
-    with_weather = with_trailing_weather(
-        visits.where(kept).drop("n_gradings", "in_season", "located"),
-        load_table(spark, data_dir, "stations"),
-        load_table(spark, data_dir, "station_readings"),
-        period,
-        measures,
-        n_stations,
-    )
+    visits, counts = _modelled_visits(seasons, pests, period)
     derived = {
         "groda": F.lit(crop),
         "iso_week": F.weekofyear(DAY),
         "geometry_wkt": point_text(F.col("lon"), F.col("lat")),
     }
     panel = (
-        with_weather.join(seasons.drop(VISITS, "latitud", "longitud"), SERIES)
+        _with_weather(
+            visits, data_dir, period, weather, k=n_stations, days=weather_days, within=within_m
+        )
+        .join(seasons.drop(VISITS, "latitud", "longitud"), SERIES)
         .withColumns(derived)
         .withColumnRenamed("stage", "utvecklingsstadium")
     )
+
+    output = Output(spark, output_dir)
     saved = output.table(f"crop_panel.parquet/crop={plain_name(crop)}", panel)
     output.csv(f"crop_panel_csv/{plain_name(crop)}", saved.drop(*_POSITION))
     output.report(f"row_counts_{plain_name(crop)}", counts | {"saved": saved.count()})
@@ -151,47 +185,58 @@ def pest_weekly_export(
     pest: str = BLOTCH,
     start: str = EXPORT_START,
     end: str = STUDY_END,
-    weather: Sequence[str] = ("temp_mean", "rain_sum"),
+    weather: Sequence[str] = EXPORT_WEATHER,
     n_stations: int = 4,
+    within_m: float | None = None,
 ) -> DataFrame:
     """Export one crop and pest as weekly means per site, as CSV under ``weekly_export``.
 
     Each week carries the variety's sensitivity and the weather of the seven days that end on its
     Monday. Copied gradings count once. The row count of each stage is reported.
     """
-    period, measures = Period.between(start, end), [Measure.named(name) for name in weather]
-    output = Output(spark, output_dir)
-    seasons = with_location(of_crop(load_table(spark, data_dir, "field_seasons"), crop))
-    gradings = materialize(_without_copies(dated_gradings(seasons, pest, period)))
-    stages = _cleaning_stages()
-    counts = count_stages(gradings, stages)
-
-    aggregates = {
-        "varde": ("varde", "mean"),
-        "stage": ("stage", "mean"),
-        "sortnamn": ("sortnamn", "first"),
-    }
-    clean = gradings.where(stages["n_located"] == 1)
-    weeks = resample(clean, [*_POSITION, "skadegorare"], ["week"], aggregates, ["position"])
-    with_weather = with_trailing_weather(
-        weeks.withColumnRenamed("period_start", "week_start"),
-        load_table(spark, data_dir, "stations"),
-        load_table(spark, data_dir, "station_readings"),
-        period,
-        measures,
-        n_stations,
-        day="week_start",
-    )
-    rated = with_sensitivity(with_weather, load_table(spark, data_dir, "variety_ratings"))
-    export = materialize(
-        rated.select(*SITE, "week_start", "lat", "lon", *aggregates, "sensitivity", *weather)
+    period = Period.between(start, end)
+    seasons = of_crop(load_table(spark, data_dir, "field_seasons"), crop)
+    weeks, counts = _site_weeks(seasons, pest, period)
+    rated = with_sensitivity(
+        _with_weather(weeks, data_dir, period, weather, k=n_stations, within=within_m),
+        load_table(spark, data_dir, "variety_ratings"),
     )
-    position = point_text(F.col("lon"), F.col("lat"))
+    details = ["lat", "lon", "varde", "stage", "sortnamn", "sensitivity", *weather]
+    export = materialize(rated.select(*SITE, F.col(DAY).alias("week_start"), *details))
+
+    output, position = Output(spark, output_dir), point_text(F.col("lon"), F.col("lat"))
     output.csv("weekly_export", export.withColumn("geometry_wkt", position))
     output.report("weekly_export_row_counts", counts | {"n_site_weeks": export.count()})
     return export
 
 
+def site_trend_chart(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    crop: str = WINTER_WHEAT,
+    pest: str = BLOTCH,
+    start: str = EXPORT_START,
+    end: str = STUDY_END,
+    weather: Sequence[str] = EXPORT_WEATHER,
+    n_stations: int = 4,
+    strength: str = "mid",
+) -> DataFrame:
+    """The lines of each site's chart: weekly severity, stage and weather, plain and smoothed.
+
+    The weeks are those of the weekly export. Severity and stage are blank after a long pause, so
+    that no line joins two seasons. ``strength`` is 'low', 'mid' or 'high'.
+    """
+    period, graded = Period.between(start, end), ["varde", "stage"]
+    means = {f"{line}_smooth": (line, window_length(strength)) for line in (*graded, *weather)}
+    seasons = of_crop(load_table(spark, data_dir, "field_seasons"), crop)
+    weeks = _site_weeks(seasons, pest, period)[0].select(*SITE, DAY, *graded)
+    weekly = materialize(_with_weather(weeks, data_dir, period, weather, k=n_stations))
+    broken = break_at_gaps(weekly, SITE, graded, LONGEST_GAP_DAYS, tie_break=[DAY])
+    smoothed = moving_averages(broken, SITE, [DAY], means)
+    return smoothed.select(*SITE, F.col(DAY).alias("week_start"), *graded, *weather, *means)
+
+
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per crop and pest, how many gradings survive each cleaning stage of the weekly export."""
     seasons = with_location(load_table(spark, data_dir, "field_seasons"))

@@ -55,6 +55,23 @@ LEFT JOIN {trailing_weather("weeks", "week_start", ["temp_mean", "rain_sum"], 4,
     USING (northing, easting, week_start)
 """
 
+_SITE_WEEKS = "PARTITION BY northing, easting ORDER BY week_start"
+_SMOOTH_LINES = ", ".join(
+    f"""CASE WHEN {line} IS NOT NULL THEN avg({line}) OVER ({_SITE_WEEKS}
+        ROWS greatest(5, n_weeks // 45) - 1 PRECEDING) END AS {line}_smooth"""
+    for line in ("varde", "stage", "temp_mean", "rain_sum")
+)
+
+SITE_CHART_LINES = f"""
+SELECT northing, easting, week_start, varde, stage, temp_mean, rain_sum, {_SMOOTH_LINES}
+FROM (
+    SELECT * REPLACE (CASE WHEN pause > 30 THEN NULL ELSE varde END AS varde,
+                      CASE WHEN pause > 30 THEN NULL ELSE stage END AS stage)
+    FROM (SELECT *, week_start - lag(week_start) OVER ({_SITE_WEEKS}) AS pause,
+                 count(*) OVER (PARTITION BY northing, easting) AS n_weeks
+          FROM ({WEEKLY_EXPORT})))
+"""
+
 CLEANING_FUNNEL = f"""
 WITH {GRADINGS}
 SELECT groda, skadegorare, count(*) AS n_raw, count(*) FILTER (complete) AS n_complete,

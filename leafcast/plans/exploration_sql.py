@@ -37,9 +37,11 @@ matrix AS (
     SELECT * FROM pairs UNION ALL SELECT series_b, series_a, kl FROM pairs
     UNION ALL SELECT DISTINCT series_id, series_id, 0 FROM weights)"""
 
+_YEAR_MEAN = "avg(svartpricksjuka) FILTER (year(graderingsdatum) = {0}) AS y{0}"
+
 WEEK_BY_YEAR = f"""
 SELECT iso_week,
-       {each("avg(svartpricksjuka) FILTER (year(graderingsdatum) = {0}) AS y{0}", range(2016, 2024))}
+       {each(_YEAR_MEAN, range(2016, 2024))}
 FROM crop_panel WHERE groda = 'Höstvete' GROUP BY ALL
 """
 
@@ -56,7 +58,8 @@ judged AS (
     FROM cells JOIN (SELECT feature, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS q2,
                             quantile_cont(v, 0.75) AS q3 FROM cells GROUP BY ALL) USING (feature))
 SELECT feature, count(v) AS n_values, min(v) AS lowest, q1, q2, q3, max(v) AS highest,
-       min(v) FILTER (NOT is_outlier) AS whisker_low, max(v) FILTER (NOT is_outlier) AS whisker_high,
+       min(v) FILTER (NOT is_outlier) AS whisker_low,
+       max(v) FILTER (NOT is_outlier) AS whisker_high,
        count(*) FILTER (is_outlier) AS n_outliers
 FROM (SELECT unnest({_BOXED}) AS feature) LEFT JOIN judged USING (feature) GROUP BY ALL
 """

@@ -15,7 +15,8 @@ WHERE abs(correlation) >= 0.1
 
 def _bin(column: str) -> str:
     low, high = (f"{end}({column}) OVER (PARTITION BY feature)" for end in ("min", "max"))
-    return f"least(9, coalesce(floor(10 * ({column} - {low}) / nullif({high} - {low}, 0) + 1e-9), 0))"
+    position = f"10 * ({column} - {low}) / nullif({high} - {low}, 0)"
+    return f"least(9, coalesce(floor({position} + 1e-9), 0))"
 
 
 MUTUAL_INFORMATION = f"""

@@ -71,7 +71,8 @@ def grading_response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_undated": F.filter(visits[DAY], lambda text: to_day(text).isNull()),
     }
     accepted = F.col("records").isNotNull()
-    return parsed.withColumn("visits", joined_lists(F.col("records.graderingstillfalleList"))).select(
+    all_visits = joined_lists(F.col("records.graderingstillfalleList"))
+    return parsed.withColumn("visits", all_visits).select(
         "response_id",
         "verdict",
         *[F.when(accepted, list_length(items)).alias(name) for name, items in contents.items()],
@@ -168,7 +169,11 @@ def archive_readings_upsert(
     """
     store = TableStore(spark, Output(spark, output_dir).path("reading_store"))
     stored = load_table(spark, data_dir, "station_readings").withColumns(
-        {"from_file": F.lit(False), "stored_at": F.col("loaded_at"), "stored_reading": F.col("reading")}
+        {
+            "from_file": F.lit(False),
+            "stored_at": F.col("loaded_at"),
+            "stored_reading": F.col("reading"),
+        }
     )
     with store.change():
         store.upsert(CURRENT_READINGS, stored, _merge_readings)

@@ -7,7 +7,8 @@ _RECORDS = """[{
     "latitud": "VARCHAR", "longitud": "VARCHAR",
     "graderingstillfalleList": [{
         "graderingsdatum": "VARCHAR", "utvecklingsstadium": "DOUBLE",
-        "graderingList": [{"skadegorare": "VARCHAR", "matmetod": "VARCHAR", "varde": "DOUBLE"}]}]}]"""
+        "graderingList": [{"skadegorare": "VARCHAR", "matmetod": "VARCHAR",
+                           "varde": "DOUBLE"}]}]}]"""
 
 # Defines ``answers``, ``answer_visits`` and ``answer_gradings``.
 ANSWERS = f"""

@@ -50,6 +50,7 @@ SELECT series_id, graderingsdatum, groda, row_no,
        CASE WHEN row_no < kept - kept // 5 THEN 'train'
             WHEN row_no < kept THEN 'validation' ELSE 'dropped' END AS split_name
 FROM (SELECT *, count(*) OVER (PARTITION BY groda) // 32 * 32 AS kept,
-             row_number() OVER (PARTITION BY groda ORDER BY graderingsdatum, series_id) - 1 AS row_no
+             row_number() OVER (PARTITION BY groda ORDER BY graderingsdatum, series_id) - 1
+                 AS row_no
       FROM crop_panel)
 """

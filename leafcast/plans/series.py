@@ -13,7 +13,7 @@ from leafcast.operators.features import target_column
 from leafcast.operators.gradings import dated_gradings, list_position, of_crop
 from leafcast.operators.interpolation import fill_days_linear, fill_days_quadratic
 from leafcast.operators.timeseries import resample
-from leafcast.runtime import spread
+from leafcast.runtime import fan_out, spread
 from leafcast.sources.tables import load_panel, load_table
 
 ALIGNED_COLUMNS = {
@@ -45,18 +45,26 @@ def series_weekly_align(
 
 
 def series_daily_linear(
-    spark: SparkSession, data_dir: str, *, crop: str = WINTER_WHEAT, pest: str = BLOTCH
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    crop: str = WINTER_WHEAT,
+    pest: str = BLOTCH,
+    per_day: int = 1,
 ) -> DataFrame:
-    """Daily series from weekly gradings: severity and stage on straight lines, labels repeated."""
+    """Daily series from weekly gradings: severity and stage on straight lines, labels repeated.
+
+    ``per_day=24`` gives hourly series instead.
+    """
     values, labels = ["varde", "stage"], ["graderingstyp"]
     gradings = dated_gradings(of_crop(load_table(spark, data_dir, "field_seasons"), crop), pest)
     # One shuffle by series serves both the merging of a date's gradings and the windows after it.
     visits = (
-        gradings.repartition(SERIES)
+        fan_out(gradings, [SERIES])
         .groupBy(*VISIT)
         .agg(*[first_known(F.col(name), list_position()).alias(name) for name in values + labels])
     )
-    return fill_days_linear(visits, values, labels)
+    return fill_days_linear(visits, values, labels, per_day)
 
 
 def series_daily_quadratic(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,15 +14,17 @@ from leafcast.operators.geodesy import to_utm, utm_zone
 from leafcast.operators.gradings import dated_gradings, explode_gradings, list_position, of_crop
 from leafcast.operators.neighbours import with_recent_neighbours
 from leafcast.operators.sites import having_site, located, with_location, with_point
-from leafcast.operators.splits import whole_part
-from leafcast.operators.timeseries import break_at_gaps, moving_averages, resample
+from leafcast.operators.timeseries import (
+    LONGEST_GAP_DAYS,
+    SMOOTHING_WINDOWS,
+    break_at_gaps,
+    moving_averages,
+    resample,
+    window_length,
+)
 from leafcast.runtime import materialize
 from leafcast.sources.tables import load_table
 
-# Per smoothing strength: the shortest window, and the rows of history that add one row to it.
-SMOOTHING_WINDOWS = {"smooth_low": (3, 50), "smooth_mid": (5, 45), "smooth_high": (7, 40)}
-LONGEST_GAP_DAYS = 30
-
 # 2^14 registers give the distinct-site sketches a standard error of about 0.8 percent.
 _SKETCH_BITS = 14
 
@@ -32,10 +34,6 @@ def _site_gradings(spark: SparkSession, data_dir: str, crop: str, pest: str) ->
     return dated_gradings(seasons, pest).select(*LIST_ORDER, *SITE, DAY, "stage", "varde")
 
 
-def _window_length(shortest: int, rows_per_step: int) -> Callable[[Column], Column]:
-    return lambda size: F.greatest(F.lit(shortest), whole_part(size, rows_per_step))
-
-
 def field_positions_wgs84(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series, a verdict on its grid coordinates and, where they are 'ok', its degrees.
 
@@ -120,11 +118,11 @@ def site_moving_averages(
     spark: SparkSession, data_dir: str, *, crop: str = WINTER_WHEAT, pest: str = BLOTCH
 ) -> DataFrame:
     """Each site's history smoothed at three strengths; longer histories get wider windows."""
-    lengths = {name: _window_length(*rule) for name, rule in SMOOTHING_WINDOWS.items()}
+    means = {f"smooth_{name}": ("varde", window_length(name)) for name in SMOOTHING_WINDOWS}
     gradings = _site_gradings(spark, data_dir, crop, pest).drop("stage")
-    smoothed = moving_averages(gradings, SITE, [DAY, *LIST_ORDER], "varde", lengths)
+    smoothed = moving_averages(gradings, SITE, [DAY, *LIST_ORDER], means)
     n_at_site = F.col("group_size").alias("n_at_site")
-    return smoothed.select(*LIST_ORDER, DAY, n_at_site, "varde", *lengths)
+    return smoothed.select(*LIST_ORDER, DAY, n_at_site, "varde", *means)
 
 
 def neighbour_severity(

@@ -15,7 +15,8 @@ FIELD_POSITIONS = f"""
 WITH {GRADINGS}
 SELECT series_id,
        CASE WHEN latitud IS NULL OR longitud IS NULL THEN 'missing'
-            WHEN NOT has_site THEN 'unreadable' WHEN located THEN 'ok' ELSE 'outside' END AS verdict,
+            WHEN NOT has_site THEN 'unreadable'
+            WHEN located THEN 'ok' ELSE 'outside' END AS verdict,
        CASE WHEN located THEN lat END AS lat, CASE WHEN located THEN lon END AS lon
 FROM seasons
 """

@@ -6,7 +6,8 @@ _NEAREST = nearest_stations("(SELECT * FROM seasons WHERE located)")
 
 PARAMETER_CATALOG = """
 SELECT p.param_key, p.title, p.unit_name, count(station_id) AS n_stations,
-       count(*) FILTER (measuring_stations = 'CORE') AS n_core, count(*) FILTER (active) AS n_active,
+       count(*) FILTER (measuring_stations = 'CORE') AS n_core,
+       count(*) FILTER (active) AS n_active,
        epoch_ms(min(from_ms)) AS earliest_from, epoch_ms(max(to_ms)) AS latest_to
 FROM weather_parameters p LEFT JOIN stations s ON p.param_key = s.param_key GROUP BY ALL
 """

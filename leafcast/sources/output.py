@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import Any
 
+from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
 from leafcast.runtime import fresh_folder
@@ -62,6 +63,11 @@ class Output:
         with self._publishing(name) as path:
             rows.write.json(path)
 
+    def model(self, name: str, model: MLWritable) -> None:
+        """Publish a fitted MLlib model."""
+        with self._publishing(name) as path:
+            model.save(path)
+
     def report(self, name: str, figures: Mapping[str, Any]) -> None:
         """Log a few figures and keep them as ``NAME.json``."""
         log.info("%s: %s", name, dict(figures))

@@ -100,7 +100,7 @@ class TableStore:
         rows: DataFrame,
         merge: Callable[[DataFrame, DataFrame], DataFrame],
     ) -> list[str]:
-        """Replace the partitions that ``rows`` fall in by ``merge(stored, rows)``, and name them."""
+        """Replace the partitions that ``rows`` fall in by ``merge(stored, rows)``; name them."""
         touched = []
         if self.folders(table):
             names = rows.select(table.partition().cast("string")).distinct()

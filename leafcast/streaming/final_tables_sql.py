@@ -28,7 +28,8 @@ WEEKLY_SEVERITY = f"""
 WITH {GRADINGS}
 SELECT lan, groda, skadegorare, {monday("graderingsdatum")} AS week_start, count(*) AS n_gradings,
        count(DISTINCT series_id) AS n_series, avg(varde) AS varde_mean, max(varde) AS varde_max
-FROM gradings WHERE matmetod = '% ang blad 1–3' AND varde IS NOT NULL AND graderingsdatum IS NOT NULL
+FROM gradings
+WHERE matmetod = '% ang blad 1–3' AND varde IS NOT NULL AND graderingsdatum IS NOT NULL
 GROUP BY ALL
 """
 

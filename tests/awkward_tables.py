@@ -21,7 +21,9 @@ from leafcast.domain import (
 )
 
 CROWDED_SITE = ("6193400", "402900")
-GRID_SITES = [(str(6_190_000 + 3000 * a), str(400_000 + 3000 * b)) for a in range(3) for b in range(3)]
+GRID_SITES = [
+    (str(6_190_000 + 3000 * a), str(400_000 + 3000 * b)) for a in range(3) for b in range(3)
+]
 ODD_SITES = [
     ("6193400.0", "402900.00"),
     ("6193400.5", "402900"),
@@ -162,7 +164,9 @@ def _readings(rng):
 
 def _archives():
     hourly = "Datum;Tid (UTC);Lufttemperatur;Kvalitet;;Tidsutsnitt:"
-    daily = "Från Datum Tid (UTC);Till Datum Tid (UTC);Representativt dygn;Regn;Kvalitet;;Tidsutsnitt:"
+    daily = (
+        "Från Datum Tid (UTC);Till Datum Tid (UTC);Representativt dygn;Regn;Kvalitet;;Tidsutsnitt:"
+    )
     lines = [
         "2021-04-10;00:00:00;1.5;G;;Kvalitet noteras",
         "2021-04-10;12:00:00; -2 ;Y",
@@ -251,7 +255,9 @@ def _forecast_log(rng):
         }
 
     actuals, forecasts = [None, 0.0, 30.0, 45.5, 80.0], [None, -9.0, 20.0, 55.5, 140.0]
-    rows = [entry(BLOTCH, model, rng.choice(actuals), rng.choice(forecasts)) for model in "aab" * 90]
+    rows = [
+        entry(BLOTCH, model, rng.choice(actuals), rng.choice(forecasts)) for model in "aab" * 90
+    ]
     rows += [entry("Gulrost", model, 0.1, 0.1) for model in "ba" * 7]
     rows += [entry("Gulrost", "c", 0.1, 0.2) for _ in range(7)]
     rows += [entry(BLOTCH, "c", 50.0, 1e6), entry("Mjöldagg", "c", 1.0, 1.0)]
@@ -277,7 +283,7 @@ def awkward_tables():
     seasons = [_season(rng, series_id) for series_id in rng.sample(range(1000), 150)]
     seasons += [season | {"series_id": -1 - n} for n, season in enumerate(seasons[:12])]
     ratings = [
-        {"variety": variety, **{plain_name(p): rng.choice([2, 5, 9, None]) for p in RATED_PESTS[1:]}}
+        {"variety": variety} | {plain_name(p): rng.choice([2, 5, 9, None]) for p in RATED_PESTS[1:]}
         for variety in ("Alfa", "Beta", "Örn", "", "Gamma")
     ]
     return {

@@ -109,7 +109,7 @@ def settings(spark, values):
 
 @contextmanager
 def stopped_at_commit(after=0):
-    """Expect a block to die when, ``after`` so many commits, it has written the next one's files."""
+    """Expect a block to die once, ``after`` so many commits, the next one's files are written."""
     outcomes = [mock.DEFAULT] * after + [InterruptedError("stopped by the test")]
     with mock.patch.object(store, "publish_json", wraps=store.publish_json, side_effect=outcomes):
         with pytest.raises(Exception, match="stopped by the test"):

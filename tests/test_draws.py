@@ -57,7 +57,8 @@ def test_draws_follow_neither_id_nor_date(spark, delivered_dir):
         assert abs(rows[column].rank().corr(rows["is_validation"].astype(float))) < 0.05
     other = to_pandas(preparation.random_row_split(spark, delivered_dir, seed=1))
     both = rows.merge(other, on=["series_id", "graderingsdatum"])
-    assert (both["is_validation_x"] & both["is_validation_y"]).mean() == pytest.approx(0.04, abs=0.01)
+    drawn_twice = both["is_validation_x"] & both["is_validation_y"]
+    assert drawn_twice.mean() == pytest.approx(0.04, abs=0.01)
 
 
 def test_a_fifth_of_the_rows_is_set_aside(spark, data_dir, panel):
@@ -69,7 +70,8 @@ def test_a_fifth_of_the_rows_is_set_aside(spark, data_dir, panel):
 
 def test_sampled_series_are_published_whole(spark, data_dir, panel, tmp_path):
     result = to_pandas(preparation.series_sample(spark, data_dir, tmp_path, size=20))
-    assert dict(zip(result["series_id"], result["n_rows"])) == dict(panel["series_id"].value_counts())
+    lengths = dict(zip(result["series_id"], result["n_rows"]))
+    assert lengths == dict(panel["series_id"].value_counts())
     for _, series in result.groupby("groda"):
         assert series["sampled"].sum() == min(20, len(series))
     drawn, saved = result[result["sampled"]], pd.read_parquet(tmp_path / "sampled_panel")

@@ -4,8 +4,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from leafcast.plans.series import series_daily_quadratic, series_weekly_align
-from tests.support import read_rows, to_pandas
+from leafcast.plans.series import series_daily_linear, series_daily_quadratic, series_weekly_align
+from tests.support import assert_same_rows, read_rows, to_pandas
 
 
 def _dense_spline(days, values, wanted):
@@ -41,10 +41,20 @@ def test_quadratic_days_lie_on_the_spline(spark, request, tables):
             np.testing.assert_allclose(daily["severity"], expected, atol=1e-6)
 
 
+def test_hourly_series_pass_through_the_daily_ones(spark, awkward_dir):
+    hourly = series_daily_linear(spark, awkward_dir, per_day=24)
+    assert_same_rows(hourly.where("hour = 0").drop("hour"), series_daily_linear(spark, awkward_dir))
+    twice = hourly.where("hour in (0, 12)").orderBy("series_id", "graderingsdatum", "hour")
+    values = to_pandas(twice).set_index("hour")["varde"]
+    midway = (values.shift() + values.shift(-1)) / 2
+    np.testing.assert_allclose(values[12.0], midway[12.0], atol=1e-9)
+
+
 def test_alignment_takes_a_period_and_aggregates(spark, awkward_dir):
     weekly = to_pandas(series_weekly_align(spark, awkward_dir))
     aggregates = {"worst": ("varde", "max")}
-    monthly = to_pandas(series_weekly_align(spark, awkward_dir, period="month", aggregates=aggregates))
+    aligned = series_weekly_align(spark, awkward_dir, period="month", aggregates=aggregates)
+    monthly = to_pandas(aligned)
     assert {day.day for day in monthly["month_start"]} == {1}
     assert monthly["n_gradings"].sum() == weekly["n_gradings"].sum()
     assert monthly["worst"].max() == weekly["varde_max"].max()

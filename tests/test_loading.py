@@ -20,7 +20,7 @@ NUMBERS = StoredTable("numbers", "id bigint", lambda: F.col("id") % 3)
 
 
 @pytest.mark.parametrize(("job", "table", "statement"), LOADS, ids=["responses", "archives"])
-def test_a_stop_and_reruns_load_everything_once(spark, awkward_dir, tmp_path, job, table, statement):
+def test_stops_and_reruns_load_everything_once(spark, awkward_dir, tmp_path, job, table, statement):
     rows, data_dir, output_dir = read_rows(awkward_dir, table), tmp_path / "in", tmp_path / "out"
     add_file(data_dir, table, rows[:3])
     n_loaded = job(spark, str(data_dir), output_dir).count()
@@ -57,7 +57,8 @@ def test_station_files_load_from_a_folder(spark, awkward_dir, tmp_path):
     loaded = ingest.station_archive_ingest(spark, "unused", tmp_path, files_dir=str(folder))
 
     assert_same_rows(loaded, run_sql(ingest_sql.ARCHIVE_READINGS, awkward_dir))
-    rejected = TableStore(spark, f"{tmp_path}/archive_store").read(ingest.QUARANTINED_TEXT).collect()
+    archive_store = TableStore(spark, f"{tmp_path}/archive_store")
+    rejected = archive_store.read(ingest.QUARANTINED_TEXT).collect()
     without_header = {row[:2] for row in rejected if row["reason"] == "no header"}
     assert without_header == {(3, "2"), (1, "5"), (2, "5")}
     assert sorted(row["line_no"] for row in rejected if row[:2] == (0, "2")) == [9, 10, 11, 14]

@@ -21,7 +21,9 @@ def _distance(a, b):
     return math.sqrt((a[0] - b[0]) * (a[0] - b[0]) + (a[1] - b[1]) * (a[1] - b[1]))
 
 
-@pytest.mark.parametrize(("cell_size", "within"), [(1000, None), (1000, 3000.0), (12, None), (12, 3000.0)])
+@pytest.mark.parametrize(
+    ("cell_size", "within"), [(1000, None), (1000, 3000.0), (12, None), (12, 3000.0)]
+)
 def test_nearest_points_equal_all_pairs(spark, cell_size, within):
     rng = Random(3)
     points = [(rng.choice("aab"), *_position(rng), number) for number in range(600)]

@@ -49,14 +49,15 @@ def test_exact_quantiles_interpolate_like_numpy(spark, lopsided):
     ranked = ranked_values(spark.createDataFrame(lopsided), ["group"], "value")
     for group, *quantiles in exact_quantiles(ranked, ["group"], levels).collect():
         values = lopsided["value"][[name == group for name in lopsided["group"]]]
-        np.testing.assert_allclose(quantiles, np.quantile(values, list(levels.values())), atol=1e-12)
+        expected = np.quantile(values, list(levels.values()))
+        np.testing.assert_allclose(quantiles, expected, atol=1e-12)
 
 
 def test_moving_averages_with_windows_longer_than_a_task(spark, lopsided):
     rows = lopsided.dropna().assign(value=lambda frame: frame["value"].mask(frame["id"] % 7 == 0))
-    lengths = {"half": lambda size: F.greatest(F.lit(1), F.floor(size / 2))}
+    means = {"half": ("value", lambda size: F.greatest(F.lit(1), F.floor(size / 2)))}
     with_nulls = spark.createDataFrame(pa.Table.from_pandas(rows, preserve_index=False))
-    smoothed = moving_averages(with_nulls, ["group"], ["id"], "value", lengths)
+    smoothed = moving_averages(with_nulls, ["group"], ["id"], means)
     expected = _by_group(rows)["value"].transform(
         lambda values: values.rolling(max(1, len(values) // 2), 1).mean().where(values.notna())
     )

@@ -74,13 +74,15 @@ def test_extracted_records_read_back_the_same(spark, awkward_dir, tmp_path, want
     period = {"start": "2021-01-03", "end": "2021-06-07"}
     gradings.gradings_extract(spark, awkward_dir, tmp_path, **period, **wanted)
     seasons = load_table(spark, awkward_dir, "field_seasons")
-    expected = cut_seasons(seasons, Period.between(**period), **wanted).orderBy("series_id").collect()
+    cut = cut_seasons(seasons, Period.between(**period), **wanted)
+    expected = cut.orderBy("series_id").collect()
     saved = read_season_json(spark, f"{tmp_path}/extract")
     assert expected and saved.orderBy("series_id").collect() == expected
 
 
 def test_csv_keeps_every_character_and_digit(spark, tmp_path):
-    texts = [None, "", " ", '"', '""', "\\", '\\"', "a,b", "a\nb", "a\r\nb", "a\rb", "\r", "\n", "\t"]
+    texts = [None, "", " ", '"', '""', "\\", '\\"', "a,b"]
+    texts += ["a\nb", "a\r\nb", "a\rb", "\r", "\n", "\t"]
     texts += ["#note", "null", "NaN", "\\N", " å ", "\ufeffx", "a\x00b", '"a" "b"', "x" * 70_000]
     numbers = [None, 0.1 + 0.2, 1e-300, 1.7976931348623157e308, -5.0]
     rows = [(text, n, numbers[n % len(numbers)], text) for n, text in enumerate(texts)]

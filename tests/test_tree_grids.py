@@ -73,5 +73,6 @@ def test_more_boosted_trees_forecast_better(stepped):
 
 
 def test_a_forest_beats_one_of_its_trees(stepped):
-    scores = _scores(stepped, {str(n): TreeSettings(depth=6, trees=n, bagged=True) for n in (1, 30)})
+    models = {str(n): TreeSettings(depth=6, trees=n, bagged=True) for n in (1, 30)}
+    scores = _scores(stepped, models)
     assert 0.8 < scores["1"] < scores["30"] - 0.01
