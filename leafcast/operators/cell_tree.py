@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leafcast.domain import SITE
+from leafcast.operators.frames import broadcast_if_small
 from leafcast.runtime import materialize
 
 # A cell's name is its parent's name followed by one digit per axis; the root's name is empty.
@@ -81,7 +82,7 @@ def build_tree(points: DataFrame, by: Sequence[str], cell_size: int) -> CellTree
     while not (crowded := cells.where(size > cell_size)).isEmpty():
         cell = F.when(size.isNull(), F.col(CELL)).otherwise(_child_cell())
         moves = {CELL: cell, "_moved": size.isNotNull()}
-        placed = pending.join(crowded, [*by, CELL], "left")
+        placed = pending.join(broadcast_if_small(crowded), [*by, CELL], "left")
         cut = materialize(placed.withColumns(moves).drop("_box"))
         settled.append(cut.where(~F.col("_moved")).drop("_moved"))
         pending = cut.where("_moved").drop("_moved")

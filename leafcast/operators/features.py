@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leafcast.domain import DAY, SERIES, VISIT, crop_name, pest_columns, plain_name
+from leafcast.operators.frames import BROADCAST_ROWS
 from leafcast.operators.ordering import row_numbers
 
 # The weather that is accumulated over a season, and how.
@@ -111,15 +112,15 @@ def _flags(position: Column, start: int, end: int) -> Column:
 
 def one_hot(rows: DataFrame, columns: Sequence[str], vocabulary: DataFrame) -> DataFrame:
     """Add ``indicators``, one boolean per vocabulary entry, and the ``active_names``."""
-    joined = rows
+    sizes = dict(vocabulary.groupBy("source").count().collect())
+    joined, strategy = rows, "broadcast" if sum(sizes.values()) <= BROADCAST_ROWS else "merge"
     for name in columns:
         entries = vocabulary.where(F.col("source") == name).select(
             F.col("value").alias("_value"), F.struct("position", "name").alias(f"_entry_{name}")
         )
         keyed = joined.withColumn("_value", F.col(name).cast("string"))
-        joined = keyed.join(entries, "_value", "left")
+        joined = keyed.join(entries.hint(strategy), "_value", "left")
     active = F.array_compact(F.array(*[f"_entry_{name}" for name in columns]))
-    sizes = dict(vocabulary.groupBy("source").count().collect())
     bounds = pairwise(accumulate((sizes.get(name, 0) for name in columns), initial=0))
     parts = [_flags(F.col(f"_entry_{name}.position"), *ends) for name, ends in zip(columns, bounds)]
     return joined.select(

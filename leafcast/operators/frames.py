@@ -11,6 +11,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from leafcast.functions.aggregates import sum_or_zero
+from leafcast.runtime import materialize
+
+# A table of keys and a few figures takes some tens of megabytes at this many rows.
+BROADCAST_ROWS = 500_000
 
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -23,8 +27,18 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
+def broadcast_if_small(table: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Compute a narrow join side that is likely to be small, and count it before the join starts.
+
+    If it is small it is broadcast, and the other side is not shuffled at all. Otherwise both are
+    shuffled, and adaptive execution splits a crowded key over many tasks.
+    """
+    table = materialize(table)
+    return table.hint("broadcast" if table.count() <= most_rows else "merge")
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows``, among which one key may be very common, to a table grouped by the same keys.
+    """Join ``rows``, among which one key may be very common, to a large table grouped by its keys.
 
     Adaptive execution broadcasts ``table`` if it measures small and otherwise splits the common
     key over many tasks. It can only split a join whose two sides come straight from a shuffle, so

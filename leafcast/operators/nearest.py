@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from leafcast.domain import SITE
 from leafcast.operators.cell_tree import CELL, build_tree, cells_in_reach
-from leafcast.operators.frames import first_rows
+from leafcast.operators.frames import broadcast_if_small, first_rows
 from leafcast.runtime import fan_out, materialize
 
 # The most points, and about the most queries, that one task holds at a time.
@@ -89,12 +89,14 @@ def _search_tree(
     contenders = first_rows(points, place, [n for n in points.columns if n not in place], k)
     tree = build_tree(contenders, by, max(cell_size, k))
     requests = materialize(cells_in_reach(queries, tree, by, k, reach))
-    demand = materialize(requests.groupBy(*cell).agg(F.ceil(F.count("*") / cell_size).alias("_n")))
-    asking = requests.join(demand, cell).withColumn("_n", F.pmod(F.xxhash64(*SITE), "_n"))
-    every_copy = F.explode(F.sequence(F.lit(0), F.col("_n") - 1))
-    offered = tree.points.join(demand, cell).withColumn("_n", every_copy)
+    n_copies = F.ceil(F.count("*") / cell_size).alias("_copies")
+    demand = broadcast_if_small(requests.groupBy(*cell).agg(n_copies))
+    one_salt = F.pmod(F.xxhash64(*SITE), "_copies")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_copies") - 1))
+    asking = requests.join(demand, cell).withColumn("_salt", one_salt)
+    offered = tree.points.join(demand, cell).withColumn("_salt", every_salt).drop("_copies")
     best = F.slice(F.sort_array(F.flatten(F.collect_list("nearest"))), 1, k)
-    found = _search_cells(asking, offered, [*cell, "_n"], k)
+    found = _search_cells(asking, offered, [*cell, "_salt"], k)
     return found.groupBy(*queries.columns).agg(best.alias("nearest"))
 
 

@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leafcast.operators.frames import lookup
+from leafcast.operators.frames import broadcast_if_small
 from leafcast.runtime import materialize
 
 _GROUP = "_group"
@@ -93,7 +93,8 @@ def row_numbers(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str
         F.min("row_no").alias("_first"), F.count("*").alias("group_size")
     )
     row_no = (F.col("row_no") - F.col("_first")).alias("row_no")
-    return lookup(numbered, groups, [_GROUP], "inner").select(*rows.columns, row_no, "group_size")
+    in_groups = numbered.join(broadcast_if_small(groups), _GROUP)
+    return in_groups.select(*rows.columns, row_no, "group_size")
 
 
 def with_places(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafcast.domain import RATED_PESTS, plain_name
-from leafcast.operators.frames import lookup
+from leafcast.operators.frames import broadcast_if_small
 
 _FILLS = {"median": F.median, "mean": F.avg, "min": F.min, "max": F.max}
 
@@ -21,7 +21,8 @@ def _rating_rows(variety_ratings: DataFrame) -> DataFrame:
 
 def with_sensitivity(rows: DataFrame, variety_ratings: DataFrame) -> DataFrame:
     """Add ``sensitivity``: the rating of the row's ``sortnamn`` for its ``skadegorare``, if any."""
-    return rows.join(_rating_rows(variety_ratings), ["sortnamn", "skadegorare"], "left")
+    ratings = broadcast_if_small(_rating_rows(variety_ratings))
+    return rows.join(ratings, ["sortnamn", "skadegorare"], "left")
 
 
 def fill_sensitivity(rows: DataFrame, variety_ratings: DataFrame, how: str = "median") -> DataFrame:
@@ -34,4 +35,6 @@ def fill_sensitivity(rows: DataFrame, variety_ratings: DataFrame, how: str = "me
         "sensitivity": F.coalesce("sensitivity", "typical"),
         "was_filled": F.col("sensitivity").isNull() & F.col("typical").isNotNull(),
     }
-    return lookup(rows, per_pest, ["skadegorare"]).withColumns(filled).drop("typical")
+    # There is one row for each of the five rated pests.
+    with_typical = rows.join(F.broadcast(per_pest), "skadegorare", "left")
+    return with_typical.withColumns(filled).drop("typical")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafcast.domain import SEED, SERIES
+from leafcast.operators.frames import broadcast_if_small
 from leafcast.operators.ordering import row_numbers
 
 FOLDS = 10
@@ -49,7 +50,8 @@ def _label_series(
     rows: DataFrame, by: Sequence[str], seed: int, labels: dict[str, Column]
 ) -> DataFrame:
     series = shuffled(rows.select(*by, SERIES).distinct(), [SERIES], by, seed)
-    return rows.join(series.withColumns(labels).select(*by, SERIES, *labels), [*by, SERIES])
+    labelled = series.withColumns(labels).select(*by, SERIES, *labels)
+    return rows.join(broadcast_if_small(labelled), [*by, SERIES])
 
 
 def with_series_folds(

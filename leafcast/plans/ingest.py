@@ -6,14 +6,15 @@ again with the same output folder loads only what is new.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafcast.domain import DAY
 from leafcast.functions.aggregates import joined_lists, list_length
 from leafcast.functions.dates import month_number
 from leafcast.functions.parsing import folder_name, to_day
-from leafcast.operators.weather import READING_KEY, STATION
+from leafcast.operators.frames import first_rows
+from leafcast.operators.weather import READING_KEY, STATION, latest_readings
 from leafcast.runtime import materialize, spread
 from leafcast.sources.archives import archive_lines, read_archive_files, rejected_archive_text
 from leafcast.sources.output import Output
@@ -133,29 +134,37 @@ def station_archive_ingest(
 
 
 def _merge_readings(current: DataFrame, arriving: DataFrame) -> DataFrame:
-    """One row per key. A file beats a stored row, then the later load and the greater reading win.
+    """Per key, a file beats a stored row; then the later load and the greater reading win.
 
-    Only maxima are taken, so merging the same rows again changes nothing.
+    Both sides have one row per key. Only maxima are taken, so merging again changes nothing.
     """
-    winner = F.max(F.struct("from_file", "loaded_at", "reading", "quality"))
-    stored = F.max(F.struct("stored_at", "stored_reading"))
-    return (
-        current.unionByName(arriving, allowMissingColumns=True)
-        .groupBy(*READING_KEY)
-        .agg(winner.alias("winner"), stored.alias("stored"))
-        .select(*READING_KEY, "winner.*", "stored.*")
-    )
 
+    def claims(rows: DataFrame, side: str) -> DataFrame:
+        value = F.struct("from_file", "loaded_at", "reading", "quality").alias(f"{side}_value")
+        stored = F.struct("stored_at", "stored_reading").alias(f"{side}_stored")
+        return rows.select(*READING_KEY, value, stored)
 
-def _file_values(archives: DataFrame) -> DataFrame:
-    """The last line of each file for each time."""
+    both = claims(current, "old").join(claims(arriving, "new"), list(READING_KEY), "full")
+    winners = {name: F.greatest(f"old_{name}", f"new_{name}") for name in ("value", "stored")}
+    return both.withColumns(winners).select(*READING_KEY, "value.*", "stored.*")
 
-    def last(name: str) -> Column:
-        return F.max_by(name, "line_no").alias(name)
 
+def _stored_values(readings: DataFrame) -> DataFrame:
+    """The last loaded reading for each time."""
+    own = {"stored_at": F.col("loaded_at"), "stored_reading": F.col("reading")}
+    return latest_readings(readings).withColumns({"from_file": F.lit(False), **own})
+
+
+def _file_values(archives: DataFrame) -> DataFrame:
+    """The last line of each file for each time."""
     timed = archive_lines(archives).dropna(subset="observed_at")
-    return timed.groupBy(*READING_KEY, F.col("fetched_at").alias("loaded_at")).agg(
-        F.lit(True).alias("from_file"), last("reading"), last("quality")
+    return first_rows(timed, READING_KEY, [F.desc("line_no")], 1).withColumns(
+        {
+            "from_file": F.lit(True),
+            "loaded_at": F.col("fetched_at"),
+            "stored_at": F.lit(None).cast("timestamp_ntz"),
+            "stored_reading": F.lit(None).cast("double"),
+        }
     )
 
 
@@ -168,18 +177,11 @@ def archive_readings_upsert(
     result tells, per station and parameter, how many readings the files added, changed and left.
     """
     store = TableStore(spark, Output(spark, output_dir).path("reading_store"))
-    stored = load_table(spark, data_dir, "station_readings").withColumns(
-        {
-            "from_file": F.lit(False),
-            "stored_at": F.col("loaded_at"),
-            "stored_reading": F.col("reading"),
-        }
-    )
-    with store.change():
-        store.upsert(CURRENT_READINGS, stored, _merge_readings)
-    downloaded = materialize(_file_values(spread(load_table(spark, data_dir, "station_archives"))))
-    with store.change():
-        store.upsert(CURRENT_READINGS, downloaded, _merge_readings)
+    stored = _stored_values(load_table(spark, data_dir, "station_readings"))
+    downloaded = _file_values(spread(load_table(spark, data_dir, "station_archives")))
+    for values in (stored, downloaded):
+        with store.change():
+            store.upsert(CURRENT_READINGS, values, _merge_readings)
 
     inserted = F.col("stored_at").isNull()
     unchanged = F.col("reading").eqNullSafe(F.col("stored_reading"))

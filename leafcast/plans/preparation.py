@@ -28,7 +28,7 @@ from leafcast.operators.features import (
     with_lags,
     with_season_weather,
 )
-from leafcast.operators.frames import first_rows
+from leafcast.operators.frames import broadcast_if_small, first_rows
 from leafcast.operators.ordering import row_numbers
 from leafcast.operators.scaling import RangeScaler
 from leafcast.operators.splits import (
@@ -178,7 +178,7 @@ def series_sample(
     panel = load_table(spark, data_dir, "crop_panel")
     series = panel.groupBy(SERIES, "groda").agg(F.count("*").alias("n_rows"))
     drawn = first_rows(series, ["groda"], [lottery_number([SERIES], seed), SERIES], size)
-    marks = materialize(drawn.select(SERIES, F.lit(True).alias("sampled")))
+    marks = broadcast_if_small(drawn.select(SERIES, F.lit(True).alias("sampled")))
     Output(spark, output_dir).table("sampled_panel", panel.join(marks, SERIES, "left_semi"))
     return series.join(marks, SERIES, "left").fillna({"sampled": False})
 

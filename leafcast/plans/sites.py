@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from leafcast.domain import BLOTCH, DAY, LIST_ORDER, SERIES, SITE, VISIT, WINTER_WHEAT
 from leafcast.functions.aggregates import first_known, row_mean
-from leafcast.operators.frames import lookup
+from leafcast.operators.frames import broadcast_if_small
 from leafcast.operators.geodesy import to_utm, utm_zone
 from leafcast.operators.gradings import dated_gradings, explode_gradings, list_position, of_crop
 from leafcast.operators.neighbours import with_recent_neighbours
@@ -54,9 +54,11 @@ def panel_utm_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series in metres of the one UTM zone that lies in the middle of its crop's fields."""
     lon, lat = F.col("lon"), F.col("lat")
     series = load_table(spark, data_dir, "crop_panel").select(SERIES, "groda", "geometry_wkt")
-    northern = with_point(series.distinct()).where((lon >= -180) & (lon < 180) & lat.between(0, 84))
+    in_northern_zone = (lon >= -180) & (lon < 180) & lat.between(0, 84)
+    northern = materialize(with_point(series.distinct()).where(in_northern_zone))
     zones = northern.groupBy("groda").agg(utm_zone((F.min(lon) + F.max(lon)) / 2).alias("utm_zone"))
-    projected = to_utm(lookup(northern, zones, ["groda"]), lon, lat, F.col("utm_zone"))
+    zoned = northern.join(broadcast_if_small(zones), "groda")
+    projected = to_utm(zoned, lon, lat, F.col("utm_zone"))
     return projected.select(SERIES, "groda", "lon", "lat", "utm_zone", "easting", "northing")
 
 

@@ -18,32 +18,42 @@ Result = TypeVar("Result")
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 16
 
-SESSION_SETTINGS = {
+# These can only be set when the application starts.
+START_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+SQL_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Size estimates are far too low once nested lists are exploded. A join side is broadcast
-    # only after adaptive execution has measured it.
+    # only after it has been measured.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     # Nested and pre-aggregated rows hold much work in few bytes, so tasks may be small.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
+def tune(spark: SparkSession) -> SparkSession:
+    """Give a session the SQL settings that the jobs run best with, where it has none of its own."""
+    for key, value in SQL_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with the settings that the jobs run best with; ``settings`` override them."""
+    """A tuned session; ``settings`` override the defaults."""
     builder = SparkSession.builder.appName("leafcast")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    return tune(builder.config(map={**START_SETTINGS, **(settings or {})}).getOrCreate())
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from leafcast.functions.aggregates import sum_or_zero
+from leafcast.operators.frames import broadcast_if_small
 from leafcast.operators.ordering import running_totals
 from leafcast.runtime import materialize, run_concurrently
 from leafcast.sources.output import Output
@@ -51,10 +51,10 @@ def read_numbered_lines(
     order = [_natural_order(F.col("split.file_name")), F.col("split")]
     counted = running_totals(splits, [], order, {"end": F.col("size")})
     shift = F.col("end") - F.col("size") - F.col("first")
-    shifts = materialize(counted.select("split", "size", shift.alias("shift")))
+    shifts = broadcast_if_small(counted.select("split", shift.alias("shift")))
     row_no = (F.col("line_id") + F.col("shift")).alias("row_no")
-    numbered = lines.join(shifts.drop("size"), "split").select(row_no, *scan.columns)
-    return numbered, shifts.agg(sum_or_zero("size")).first()[0]
+    numbered = lines.join(shifts, "split").select(row_no, *scan.columns)
+    return numbered, lines.count()
 
 
 def read_feature_files(

@@ -17,10 +17,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from leafcast.runtime import materialize
 from leafcast.sources.files import list_names, publish_json, read_json
 
+# A partition that appends have spread over more folders than this is rewritten as one.
+MOST_FOLDERS = 32
+
 _PARTITION = "part"
 
+# From the stored and the arriving rows of some partitions to their new content.
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
+
+
+def replacing(key: Sequence[str]) -> Merge:
+    """The merge in which an arriving row takes the place of the stored row with its key."""
+
+    def merge(stored: DataFrame, arriving: DataFrame) -> DataFrame:
+        same_key = [stored[name].eqNullSafe(arriving[name]) for name in key]
+        return stored.join(arriving, same_key, "left_anti").unionByName(arriving)
+
+    return merge
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -63,11 +80,20 @@ class TableStore:
         folders = self.folders(table)
         wanted = folders if partitions is None else partitions
         paths = [f"{self.folder}/{path}" for name in wanted for path in folders.get(name, [])]
-        return self.spark.read.schema(table.schema).parquet(*paths)
+        stored = self.spark.read.schema(table.schema).parquet(*paths)
+        # Spark drops the joins and unions with a table that it knows to be empty.
+        return stored if paths else stored.limit(0)
+
+    def read_beside(self, table: StoredTable, rows: DataFrame) -> DataFrame:
+        """The current rows of the partitions that ``rows`` fall in."""
+        if not self.folders(table):
+            return self.read(table)
+        names = rows.select(table.partition().cast("string")).distinct()
+        return self.read(table, [name for (name,) in names.collect()])
 
     def without_stored(self, rows: DataFrame, table: StoredTable, key: Sequence[str]) -> DataFrame:
         """Those of ``rows`` whose key is not in the table yet."""
-        return rows.join(self.read(table), list(key), "left_anti") if self.folders(table) else rows
+        return rows.join(self.read(table), list(key), "left_anti")
 
     @contextmanager
     def change(self, batch_id: int | None = None) -> Iterator[None]:
@@ -87,25 +113,23 @@ class TableStore:
         """Add ``rows`` to the table."""
         for partition, path in self._write(table, rows).items():
             self.folders(table).setdefault(partition, []).append(path)
+        folders = self.folders(table)
+        if scattered := [name for name in folders if len(folders[name]) > MOST_FOLDERS]:
+            self.replace(table, self.read(table, scattered))
 
-    def replace(self, table: StoredTable, rows: DataFrame) -> list[str]:
-        """Make ``rows`` the whole content of the partitions they fall in, and name those."""
+    def replace(self, table: StoredTable, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the partitions they fall in."""
         written = self._write(table, rows)
         self.folders(table).update({partition: [path] for partition, path in written.items()})
-        return list(written)
-
-    def upsert(
-        self,
-        table: StoredTable,
-        rows: DataFrame,
-        merge: Callable[[DataFrame, DataFrame], DataFrame],
-    ) -> list[str]:
-        """Replace the partitions that ``rows`` fall in by ``merge(stored, rows)``; name them."""
-        touched = []
+
+    def upsert(self, table: StoredTable, rows: DataFrame, merge: Merge) -> None:
+        """Replace the partitions that ``rows`` fall in by ``merge(stored, rows)``.
+
+        ``rows`` is computed once.
+        """
         if self.folders(table):
-            names = rows.select(table.partition().cast("string")).distinct()
-            touched = [name for (name,) in names.collect()]
-        return self.replace(table, merge(self.read(table, touched), rows))
+            rows = materialize(rows)
+        self.replace(table, merge(self.read_beside(table, rows), rows))
 
     def _write(self, table: StoredTable, rows: DataFrame) -> dict[str, str]:
         path = f"{table.name}/{self._manifest['version'] + 1}-{uuid.uuid4().hex[:12]}"

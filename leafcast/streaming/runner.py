@@ -6,8 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from leafcast.runtime import cached
-from leafcast.sources.store import StoredTable, TableStore
+from leafcast.sources.store import StoredTable, TableStore, replacing
 
 
 def run_stream(
@@ -48,14 +47,5 @@ def keep_current(
     every: str | None = None,
 ) -> DataFrame:
     """Keep the latest row per key of a stream of updates in a stored table, and return that."""
-
-    def replace_updated(stored: DataFrame, updated: DataFrame) -> DataFrame:
-        same_key = [stored[name].eqNullSafe(updated[name]) for name in key]
-        return stored.join(updated, same_key, "left_anti").unionByName(updated)
-
-    def apply_batch(batch: DataFrame) -> None:
-        with cached(batch):
-            store.upsert(table, batch, replace_updated)
-
-    run_stream(updates, store, apply_batch, every)
+    run_stream(updates, store, lambda batch: store.upsert(table, batch, replacing(key)), every)
     return store.read(table)

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafcast.functions.dates import month_number
-from leafcast.operators.weather import latest_readings, station_days
+from leafcast.operators.weather import STATION, latest_readings, station_days
 from leafcast.sources.output import Output
 from leafcast.sources.schemas import TABLES
-from leafcast.sources.store import StoredTable, TableStore
+from leafcast.sources.store import StoredTable, TableStore, replacing
 from leafcast.sources.tables import stream_table
 from leafcast.streaming.runner import run_stream
 
-LATEST_READINGS = StoredTable(
-    "latest_readings", TABLES["station_readings"], lambda: month_number(F.col("observed_at"))
+STATION_DAY = (*STATION, "obs_date")
+RECEIVED_READINGS = StoredTable(
+    "received_readings", TABLES["station_readings"], lambda: month_number(F.col("observed_at"))
 )
 DAILY_WEATHER = StoredTable(
     "daily_weather",
@@ -34,19 +35,22 @@ def stream_daily_weather(
 ) -> DataFrame:
     """Keep each station's daily weather current as readings, repeats and corrections arrive.
 
-    A correction can take back a day's minimum however late it comes, so the readings that count
-    are kept in a stored table and not in stream state. Each batch rewrites the months it reaches,
-    in the readings and in the daily table together.
+    A correction can take back a day's minimum however late it comes, so the readings are kept in a
+    stored table and not in stream state. Each batch is appended to that table, and only the days
+    that it reaches are worked out again.
     """
     store = TableStore(spark, Output(spark, output_dir).path("weather_stream"))
 
-    def merge(stored: DataFrame, arriving: DataFrame) -> DataFrame:
-        return latest_readings(stored.unionByName(arriving))
-
     def apply_batch(readings: DataFrame) -> None:
-        months = store.upsert(LATEST_READINGS, readings, merge)
-        days = station_days(store.read(LATEST_READINGS, months))
-        store.replace(DAILY_WEATHER, days.withColumnRenamed("n_rows", "n_times"))
+        earlier, arriving = (
+            rows.withColumn("obs_date", F.to_date("observed_at"))
+            for rows in (store.read_beside(RECEIVED_READINGS, readings), readings)
+        )
+        same_days = earlier.join(arriving.select(*STATION_DAY).distinct(), list(STATION_DAY))
+        days = station_days(latest_readings(arriving.unionByName(same_days)))
+        changed = days.withColumnRenamed("n_rows", "n_times")
+        store.upsert(DAILY_WEATHER, changed, replacing(STATION_DAY))
+        store.append(RECEIVED_READINGS, readings)
 
     readings = stream_table(spark, data_dir, "station_readings", files_per_batch)
     run_stream(readings, store, apply_batch, every)

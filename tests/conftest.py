@@ -10,6 +10,8 @@ from tests.support import write_tables
 
 SETTINGS = {
     "spark.driver.memory": "6g",
+    # Hundreds of short queries finish sooner without the JVM's optimising compiler.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     "spark.sql.shuffle.partitions": "4",
     "spark.ui.showConsoleProgress": "false",
     # Small inputs stay spread over several tasks, as large ones are on a cluster.

@@ -101,6 +101,16 @@ def test_an_upsert_rewrites_only_the_partitions_it_reaches(spark, tmp_path):
     assert sorted(row["id"] for row in store.read(NUMBERS).collect()) == [*range(7), 9]
 
 
+def test_many_appends_are_gathered_into_one_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("leafcast.sources.store.MOST_FOLDERS", 2)
+    store = TableStore(spark, str(tmp_path))
+    for first, end in ((0, 2), (3, 4), (6, 8)):
+        with store.change():
+            store.append(NUMBERS, spark.range(first, end))
+    assert {name: len(paths) for name, paths in store.folders(NUMBERS).items()} == {"0": 1, "1": 2}
+    assert sorted(row["id"] for row in store.read(NUMBERS).collect()) == [0, 1, 3, 6, 7]
+
+
 def test_a_second_writer_is_refused(spark, tmp_path):
     first, second = TableStore(spark, str(tmp_path)), TableStore(spark, str(tmp_path))
     with first.change():

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leafcast.cli import jobs
-from leafcast.operators.frames import lookup
+from leafcast.operators.frames import broadcast_if_small, lookup
 from tests.support import settings
 
 MOST_SHUFFLES = {
@@ -47,6 +47,12 @@ def test_filters_and_pruning_reach_the_scan(spark, tiny_dir, capsys):
     assert "graderingstillfallelist:array<struct<graderingsdatum:string>>>" in nested
 
 
+@pytest.mark.parametrize(("n_rows", "strategy"), [(10, "BroadcastHashJoin"), (11, "SortMergeJoin")])
+def test_a_side_is_broadcast_only_up_to_its_limit(spark, capsys, n_rows, strategy):
+    joined = spark.range(100).join(broadcast_if_small(spark.range(n_rows), most_rows=10), "id")
+    assert strategy in _plan(joined, capsys) and joined.count() == n_rows
+
+
 def test_a_lookup_splits_a_key_that_holds_a_third_of_the_rows(spark, capsys):
     key = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("key")
     rows = spark.range(60_000, numPartitions=6).select(key, F.xxhash64("id").alias("value"))

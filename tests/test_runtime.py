@@ -5,8 +5,15 @@ from unittest import mock
 
 import pytest
 
-from leafcast.runtime import SHARED_FOLDER_SETTING, materialize, run_concurrently, shared_folder
+from leafcast.runtime import (
+    SHARED_FOLDER_SETTING,
+    materialize,
+    run_concurrently,
+    shared_folder,
+    tune,
+)
 from leafcast.sources.output import Output
+from tests.support import settings
 
 
 def _session_without_shared_folder(master):
@@ -30,6 +37,14 @@ def test_a_cluster_has_to_name_its_shared_folder(master):
         shared_folder(_session_without_shared_folder(master))
 
 
+def test_tuning_leaves_a_sessions_own_settings_alone(spark):
+    own, unset = "spark.sql.files.openCostInBytes", "spark.sql.autoBroadcastJoinThreshold"
+    with settings(spark, {own: "7m", unset: "0"}):
+        spark.conf.unset(unset)
+        tune(spark)
+        assert (spark.conf.get(own), spark.conf.get(unset)) == ("7m", "-1")
+
+
 def test_concurrent_actions_keep_their_order_and_pass_on_errors(spark):
     assert run_concurrently(spark, lambda n: spark.range(n).count(), [3, 0, 2]) == [3, 0, 2]
     with pytest.raises(ZeroDivisionError):
