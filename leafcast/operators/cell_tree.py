@@ -1,8 +1,7 @@
 """Cutting points on the plane into cells of bounded size, however they crowd together.
 
 A cell with too many points is cut into a grid over its own bounding box, level by level. A query
-walks down that tree with one equi-join per level. Its *reach* is a distance within which k points
-are known to lie, and it leaves every cell that lies beyond its reach.
+walks down that tree with one equi-join per level.
 """
 
 from __future__ import annotations
@@ -11,11 +10,12 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafcast.domain import SITE
-from leafcast.operators.frames import broadcast_if_small
+from leafcast.functions.aggregates import add_up
+from leafcast.operators.frames import BROADCAST_ROWS, broadcast_if_small
 from leafcast.runtime import materialize
 
 # A cell's name is its parent's name followed by one digit per axis; the root's name is empty.
@@ -32,20 +32,10 @@ class CellTree(NamedTuple):
     points: DataFrame
 
 
-def _length(north: Column, east: Column) -> Column:
-    return F.sqrt(north * north + east * east)
-
-
-def _gap(box: Column) -> Column:
-    """The distance from the query to the nearest spot of a box."""
+def _gaps(box: Column) -> list[Column]:
+    """How far the query lies outside a box, along each axis."""
     sides = [(box[f"{axis}_min"] - F.col(axis), F.col(axis) - box[f"{axis}_max"]) for axis in SITE]
-    return _length(*[F.greatest(below, above, F.lit(0.0)) for below, above in sides])
-
-
-def _span(box: Column) -> Column:
-    """The distance from the query to the farthest corner of a box."""
-    sides = [(F.col(axis) - box[f"{axis}_min"], box[f"{axis}_max"] - F.col(axis)) for axis in SITE]
-    return _length(*[F.greatest(*pair) for pair in sides])
+    return [F.greatest(below, above, F.lit(0.0)) for below, above in sides]
 
 
 def _describe_cells(points: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -70,7 +60,8 @@ def _child_cell() -> Column:
 def _families(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     parent = F.left(F.col(CELL), F.length(CELL) - len(SITE)).alias("_parent")
     children = F.collect_list(F.struct(CELL, "_box")).alias("_kin")
-    return cells.groupBy(*by, parent).agg(children).withColumnRenamed("_parent", CELL)
+    families = cells.groupBy(*by, parent).agg(children).withColumnRenamed("_parent", CELL)
+    return broadcast_if_small(families, BROADCAST_ROWS // _CUTS**2)
 
 
 def build_tree(points: DataFrame, by: Sequence[str], cell_size: int) -> CellTree:
@@ -91,28 +82,33 @@ def build_tree(points: DataFrame, by: Sequence[str], cell_size: int) -> CellTree
     return CellTree(levels, reduce(DataFrame.unionByName, settled, pending))
 
 
-def _descend(opened: DataFrame, by: Sequence[str], k: int) -> DataFrame:
-    """Move each query from its cut cells to those of their children that are within its reach."""
+def with_home_cell(queries: DataFrame, tree: CellTree, by: Sequence[str], k: int) -> DataFrame:
+    """Give each query one cell close to it, if possible one with at least ``k`` points."""
 
-    def promise(child: Column) -> Column:
-        return F.when(child["_box"]["size"] >= k, _span(child["_box"]))
+    def remoteness(child: Column) -> Column:
+        box = child["_box"]
+        return F.struct(box["size"] < k, add_up(_gaps(box)), child[CELL].alias(CELL))
 
-    reach = F.least("_reach", F.array_min(F.transform("_kin", promise)))
-    children = opened.withColumn("_reach", reach).withColumn("_child", F.explode_outer("_kin"))
-    child = F.col("_child")
-    gap = F.when(child.isNull(), F.col("_gap")).otherwise(_gap(child["_box"]))
-    moved = children.withColumns({CELL: F.coalesce(child[CELL], F.col(CELL)), "_gap": gap})
-    in_reach = F.col("_gap") <= F.col("_reach")
-    near = moved.drop("_kin", "_child").where(in_reach)
-    shortest = F.min("_reach").over(Window.partitionBy(*by, *SITE))
-    return near.withColumn("_reach", shortest).where(in_reach)
+    placed = queries.withColumn(CELL, F.lit(""))
+    for families in tree.levels:
+        cell = F.coalesce(F.array_min(F.transform("_kin", remoteness))[CELL], F.col(CELL))
+        placed = placed.join(families, [*by, CELL], "left").withColumn(CELL, cell).drop("_kin")
+    return placed
 
 
-def cells_in_reach(
-    queries: DataFrame, tree: CellTree, by: Sequence[str], k: int, reach: float
+def with_cells_in_reach(
+    queries: DataFrame, tree: CellTree, by: Sequence[str], reach: Column
 ) -> DataFrame:
-    """Each query once for every cell that may hold one of its ``k`` nearest points within reach."""
-    frontier = queries.withColumns({CELL: F.lit(""), "_gap": F.lit(0.0), "_reach": F.lit(reach)})
+    """Repeat each query for every cell that may hold a point within its ``reach``."""
+    child = F.col("_child")
+    north, east = _gaps(child["_box"])
+    placed = queries.withColumn(CELL, F.lit(""))
     for families in tree.levels:
-        frontier = _descend(frontier.join(families, [*by, CELL], "left"), by, k)
-    return frontier.drop("_gap", "_reach")
+        placed = (
+            placed.join(families, [*by, CELL], "left")
+            .withColumn("_child", F.explode_outer("_kin"))
+            .where(F.sqrt(north * north + east * east) <= reach)
+            .withColumn(CELL, F.coalesce(child[CELL], F.col(CELL)))
+            .drop("_kin", "_child")
+        )
+    return placed

@@ -1,14 +1,17 @@
 """Exact k-nearest-neighbour join on the plane, without comparing all pairs.
 
 Queries and points meet in *cells* of bounded size, each of which one task searches. A small group
-is a single cell. A large one is cut into a tree of cells, see ``cell_tree``, and a cell that very
-many queries ask for is copied to as many tasks as they need.
+is a single cell. A large one is cut into a tree of cells: each query first searches its home cell,
+and then only those cells that lie no farther than the k-th point found there. A cell that very many
+queries ask for is copied to as many tasks as they need.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from leafcast.domain import SITE
-from leafcast.operators.cell_tree import CELL, build_tree, cells_in_reach
+from leafcast.operators.cell_tree import CELL, build_tree, with_cells_in_reach, with_home_cell
 from leafcast.operators.frames import broadcast_if_small, first_rows
 from leafcast.runtime import fan_out, materialize
 
@@ -25,15 +28,27 @@ from leafcast.runtime import fan_out, materialize
 CELL_SIZE = 50_000
 
 # Up to this many distances are cheaper to measure than to rule out.
-_FEW_DISTANCES = 4096
+_FEW_DISTANCES = 8192
 
 # Keeps rounding from ruling out a point that lies exactly at the edge of reach.
 _REACH_MARGIN = 1 + 1e-9
 
 
-def _distances(positions: np.ndarray, points: np.ndarray) -> np.ndarray:
-    north, east = (positions[..., axis, None] - points[:, axis] for axis in (0, 1))
-    return np.sqrt(north * north + east * east)
+def _squared_distances(positions: np.ndarray, points: np.ndarray) -> np.ndarray:
+    north, east = (positions[:, axis, None] - points[:, axis] for axis in (0, 1))
+    return north * north + east * east
+
+
+def _in_reach(queries: np.ndarray, points: np.ndarray, k: int) -> np.ndarray:
+    """Which points may be among the ``k`` nearest of any spot in the box around the queries.
+
+    If the same k points are nearer than a point at all four corners, they are nearer everywhere.
+    """
+    corners = product(*zip(queries.min(axis=0), queries.max(axis=0)))
+    apart = _squared_distances(np.array([queries.mean(axis=0), *corners]), points)
+    central = np.argpartition(apart[0], k - 1)[:k]
+    reach = apart[1:, central].max(axis=1, keepdims=True) * _REACH_MARGIN
+    return (apart[1:] <= reach).any(axis=0)
 
 
 def _closest(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -46,18 +61,15 @@ def _closest(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarra
     while pending:
         asking, near = pending.pop()
         own = queries[asking]
-        if len(asking) == 1 or len(asking) * len(near) <= _FEW_DISTANCES:
-            apart = _distances(own, points[near])
+        if len(asking) * len(near) > _FEW_DISTANCES:
+            near = near[_in_reach(own, points[near], k)]
+        if len(asking) > 1 and len(asking) * len(near) > _FEW_DISTANCES:
+            along_longer_side = np.argsort(own[:, np.ptp(own, axis=0).argmax()])
+            pending += [(half, near) for half in np.array_split(asking[along_longer_side], 2)]
+        else:
+            apart = np.sqrt(_squared_distances(own, points[near]))
             best = np.argsort(apart, kind="stable")[:, :k]
             numbers[asking], distances[asking] = near[best], np.take_along_axis(apart, best, 1)
-            continue
-        along_longer_side = np.argsort(own[:, np.ptp(own, axis=0).argmax()])
-        for half in np.array_split(asking[along_longer_side], 2):
-            centre = queries[half].mean(axis=0)
-            radius = _distances(centre, queries[half]).max()
-            apart = _distances(centre, points[near])
-            reach = np.partition(apart, k - 1)[k - 1] + 2 * radius
-            pending.append((half, near[apart <= reach * _REACH_MARGIN]))
     return numbers, distances
 
 
@@ -81,23 +93,36 @@ def _search_cells(queries: DataFrame, points: DataFrame, cell: Sequence[str], k:
     return fan_out(queries, cell).groupBy(*cell).cogroup(offers).applyInArrow(search, schema)
 
 
+def _search_salted(
+    queries: DataFrame, points: DataFrame, cell: Sequence[str], k: int, cell_size: int
+) -> DataFrame:
+    """``_search_cells`` with a copy of each cell for every ``cell_size`` of its queries."""
+    queries, n_copies = materialize(queries), F.ceil(F.count("*") / cell_size).alias("_copies")
+    demand = broadcast_if_small(queries.groupBy(*cell).agg(n_copies))
+    one_salt = F.pmod(F.xxhash64(*SITE), "_copies")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_copies") - 1))
+    asking = queries.join(demand, cell).withColumn("_salt", one_salt)
+    offered = points.join(demand, cell).withColumn("_salt", every_salt).drop("_copies")
+    return _search_cells(asking, offered, [*cell, "_salt"], k).drop("_copies", "_salt")
+
+
 def _search_tree(
     queries: DataFrame, points: DataFrame, by: Sequence[str], k: int, reach: float, cell_size: int
 ) -> DataFrame:
-    place, cell = [*by, *SITE], [*by, CELL]
+    place = [*by, *SITE]
     # Of many points at one position only the first k can ever be chosen.
     contenders = first_rows(points, place, [n for n in points.columns if n not in place], k)
     tree = build_tree(contenders, by, max(cell_size, k))
-    requests = materialize(cells_in_reach(queries, tree, by, k, reach))
-    n_copies = F.ceil(F.count("*") / cell_size).alias("_copies")
-    demand = broadcast_if_small(requests.groupBy(*cell).agg(n_copies))
-    one_salt = F.pmod(F.xxhash64(*SITE), "_copies")
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("_copies") - 1))
-    asking = requests.join(demand, cell).withColumn("_salt", one_salt)
-    offered = tree.points.join(demand, cell).withColumn("_salt", every_salt).drop("_copies")
-    best = F.slice(F.sort_array(F.flatten(F.collect_list("nearest"))), 1, k)
-    found = _search_cells(asking, offered, [*cell, "_salt"], k)
-    return found.groupBy(*queries.columns).agg(best.alias("nearest"))
+    search = partial(_search_salted, points=tree.points, cell=[*by, CELL], k=k, cell_size=cell_size)
+
+    at_home = materialize(search(with_home_cell(queries, tree, by, k)))
+    own_reach = F.least(F.get("nearest.distance", k - 1), F.lit(reach)).alias("_reach")
+    unsettled = at_home.select(*place, F.col(CELL).alias("_home"), own_reach)
+    around = with_cells_in_reach(unsettled, tree, by, F.col("_reach"))
+    farther_off = search(around.where(F.col(CELL) != F.col("_home")))
+    rivals = farther_off.groupBy(*place).agg(F.flatten(F.collect_list("nearest")).alias("_rivals"))
+    best = F.coalesce(F.slice(F.sort_array(F.concat("nearest", "_rivals")), 1, k), "nearest")
+    return at_home.join(rivals, place, "left").select(*queries.columns, best.alias("nearest"))
 
 
 def _largest_group(queries: DataFrame, points: DataFrame, by: Sequence[str]) -> int:

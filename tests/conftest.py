@@ -1,6 +1,7 @@
 """One Spark session for all tests, and the table folders that they run on."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -10,8 +11,7 @@ from tests.support import write_tables
 
 SETTINGS = {
     "spark.driver.memory": "6g",
-    # Hundreds of short queries finish sooner without the JVM's optimising compiler.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     "spark.sql.shuffle.partitions": "4",
     "spark.ui.showConsoleProgress": "false",
     # Small inputs stay spread over several tasks, as large ones are on a cluster.
@@ -47,3 +47,21 @@ def awkward_dir(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The columns and rows to come of each selected ``job`` and ``tables`` pair in a module.
+
+    A job on small tables leaves most cores idle, so several run side by side.
+    """
+
+    def run(job, data_dir):
+        rows = job(spark, data_dir)
+        return rows.columns, rows.collect()
+
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pairs = [(case["job"], case["tables"]) for case in cases]
+    pool = ThreadPoolExecutor(5)
+    yield {(job, name): pool.submit(run, job, request.getfixturevalue(name)) for job, name in pairs}
+    pool.shutdown(cancel_futures=True)

@@ -2,9 +2,11 @@
 
 import math
 from datetime import date, timedelta
+from heapq import nsmallest
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from leafcast.operators.nearest import nearest_points
 from leafcast.operators.neighbours import with_recent_neighbours
@@ -51,6 +53,21 @@ def test_nearest_points_equal_all_pairs(spark, cell_size, within):
     assert {tuple(row[:3]): list(map(tuple, row["nearest"])) for row in found.collect()} == expected
 
 
+def test_points_are_ruled_out_safely_within_a_large_cell(spark):
+    rng = Random(5)
+    points = [(*_position(rng), number) for number in range(3000)]
+    queries = {_position(rng) for _ in range(1500)} | {(-9e5, 1e3 * n) for n in range(60)}
+    place = "northing double, easting double"
+    frames = [(list(queries), place), (points, f"{place}, number int")]
+    sides = [spark.createDataFrame(*frame).withColumn("kind", F.lit("a")) for frame in frames]
+
+    found = nearest_points(*sides, ["kind"], 5).collect()
+
+    assert len(found) == len(queries)
+    for *spot, _, nearest in found:
+        assert nearest == nsmallest(5, ((_distance(spot, point), point[2]) for point in points))
+
+
 def test_neighbours_at_a_crowded_site_and_of_daily_series(spark):
     rng = Random(4)
     observations = [
