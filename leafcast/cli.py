@@ -11,6 +11,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from leafcast.domain import crop_name, pest_name
 from leafcast.plans import (
     benchmarks,
     clustering,
@@ -64,6 +65,13 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _respelled(value: Any) -> Any:
+    """Crops and pests may be typed without their accents, which not every shell passes on."""
+    if isinstance(value, list):
+        return [_respelled(item) for item in value]
+    return pest_name(crop_name(value)) if isinstance(value, str) else value
+
+
 def _option_value(text: str) -> Any:
     """Numbers, lists, mappings and null are written as JSON; anything else is plain text."""
     try:
@@ -86,14 +94,16 @@ def _parser() -> argparse.ArgumentParser:
                     f"--{option.name.replace('_', '-')}",
                     type=_option_value,
                     default=argparse.SUPPRESS,
-                    help=f"default: {option.default}",
+                    help=f"default: {json.dumps(option.default, ensure_ascii=False, default=list)}",
                 )
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and save its result under its name in the output folder or show it."""
-    options = vars(_parser().parse_args(arguments))
+    parser = _parser()
+    options = vars(parser.parse_args(arguments))
+    options |= {key: _respelled(options[key]) for key in options.keys() & {"crop", "pest", "pests"}}
     name, data_dir, output_dir = options.pop("job"), options.pop("data"), options.pop("output")
     job = jobs()[name]
     if "output_dir" in inspect.signature(job).parameters:
@@ -102,7 +112,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("leafcast").setLevel(logging.INFO)
     spark = build_session()
-    result = job(spark, data_dir, **options)
+    try:
+        result = job(spark, data_dir, **options)
+    except ValueError as refusal:
+        parser.error(str(refusal))
     if output_dir:
         Output(spark, output_dir).table(name, result)
     else:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
+from itertools import chain
 
 WINTER_WHEAT = "Höstvete"
 SPRING_BARLEY = "Vårkorn"
@@ -116,9 +118,18 @@ def plain_name(name: str) -> str:
     return re.sub(r"[^a-z0-9]+", "_", letters.lower())
 
 
+def _usual_spelling(name: str, known: Iterable[str]) -> str:
+    return next((usual for usual in known if plain_name(usual) == plain_name(name)), name)
+
+
 def crop_name(crop: str) -> str:
-    """The usual spelling of a crop given in any case. Other crops are returned as they are."""
-    return next((known for known in CROP_PESTS if known.lower() == crop.lower()), crop)
+    """A known crop's usual spelling, whatever its case and accents. Others stay as they are."""
+    return _usual_spelling(crop, CROP_PESTS)
+
+
+def pest_name(pest: str) -> str:
+    """A known pest's usual spelling, whatever its case and accents. Others stay as they are."""
+    return _usual_spelling(pest, chain.from_iterable(CROP_PESTS.values()))
 
 
 def crop_pests(crop: str) -> tuple[str, ...]:

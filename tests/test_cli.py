@@ -31,3 +31,15 @@ def test_without_an_output_folder_rows_are_shown(tiny_dir, capsys):
     cli.main(["severity_week_year_pivot", "--data", tiny_dir, "--years", "[2019, 2021]"])
     header = capsys.readouterr().out.splitlines()[1]
     assert header.replace(" ", "") == "|iso_week|y2019|y2021|"
+
+
+def test_names_need_no_accents(tiny_dir, tmp_path):
+    names = ["--crop", "varkorn", "--pest", "MJOLDAGG"]
+    cli.main(["gradings_extract", "--data", tiny_dir, "--output", str(tmp_path), *names])
+    assert set(pd.read_parquet(tmp_path / "gradings_extract")["groda"].str.lower()) == {"vårkorn"}
+
+
+def test_a_refused_option_is_explained(tiny_dir, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["training_set_prepare", "--data", tiny_dir, "--pest", "Kornrost"])
+    assert "'Kornrost' is not a pest of Höstvete" in capsys.readouterr().err
