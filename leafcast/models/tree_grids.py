@@ -62,7 +62,11 @@ def _binned(scaled: np.ndarray) -> np.ndarray:
 
 
 class Booster:
-    """Trees that correct one another. The root is node 1; node i has the children 2i and 2i + 1."""
+    """Trees that correct one another, and the ``open_nodes`` that the next pass will split.
+
+    The root is node 1. A row goes from node i to 2i + 1 if its bin of the node's feature is above
+    the node's threshold, and else to 2i. Tree t is started by pass t and grows one level per pass.
+    """
 
     def __init__(self, settings: TreeSettings, split: Split, seed: int = SEED):
         self.settings, self.split, self.seed = settings, split, seed
@@ -71,9 +75,12 @@ class Booster:
         self.features, self.thresholds = np.zeros(shape, np.uint16), np.zeros(shape, np.uint8)
         self.leaves = np.zeros(shape, np.float32)
         self.passes = 0
-        # No two growing trees are on the same level, so a node's number also tells its tree.
         self.open_nodes = np.array([1])
 
+    def _open_trees(self) -> np.ndarray:
+        """The tree of each open node. No two growing trees are on the same level."""
+        return self.passes - np.log2(self.open_nodes).astype(int)
+
     def _nodes(self, bins: np.ndarray, tree: int) -> np.ndarray:
         """The deepest node of a tree that each row reaches so far."""
         n_rows = bins.shape[1]
@@ -95,11 +102,12 @@ class Booster:
         if self.settings.bagged:
             drawn = np.random.default_rng(self.seed).integers(len(target), size=len(target))
             bins, target = bins.take(drawn, axis=1), target.take(drawn)
-        levels = np.unique(np.log2(self.open_nodes).astype(int))
-        nodes = np.concatenate([self._nodes(bins, self.passes - level) for level in levels])
-        first_cells = BINS * np.searchsorted(self.open_nodes, np.arange(2**self.settings.depth))
-        starts = first_cells.take(nodes).reshape(len(levels), -1)
-        residuals = np.tile(target - self.forecasts(bins), len(levels))
+        trees = np.unique(self._open_trees())
+        nodes = np.stack([self._nodes(bins, tree) for tree in trees])
+        # Each open node owns a run of cells, one per bin. A row adds to one run per growing tree.
+        run_starts = BINS * np.searchsorted(self.open_nodes, np.arange(2**self.settings.depth))
+        starts = run_starts.take(nodes)
+        residuals = np.tile(target - self.forecasts(bins), len(trees))
         totals = np.empty((2, len(self.columns), BINS * len(self.open_nodes)), np.float32)
         for column, counts, sums in zip(self.columns, *totals):
             cells = (starts + bins[column]).ravel()
@@ -117,6 +125,7 @@ class Booster:
         imbalance = left * n_right - right * n_left
         gains = imbalance * imbalance / np.maximum(n_left * n_right * n_left[..., -1:], 1)
         gains *= np.minimum(n_left, n_right) >= self.settings.least_leaf
+        # The last threshold stands for not splitting, and wins unless a split gains more.
         gains[:, 0, -1] = _LEAST_GAIN
         column, threshold = np.divmod(gains.reshape(len(gains), -1).argmax(axis=1), BINS)
         best = (np.arange(len(gains)), column, threshold)
@@ -126,12 +135,13 @@ class Booster:
         """Add ``best_splits`` to the trees, finish the oldest if deep enough, start the next."""
         settings = self.settings
         (column, threshold), sizes, sums = splits.reshape(3, 2, -1)
-        trees = self.passes - np.log2(self.open_nodes).astype(int)
+        trees = self._open_trees()
         self.features[trees, self.open_nodes] = np.take(self.columns, column.astype(int))
         self.thresholds[trees, self.open_nodes] = threshold
         children, first_leaf = 2 * self.open_nodes + [[0], [1]], 2**settings.depth
         self.passes += 1
         if (is_leaf := (sizes > 0) & (children >= first_leaf)).any():
+            # The overall mean is taken in full, so the first tree also sets the starting level.
             mean = sums[is_leaf].sum() / sizes[is_leaf].sum()
             steps = mean + settings.learning_rate * (sums[is_leaf] / sizes[is_leaf] - mean)
             self.leaves[self.passes - settings.depth, children[is_leaf] - first_leaf] = steps

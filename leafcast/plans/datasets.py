@@ -238,7 +238,10 @@ def site_trend_chart(
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per crop and pest, how many gradings survive each cleaning stage of the weekly export."""
+    """Per crop and pest, how many gradings survive each cleaning stage of the weekly export.
+
+    A sharp drop between two counts points to the kind of fault that a delivery suffers from.
+    """
     seasons = with_location(load_table(spark, data_dir, "field_seasons"))
     stages = _cleaning_stages()
     site_week = F.struct(*SITE, period_start(F.col(DAY), "week"))

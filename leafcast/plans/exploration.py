@@ -42,7 +42,10 @@ def severity_week_year_pivot(
     pest: str = BLOTCH_COLUMN,
     years: Sequence[int] = range(2016, 2024),
 ) -> DataFrame:
-    """Seasons side by side: the mean severity per ISO week, with one column per year."""
+    """Seasons side by side: the mean severity per ISO week, with one column per year.
+
+    It shows which years had early or heavy outbreaks. A week without a value is null, not 0.
+    """
     severity = F.col(target_column(crop, pest))
     means = [F.avg(F.when(F.year(DAY) == year, severity)).alias(f"y{year}") for year in years]
     return load_panel(spark, data_dir, crop).groupBy("iso_week").agg(*means)
@@ -51,7 +54,10 @@ def severity_week_year_pivot(
 def feature_box_summary(
     spark: SparkSession, data_dir: str, *, crop: str = WINTER_WHEAT, pest: str = BLOTCH_COLUMN
 ) -> DataFrame:
-    """Exact box-plot figures for growth stage, severity and the weather on the day of the visit."""
+    """Exact box-plot figures for growth stage, severity and the weather on the day of the visit.
+
+    Outliers lie more than 1.5 times the box's height beyond it, and are worth checking.
+    """
     features = ["utvecklingsstadium", target_column(crop, pest), *POINT_WEATHER]
     visits = with_point_weather(
         load_panel(spark, data_dir, crop), load_table(spark, data_dir, "point_weather")
@@ -80,7 +86,10 @@ def panel_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_moments(
     spark: SparkSession, data_dir: str, *, crop: str = WINTER_WHEAT, pest: str = BLOTCH_COLUMN
 ) -> DataFrame:
-    """Each series' severities described by their mean, spread, skewness and kurtosis."""
+    """Each series' severities described by their mean, spread, skewness and kurtosis.
+
+    These four numbers let series of any length be compared and clustered.
+    """
     return moments(load_panel(spark, data_dir, crop), target_column(crop, pest))
 
 
@@ -92,7 +101,10 @@ def series_histograms(
     pest: str = BLOTCH_COLUMN,
     bins: int = 20,
 ) -> DataFrame:
-    """Each series' severities as a smoothed histogram over its own range, one row per bin."""
+    """Each series' severities as a smoothed histogram over its own range, one row per bin.
+
+    No bin has probability 0, which keeps every divergence between two series finite.
+    """
     series = histograms(load_panel(spark, data_dir, crop), target_column(crop, pest), bins)
     bin_no = F.col("bin_no")
     return series.select("*", F.posexplode("counts").alias("bin_no", "n_values")).select(
@@ -143,7 +155,10 @@ def kl_top_pairs(
     bins: int = 20,
     n_pairs: int = 10,
 ) -> DataFrame:
-    """The pairs of series whose severity distributions differ most, exactly, among all pairs."""
+    """The pairs of series whose severity distributions differ most, exactly, among all pairs.
+
+    They mark the extremes that one model for all fields would have to cover.
+    """
     series = distributions(load_panel(spark, data_dir, crop), target_column(crop, pest), bins)
     pairs = most_divergent_pairs(materialize(series), n_pairs, decimals=6)
     rows = [(place, p.series_a, p.series_b, p.kl) for place, p in enumerate(pairs, start=1)]

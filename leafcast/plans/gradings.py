@@ -84,7 +84,10 @@ def gradings_extract(
 
 
 def graded_code_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The crops and pests that have gradings, as spelled, with their volume and date range."""
+    """The crops and pests that have gradings, as spelled, with their volume and date range.
+
+    It shows what can be asked for, how fresh it is, and which misspellings are about.
+    """
     gradings = explode_gradings(load_table(spark, data_dir, "field_seasons"))
     per_series = gradings.groupBy(SERIES, "groda", "skadegorare").agg(
         F.count("*").alias("n"), F.min(DAY).alias("first"), F.max(DAY).alias("last")
@@ -105,7 +108,10 @@ def graded_code_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gradings_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gradings fit for analysis: dated, staged, with numeric coordinates, each once."""
+    """The gradings fit for analysis: dated, staged, with numeric coordinates, each once.
+
+    Equal gradings of different series both stay, and text is left as it was delivered.
+    """
     seasons = spread(load_table(spark, data_dir, "field_seasons"), [SERIES])
     staged = dated_gradings(having_site(seasons)).dropna(subset="stage")
     return staged.select(*VISIT, "stage", "skadegorare", "matmetod", "varde", *SITE).distinct()
@@ -118,7 +124,10 @@ def pest_visit_pivot(
     crop: str = WINTER_WHEAT,
     pests: Sequence[str] | None = None,
 ) -> DataFrame:
-    """One wide row per series and date of a crop, with a column per pest; ungraded pests are 0."""
+    """One wide row per series and date of a crop, with a column per pest; ungraded pests are 0.
+
+    Visits on one date merge. This is the shape that the modelling table starts from.
+    """
     seasons = spread(load_table(spark, data_dir, "field_seasons"), [SERIES])
     gradings = dated_gradings(of_crop(seasons, crop))
     return pivot_pests(gradings, pests or crop_pests(crop)).drop("n_gradings")

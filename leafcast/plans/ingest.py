@@ -62,7 +62,10 @@ CURRENT_READINGS = StoredTable(
 
 
 def grading_response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A verdict on every raw answer of the grading service, and what the accepted ones hold."""
+    """A verdict on every raw answer of the grading service, and what the accepted ones hold.
+
+    Run it before loading, to see which requests have to be repeated.
+    """
     parsed = parse_responses(spread(load_table(spark, data_dir, "grading_responses")))
     visits = F.col("visits")
     contents = {

@@ -94,7 +94,10 @@ def panel_one_hot(
     *,
     columns: Sequence[str] = ("sortnamn", "jordart", "forfrukt"),
 ) -> DataFrame:
-    """Variety, soil and previous crop as indicators; ``indicator_names`` lists them in order."""
+    """Variety, soil and previous crop as indicators; ``indicator_names`` lists them in order.
+
+    Models take only numbers. Every value gets an indicator, however rare, and a null sets none.
+    """
     panel = load_table(spark, data_dir, "crop_panel").select(*VISIT, *columns)
     ordered = category_vocabulary(panel, columns).orderBy("position")
     vocabulary = Output(spark, output_dir).table("indicator_names", ordered)
@@ -138,7 +141,10 @@ def grouped_kfold(
 def random_row_split(
     spark: SparkSession, data_dir: str, *, share: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
-    """An exact share of each crop's rows, rounded up, set aside at random for validation."""
+    """An exact share of each crop's rows, rounded up, set aside at random for validation.
+
+    A series may lie on both sides. Use ``grouped_kfold`` to test on fields that a model never saw.
+    """
     n_validation = share_of(F.col("group_size"), share, round_up=True)
     return shuffled(_crop_visits(spark, data_dir), VISIT, ["groda"], seed).select(
         *VISIT,
@@ -151,7 +157,10 @@ def random_row_split(
 def tail_validation_split(
     spark: SparkSession, data_dir: str, *, batch_size: int = 32, share: float = TEST_SHARE
 ) -> DataFrame:
-    """Each crop's rows in time order, cut to whole batches, with the last share for validation."""
+    """Each crop's rows in time order, cut to whole batches, with the last share for validation.
+
+    No training row is later than a validation row, as when a model is in real use.
+    """
     row_no, size = F.col("row_no"), F.col("group_size")
     in_batches = size - size % batch_size
     split_name = (

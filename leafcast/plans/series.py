@@ -70,7 +70,10 @@ def series_daily_linear(
 def series_daily_quadratic(
     spark: SparkSession, data_dir: str, *, crop: str = WINTER_WHEAT, pest: str = BLOTCH_COLUMN
 ) -> DataFrame:
-    """Daily severities on the smooth second-order curve through each series' visits."""
+    """Daily severities on the smooth second-order curve through each series' visits.
+
+    Disease grows along curves, which straight lines cut short. Values are not clipped at 0.
+    """
     column = target_column(crop, pest)
     daily = fill_days_quadratic(load_panel(spark, data_dir, crop), column)
     return daily.withColumnRenamed(column, "severity")

@@ -51,7 +51,10 @@ def field_positions_wgs84(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def panel_utm_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series in metres of the one UTM zone that lies in the middle of its crop's fields."""
+    """Each series in metres of the one UTM zone that lies in the middle of its crop's fields.
+
+    With a single zone per crop, distances between its fields are plain straight lines.
+    """
     lon, lat = F.col("lon"), F.col("lat")
     series = load_table(spark, data_dir, "crop_panel").select(SERIES, "groda", "geometry_wkt")
     in_northern_zone = (lon >= -180) & (lon < 180) & lat.between(0, 84)
@@ -65,7 +68,10 @@ def panel_utm_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_history_lookup(
     spark: SparkSession, data_dir: str, *, northing: float = 6_193_400, easting: float = 402_900
 ) -> DataFrame:
-    """Every grading ever made at exactly one point of the national grid."""
+    """Every grading ever made at exactly one point of the national grid.
+
+    Coordinates are compared as numbers, so their spelling does not matter. There is no radius.
+    """
     seasons = having_site(load_table(spark, data_dir, "field_seasons"))
     here = seasons.where((F.col("northing") == northing) & (F.col("easting") == easting))
     return explode_gradings(here).select(*LIST_ORDER, "groda", DAY, "skadegorare", "varde")
@@ -74,7 +80,10 @@ def site_history_lookup(
 def busiest_site_history(
     spark: SparkSession, data_dir: str, *, crop: str = WINTER_WHEAT, pest: str = BLOTCH
 ) -> DataFrame:
-    """All gradings of a crop and pest at the site that has most of them."""
+    """All gradings of a crop and pest at the site that has most of them.
+
+    That site has the longest record to look at. Ties go to the smaller northing, then easting.
+    """
     gradings = _site_gradings(spark, data_dir, crop, pest)
     counts = gradings.groupBy(*SITE).agg(F.count("*").alias("n_at_site"))
     busiest = counts.orderBy(F.desc("n_at_site"), *SITE).limit(1)
@@ -88,7 +97,10 @@ def site_period_means(
     pest: str = BLOTCH,
     grains: Sequence[str] = ("week", "month", "year"),
 ) -> DataFrame:
-    """One pest's mean value and stage per site by week, month and year, over all crops."""
+    """One pest's mean value and stage per site by week, month and year, over all crops.
+
+    Series at one site merge, so a place can be followed across seasons.
+    """
     gradings = dated_gradings(having_site(load_table(spark, data_dir, "field_seasons")), pest)
     aggregates = {
         "varde": ("varde", "mean"),
@@ -159,7 +171,10 @@ def neighbour_severity(
 
 
 def approx_distinct_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per pest and year, sketch estimates of how many sites were graded and how many struck."""
+    """Per pest and year, sketch estimates of how many sites were graded and how many struck.
+
+    A site is struck if any of its values is above 0. The ratio tells how widespread a pest was.
+    """
 
     def distinct(site: Column) -> Column:
         return F.hll_sketch_estimate(F.hll_sketch_agg(site, _SKETCH_BITS))

@@ -48,7 +48,10 @@ def _or_zero(count: str) -> Column:
 
 
 def parameter_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each weather parameter with the size of its station network and the time that covers."""
+    """Each weather parameter with the size of its station network and the time that covers.
+
+    It shows which parameters are measured widely and long enough to be used as features.
+    """
     counts = {
         "n_stations": F.count("*"),
         "n_core": F.count_if(F.col("measuring_stations") == "CORE"),
@@ -77,7 +80,10 @@ def parameter_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def eligible_stations(
     spark: SparkSession, data_dir: str, *, start: str = STUDY_START, end: str = STUDY_END
 ) -> DataFrame:
-    """The core stations that cover the whole study period, with their coverage as times."""
+    """The core stations that cover the whole study period, with their coverage as times.
+
+    Only these supply weather, so that a field keeps the same stations from year to year.
+    """
     stations = load_table(spark, data_dir, "stations")
     return covering_stations(stations, Period.between(start, end)).select(
         *STATION,
@@ -97,7 +103,10 @@ def nearest_stations(
     start: str = STUDY_START,
     end: str = STUDY_END,
 ) -> DataFrame:
-    """For every field site and weather parameter, the nearest eligible stations within reach."""
+    """For every field site and weather parameter, the nearest eligible stations within reach.
+
+    A site with fewer rows than ``n_stations`` is poorly covered for that parameter.
+    """
     sites = located_sites(load_table(spark, data_dir, "field_seasons"))
     stations = eligible_stations(spark, data_dir, start=start, end=end)
     return link_stations(sites, stations, n_stations, within=within_m)
@@ -134,7 +143,11 @@ def archive_fetch_plan(
 def station_daily_weather(
     spark: SparkSession, data_dir: str, *, start: str = STUDY_START, end: str = STUDY_END
 ) -> DataFrame:
-    """Raw readings reduced to a minimum, maximum, mean and sum per station, parameter and day."""
+    """Raw readings reduced to a minimum, maximum, mean and sum per station, parameter and day.
+
+    Stations report at different rates, and whole days make them comparable. Every row counts here,
+    corrections too; ``stream_daily_weather`` lets a correction replace its original.
+    """
     readings = load_table(spark, data_dir, "station_readings")
     return station_days(readings_in(readings, Period.between(start, end)))
 
@@ -180,7 +193,10 @@ def season_daily_weather(
     start: str = STUDY_START,
     end: str = STUDY_END,
 ) -> DataFrame:
-    """Each field's temperature and rain on every day of its season, from its nearest stations."""
+    """Each field's temperature and rain on every day of its season, from its nearest stations.
+
+    ``n_temp`` and ``n_rain`` count the stations behind each value; a silent one is not replaced.
+    """
     spans = (
         load_table(spark, data_dir, "crop_panel")
         .groupBy(SERIES, "geometry_wkt")
@@ -211,7 +227,10 @@ def season_daily_weather(
 def humidity_rain_stations(
     spark: SparkSession, data_dir: str, *, start: str = STUDY_START, end: str = STUDY_END
 ) -> DataFrame:
-    """The stations that report both humidity and rain, and on how many days they have both."""
+    """The stations that report both humidity and rain, and on how many days they have both.
+
+    These are the places where the two measures of wetness can be compared with each other.
+    """
     readings = load_table(spark, data_dir, "station_readings")
     is_rain, has_value = F.col("param_key") == RAIN, F.col("reading").isNotNull()
     days = (
@@ -237,14 +256,20 @@ def humidity_rain_stations(
 
 
 def point_weather_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every panel row with the point weather service's latest answer for its position and day."""
+    """Every panel row with the point weather service's latest answer for its position and day.
+
+    Failed requests are passed over, and no nearby point or day stands in for a missing answer.
+    """
     panel = load_table(spark, data_dir, "crop_panel")
     answered = with_point_weather(panel, load_table(spark, data_dir, "point_weather"))
     return answered.select(*VISIT, "lon", "lat", "request_id", *POINT_WEATHER)
 
 
 def approx_reading_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usual range of each weather parameter by month of the year, from mergeable sketches."""
+    """The usual range of each weather parameter by month of the year, from mergeable sketches.
+
+    It gives bounds for spotting faulty readings without sorting the largest table.
+    """
     return (
         load_table(spark, data_dir, "station_readings")
         .where(F.col("reading").isNotNull())

@@ -36,6 +36,12 @@ SQL_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k",
 }
+# The streams never drop late data, so their state outgrows the executors' memory.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -45,7 +51,8 @@ def _is_local(spark: SparkSession) -> bool:
 def tune(spark: SparkSession) -> SparkSession:
     """Give a session the SQL settings that the jobs run best with, where it has none of its own."""
     one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    for key, value in (SQL_SETTINGS | (one_per_core if _is_local(spark) else {})).items():
+    defaults = SQL_SETTINGS | (one_per_core if _is_local(spark) else CLUSTER_SETTINGS)
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -38,6 +38,18 @@ def test_built_crops_feed_training_and_replace_only_themselves(spark, delivered_
     assert not preparation.training_set_prepare(spark, str(tmp_path)).isEmpty()
 
 
+def test_a_build_takes_the_weathers_span_and_the_stations_reach(spark, tiny_dir):
+    def rain(**options):
+        measures = ["rain_sum", "rain_max"]
+        built = datasets.crop_dataset_build(spark, tiny_dir, weather=measures, **options)
+        return to_pandas(built).set_index(list(VISIT)).sort_index()[measures]
+
+    week, day = rain().dropna(), rain(weather_days=1).dropna()
+    assert (day.loc[week.index] <= week).all(axis=None)
+    assert day["rain_sum"].mean() < week["rain_sum"].mean() / 3
+    assert rain(within_m=1).isna().all(axis=None)
+
+
 def test_a_build_refuses_tables_of_the_wrong_shape(spark, tiny_dir, tmp_path):
     seasons = load_table(spark, tiny_dir, "field_seasons").drop("lan")
     seasons.withColumn("latitud", F.lit(1.5)).write.parquet(f"{tmp_path}/field_seasons.parquet")

@@ -28,6 +28,7 @@ def test_intermediate_and_default_output_lie_in_the_shared_folder(spark):
     before = set(folder.glob("*/rdd-*"))
     rows = materialize(spark.range(10))
     assert set(folder.glob("*/rdd-*")) - before and rows.count() == 10
+    assert b"ReliableCheckpointRDD" in rows.rdd.toDebugString()
     assert Path(Output(spark).folder).parent == folder
 
 

@@ -76,3 +76,10 @@ def test_a_forest_beats_one_of_its_trees(stepped):
     models = {str(n): TreeSettings(depth=6, trees=n, bagged=True) for n in (1, 30)}
     scores = _scores(stepped, models)
     assert 0.8 < scores["1"] < scores["30"] - 0.01
+
+
+def test_models_do_not_depend_on_how_many_cores_share_them(stepped, monkeypatch):
+    models = {"forest": TreeSettings(depth=3, trees=9, bagged=True)}
+    on_all_cores = _forecasts(stepped, models)["predicted"].tolist()
+    monkeypatch.setattr("leafcast.models.examples.MOST_LANES", 1)
+    assert _forecasts(stepped, models)["predicted"].tolist() == on_all_cores
