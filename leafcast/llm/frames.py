@@ -50,10 +50,18 @@ def record_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(arrays, schema=schema)
 
 
+def _row_bytes(values: pa.Array) -> np.ndarray:
+    """The size of each text, or about that of each list."""
+    if not isinstance(values, (pa.ListArray, pa.LargeListArray)):
+        return pc.binary_length(values).fill_null(0).to_numpy()
+    lengths = pc.list_value_length(values).fill_null(0).to_numpy().astype(np.int64)
+    return lengths * values.nbytes // max(lengths.sum(), 1)
+
+
 def _run_in_slices(
     kernel: Kernel, inputs: Sequence[pa.Array], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    sizes = pc.binary_length(inputs[0]).fill_null(0).to_numpy()
+    sizes = _row_bytes(inputs[0])
     slice_numbers = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
     firsts = np.flatnonzero(np.diff(slice_numbers, prepend=-1))
     for first, end in pairwise([*firsts, len(sizes)]):

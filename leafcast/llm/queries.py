@@ -8,13 +8,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leafcast.llm.byte_bpe import decode_ids, encode_texts, load_ranks
 from leafcast.llm.frames import over_all_cores, whole_text
 from leafcast.llm.language import fit_language_filters, identify_languages
 from leafcast.llm.licenses import scan_licenses
+from leafcast.llm.near_duplicates import near_duplicate_groups
+from leafcast.llm.neighbours import fit_hash_family, nearest_neighbours
+from leafcast.llm.packing import pack_documents
 from leafcast.llm.pseudonyms import pseudonymise
+from leafcast.llm.signatures import Resemblance
+from leafcast.llm.substrings import remove_repeated_passages
 from leafcast.llm.token_counts import count_tokens
 
 CONTEXT_TOKENS = 4096
+PACKING_TOKENIZER = "word_bpe_49k.json"
 BASE_NOTICES = ("under the mit license", "apache license version 2", "cc by nc")
 # Spark hides settings with "secret" in their name from its logs.
 KEY_SETTING = "spark.leafcast.pseudonym.secret"
@@ -60,6 +67,51 @@ def document_token_counts(
     )
 
 
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find, among all embeddings, the five nearest by cosine to every fiftieth one."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    queries = vectors.where(F.col("vec_id") % 50 == 0)
+    return nearest_neighbours(queries, vectors, fit_hash_family(vectors, k=5), k=5)
+
+
+def repeated_passage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the words that each document loses to earlier runs of 20 words, and digest the rest."""
+    cleaned = remove_repeated_passages(load_documents(spark, data_dir), window=20)
+    kept_words = F.trim(F.regexp_replace(whole_text(), r"[ \t-\r]{2,}|[\t-\r]", " "))
+    kept_sha256 = F.sha2(kept_words, 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", kept_sha256)
+
+
+def packed_pieces(
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Lay all documents out in sequences of the context's length, with a checksum per piece."""
+    return pack_documents(
+        load_documents(spark, data_dir),
+        tokenizer_path(PACKING_TOKENIZER, tokenizer_dir),
+        window=CONTEXT_TOKENS,
+        content=lambda ids: F.crc32(ids).alias("ids_crc32"),
+    )
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share 80 % of their four-word shingles, and mark the one to keep."""
+    return near_duplicate_groups(load_documents(spark, data_dir), Resemblance(shingle_words=4))
+
+
+def byte_bpe_round_trip(
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode every document and decode it again, with digests of the ids and the decoded bytes."""
+    ranks = load_ranks(tokenizer_path("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
+    return decode_ids(encode_texts(load_documents(spark, data_dir), ranks), ranks).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document's text with pseudonyms in place of its personal data."""
     docs = pseudonymise(load_documents(spark, data_dir), pseudonym_key(spark))
