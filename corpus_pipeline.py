@@ -52,7 +52,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut all but the first use of passages of 50 words or more; drop documents that had no more."""
+    """Cut all but the first use of passages of 50 words or more; drop the documents left empty."""
     texts, row = _set_aside(docs)
     has_own_words = (F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words"))
     return _with_new_text(remove_repeated_passages(texts).where(has_own_words), row)
@@ -65,7 +65,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and give each piece, with its ids, a place in a 4096-token sequence."""
+    """Tokenise the documents and place each piece, with its ids, in a sequence of 4096 tokens."""
     return pack_documents(over_all_cores(docs), tokenizer_path(PACKING_TOKENIZER))
 
 
