@@ -84,7 +84,7 @@ def _sketch(digests: Column, attempt: int = 0) -> Column:
 
 
 def _peeled_difference(old: Column, new: Column, attempt: int = 0) -> Column:
-    """The entries in which two sketches differ, +1 for old and -1 for new; null if it gets stuck."""
+    """The entries in which two sketches differ, +1 for old and -1 for new; null if stuck."""
 
     def state(cells: Column, found: Column, moving: Column) -> Column:
         return F.struct(cells.alias("cells"), found.alias("found"), moving.alias("moving"))
@@ -120,7 +120,7 @@ def _change(found: Column, n_old: Column) -> Column:
 
 
 def paragraph_digests(text: Column) -> Column:
-    """The 64-bit digests of a text's distinct paragraphs: its lines, trimmed, that are not blank."""
+    """The 64-bit digests of a text's distinct paragraphs: its trimmed lines, unless blank."""
     lines = F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
     return F.array_distinct(F.transform(F.array_remove(lines, ""), lambda line: F.xxhash64(line)))
 
@@ -191,16 +191,15 @@ def compare_versions(rows: DataFrame, versions: Sequence[str], base: str = "text
     """Compare the text in ``base`` with those in the columns ``versions``, through their sketches.
 
     ``base`` gives way to its ``fingerprint``. Each version's column becomes a struct of its own
-    ``fingerprint``, the digests ``removed`` from the base and ``added`` to it, and ``likeness``: the
+    ``fingerprint``, the digests ``removed`` from the base and ``added`` to it, and ``likeness``:
     shared paragraphs as a part of all. A null text is empty, and two empty texts have likeness 1.
     A difference of any size is recovered, and every row is compared on its own.
     """
     row, digests = spare_name(), spare_name()
     all_digests = F.array(*[paragraph_digests(whole_text(name)) for name in (base, *versions)])
     carried = columns_except(rows, [base, *versions, "fingerprint"])
-    digested = settle(
-        rows.select(*carried, F.monotonically_increasing_id().alias(row), all_digests.alias(digests))
-    )
+    row_id = F.monotonically_increasing_id().alias(row)
+    digested = settle(rows.select(*carried, row_id, all_digests.alias(digests)))
     old, others = F.col(digests)[0], F.slice(digests, 2, len(versions))
     pairs = digested.select(
         F.col(row).alias("row"), old.alias("old"), F.posexplode(others).alias("version", "new")

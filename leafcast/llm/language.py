@@ -47,7 +47,7 @@ class LanguageFilters:
 
 
 def _letters(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The code points of the distinct words, each padded, with 0 for all but letters; and bounds."""
+    """The code points of the padded distinct words, 0 for all but letters, and their bounds."""
     padded = " " + "  ".join(words.spellings()) + " "
     codes = np.frombuffer(padded.encode("utf-32-le"), "<u4")
     letters = np.where(np.strings.isalpha(codes.view("<U1")), codes, 0).astype(np.uint64)

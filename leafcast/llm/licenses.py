@@ -47,7 +47,7 @@ _COLUMNS = (
     "word: long, phrase: string, labels: array<string>, restriction: double>>"
 )
 # Maps A-Z to a-z and every other ASCII character that is no letter or digit to a space.
-_WORD_BYTES = bytes(code if code > 127 or chr(code).isalnum() else 32 for code in range(256)).lower()
+_WORD_BYTES = re.sub(rb"[^0-9a-z\x80-\xff]", b" ", bytes(range(256)).lower())
 _AFTER_TAG = re.compile(r"""["']?[ \t]*[:=][ \t]*["']?""")
 
 

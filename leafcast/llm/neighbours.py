@@ -116,7 +116,8 @@ def _true_neighbours(vectors: DataFrame, ids: np.ndarray, units: np.ndarray, k:
             found = [place, others[best], scores[place, best], list(other_units[best])]
             yield pa.record_batch(found, ["place", "vec_id", "score", "unit"])
 
-    found = vectors.mapInArrow(nearest_in, "place long, vec_id long, score double, unit array<double>")
+    schema = "place long, vec_id long, score double, unit array<double>"
+    found = vectors.mapInArrow(nearest_in, schema)
     found = found.where(F.col("score") > float("-inf"))
     return first_rows(found, ["place"], [F.desc("score"), "vec_id"], k).toArrow()
 
@@ -150,7 +151,9 @@ def fit_hash_family(
         width *= 1.07
 
 
-def _search_shard(shard: pa.Table, queries: pa.Table, family: HashFamily, k: int) -> Iterator[tuple]:
+def _search_shard(
+    shard: pa.Table, queries: pa.Table, family: HashFamily, k: int
+) -> Iterator[tuple[int, int, float]]:
     ids, units = _by_id(shard)
     keys = family.buckets(units).ravel()
     order = np.argsort(keys)
@@ -160,7 +163,8 @@ def _search_shard(shard: pa.Table, queries: pa.Table, family: HashFamily, k: int
         some = slice(start, start + _QUERIES_AT_ONCE)
         visits = family.probed_buckets(query_units[some])
         for query_id, unit, buckets in zip(query_ids[some], query_units[some], visits):
-            firsts, ends = (np.searchsorted(keys, buckets.ravel(), end) for end in ("left", "right"))
+            firsts = np.searchsorted(keys, buckets.ravel(), "left")
+            ends = np.searchsorted(keys, buckets.ravel(), "right")
             is_candidate = np.zeros(len(ids), bool)
             is_candidate[owners[ranges(firsts, ends - firsts)]] = True
             candidates = np.flatnonzero(is_candidate)

@@ -59,7 +59,8 @@ def _pieces(docs: DataFrame, tokenizer: Tokenizer, end_id: int, longest: int) ->
         bounds = bounds_of(list(map(len, encoded))) // _ID.itemsize
         in_turn = pa.LargeListArray.from_arrays(bounds, np.frombuffer(b"".join(encoded), _ID))
         in_turn = in_turn.take(words.codes)
-        of_texts = np.split(in_turn.values.to_numpy(), in_turn.offsets.to_numpy()[words.bounds[1:-1]])
+        text_ends = in_turn.offsets.to_numpy()[words.bounds[1:-1]]
+        of_texts = np.split(in_turn.values.to_numpy(), text_ends)
         pieces = []
         for doc_id, text_ids in zip(doc_ids.to_pylist(), of_texts):
             ids = np.concatenate([text_ids, end])
@@ -96,12 +97,13 @@ def _numbered(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     length plus eight per shuffle partition, which bounds the two broadcasts.
     """
     spark = pieces.sparkSession
-    n_lanes, total = 8 * int(spark.conf.get("spark.sql.shuffle.partitions")), sum(histogram.values())
+    n_lanes = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    total = sum(histogram.values())
     lanes = [(length, -(-count * n_lanes // total)) for length, count in histogram.items()]
     dealt = pieces.join(F.broadcast(small_frame(spark, lanes, "length long, lanes long")), "length")
     dealt = dealt.withColumn("lane", F.pmod(F.xxhash64("doc_id", "start"), "lanes"))
     before = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
-    starts = dealt.groupBy("length", "lane").count().select("length", "lane", before.alias("before"))
+    starts = dealt.groupBy("length", "lane").count().withColumn("before", before).drop("count")
     in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy(*pieces.columns))
     dealt = dealt.join(F.broadcast(starts), ["length", "lane"])
     return dealt.withColumn("number", F.col("before") + in_lane - 1)
@@ -129,9 +131,9 @@ def pack_documents(
     if window < 1:
         raise ValueError("the window must hold at least one token")
     tokenizer, longest = _word_tokenizer(tokenizer_path), window
+    carried = ["doc_id", "start", "length", content(F.col("ids")), "doc_tokens"]
     while True:
-        pieces = _pieces(docs, tokenizer, end_id, longest)
-        pieces = settle(pieces.select("doc_id", "start", "length", content(F.col("ids")), "doc_tokens"))
+        pieces = settle(_pieces(docs, tokenizer, end_id, longest).select(carried))
         histogram = dict(pieces.groupBy("length").count().collect())
         layouts = plan_layouts(histogram, window)
         sequences = sum(layout.sequences for layout in layouts)

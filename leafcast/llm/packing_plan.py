@@ -65,7 +65,7 @@ def _combinations(classes: set[int], capacity: int) -> Iterator[tuple[int, ...]]
 
 
 def _solved_layouts(left: Counter, window: int) -> Iterator[Layout]:
-    """The layouts that least squares asks for, as far as there are pieces; takes them off ``left``."""
+    """The layouts that least squares asks for, while pieces last; takes those off ``left``."""
     class_width = -(-window // LENGTH_CLASSES)
     capacity = window // class_width
     lengths_of, histogram = defaultdict(list), np.zeros(capacity + 2)
@@ -94,7 +94,7 @@ def _solved_layouts(left: Counter, window: int) -> Iterator[Layout]:
 
 
 def plan_layouts(histogram: Mapping[int, int], window: int) -> list[Layout]:
-    """Layouts that hold exactly ``histogram[length]`` pieces of each length from 1 to ``window``."""
+    """Layouts that hold exactly ``histogram[length]`` pieces of each length up to ``window``."""
     left = Counter(histogram)
     by_room: list[list[Layout]] = [[] for _ in range(window + 1)]
 

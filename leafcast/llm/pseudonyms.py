@@ -174,7 +174,8 @@ KINDS: dict[str, tuple[str, Callable[[str, KeyedCycle], str | None]]] = {
     "iban": (r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b", _iban),
     "ip_address": (rf"{_ALONE}([0-9]{{1,3}}(?:\.[0-9]{{1,3}}){{3}}){_END}", _ip_address),
     "date": (
-        rf"{_ALONE}([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}|[0-9]{{2}}([./])[0-9]{{2}}\2[0-9]{{4}})(?![0-9])",
+        rf"{_ALONE}([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}"
+        r"|[0-9]{2}([./])[0-9]{2}\2[0-9]{4})(?![0-9])",
         _date,
     ),
     "social_security": (rf"{_ALONE}([0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}){_END}", _social_security),

@@ -1,7 +1,9 @@
 """The exact reports restated in DuckDB's SQL, by brute force."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 _WORDS = r"regexp_extract_all({text}, '[^\x20\x09-\x0D]+')"
-_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 
 WORDS_LOST_TO_REPEATS = f"""
 WITH split AS (SELECT doc_id, {_WORDS.format(text="coalesce(text, '')")} AS words FROM documents),
@@ -17,7 +19,8 @@ judged AS (
     SELECT *, bool_or(again) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS removed
     FROM repeats)
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
 FROM split LEFT JOIN judged USING (doc_id) GROUP BY doc_id
 """
 
@@ -28,7 +31,8 @@ shingles AS (
     SELECT DISTINCT doc_id, string_agg(word, ' ') OVER ahead AS shingle FROM words
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING)
     QUALIFY place = 1 OR count(*) OVER ahead = 4),
-sizes AS (SELECT doc_id, count(shingle) AS size FROM split LEFT JOIN shingles USING (doc_id) GROUP BY 1),
+sizes AS (
+    SELECT doc_id, count(shingle) AS size FROM split LEFT JOIN shingles USING (doc_id) GROUP BY 1),
 shared AS (
     SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS common
     FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
@@ -36,7 +40,8 @@ links AS (
     SELECT one, other FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
     WHERE 100 * common >= 80 * (a.size + b.size - common)),
 reach(doc_id, reached) AS (
-    SELECT doc_id, doc_id FROM split UNION SELECT doc_id, other FROM reach JOIN links ON one = reached)
+    SELECT doc_id, doc_id FROM split
+    UNION SELECT doc_id, other FROM reach JOIN links ON one = reached)
 SELECT doc_id, size AS n_shingles, min(reached) AS component_id, doc_id = min(reached) AS kept
 FROM reach JOIN sizes USING (doc_id) GROUP BY doc_id, size
 """
@@ -45,7 +50,8 @@ BASE_NOTICE_PLACES = rf"""
 WITH split AS (
     SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM documents),
-words AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place FROM split),
+words AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place FROM split),
 windows AS (
     SELECT doc_id, place, string_agg(word || ' ', '') OVER ahead AS following FROM words
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING)),

@@ -69,12 +69,13 @@ def _cut_blocks(texts: pa.Array, documents: pa.Array, stretches: pa.Array, windo
             for start in range(first, min(end, len(words) - window + 1), BLOCK_WINDOWS):
                 rows.append(row)
                 starts.append(start)
-                blocks.append(b" ".join(words[start : min(start + BLOCK_WINDOWS, end) + window - 1]))
+                last_window = min(start + BLOCK_WINDOWS, end) - 1
+                blocks.append(b" ".join(words[start : last_window + window]))
     return documents.take(pa.array(rows, pa.int64())), starts, blocks
 
 
 def _blocks(docs: DataFrame, window: int) -> DataFrame:
-    """The blocks that may hold a repeated window, with a ``block`` id that rises along the corpus."""
+    """The blocks that may hold a repeated window; their ``block`` ids rise along the corpus."""
     docs = docs.where(F.col("doc_id").isNotNull())
     docs = docs.select("doc_id", _document().alias("document"), whole_text().alias("text"))
     types = dict(docs.dtypes)
@@ -104,7 +105,7 @@ def _window_fingerprints(blocks: pa.Array, block_ids: pa.Array, window: int):
 
 
 def _references(blocks: DataFrame, window: int) -> DataFrame:
-    """Each ``block`` with every earlier block, its ``reference``, that first held a window of it."""
+    """Each ``block`` with every earlier one, a ``reference``, that first held a window of it."""
     fingerprints = partial(_window_fingerprints, window=window)
     windows = expand(blocks, ["words", "block"], fingerprints, "fingerprint long, block long")
     index = (

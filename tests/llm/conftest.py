@@ -11,7 +11,9 @@ from tests.llm.corpus import ODD_TEXTS
 def corpus_rows(tiny_dir):
     delivered = pq.read_table(f"{tiny_dir}/documents.parquet").to_pylist()
     blank = dict.fromkeys(delivered[0])
-    odd = [blank | {"doc_id": 7000 + 90 * at, "text": text} for at, text in enumerate(ODD_TEXTS * 2)]
+    odd = [
+        blank | {"doc_id": 7000 + 90 * at, "text": text} for at, text in enumerate(ODD_TEXTS * 2)
+    ]
     return delivered + odd
 
 

@@ -18,7 +18,9 @@ def ranks():
 
 @pytest.fixture(scope="module")
 def library(ranks):
-    encoding = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return encoding.encode_ordinary
 
 
@@ -33,7 +35,9 @@ def test_the_report_digests_the_librarys_ids(spark, corpus_dir, corpus_texts, li
 
 @pytest.mark.parametrize("frequent_words", [0, 40])
 def test_ids_do_not_depend_on_how_many_words_are_broadcast(spark, ranks, library, frequent_words):
-    rows = [*ODD_TEXTS, prose(1, 20_000, 300), (50, "twice"), (50, "twice"), (50, "other"), (None, "x")]
+    rows = [
+        *ODD_TEXTS, prose(1, 20_000, 300), (50, "twice"), (50, "twice"), (50, "other"), (None, "x")
+    ]
     docs = documents(spark, rows, ids="mine", word="kept")
     result = decode_ids(encode_texts(docs, ranks, frequent_words=frequent_words), ranks).collect()
     assert len(result) == len(rows)

@@ -1,7 +1,6 @@
 """Sketch differences against plain set differences."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from leafcast.llm.fingerprints import (
     compare_fingerprints,

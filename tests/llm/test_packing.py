@@ -41,7 +41,9 @@ def test_least_squares_meets_the_optimality_conditions():
         assert np.abs(gradient[solution > 0]).max() < 1e-7
 
 
-@given(st.integers(1, 600), st.dictionaries(st.integers(0, 599), st.integers(1, 10**10), max_size=25))
+@given(
+    st.integers(1, 600), st.dictionaries(st.integers(0, 599), st.integers(1, 10**10), max_size=25)
+)
 @settings(max_examples=80, deadline=None, database=None)
 def test_a_plan_holds_exactly_the_histogram(window, drawn):
     histogram = {1 + length % window: count for length, count in drawn.items()}

@@ -65,7 +65,8 @@ def test_texts_change_only_where_something_was_found(stages):
 def test_documents_keep_their_columns(stages):
     for stage in stages[:-1]:
         assert stage.schema.equals(SCHEMA)
-        assert all((row["n_chars"], row["score"]) == (len(row["text"]), "mine") for row in stage.to_pylist())
+        for row in stage.to_pylist():
+            assert (row["n_chars"], row["score"]) == (len(row["text"]), "mine")
 
 
 def test_no_documents_give_no_sequences(spark, tmp_path):

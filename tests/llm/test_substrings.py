@@ -52,7 +52,8 @@ def cleaned(spark):
     draw, passage, long = random.Random(1), prose("passage", 30), prose("long", 30_000)
     texts = [f"{prose(seed, 9)} {passage}\n{prose(-seed, 9)}" for seed in range(1, 120)]
     texts += [prose(seed, draw.randrange(80), vocabulary=3) for seed in range(60)]
-    texts += [long, f"start {long} end", "la " * 700, "x " * (WINDOW + 1), "y " * WINDOW, *ODD_TEXTS]
+    texts += [long, f"start {long} end", "la " * 700, "x " * (WINDOW + 1), "y " * WINDOW]
+    texts += ODD_TEXTS
     rows = [(3 * place - 100, text) for place, text in enumerate(texts)]
     extra = [rows[0], rows[1], (None, passage)]
     docs = documents(spark, [*extra, *reversed(rows)], SPANS="mine", block="b", **{"a.b": "dotted"})
@@ -66,7 +67,8 @@ def test_the_removed_words_are_those_of_brute_force(cleaned):
     assert len(result) == len(rows) + 3
     for row in result[:-1]:
         words, removed = texts[row.doc_id].split(), expected[row.doc_id]
-        assert (row.n_words, row.n_removed, covered(row.spans)) == (len(words), len(removed), removed)
+        assert (row.n_words, row.n_removed) == (len(words), len(removed))
+        assert covered(row.spans) == removed
         kept = [word for place, word in enumerate(words) if place not in removed]
         assert (row.text or "").encode().split() == kept
 
@@ -75,7 +77,8 @@ def test_untouched_texts_and_other_columns_stay_as_they_are(cleaned):
     rows, result = cleaned
     assert all(row.text == dict(rows)[row.doc_id] for row in result[:-1] if not row.spans)
     assert (result[-1].doc_id, result[-1].text) == (None, prose("passage", 30))
-    assert result[0].asDict().keys() == {"doc_id", "block", "a.b", "text", "n_words", "n_removed", "spans"}
+    added = {"n_words", "n_removed", "spans"}
+    assert result[0].asDict().keys() == {"doc_id", "block", "a.b", "text", *added}
 
 
 def test_an_empty_table_stays_empty(spark):

@@ -45,7 +45,8 @@ def test_the_heap_merges_as_a_full_rescan_does(word, ranks):
 def test_the_report_gives_the_librarys_counts(spark, corpus_dir, corpus_texts, library):
     counts = {doc_id: len(library(text)) for doc_id, text in corpus_texts.items()}
     expected = [(key, len(corpus_texts[key].encode()), n, n > 4096) for key, n in counts.items()]
-    assert sorted(map(tuple, document_token_counts(spark, corpus_dir).collect())) == sorted(expected)
+    counted = document_token_counts(spark, corpus_dir).collect()
+    assert sorted(map(tuple, counted)) == sorted(expected)
 
 
 def test_random_spacing_long_texts_and_repeated_rows(spark, model_path, library):
