@@ -51,9 +51,14 @@ def _lowered(text: Column, letters: str) -> Column:
 
 
 def equals_in_any_case(text: Column, name: str) -> Column:
-    """Whether ``text`` is ``name`` apart from case. Padding and Unicode form still matter."""
+    """Whether ``text`` is ``name`` apart from case. Padding and Unicode form still matter.
+
+    All such texts sort between two of them, and a Parquet scan can test that range by itself.
+    """
     letters = "".join(sorted(set(name.lower())))
-    return _lowered(text, letters) == name.lower()
+    cases = [(letter, letter.upper()[0]) for letter in name.lower()]
+    first, last = ("".join(map(pick, cases)) for pick in (min, max))
+    return text.between(first, last) & (_lowered(text, letters) == name.lower())
 
 
 def folder_name(text: Column) -> Column:

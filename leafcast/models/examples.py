@@ -1,66 +1,26 @@
-"""The table that all learners train on, and its division into shards."""
+"""The table that all learners train on."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from typing import NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafcast.domain import VISIT
-from leafcast.runtime import cached, materialize
+from leafcast.runtime import materialize
 
-# A shard is the part of a data set that one task works on. It never has more rows than this.
-LARGEST_SHARD = 500_000
-
-# Where cores outnumber shards, up to this many tasks (lanes) share the models of one shard.
-MOST_LANES = 16
+# The one (data set, fold) of a plain hold-out.
+HOLD_OUT = ((0, 0),)
 
 # What every learner returns: per example and model, the fold that the model never saw.
 FORECASTS = """dataset int, series_id bigint, graderingsdatum date, fold_no int, left_out int,
     actual double, model_name string, predicted double"""
 
 
-def shard_count(n_rows: int, grain: int) -> int:
-    """How many shards a data set gets: one for ``grain`` rows, twice as many for four times that.
-
-    It depends on the size alone, so a model comes out the same on every cluster.
-    """
-    doublings = round(math.log(max(1.0, n_rows / grain), 4))
-    return max(2**doublings, math.ceil(n_rows / LARGEST_SHARD))
-
-
-def into_shards(
-    rows: DataFrame, shards: Mapping[int, int], key: Sequence[str], lanes: int = 1
-) -> DataFrame:
-    """Deal each ``dataset`` into its number of shards, with one partition per shard and ``lane``.
-
-    Both a row's ``shard`` and its place in it follow from a hash of its key, never from row order.
-    """
-    draw = F.xxhash64(F.lit("shard"), *key)
-    layout, total = [], 0
-    for dataset, count in shards.items():
-        layout += [F.lit(dataset), F.lit([total, count])]
-        total += count
-    own = F.create_map(*layout)[F.col("dataset")]
-    return (
-        rows.where(F.col("dataset").isin(*shards))
-        .withColumn("shard", F.pmod(draw, own[1]).cast("int"))
-        .withColumn("lane", F.explode(F.lit(list(range(lanes)))))
-        .repartitionById(total * lanes, (own[0] + F.col("shard")) * lanes + F.col("lane"))
-        .sortWithinPartitions(draw, *key)
-    )
-
-
-class Shards(NamedTuple):
-    """Examples dealt ``into_shards``, and the number of shards of each data set."""
-
-    rows: DataFrame
-    counts: dict[int, int]
-    lanes: int
+def in_fixed_order(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Store ``rows`` dealt and sorted by key, so that MLlib's seeded draws ignore row order."""
+    return materialize(rows.repartition(*key).sortWithinPartitions(F.xxhash64(*key), *key))
 
 
 class Examples:
@@ -78,15 +38,14 @@ class Examples:
         fold_no: Column,
         dataset: Column | int = 0,
     ):
-        self.rows = materialize(
-            samples.select(
-                F.lit(dataset).cast("int").alias("dataset"),
-                *VISIT,
-                fold_no.cast("int").alias("fold_no"),
-                features.cast("array<double>").alias("features"),
-                "target",
-            )
+        rows = samples.select(
+            F.lit(dataset).cast("int").alias("dataset"),
+            *VISIT,
+            fold_no.cast("int").alias("fold_no"),
+            features.cast("array<double>").alias("features"),
+            "target",
         )
+        self.rows = in_fixed_order(rows, [*VISIT, "dataset"])
         self.spark = samples.sparkSession
         self.sizes: dict[int, dict[int | None, int]] = {}
         for number, fold, size in self.rows.groupBy("dataset", "fold_no").count().collect():
@@ -114,15 +73,6 @@ class Examples:
             if fold is not None and self.training_size(dataset, fold)
         )
 
-    @contextmanager
-    def sharded(self, grain: int) -> Iterator[Shards]:
-        """The rows in shards and cached, for the length of a ``with`` block."""
-        counts = {number: shard_count(self.size(number), grain) for number in sorted(self.sizes)}
-        cores_each = self.spark.sparkContext.defaultParallelism // sum(counts.values())
-        lanes = max(1, min(cores_each, MOST_LANES))
-        with cached(into_shards(self.rows, counts, VISIT, lanes)) as rows:
-            yield Shards(rows, counts, lanes)
-
 
 def in_fold(fold: int = 0) -> Column:
     """Whether an example lies in a fold; never null."""

@@ -1,38 +1,57 @@
-"""Tree models from MLlib, for the jobs that fit a single model."""
+"""Tree models from MLlib, fitted once or to every fold side by side."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, Pipeline
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leafcast.domain import SEED, VISIT
-from leafcast.models.examples import Examples, in_fold, into_shards, shard_count
-from leafcast.runtime import cached
+from leafcast.domain import SEED, SERIES, VISIT
+from leafcast.models.examples import FORECASTS, Examples, in_fixed_order, in_fold
+from leafcast.operators.frames import small_frame, union_all
+from leafcast.runtime import materialize, run_concurrently
 
-# Rows per shard at the small end.
-_GRAIN = 2048
+# Parameters of an MLlib estimator, such as {"maxDepth": 12}, that override the defaults here.
+Settings = Mapping[str, Any] | None
 
-_COMMON = {"featuresCol": "vector", "labelCol": "target", "seed": SEED}
+_COMMON = {"featuresCol": "vector", "labelCol": "target", "seed": SEED, "maxMemoryInMB": 64}
+# Trees grow as deep as MLlib allows. A leaf's least share of the rows bounds their size instead,
+# which would otherwise grow with the data until no machine could hold the model.
+_FULL_DEPTH = 30
 
 
-def boosted_trees(**settings: Any) -> Estimator:
-    """Shallow trees boosted on squared loss. ``settings`` override the MLlib parameters.
+def decision_tree(settings: Settings = None) -> Estimator:
+    """One regression tree of full depth, with at most 10,000 leaves."""
+    defaults = {"maxDepth": _FULL_DEPTH, "minWeightFractionPerNode": 1e-4, "maxBins": 64}
+    return DecisionTreeRegressor(**_COMMON | defaults | dict(settings or {}))
 
-    MLlib starts from a tree at full weight and doubles the step, so few further trees are needed.
+
+def random_forest(settings: Settings = None) -> Estimator:
+    """A forest of 100 regression trees of full depth, with at most 500 leaves each."""
+    leaves = {"minInstancesPerNode": 3, "minWeightFractionPerNode": 0.002}
+    defaults = {"numTrees": 100, "maxDepth": _FULL_DEPTH, **leaves}
+    return RandomForestRegressor(**_COMMON | defaults | dict(settings or {}))
+
+
+def boosted_trees(settings: Settings = None) -> Estimator:
+    """100 trees of up to 32 leaves, boosted on squared loss.
+
+    MLlib doubles the step for this loss, so the learning rate is 0.1.
     """
-    defaults = {"maxIter": 10, "maxDepth": 4, "stepSize": 0.2, "minInstancesPerNode": 20}
-    return GBTRegressor(**_COMMON | defaults | {"maxBins": 64} | settings)
+    defaults = {"maxIter": 100, "maxDepth": 5, "stepSize": 0.05, "minInstancesPerNode": 20}
+    return GBTRegressor(**_COMMON | defaults | {"maxBins": 64} | dict(settings or {}))
 
 
-def random_forest(**settings: Any) -> Estimator:
-    """A forest of 100 regression trees. ``settings`` override the MLlib parameters."""
-    defaults = {"numTrees": 100, "maxDepth": 8, "minInstancesPerNode": 3}
-    return RandomForestRegressor(**_COMMON | defaults | settings)
+def on_features(estimator: Estimator, places: Sequence[int]) -> Estimator:
+    """An estimator that sees only the features at the given places."""
+    slicer = VectorSlicer(inputCol="vector", outputCol="chosen", indices=list(places))
+    return Pipeline(stages=[slicer, estimator.setFeaturesCol("chosen")])
 
 
 def with_vector(rows: DataFrame) -> DataFrame:
@@ -42,13 +61,9 @@ def with_vector(rows: DataFrame) -> DataFrame:
 
 def fit_without_fold(examples: Examples, estimator: Estimator, left_out: int = 0) -> Model | None:
     """Fit one model to the examples outside a fold; ``None`` if there are none."""
-    size = examples.training_size(left_out=left_out)
-    if not size:
+    if not examples.training_size(left_out=left_out):
         return None
-    training = examples.rows.where(~in_fold(left_out))
-    shards = into_shards(training, {0: shard_count(size, _GRAIN)}, VISIT)
-    with cached(shards):
-        return estimator.fit(with_vector(shards))
+    return estimator.fit(with_vector(examples.rows.where(~in_fold(left_out))))
 
 
 def with_prediction(rows: DataFrame, model: Model | None, name: str = "predicted") -> DataFrame:
@@ -57,3 +72,33 @@ def with_prediction(rows: DataFrame, model: Model | None, name: str = "predicted
         return rows.withColumn(name, F.lit(None).cast("double"))
     scored = model.transform(with_vector(rows))
     return scored.select(*rows.columns, F.col("prediction").alias(name))
+
+
+def cross_validate(
+    examples: Examples,
+    estimators: Mapping[str, Estimator],
+    everywhere: bool = False,
+    pooled: bool = False,
+) -> DataFrame:
+    """Fit each named estimator without each fold, and give its ``FORECASTS`` for that fold.
+
+    With ``everywhere``, a model forecasts its whole data set. With ``pooled``, one model per fold
+    serves all data sets, and sees no series that lies in this fold in any of them. The fits run
+    side by side, and a model is let go as soon as its forecasts are stored.
+    """
+
+    def forecasts(fit: tuple[str, int | None, int]) -> DataFrame:
+        name, dataset, fold = fit
+        own = examples.rows if pooled else examples.rows.where(F.col("dataset") == dataset)
+        unseen, training = own.where(in_fold(fold)), own.where(~in_fold(fold))
+        if pooled:
+            others = training.join(unseen.select(SERIES).distinct(), SERIES, "left_anti")
+            training = in_fixed_order(others, [*VISIT, "dataset"])
+        model = estimators[name].copy().fit(with_vector(training))
+        columns = ["dataset", *VISIT, "fold_no", F.lit(fold), "target", F.lit(name), "predicted"]
+        return materialize(with_prediction(own if everywhere else unseen, model).select(columns))
+
+    splits = dict.fromkeys((None if pooled else number, fold) for number, fold in examples.splits())
+    fits = [(name, *split) for split in splits for name in estimators]
+    parts = run_concurrently(examples.spark, forecasts, fits)
+    return union_all([small_frame(examples.spark, [], FORECASTS), *parts])

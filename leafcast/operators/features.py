@@ -80,10 +80,13 @@ def forecast_samples(panel: DataFrame, crop: str, pest: str) -> DataFrame:
     return complete.select(*VISIT, *features, target.alias("target"))
 
 
-def category_vocabulary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def category_vocabulary(
+    rows: DataFrame, columns: Sequence[str], without: Sequence[str] = ()
+) -> DataFrame:
     """Each distinct non-null ``value`` of each ``source`` column, with a ``position`` from 0.
 
-    Positions follow the order of the columns, then code point order.
+    Positions follow the order of the columns, then code point order. The entries whose ``name``
+    is among ``without`` are left out.
     """
     entries = [
         F.struct(
@@ -93,10 +96,12 @@ def category_vocabulary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         )
         for rank, name in enumerate(columns)
     ]
+    label = F.concat_ws("_", "source", "value")
     distinct = rows.select(F.inline(F.array(*entries))).dropna().distinct()
+    distinct = distinct.where(~label.isin(*without))
     return row_numbers(distinct, [], ["rank", "value"]).select(
         F.col("row_no").cast("int").alias("position"),
-        F.concat_ws("_", "source", "value").alias("name"),
+        label.alias("name"),
         "source",
         "value",
     )

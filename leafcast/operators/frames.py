@@ -27,13 +27,16 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
-def broadcast_if_small(table: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(
+    table: DataFrame, most_rows: int = BROADCAST_ROWS, is_stored: bool = False
+) -> DataFrame:
     """Compute a narrow join side that is likely to be small, and count it before the join starts.
 
     If it is small it is broadcast, and the other side is not shuffled at all. Otherwise both are
-    shuffled, and adaptive execution splits a crowded key over many tasks.
+    shuffled, and adaptive execution splits a crowded key over many tasks. A table that
+    ``is_stored`` already is not stored again.
     """
-    table = materialize(table)
+    table = table if is_stored else materialize(table)
     return table.hint("broadcast" if table.count() <= most_rows else "merge")
 
 
@@ -62,6 +65,12 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def union_all(parts: Sequence[DataFrame]) -> DataFrame:
+    """The rows of one or more tables with the same columns. Halving keeps the plan shallow."""
+    half = len(parts) // 2
+    return union_all(parts[:half]).union(union_all(parts[half:])) if half else parts[0]
+
+
 def count_stages(rows: DataFrame, stages: Mapping[str, Column]) -> dict[str, int]:
     """Total one count or condition per stage of a job, all in a single pass."""
     totals = [sum_or_zero(amount.cast("long")).alias(name) for name, amount in stages.items()]

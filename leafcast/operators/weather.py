@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from leafcast.domain import DAY, SITE, WEATHER_AGGREGATES, Measure, Period
 from leafcast.functions.aggregates import aggregate_named
 from leafcast.functions.dates import epoch_millis, strictly_inside
-from leafcast.operators.frames import first_rows, lookup
+from leafcast.operators.frames import broadcast_if_small, first_rows, lookup
 from leafcast.operators.geodesy import to_plane
 from leafcast.operators.nearest import nearest_points
 from leafcast.operators.sites import with_point
@@ -129,14 +129,17 @@ def site_weather(
 
     ``spans`` asks for sites from a ``first_day`` to a ``last_day``; a few days around them come
     along. ``n_MEASURE`` counts the stations that had a value; a silent one is not replaced. Days
-    far from any reading are left out.
+    far from any reading are left out. Readings of other stations are dropped at the scan.
     """
     param_keys = [measure.param_key for measure in measures]
     blocks = F.explode(F.sequence(_block("first_day"), _block("last_day"))).alias("block")
     sites = spans.select(*SITE, blocks).groupBy(*SITE).agg(F.collect_set("block").alias("blocks"))
     links = link_stations(sites, covering_stations(stations, period), k, param_keys, within)
+    links = materialize(links)
+    linked = broadcast_if_small(links.select(*STATION).distinct())
+    wanted = readings_in(readings, period, param_keys).join(linked, list(STATION), "left_semi")
     needed = fan_out(links, SITE).select(*SITE, *STATION, F.explode("blocks").alias("block"))
-    reported = _station_blocks(readings_in(readings, period, param_keys), measures)
+    reported = _station_blocks(wanted, measures)
     delivered = fan_out(lookup(needed, reported, [*STATION, "block"], "inner"), SITE)
     figures = []
     for measure in measures:

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from leafcast.domain import (
     BLOTCH,
+    CROP_PESTS,
     DAY,
     EXPORT_START,
     LIST_ORDER,
+    PEST_COLUMNS,
     SERIES,
     SITE,
     STUDY_END,
@@ -30,6 +32,7 @@ from leafcast.domain import (
 from leafcast.functions.aggregates import sum_or_zero
 from leafcast.functions.dates import period_start
 from leafcast.functions.parsing import point_text
+from leafcast.operators.downloads import FIELD_SEASON, latest_visits, modelled_gradings
 from leafcast.operators.frames import count_stages
 from leafcast.operators.gradings import (
     dated_gradings,
@@ -48,11 +51,13 @@ from leafcast.operators.timeseries import (
     window_length,
 )
 from leafcast.operators.weather import WEEK, with_trailing_weather
-from leafcast.runtime import materialize
+from leafcast.plans import ingest
+from leafcast.runtime import materialize, run_concurrently
 from leafcast.sources.csv_files import read_csv
 from leafcast.sources.output import Output
 from leafcast.sources.schemas import VISITS
-from leafcast.sources.tables import check_table, load_table
+from leafcast.sources.store import TableStore
+from leafcast.sources.tables import check_table, declared_schema, load_table
 
 EXPORT_WEATHER = ("temp_mean", "rain_sum")
 
@@ -112,18 +117,20 @@ def _modelled_visits(
     return visits.where(kept).drop("n_gradings", "in_season", "located"), counts
 
 
-def _site_weeks(seasons: DataFrame, pest: str, period: Period) -> tuple[DataFrame, dict[str, int]]:
-    """A pest's clean gradings averaged per site and week, and each stage's row count."""
-    gradings = materialize(_without_copies(dated_gradings(with_location(seasons), pest, period)))
-    stages = _cleaning_stages()
+def _pest_gradings(seasons: DataFrame, pest: str, period: Period) -> DataFrame:
+    return materialize(_without_copies(dated_gradings(with_location(seasons), pest, period)))
+
+
+def _site_weeks(gradings: DataFrame) -> DataFrame:
+    """The clean ones among ``_pest_gradings``, averaged per site and week."""
     aggregates = {
         "varde": ("varde", "mean"),
         "stage": ("stage", "mean"),
         "sortnamn": ("sortnamn", "first"),
     }
-    clean = gradings.where(stages["n_located"] == 1)
+    clean = gradings.where(_cleaning_stages()["n_located"] == 1)
     weeks = resample(clean, [*_POSITION, "skadegorare"], ["week"], aggregates, ["position"])
-    return weeks.withColumnRenamed("period_start", DAY), count_stages(gradings, stages)
+    return weeks.withColumnRenamed("period_start", DAY)
 
 
 def crop_dataset_build(
@@ -176,6 +183,55 @@ def crop_dataset_build(
     )
 
 
+def download_panel_build(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    start: str = STUDY_START,
+    end: str = STUDY_END,
+    n_stations: int = 3,
+) -> DataFrame:
+    """From raw grading answers and station files to the modelling panel of all crops.
+
+    The downloads are first loaded into the output folder's stores, each only once and with the bad
+    ones quarantined. The panel is built from those stores, with weather from ``start`` to ``end``.
+    Series that span a normal season are published as ``crop_panel.parquet`` for the training jobs;
+    the result also has the others. The row count of each stage is reported.
+    """
+    output, period = Output(spark, output_dir), Period.between(start, end)
+    loads = [ingest.grading_response_ingest, ingest.archive_readings_upsert]
+    run_concurrently(spark, lambda load: load(spark, data_dir, output.folder), loads)
+    loaded = TableStore(spark, output.path(ingest.GRADING_STORE)).read(ingest.LOADED_GRADINGS)
+    readings = TableStore(spark, output.path(ingest.READING_STORE)).read(ingest.CURRENT_READINGS)
+
+    gradings, staged = modelled_gradings(loaded), F.col("stage").isNotNull()
+    visits = latest_visits(gradings)
+    visits = materialize(visits.withColumn("full_season", in_normal_season(staged)))
+    stations = load_table(spark, data_dir, "stations")
+    measures = [Measure.named(name) for name in WEATHER_COLUMNS]
+    panel = with_trailing_weather(
+        visits.where(staged), stations, readings, period, measures, n_stations
+    )
+    panel = materialize(panel.withColumn("iso_week", F.weekofyear(DAY)))
+
+    for_training = (
+        panel.where("full_season")
+        .withColumn("geometry_wkt", point_text(F.col("lon"), F.col("lat")))
+        .withColumnRenamed("stage", "utvecklingsstadium")
+        .select(declared_schema("crop_panel").names)
+    )
+    for crop in CROP_PESTS:
+        own = for_training.where(F.col("groda") == crop)
+        output.table(f"crop_panel.parquet/crop={plain_name(crop)}", own)
+    inputs = {"readings": readings, "loaded_gradings": loaded, "modelled_gradings": gradings}
+    stages = {"visits": F.lit(True), "with_stage": staged, "saved": F.col("full_season")}
+    counts = {name: rows.count() for name, rows in inputs.items()} | count_stages(visits, stages)
+    output.report("download_row_counts", counts)
+    details = ["iso_week", "full_season", "lan", "jordart", "forfrukt", "lat", "lon", "stage"]
+    return panel.select(*FIELD_SEASON, DAY, SERIES, *details, *PEST_COLUMNS, *WEATHER_COLUMNS)
+
+
 def pest_weekly_export(
     spark: SparkSession,
     data_dir: str,
@@ -196,7 +252,8 @@ def pest_weekly_export(
     """
     period = Period.between(start, end)
     seasons = of_crop(load_table(spark, data_dir, "field_seasons"), crop)
-    weeks, counts = _site_weeks(seasons, pest, period)
+    gradings = _pest_gradings(seasons, pest, period)
+    weeks, counts = _site_weeks(gradings), count_stages(gradings, _cleaning_stages())
     rated = with_sensitivity(
         _with_weather(weeks, data_dir, period, weather, k=n_stations, within=within_m),
         load_table(spark, data_dir, "variety_ratings"),
@@ -230,7 +287,7 @@ def site_trend_chart(
     period, graded = Period.between(start, end), ["varde", "stage"]
     means = {f"{line}_smooth": (line, window_length(strength)) for line in (*graded, *weather)}
     seasons = of_crop(load_table(spark, data_dir, "field_seasons"), crop)
-    weeks = _site_weeks(seasons, pest, period)[0].select(*SITE, DAY, *graded)
+    weeks = _site_weeks(_pest_gradings(seasons, pest, period)).select(*SITE, DAY, *graded)
     weekly = materialize(_with_weather(weeks, data_dir, period, weather, k=n_stations))
     broken = break_at_gaps(weekly, SITE, graded, LONGEST_GAP_DAYS, tie_break=[DAY])
     smoothed = moving_averages(broken, SITE, [DAY], means)

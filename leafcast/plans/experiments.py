@@ -1,37 +1,25 @@
-"""Experiments with forecast networks: ensembles, repeats, tuning and sequence models."""
+"""Experiments with forecast networks: an ensemble, and repeats of one training."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict
+from collections.abc import Sequence
 from statistics import fmean
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leafcast.domain import BLOTCH_COLUMN, DAY, SEED, SERIES, VISIT, WINTER_WHEAT
+from leafcast.domain import BLOTCH_COLUMN, VISIT, WINTER_WHEAT
 from leafcast.functions.aggregates import row_mean
 from leafcast.functions.scores import clipped
-from leafcast.models import networks
+from leafcast.models.blocks import forecast, scaled_splits
 from leafcast.models.evaluation import overall_scores, scores_by_model
-from leafcast.models.examples import Examples, in_fold
-from leafcast.models.networks import Recipe
-from leafcast.models.passes import forecast
-from leafcast.models.training import train_recipes
-from leafcast.models.tuning import HALVING, search_networks
-from leafcast.operators.features import feature_names
+from leafcast.models.examples import HOLD_OUT, in_fold
+from leafcast.models.networks import Network, huber_loss, pinball_loss, train_networks
 from leafcast.operators.frames import small_frame
-from leafcast.operators.splits import FOLDS, with_series_folds
-from leafcast.plans.samples import held_out_examples, load_samples
+from leafcast.plans.samples import held_out_examples
 from leafcast.runtime import materialize
 from leafcast.sources.output import Output
 
-BATCH_SIZES = (16, 32, 64, 128, 256)
-
-_TRIALS = """batch_size int, trial_no int, widths array<int>, dropout double, learning_rate double,
-    epochs int, validation_loss double, is_best boolean, test_r2 double, test_mae double,
-    test_mse double"""
-
 
 def neural_ensemble_forecast(
     spark: SparkSession,
@@ -41,7 +29,7 @@ def neural_ensemble_forecast(
     crop: str = WINTER_WHEAT,
     pest: str = BLOTCH_COLUMN,
     n_members: int = 5,
-    widths: Sequence[int] = (96, 96),
+    widths: Sequence[int] = (192, 224),
     epochs: int = 20,
     patience: int = 5,
 ) -> DataFrame:
@@ -51,10 +39,10 @@ def neural_ensemble_forecast(
     The mean is kept within the training targets' range, and its held-out scores are reported.
     """
     examples = held_out_examples(spark, data_dir, crop, pest)
-    network = networks.feed_forward(len(feature_names(crop)), widths, "leaky_relu", dropout=0.07)
-    recipe = Recipe(network, networks.huber_loss(1.0), learning_rate=0.002, batch_size=32)
     names = [f"member_{number}" for number in range(n_members)]
-    trainings = train_recipes(examples, dict.fromkeys(names, recipe), epochs, patience)
+    networks = dict.fromkeys(names, Network(widths, huber_loss(1.0), learning_rate=0.002))
+    splits = scaled_splits(examples, HOLD_OUT)
+    trainings = train_networks(examples, splits, networks, epochs, patience)
 
     forecasts = forecast(examples, [each.fitted(clip=False) for each in trainings], everywhere=True)
     members = [F.max(F.when(F.col("model_name") == name, F.col("predicted"))) for name in names]
@@ -77,6 +65,7 @@ def repeated_network_runs(
     crop: str = WINTER_WHEAT,
     pest: str = BLOTCH_COLUMN,
     n_runs: int = 10,
+    widths: Sequence[int] = (32, 32, 32),
     quantile: float = 0.55,
     epochs: int = 12,
     patience: int = 3,
@@ -87,100 +76,25 @@ def repeated_network_runs(
     settings, each epoch's losses and each run's scores.
     """
     examples = held_out_examples(spark, data_dir, crop, pest)
-    n_features = len(feature_names(crop))
-    shape = {"widths": [2 * n_features] * 3, "activation": "swish", "dropout": 0.1}
-    pace = {"learning_rate": 0.003, "batch_size": 32}
-    network = networks.feed_forward(n_features, **shape)
-    recipe = Recipe(network, networks.pinball_loss(quantile), **pace)
-    recipes = {str(run_no): recipe for run_no in range(1, n_runs + 1)}
-    trainings = train_recipes(examples, recipes, epochs, patience)
+    network = Network(widths, pinball_loss(quantile))
+    networks = {str(run_no): network for run_no in range(1, n_runs + 1)}
+    splits = scaled_splits(examples, HOLD_OUT)
+    trainings = train_networks(examples, splits, networks, epochs, patience)
 
     scores = scores_by_model(forecast(examples, [training.fitted() for training in trainings]))
-    runs = {name: {"run_no": int(name), "mae": None, "r2": None} for name in recipes}
+    runs = {name: {"run_no": int(name), "mae": None, "r2": None} for name in networks}
     for training in trainings:
-        runs[training.name]["epochs"] = training.history()
+        runs[training.name]["epochs"] = training.history
         if figures := scores.get(training.name):
             scaled_mae = figures["mae"] / float(training.split.width[-1])
             runs[training.name] |= {"mae": scaled_mae, "r2": figures["r2"]}
     known = [run["r2"] for run in runs.values() if run["r2"] is not None]
     mean_r2 = fmean(known) if known else None
 
-    settings = shape | pace | {"quantile": quantile, "epochs": epochs, "patience": patience}
+    pace = {"learning_rate": network.learning_rate, "epochs": epochs, "patience": patience}
+    settings = {"widths": list(widths), "quantile": quantile, **pace}
     log = {"settings": settings, "runs": list(runs.values()), "mean_r2": mean_r2}
     Output(spark, output_dir).report("experiment_log", log)
     rows = [(r["run_no"], examples.size(), r["mae"], r["r2"], mean_r2) for r in runs.values()]
     schema = "run_no int, n_samples bigint, mae double, r2 double, mean_r2 double"
     return small_frame(spark, rows, schema)
-
-
-def network_tuning_search(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    crop: str = WINTER_WHEAT,
-    pest: str = BLOTCH_COLUMN,
-    batch_sizes: Sequence[int] = BATCH_SIZES,
-    n_trials: int = 50,
-    halving: Mapping[int, float] = HALVING,
-) -> DataFrame:
-    """Search the network's depth, widths, dropout and learning rate for each batch size.
-
-    One row per trial gives its settings, the epochs it was granted and its validation loss. Each
-    batch size's best trial is retrained from a new start and scored on the held-out series, in the
-    target's units. It publishes the ``tuning_trials`` and the retrained ``best_networks``.
-    """
-    examples = held_out_examples(spark, data_dir, crop, pest)
-    trials, winners = search_networks(examples, batch_sizes, n_trials, halving, SEED)
-    scores = scores_by_model(forecast(examples, [each.fitted() for each in winners.values()]))
-    rows = []
-    for trial, training in trials.items():
-        test = scores.get(training.name, {})
-        outcome = (training.epochs, training.best_loss, trial in winners)
-        rows.append((*asdict(trial).values(), *outcome, *map(test.get, ("r2", "mae", "mse"))))
-
-    output = Output(spark, output_dir)
-    weights = [(t.batch_size, t.widths, each.best_weights) for t, each in winners.items()]
-    schema = "batch_size int, widths array<int>, weights array<float>"
-    output.table("best_networks", small_frame(spark, weights, schema))
-    return output.table("tuning_trials", small_frame(spark, rows, _TRIALS))
-
-
-def sequence_network_forecast(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    crop: str = WINTER_WHEAT,
-    pest: str = BLOTCH_COLUMN,
-    n_visits: int = 3,
-    folds: int = FOLDS,
-    epochs: int = 12,
-    patience: int = 3,
-) -> DataFrame:
-    """Cross-validate a 'recurrent' and an 'attention' network on the other models' folds.
-
-    Both read the features of a series' last ``n_visits`` samples, the first standing in for those
-    before it, and forecast the median. The result has one row per model and held-out visit, and
-    each model's pooled scores are reported.
-    """
-    names = feature_names(crop)
-    series, visit = Window.partitionBy(SERIES).orderBy(DAY), F.array(*names)
-    history = [
-        F.coalesce(F.lag(visit, back).over(series), F.first(visit).over(series))
-        for back in reversed(range(n_visits))
-    ]
-    samples = with_series_folds(load_samples(spark, data_dir, crop, pest), folds=folds)
-    examples = Examples(samples, F.concat(*history), F.col("fold_no"))
-    architectures = {
-        "recurrent": networks.recurrent(n_visits, len(names), units=32),
-        "attention": networks.attention(n_visits, len(names), units=32, heads=4),
-    }
-    recipes = {
-        name: Recipe(network, networks.pinball_loss(0.5), learning_rate=0.005, batch_size=64)
-        for name, network in architectures.items()
-    }
-    trainings = train_recipes(examples, recipes, epochs, patience, examples.splits())
-    forecasts = materialize(forecast(examples, [training.fitted() for training in trainings]))
-    Output(spark, output_dir).report("sequence_scores", scores_by_model(forecasts))
-    return forecasts.select("model_name", *VISIT, "fold_no", "actual", "predicted")

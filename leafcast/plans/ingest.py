@@ -8,15 +8,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from leafcast.domain import DAY
 from leafcast.functions.aggregates import joined_lists, list_length
-from leafcast.functions.dates import month_number
+from leafcast.functions.dates import from_epoch_millis, month_number
 from leafcast.functions.parsing import folder_name, to_day
-from leafcast.operators.frames import first_rows
+from leafcast.operators.frames import broadcast_if_small, first_rows
 from leafcast.operators.weather import READING_KEY, STATION, latest_readings
 from leafcast.runtime import materialize, spread
 from leafcast.sources.archives import archive_lines, read_archive_files, rejected_archive_text
+from leafcast.sources.catalog import read_code_lists, read_parameter_catalog, read_station_lists
 from leafcast.sources.output import Output
 from leafcast.sources.responses import (
     QUARANTINE,
@@ -28,17 +30,24 @@ from leafcast.sources.responses import (
 from leafcast.sources.store import StoredTable, TableStore
 from leafcast.sources.tables import load_table
 
+GRADING_STORE, ARCHIVE_STORE, READING_STORE = "grading_store", "archive_store", "reading_store"
+
+_GRADING = """response_id bigint, record_pos int, visit_pos int, grading_pos int, groda string,
+    sortnamn string, skordear int, northing double, easting double, graderingsdatum date,
+    stage double, skadegorare string, matmetod string, varde double"""
+
 LOADED_RESPONSES = StoredTable("loaded_responses", "response_id bigint, verdict string")
 LOADED_GRADINGS = StoredTable(
     "gradings",
-    """response_id bigint, record_pos int, visit_pos int, grading_pos int, groda string,
-    sortnamn string, skordear int, northing double, easting double, graderingsdatum date,
-    stage double, skadegorare string, matmetod string, varde double""",
+    f"""{_GRADING}, fetched_at timestamp_ntz, graderingstyp string, latitud string, longitud string,
+    lan string, delomrade string, jordart string, forfrukt string, forforfrukt string,
+    ekologisk boolean, plojt string, sadatum string, broddbehandling string,
+    utplaceringsdatumfalla string""",
     lambda: folder_name(F.col("groda")),
 )
 
 LOADED_FILES = StoredTable(
-    "loaded_files", "station_id bigint, param_key string, fetched_at timestamp_ntz"
+    "loaded_files", "station_id bigint, param_key string, fetched_at timestamp_ntz", key=STATION
 )
 FILE_READINGS = StoredTable(
     "file_readings",
@@ -59,6 +68,8 @@ CURRENT_READINGS = StoredTable(
     stored_reading double""",
     lambda: month_number(F.col("observed_at")),
 )
+# The readings that arrived on each day, as they were when they were merged.
+APPLIED_LOADS = StoredTable("applied_loads", "load_day date, n_rows bigint, checksum bigint")
 
 
 def grading_response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,9 +104,10 @@ def grading_response_ingest(
     """Load the grading service's answers into a flat gradings table, partitioned by crop.
 
     Refused and malformed answers go to a quarantine table with their reason. With ``files_dir``
-    the answers are that folder's JSON files. The result is the whole gradings table.
+    the answers are that folder's JSON files. The result is the whole gradings table, without the
+    further attributes of their records that are stored with them.
     """
-    store = TableStore(spark, Output(spark, output_dir).path("grading_store"))
+    store = TableStore(spark, Output(spark, output_dir).path(GRADING_STORE))
     if files_dir:
         responses = read_response_files(spark, files_dir)
     else:
@@ -106,7 +118,24 @@ def grading_response_ingest(
         store.append(LOADED_GRADINGS, response_gradings(parsed))
         store.append(QUARANTINE, rejected_responses(parsed))
         store.append(LOADED_RESPONSES, parsed)
-    return store.read(LOADED_GRADINGS)
+    return store.read(LOADED_GRADINGS).select(StructType.fromDDL(_GRADING).names)
+
+
+def _newer_fetches(store: TableStore, archives: DataFrame) -> DataFrame:
+    """The files that the store has not loaded, or only in an older fetch."""
+    loaded = store.read(LOADED_FILES).select(*STATION, F.struct("fetched_at").alias("loaded"))
+    is_newer = F.col("loaded").isNull() | (F.struct("fetched_at") > F.col("loaded"))
+    return spread(archives).join(loaded, list(STATION), "left").where(is_newer)
+
+
+def _timed_lines(store: TableStore, files: DataFrame) -> DataFrame:
+    """The lines of ``_newer_fetches`` that have a time. All else goes to the store's quarantine."""
+    rejected_text = F.when(F.col("observed_at").isNull(), F.col("line"))
+    lines = materialize(archive_lines(files).withColumn("line", rejected_text))
+    store.withdraw(QUARANTINED_TEXT, files.dropna(subset="loaded").select(*STATION))
+    store.append(QUARANTINED_TEXT, rejected_archive_text(files, lines))
+    store.append(LOADED_FILES, files)
+    return lines.dropna(subset="observed_at")
 
 
 def station_archive_ingest(
@@ -118,21 +147,19 @@ def station_archive_ingest(
 ) -> DataFrame:
     """Load the cached station files into one typed readings table, partitioned by parameter.
 
-    Files without a header and lines without a real time go to a quarantine table. With
-    ``files_dir`` the files are that folder's ``PARAM-STATION.csv``. The result is the whole table.
+    Files without a header and lines without a real time go to a quarantine table. A newer fetch of
+    a file replaces all that the older one gave. With ``files_dir`` the files are that folder's
+    ``PARAM-STATION.csv``. The result is the whole table.
     """
-    store = TableStore(spark, Output(spark, output_dir).path("archive_store"))
+    store = TableStore(spark, Output(spark, output_dir).path(ARCHIVE_STORE))
     if files_dir:
         archives = read_archive_files(spark, files_dir)
     else:
         archives = load_table(spark, data_dir, "station_archives")
-    unseen = store.without_stored(spread(archives), LOADED_FILES, STATION)
-    rejected_text = F.when(F.col("observed_at").isNull(), F.col("line"))
-    lines = materialize(archive_lines(unseen).withColumn("line", rejected_text))
+    files = _newer_fetches(store, archives)
     with store.change():
-        store.append(FILE_READINGS, lines.dropna(subset="observed_at"))
-        store.append(QUARANTINED_TEXT, rejected_archive_text(unseen, lines))
-        store.append(LOADED_FILES, unseen)
+        store.withdraw(FILE_READINGS, files.dropna(subset="loaded").select(*STATION))
+        store.append(FILE_READINGS, _timed_lines(store, files))
     return store.read(FILE_READINGS)
 
 
@@ -158,9 +185,21 @@ def _stored_values(readings: DataFrame) -> DataFrame:
     return latest_readings(readings).withColumns({"from_file": F.lit(False), **own})
 
 
-def _file_values(archives: DataFrame) -> DataFrame:
+def _merge_new_loads(store: TableStore, readings: DataFrame) -> None:
+    """Merge the readings of each day of arrival that is new or has changed since it was merged."""
+    load_day = F.to_date("loaded_at")
+    loads = readings.groupBy(load_day.alias("load_day")).agg(
+        F.count("*").alias("n_rows"), F.bit_xor(F.xxhash64(*readings.columns)).alias("checksum")
+    )
+    new = materialize(store.without_stored(loads, APPLIED_LOADS, loads.columns))
+    # The calendar limits the days of arrival.
+    arriving = readings.join(F.broadcast(new), load_day == F.col("load_day"), "left_semi")
+    store.upsert(CURRENT_READINGS, _stored_values(arriving), _merge_readings)
+    store.append(APPLIED_LOADS, new)
+
+
+def _file_values(timed: DataFrame) -> DataFrame:
     """The last line of each file for each time."""
-    timed = archive_lines(archives).dropna(subset="observed_at")
     return first_rows(timed, READING_KEY, [F.desc("line_no")], 1).withColumns(
         {
             "from_file": F.lit(True),
@@ -176,15 +215,16 @@ def archive_readings_upsert(
 ) -> DataFrame:
     """Merge freshly downloaded station files into the stored readings, one current row per time.
 
-    The stored readings are committed first; the files then rewrite only the months they reach. The
-    result tells, per station and parameter, how many readings the files added, changed and left.
+    The stored readings are committed first; the files then rewrite only the months they reach.
+    Loads and files that were merged before are passed over. The result tells, per station and
+    parameter, how many readings the files added, changed and left.
     """
-    store = TableStore(spark, Output(spark, output_dir).path("reading_store"))
-    stored = _stored_values(load_table(spark, data_dir, "station_readings"))
-    downloaded = _file_values(spread(load_table(spark, data_dir, "station_archives")))
-    for values in (stored, downloaded):
-        with store.change():
-            store.upsert(CURRENT_READINGS, values, _merge_readings)
+    store = TableStore(spark, Output(spark, output_dir).path(READING_STORE))
+    with store.change():
+        _merge_new_loads(store, load_table(spark, data_dir, "station_readings"))
+    files = _newer_fetches(store, load_table(spark, data_dir, "station_archives"))
+    with store.change():
+        store.upsert(CURRENT_READINGS, _file_values(_timed_lines(store, files)), _merge_readings)
 
     inserted = F.col("stored_at").isNull()
     unchanged = F.col("reading").eqNullSafe(F.col("stored_reading"))
@@ -200,3 +240,53 @@ def archive_readings_upsert(
             F.max("observed_at").alias("latest_at"),
         )
     )
+
+
+def station_catalog_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the weather service's parameter catalogue and station lists from saved JSON files.
+
+    ``data_dir`` holds the files, under any names. They are published as the tables
+    ``weather_parameters`` and ``stations``, which the data set builds read. The result has a row
+    per station and parameter.
+    """
+    output = Output(spark, output_dir)
+    catalog = output.table("weather_parameters.parquet", read_parameter_catalog(spark, data_dir))
+    stations = output.table("stations.parquet", read_station_lists(spark, data_dir))
+    titles = catalog.select("param_key", F.col("title").alias("parameter_title"), "unit_name")
+    details = ["title", "measuring_stations", "active", "latitude", "longitude", "height"]
+    times = {"covered_from": "from_ms", "covered_to": "to_ms", "updated_at": "updated_ms"}
+    return stations.join(broadcast_if_small(titles, is_stored=True), "param_key", "left").select(
+        *STATION,
+        "parameter_title",
+        "unit_name",
+        *details,
+        *[from_epoch_millis(F.col(millis)).alias(name) for name, millis in times.items()],
+    )
+
+
+def code_list_reconcile(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    lists_dir: str | None = None,
+) -> DataFrame:
+    """Hold the full crop and pest lists against the downloaded gradings.
+
+    It shows the codes that were never graded and the graded codes that no list knows. The lists are
+    ``crops.json`` and ``pests.json`` in ``lists_dir``, by default the data folder, and are
+    published as the table ``code_lists``.
+    """
+    listed = read_code_lists(spark, lists_dir or data_dir)
+    listed = Output(spark, output_dir).table("code_lists", listed)
+    responses = parse_responses(spread(load_table(spark, data_dir, "grading_responses")))
+    pairs = response_gradings(responses).groupBy("groda", "skadegorare").count()
+    codes = pairs.toDF("crop", "pest", "n").unpivot("n", ["crop", "pest"], "kind", "code").dropna()
+    return (
+        codes.unionByName(listed.withColumn("is_listed", F.lit(True)), allowMissingColumns=True)
+        .fillna({"n": 0, "is_listed": False})
+        .groupBy("kind", "code")
+        .agg(F.max("is_listed").alias("is_listed"), F.sum("n").alias("n_gradings"))
+    )

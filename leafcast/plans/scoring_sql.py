@@ -136,3 +136,30 @@ SELECT class_name, threshold, true_pos + false_pos AS n_flagged, true_pos AS n_h
        true_pos / (true_pos + false_pos) AS precision_rate, true_pos / positives AS recall_rate
 FROM curve
 """
+
+PEAK_QUARTILES = f"""
+WITH peaks AS (SELECT *, predicted - actual AS residual FROM {_SCORED} WHERE actual > 30),
+boxes AS (
+    SELECT model_name, groda, skadegorare, count(*) AS n_peaks, min(residual) AS lowest,
+           quantile_cont(residual, 0.25) AS q1, quantile_cont(residual, 0.5) AS q2,
+           quantile_cont(residual, 0.75) AS q3, max(residual) AS highest
+    FROM peaks GROUP BY ALL)
+SELECT boxes.*, min(residual) AS whisker_low, max(residual) AS whisker_high
+FROM boxes JOIN peaks USING (model_name, groda, skadegorare)
+WHERE residual BETWEEN q1 - 1.5 * (q3 - q1) - 1e-9 AND q3 + 1.5 * (q3 - q1) + 1e-9 GROUP BY ALL
+"""
+
+OUTBREAK_WARNINGS = f"""
+SELECT model_name, groda, skadegorare, count(*) AS n_series, count(outbreak) AS n_outbreaks,
+       count(*) FILTER (warning < outbreak) AS n_early,
+       count(*) FILTER (warning = outbreak) AS n_on_time,
+       count(*) FILTER (warning > outbreak) AS n_late,
+       count(outbreak) FILTER (warning IS NULL) AS n_missed,
+       count(warning) FILTER (outbreak IS NULL) AS n_false_alarms,
+       avg(outbreak - warning) AS mean_lead_days
+FROM (SELECT model_name, groda, skadegorare, series_id,
+             min(graderingsdatum) FILTER (actual > 30) AS outbreak,
+             min(graderingsdatum) FILTER (predicted > 30) AS warning
+      FROM {_SCORED} GROUP BY ALL)
+GROUP BY ALL
+"""

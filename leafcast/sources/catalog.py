@@ -1,4 +1,4 @@
-"""Saved JSON documents of the weather service: its parameter catalogue and station lists."""
+"""Saved lists: the weather service's parameters and stations, the grading service's codes."""
 
 from __future__ import annotations
 
@@ -9,11 +9,11 @@ from leafcast.sources.tables import declared_schema
 
 # The documents under the service's own keys, in the column order of the tables they fill.
 _LINKS = "link: array<struct<rel: string, type: string, href: string>>"
-_CATALOG = f"""resource array<struct<
+CATALOG = f"""resource array<struct<
     key: string, title: string, summary: string, unit: string,
     geoBox: struct<minLatitude: double, minLongitude: double,
                    maxLatitude: double, maxLongitude: double>, {_LINKS}>>"""
-_STATION_LIST = f"""key string, station array<struct<
+STATION_LIST = f"""key string, station array<struct<
     id: bigint, title: string, summary: string, owner: string, ownerCategory: string,
     measuringStations: string, active: boolean, height: double, latitude: double,
     longitude: double, `from`: bigint, `to`: bigint, updated: bigint, {_LINKS}>>"""
@@ -24,16 +24,31 @@ def _shaped_like(table: str, columns: list[str]) -> list[Column]:
     return [F.col(column).cast(field.dataType).alias(field.name) for column, field in fields]
 
 
+def _documents(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The JSON file at ``path``, or all those below it. Documents of another kind are all null."""
+    reader = spark.read.schema(schema).options(recursiveFileLookup=True, pathGlobFilter="*.json")
+    return reader.json(path, multiLine=True, mode="FAILFAST")
+
+
 def read_parameter_catalog(spark: SparkSession, path: str) -> DataFrame:
     """The catalogue document in the shape of the ``weather_parameters`` table."""
-    documents = spark.read.schema(_CATALOG).json(path, multiLine=True, mode="FAILFAST")
-    parameters = documents.select(F.inline("resource"))
+    parameters = _documents(spark, path, CATALOG).select(F.inline("resource"))
     return parameters.select(_shaped_like("weather_parameters", parameters.columns))
 
 
 def read_station_lists(spark: SparkSession, path: str) -> DataFrame:
     """Station lists, one document per parameter, in the shape of the ``stations`` table."""
-    documents = spark.read.schema(_STATION_LIST).json(path, multiLine=True, mode="FAILFAST")
-    stations = documents.select("key", F.inline("station"))
+    stations = _documents(spark, path, STATION_LIST).select("key", F.inline("station"))
     param_key, station_id, *details = stations.columns
     return stations.select(_shaped_like("stations", [station_id, param_key, *details]))
+
+
+def read_code_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``kind`` and ``code`` of each name in the arrays ``crops.json`` and ``pests.json``."""
+
+    def codes(kind: str) -> DataFrame:
+        names = F.from_json("value", "array<string>", {"mode": "FAILFAST"})
+        documents = spark.read.text(f"{folder}/{kind}s.json", wholetext=True)
+        return documents.select(F.lit(kind).alias("kind"), F.explode(names).alias("code"))
+
+    return codes("crop").union(codes("pest")).dropna().distinct()

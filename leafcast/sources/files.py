@@ -16,14 +16,16 @@ from leafcast.operators.frames import small_frame
 def read_whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """The ``file_name``, ``saved_at`` and ``text`` of each matching file in a folder.
 
-    Spark's scan passes over empty files. They are added from its listing, with a null time.
+    Spark's scan passes over empty files. They are added, with a null time, from the listing that
+    it holds anyway; only names are compared for that, so no text is shuffled.
     """
     scan = spark.read.text(folder, wholetext=True, pathGlobFilter=pattern)
     saved_at = from_epoch_millis(F.unix_millis(F.col("_metadata.file_modification_time")))
     texts = scan.select("_metadata.file_name", saved_at.alias("saved_at"), scan.value.alias("text"))
     names = ([path.rpartition("/")[2]] for path in scan.inputFiles())
     listed = small_frame(spark, names, "file_name string")
-    return listed.join(texts, "file_name", "left").fillna({"text": ""})
+    empty = listed.join(texts.select("file_name"), "file_name", "left_anti")
+    return texts.unionByName(empty.withColumn("text", F.lit("")), allowMissingColumns=True)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -37,6 +39,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder. It is an error if the target exists."""
     system, location = _locate(spark, target)

@@ -22,7 +22,7 @@ log = logging.getLogger("leafcast")
 class Output:
     """Named results inside an output folder, by default a new one in the shared folder.
 
-    Publishing under a name replaces the earlier result of that name once the new one is complete.
+    A result appears under its name, in place of any earlier one, only once it is complete.
     Nothing is deleted: the earlier result is kept under ``_superseded``.
     """
 
@@ -36,15 +36,12 @@ class Output:
 
     @contextmanager
     def _publishing(self, name: str) -> Iterator[str]:
-        target = self.path(name)
+        stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        draft, target = self.path(f"_drafts/{stamp}"), self.path(name)
+        yield draft
         if exists(self.spark, target):
-            stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-            draft = self.path(f"_drafts/{stamp}")
-            yield draft
             move(self.spark, target, self.path(f"_superseded/{stamp}/{name}"))
-            move(self.spark, draft, target)
-        else:
-            yield target
+        move(self.spark, draft, target)
         log.info("wrote %s", target)
 
     def table(self, name: str, rows: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ QUARANTINE = StoredTable(
     "reason string",
 )
 
-_ENVELOPE = f"records array<{RECORD}>, complete boolean, damage string"
+_ENVELOPE = f"entries map<string, array<{RECORD}>>, damage string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -33,11 +33,16 @@ _STRICT_JSON = {
 }
 
 
+def _seal(body: Column) -> Column:
+    """A key that the body cannot bring along itself."""
+    return F.xxhash64(body).cast("string")
+
+
 def _enveloped(body: Column) -> Column:
     # Spark's parser takes a lone object for an array and ignores whatever follows the first value.
-    # Inside an envelope, both keep it from reaching the closing field undamaged.
-    text = F.concat(F.lit('{"records":'), body, F.lit(',"complete":true}'))
-    return F.from_json(text, _ENVELOPE, _STRICT_JSON)
+    # In the envelope, the body is one whole array only if the seal is the very next key.
+    seal = [F.lit(',"'), _seal(body), F.lit('":null}}')]
+    return F.from_json(F.concat(F.lit('{"entries":{"body":'), body, *seal), _ENVELOPE, _STRICT_JSON)
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -48,7 +53,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     """
     answered = F.col("http_status").eqNullSafe(200)
     parsed = responses.withColumn("parsed", _enveloped(F.when(answered, F.col("body_text"))))
-    intact = F.col("parsed.complete") & F.col("parsed.damage").isNull()
+    is_sealed = F.map_keys("parsed.entries") == F.array(F.lit("body"), _seal(F.col("body_text")))
+    intact = is_sealed & F.col("parsed.damage").isNull()
     records = F.col("records")
     verdict = (
         F.when(~answered, "refused")
@@ -56,7 +62,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         .when(F.size(records) == 0, "empty")
         .otherwise("ok")
     )
-    accepted = compute_once(parsed, records=F.when(intact, F.col("parsed.records")))
+    accepted = compute_once(parsed, records=F.when(intact, F.col("parsed.entries")["body"]))
     rejected_text = F.when(records.isNull(), F.col("body_text"))
     return accepted.drop("parsed").withColumns({"verdict": verdict, "body_text": rejected_text})
 

@@ -17,38 +17,39 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from leafcast.operators.frames import first_rows
 from leafcast.runtime import materialize
-from leafcast.sources.files import list_names, publish_json, read_json
+from leafcast.sources.files import list_names, publish_json, read_json, stored_bytes
 
-# A partition that appends have spread over more folders than this is rewritten as one.
+# A partition that appends have spread over more folders than this has its small ones merged.
 MOST_FOLDERS = 32
 
 _PARTITION = "part"
+_VERSION = "stored_version"
 
 # From the stored and the arriving rows of some partitions to their new content.
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def replacing(key: Sequence[str]) -> Merge:
-    """The merge in which an arriving row takes the place of the stored row with its key."""
-
-    def merge(stored: DataFrame, arriving: DataFrame) -> DataFrame:
-        same_key = [stored[name].eqNullSafe(arriving[name]) for name in key]
-        return stored.join(arriving, same_key, "left_anti").unionByName(arriving)
-
-    return merge
-
-
 @dataclass(frozen=True)
 class StoredTable:
     """A table's name, its DDL schema and the expression that names a row's partition.
 
-    Partition names are few, never null and safe in a path: months, crops, parameters.
+    Partition names are few, never null and safe in a path: months, crops, parameters. In a table
+    with a ``key``, an appended row takes the place of any earlier row with that key, without
+    anything being rewritten. Files are sorted by ``order``, so that filters on it skip most pages.
     """
 
     name: str
     schema: str
     partition: Callable[[], Column] = lambda: F.lit("all")
+    key: Sequence[str] = ()
+    order: Sequence[str] = ()
+
+    @property
+    def file_schema(self) -> str:
+        """The columns of its files: in a keyed table, also the change that wrote each row."""
+        return f"{self.schema}, {_VERSION} bigint" if self.key else self.schema
 
 
 class TableStore:
@@ -78,18 +79,27 @@ class TableStore:
     def read(self, table: StoredTable, partitions: Iterable[str] | None = None) -> DataFrame:
         """The table's current rows, or only those of some partitions."""
         folders = self.folders(table)
-        wanted = folders if partitions is None else partitions
-        paths = [f"{self.folder}/{path}" for name in wanted for path in folders.get(name, [])]
-        stored = self.spark.read.schema(table.schema).parquet(*paths)
+        wanted = [folders.get(name, []) for name in (folders if partitions is None else partitions)]
+        rows = self._scan(table, [path for paths in wanted for path in paths])
+        if table.key and any(len(paths) > 1 for paths in wanted):
+            rows = first_rows(rows, table.key, [F.desc(_VERSION)], 1)
+        return rows.drop(_VERSION)
+
+    def _scan(self, table: StoredTable, paths: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(table.file_schema)
+        stored = reader.parquet(*[f"{self.folder}/{path}" for path in paths])
         # Spark drops the joins and unions with a table that it knows to be empty.
         return stored if paths else stored.limit(0)
 
-    def read_beside(self, table: StoredTable, rows: DataFrame) -> DataFrame:
-        """The current rows of the partitions that ``rows`` fall in."""
+    def _reached(self, table: StoredTable, rows: DataFrame) -> list[str]:
         if not self.folders(table):
-            return self.read(table)
+            return []
         names = rows.select(table.partition().cast("string")).distinct()
-        return self.read(table, [name for (name,) in names.collect()])
+        return [name for (name,) in names.collect() if name in self.folders(table)]
+
+    def read_beside(self, table: StoredTable, rows: DataFrame) -> DataFrame:
+        """The current rows of the partitions that ``rows`` fall in."""
+        return self.read(table, self._reached(table, rows))
 
     def without_stored(self, rows: DataFrame, table: StoredTable, key: Sequence[str]) -> DataFrame:
         """Those of ``rows`` whose key is not in the table yet."""
@@ -111,11 +121,33 @@ class TableStore:
 
     def append(self, table: StoredTable, rows: DataFrame) -> None:
         """Add ``rows`` to the table."""
+        folders = self.folders(table)
+        self._add(table, rows)
+        scattered = [paths for paths in folders.values() if len(paths) > MOST_FOLDERS]
+        if small := [path for paths in scattered for path in self._small_ones(paths)]:
+            for name, paths in folders.items():
+                folders[name] = [path for path in paths if path not in small]
+            self._add(table, self._scan(table, small))
+
+    def _add(self, table: StoredTable, rows: DataFrame) -> None:
         for partition, path in self._write(table, rows).items():
             self.folders(table).setdefault(partition, []).append(path)
-        folders = self.folders(table)
-        if scattered := [name for name in folders if len(folders[name]) > MOST_FOLDERS]:
-            self.replace(table, self.read(table, scattered))
+
+    def _small_ones(self, paths: Sequence[str]) -> list[str]:
+        """All folders but those that outweigh the smaller ones, so a row is seldom rewritten."""
+        sizes = {path: stored_bytes(self.spark, f"{self.folder}/{path}") for path in paths}
+        small = sorted(paths, key=sizes.get)
+        while len(small) > 2 and sizes[small[-1]] > sum(map(sizes.get, small[:-1])):
+            small.pop()
+        return small
+
+    def withdraw(self, table: StoredTable, keys: DataFrame) -> None:
+        """Take out the rows that match one of ``keys``, whose columns must tell the partition."""
+        if reached := self._reached(table, keys):
+            kept = self.read(table, reached).join(keys, keys.columns, "left_anti")
+            for name in reached:
+                del self.folders(table)[name]
+            self._add(table, kept)
 
     def replace(self, table: StoredTable, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions they fall in."""
@@ -132,11 +164,14 @@ class TableStore:
         self.replace(table, merge(self.read_beside(table, rows), rows))
 
     def _write(self, table: StoredTable, rows: DataFrame) -> dict[str, str]:
-        path = f"{table.name}/{self._manifest['version'] + 1}-{uuid.uuid4().hex[:12]}"
-        conformed = rows.to(StructType.fromDDL(table.schema))
+        version = self._manifest["version"] + 1
+        path = f"{table.name}/{version}-{uuid.uuid4().hex[:12]}"
+        if _VERSION not in rows.columns:
+            rows = rows.withColumn(_VERSION, F.lit(version))
+        conformed = rows.to(StructType.fromDDL(table.file_schema))
         placed = conformed.withColumn(_PARTITION, table.partition().cast("string"))
         # Rebalancing gives a small partition one file and splits a crowded one over many tasks.
-        writer = placed.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION)
-        writer.parquet(f"{self.folder}/{path}")
+        placed = placed.hint("rebalance", _PARTITION).sortWithinPartitions(_PARTITION, *table.order)
+        placed.write.partitionBy(_PARTITION).parquet(f"{self.folder}/{path}")
         names = list_names(self.spark, f"{self.folder}/{path}/{_PARTITION}=*")
         return {name.partition("=")[2]: f"{path}/{name}" for name in names}

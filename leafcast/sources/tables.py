@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leafcast.domain import crop_name
+from leafcast.runtime import tune
 from leafcast.sources.schemas import TABLES
 
 
@@ -33,9 +34,13 @@ def check_table(spark: SparkSession, data_dir: str, name: str) -> None:
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table, read with its declared schema."""
+    """An input table, read with its declared schema.
+
+    Every job starts here, so this is also where a caller's own session is tuned.
+    """
     schema = declared_schema(name)
-    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet").select(schema.names)
+    stored = tune(spark).read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+    return stored.select(schema.names)
 
 
 def load_panel(spark: SparkSession, data_dir: str, crop: str) -> DataFrame:
@@ -43,11 +48,17 @@ def load_panel(spark: SparkSession, data_dir: str, crop: str) -> DataFrame:
     return load_table(spark, data_dir, "crop_panel").where(F.col("groda") == crop_name(crop))
 
 
+def load_stored_panel(spark: SparkSession, data_dir: str, crop: str) -> DataFrame:
+    """One crop's rows with every column that any part of the stored panel has, declared or not."""
+    stored = tune(spark).read.parquet(f"{data_dir}/crop_panel.parquet", mergeSchema=True)
+    return stored.where(F.col("groda") == crop_name(crop))
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """An input table as a stream of its files, read with its declared schema."""
-    reader = spark.readStream.schema(declared_schema(name))
+    reader = tune(spark).readStream.schema(declared_schema(name))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source insists on a folder unless its path is a pattern; this one also fits a file.

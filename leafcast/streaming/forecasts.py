@@ -23,20 +23,20 @@ from leafcast.sources.store import StoredTable, TableStore
 from leafcast.sources.tables import stream_table
 from leafcast.streaming.runner import keep_current
 
-_SERIES_BUCKETS = 16
 _FIGURES = ("last_severity", "previous_severity", *SEASON_COLUMNS)
 _FIGURES_SCHEMA = columns_of_type(_FIGURES, "double")
 
 SEASON_FEATURES = StoredTable(
     "season_features",
     f"series_id bigint, n_visits bigint, last_date date, {_FIGURES_SCHEMA}",
-    lambda: F.pmod(F.xxhash64(SERIES), F.lit(_SERIES_BUCKETS)),
+    key=(SERIES,),
 )
 WEEKLY_ERRORS = StoredTable(
     "weekly_errors",
     """model_name string, week_start date, n_scored bigint, n_unscored bigint, bias double,
     mae double, mse double""",
     lambda: F.year("week_start"),
+    key=("model_name", "week_start"),
 )
 
 
@@ -99,7 +99,7 @@ def stream_season_features(
         *[F.get("figures", at).alias(name) for at, name in enumerate(_FIGURES, start=1)],
     )
     store = TableStore(spark, Output(spark, output_dir).path("season_stream"))
-    return keep_current(updates, store, SEASON_FEATURES, [SERIES], every)
+    return keep_current(updates, store, SEASON_FEATURES, every)
 
 
 def stream_forecast_metrics(
@@ -125,4 +125,4 @@ def stream_forecast_metrics(
         )
     )
     store = TableStore(spark, Output(spark, output_dir).path("error_stream"))
-    return keep_current(weekly, store, WEEKLY_ERRORS, ["model_name", "week_start"], every)
+    return keep_current(weekly, store, WEEKLY_ERRORS, every)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from leafcast.sources.store import StoredTable, TableStore, replacing
+from leafcast.sources.store import StoredTable, TableStore
 
 
 def run_stream(
@@ -40,12 +40,8 @@ def run_stream(
 
 
 def keep_current(
-    updates: DataFrame,
-    store: TableStore,
-    table: StoredTable,
-    key: Sequence[str],
-    every: str | None = None,
+    updates: DataFrame, store: TableStore, table: StoredTable, every: str | None = None
 ) -> DataFrame:
-    """Keep the latest row per key of a stream of updates in a stored table, and return that."""
-    run_stream(updates, store, lambda batch: store.upsert(table, batch, replacing(key)), every)
+    """Append a stream of updates to a keyed table, and return that table."""
+    run_stream(updates, store, lambda batch: store.append(table, batch), every)
     return store.read(table)

@@ -9,22 +9,36 @@ from leafcast.functions.dates import month_number
 from leafcast.operators.weather import STATION, latest_readings, station_days
 from leafcast.sources.output import Output
 from leafcast.sources.schemas import TABLES
-from leafcast.sources.store import StoredTable, TableStore, replacing
+from leafcast.sources.store import StoredTable, TableStore
 from leafcast.sources.tables import stream_table
 from leafcast.streaming.runner import run_stream
 
 STATION_DAY = (*STATION, "obs_date")
 RECEIVED_READINGS = StoredTable(
-    "received_readings", TABLES["station_readings"], lambda: month_number(F.col("observed_at"))
+    "received_readings",
+    f"{TABLES['station_readings']}, obs_date date",
+    lambda: month_number(F.col("obs_date")),
+    order=("obs_date", *STATION),
 )
 DAILY_WEATHER = StoredTable(
     "daily_weather",
     """station_id bigint, param_key string, obs_date date, n_times bigint, n_values bigint,
     day_min double, day_max double, day_mean double, day_sum double""",
     lambda: month_number(F.col("obs_date")),
+    key=STATION_DAY,
 )
 
 
+def _of_same_days(store: TableStore, arriving: DataFrame) -> DataFrame:
+    """The stored readings of the stations and days that ``arriving`` reaches."""
+    if not store.folders(RECEIVED_READINGS):
+        return store.read(RECEIVED_READINGS)
+    days = [day for (day,) in arriving.select("obs_date").distinct().collect()]
+    months = store.read(RECEIVED_READINGS, {str(100 * day.year + day.month) for day in days})
+    wanted = arriving.select(*STATION_DAY).distinct()
+    return months.where(F.col("obs_date").isin(days)).join(wanted, list(STATION_DAY))
+
+
 def stream_daily_weather(
     spark: SparkSession,
     data_dir: str,
@@ -37,20 +51,15 @@ def stream_daily_weather(
 
     A correction can take back a day's minimum however late it comes, so the readings are kept in a
     stored table and not in stream state. Each batch is appended to that table, and only the days
-    that it reaches are worked out again.
+    that it reaches are read and worked out again.
     """
     store = TableStore(spark, Output(spark, output_dir).path("weather_stream"))
 
     def apply_batch(readings: DataFrame) -> None:
-        earlier, arriving = (
-            rows.withColumn("obs_date", F.to_date("observed_at"))
-            for rows in (store.read_beside(RECEIVED_READINGS, readings), readings)
-        )
-        same_days = earlier.join(arriving.select(*STATION_DAY).distinct(), list(STATION_DAY))
-        days = station_days(latest_readings(arriving.unionByName(same_days)))
-        changed = days.withColumnRenamed("n_rows", "n_times")
-        store.upsert(DAILY_WEATHER, changed, replacing(STATION_DAY))
-        store.append(RECEIVED_READINGS, readings)
+        arriving = readings.withColumn("obs_date", F.to_date("observed_at"))
+        days = station_days(latest_readings(arriving.unionByName(_of_same_days(store, arriving))))
+        store.append(DAILY_WEATHER, days.withColumnRenamed("n_rows", "n_times"))
+        store.append(RECEIVED_READINGS, arriving)
 
     readings = stream_table(spark, data_dir, "station_readings", files_per_batch)
     run_stream(readings, store, apply_batch, every)

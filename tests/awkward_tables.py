@@ -109,6 +109,8 @@ def _responses(rng, seasons):
     ]
     whole = json.dumps(records[:2])
     broken = [whole[:-1], whole[:400], whole + "]", whole + whole, json.dumps(records[0]), "null"]
+    tails = [',"total":1', ',"complete":true} junk', ',"records":[]', ',"body":[]', "}} junk"]
+    broken += [*[whole + tail for tail in tails], '[],"error":"timeout"']
     bodies += [f" \n{whole}\n", "[]", " [ ] ", "[null, {}]", "", "<html>", None, *broken]
     return [
         {

@@ -21,7 +21,8 @@ from leafcast.sources import store
 from leafcast.sources.schemas import TABLES
 from leafcast.sources.tables import declared_schema
 
-SMALL_FOREST = {"trees": 5, "depth": 4}
+SMALL_FOREST = {"numTrees": 5, "maxDepth": 4}
+FEW_BOOSTS = {"maxIter": 3, "maxDepth": 4}
 
 
 def wheat_series(severities):

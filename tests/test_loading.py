@@ -1,6 +1,7 @@
 """Loading jobs set bad input aside, survive a stop and load nothing twice."""
 
 import json
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,7 +44,7 @@ def test_bad_responses_are_quarantined_and_crops_read_apart(spark, awkward_dir,
 
     triticale, is_triticale = store.read(ingest.LOADED_GRADINGS, ["ragvete"]), "groda = 'Rågvete'"
     assert triticale.count() < gradings.count()
-    assert_same_rows(triticale.where(is_triticale), gradings.where(is_triticale))
+    assert_same_rows(triticale.where(is_triticale)[gradings.columns], gradings.where(is_triticale))
 
 
 def test_station_files_load_from_a_folder(spark, awkward_dir, tmp_path):
@@ -64,6 +65,25 @@ def test_station_files_load_from_a_folder(spark, awkward_dir, tmp_path):
     assert sorted(row["line_no"] for row in rejected if row[:2] == (0, "2")) == [9, 10, 11, 14]
 
 
+def test_a_newer_fetch_replaces_a_file_and_an_older_one_does_not(spark, tmp_path):
+    # These files are made up for the test.
+    def station_file(*readings):
+        lines = [f"2023-01-0{day};00:00:00;{value};G" for day, value in enumerate(readings, 1)]
+        return "\n".join(["Datum;Tid (UTC);Luft;Kvalitet;;Tidsutsnitt:", *lines])
+
+    def load(day, *texts):
+        fetch = {"param_key": "2", "fetched_at": datetime(2024, 1, day)}
+        rows = [fetch | {"station_id": at, "csv_text": text} for at, text in enumerate(texts)]
+        add_file(tmp_path / str(day), "station_archives", rows)
+        loaded = ingest.station_archive_ingest(spark, str(tmp_path / str(day)), tmp_path)
+        return sorted(loaded.select("station_id", "reading").collect())
+
+    assert load(2, station_file(1), "<html>", station_file(9)) == [(0, 1), (2, 9)]
+    assert load(3, station_file(2, 3), station_file(4)) == [(0, 2), (0, 3), (1, 4), (2, 9)]
+    assert load(1, station_file(5), "<html>") == [(0, 2), (0, 3), (1, 4), (2, 9)]
+    assert TableStore(spark, f"{tmp_path}/archive_store").read(ingest.QUARANTINED_TEXT).isEmpty()
+
+
 def test_saved_answers_load_from_a_folder(spark, awkward_dir, tmp_path):
     for row in read_rows(awkward_dir, "grading_responses"):
         if row["http_status"] == 200:
@@ -84,9 +104,10 @@ def test_a_stopped_merge_loses_nothing_and_a_repeat_changes_nothing(spark, awkwa
     assert_same_rows(current().select(stored[0]), stored)
 
     ingest.archive_readings_upsert(spark, awkward_dir, tmp_path)
-    merged = current()
+    merged, files = current(), set(tmp_path.rglob("*.parquet"))
     again = ingest.archive_readings_upsert(spark, awkward_dir, tmp_path)
     assert_same_rows(current(), merged)
+    assert set(tmp_path.rglob("*.parquet")) == files
     assert_same_rows(again, run_sql(ingest_sql.MERGED_READING_COUNTS, awkward_dir))
 
 
@@ -111,6 +132,18 @@ def test_many_appends_are_gathered_into_one_folder(spark, tmp_path, monkeypatch)
     assert sorted(row["id"] for row in store.read(NUMBERS).collect()) == [0, 1, 3, 6, 7]
 
 
+def test_a_keyed_table_shows_the_last_rows_and_leaves_its_large_folder_alone(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("leafcast.sources.store.MOST_FOLDERS", 2)
+    store, table = TableStore(spark, str(tmp_path)), StoredTable("t", "id long, n int", key=["id"])
+    for number, size in enumerate([50_000, 3, 2, 1]):
+        with store.change():
+            store.append(table, spark.range(size).withColumn("n", F.lit(number)))
+    assert [path[:4] for path in store.folders(table)["all"]] == ["t/1-", "t/4-"]
+    assert store.read(table).orderBy("id").take(5) == [(0, 3), (1, 2), (2, 1), (3, 0), (4, 0)]
+
+
 def test_a_second_writer_is_refused(spark, tmp_path):
     first, second = TableStore(spark, str(tmp_path)), TableStore(spark, str(tmp_path))
     with first.change():

@@ -1,46 +1,30 @@
-"""The networks' gradients are right, and training adds up correctly over shards."""
+"""The networks' gradients are right, and training does not depend on how rows are partitioned."""
 
-from types import SimpleNamespace
+from copy import copy
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from leafcast.models import networks
-from leafcast.models.examples import LARGEST_SHARD, Examples, shard_count
+from leafcast.models.blocks import forecast, scaled_splits
+from leafcast.models.examples import Examples
 from leafcast.models.kernel import fit_kernel_models
-from leafcast.models.layers import ACTIVATIONS
-from leafcast.models.passes import forecast, scaled_splits, sum_over_shards
-from leafcast.models.training import train_recipes
-from leafcast.plans import experiments, forecasting
-from tests.support import SMALL_FOREST, assert_same_rows, r_squared, read_report, to_pandas
-
-ARCHITECTURES = {
-    **{name: networks.feed_forward(12, [5, 4], name, dropout=0.3) for name in ACTIVATIONS},
-    "recurrent": networks.recurrent(visits=3, inputs=4, units=5),
-    "attention": networks.attention(visits=3, inputs=4, units=6, heads=2),
-}
-LOSSES = [
-    networks.squared_loss,
-    networks.log_cosh_loss,
-    networks.huber_loss(0.5),
-    networks.pinball_loss(0.55),
-]
-
-
-@pytest.mark.parametrize("name", ARCHITECTURES)
-def test_gradients_match_finite_differences(name):
-    network, rng = ARCHITECTURES[name], np.random.default_rng(0)
-    weights = rng.normal(0, 0.5, len(network.start(rng)))
-    features, pull = rng.normal(size=(7, 12)), rng.normal(size=7)
-
-    def run(flat):
-        return network.run(network.by_layer(flat), features, np.random.default_rng(1))
-
-    steps = 1e-6 * np.eye(len(weights))
-    numeric = [pull @ (run(weights + step)[0] - run(weights - step)[0]) / 2e-6 for step in steps]
-    np.testing.assert_allclose(run(weights)[1](pull), numeric, atol=1e-6)
+from leafcast.models.networks import Network, huber_loss, pinball_loss, squared_loss, train_networks
+from leafcast.plans import experiments
+from tests.support import r_squared, read_report, to_pandas
+
+LOSSES = [squared_loss, huber_loss(0.5), pinball_loss(0.55)]
+
+
+@pytest.mark.parametrize("loss", LOSSES)
+def test_gradients_match_finite_differences(loss):
+    network, rng = Network([5, 4], loss), np.random.default_rng(0)
+    weights, rows = network.start(12, seed=0), (rng.normal(size=(7, 12)), rng.normal(size=7))
+    numeric = [
+        (network.sums(weights + step, *rows)[1] - network.sums(weights - step, *rows)[1]) / 2e-6
+        for step in 1e-6 * np.eye(len(weights))
+    ]
+    np.testing.assert_allclose(network.sums(weights, *rows)[2:], numeric, atol=1e-6)
 
 
 @pytest.mark.parametrize("loss", LOSSES)
@@ -52,11 +36,6 @@ def test_loss_slopes_match_finite_differences(loss):
     np.testing.assert_allclose(slopes, numeric, rtol=1e-6)
 
 
-@pytest.mark.parametrize("n_rows", [0, 1, 10**4, 10**8, 10**12])
-def test_shards_stay_bounded(n_rows):
-    assert n_rows / shard_count(n_rows, grain=512) <= LARGEST_SHARD
-
-
 @pytest.fixture(scope="module")
 def curved(spark):
     """A curved target of two features and a constant one, with every fourth row held out."""
@@ -73,37 +52,30 @@ def curved(spark):
     return Examples.held_out(rows, ["a", "b", "constant"])
 
 
-def test_sums_pass_through_several_steps(curved):
-    def work(learners, features, target):
-        return ([1, len(target), features[:, each.column].sum()] for each in learners)
-
-    (split,) = scaled_splits(curved)
-    learners = [SimpleNamespace(split=split, column=column) for column in range(3)]
-    scaled = split.scale(np.stack(to_pandas(curved.rows.where("fold_no is null"))["features"]))
-    for grain, n_shards in ((32, 16), (2000, 2)):
-        with curved.sharded(grain) as shards:
-            sums = sum_over_shards(shards, learners, work, fan_in=3)
-        expected = [[n_shards, 6000, total] for total in scaled.sum(axis=0, dtype=float)]
-        np.testing.assert_allclose(sums, expected, rtol=1e-6)
+def _forecasts(examples, partitions, epochs):
+    examples, splits = copy(examples), scaled_splits(examples)
+    examples.rows = examples.rows.repartition(partitions)
+    networks = {"network": Network([24, 24], squared_loss, learning_rate=0.04)}
+    (training,) = train_networks(examples, splits, networks, epochs, patience=epochs)
+    models = [training.fitted(), *fit_kernel_models(examples, splits, "kernel")]
+    return to_pandas(forecast(examples, models)).sort_values(["model_name", "series_id"])
 
 
-def test_sharded_learners_find_a_curve_that_no_line_fits(curved):
-    network = networks.feed_forward(3, [16, 16], "elu", dropout=0.0)
-    recipe = networks.Recipe(network, networks.squared_loss, learning_rate=0.02, batch_size=16)
-    models = [training.fitted() for training in train_recipes(curved, {"network": recipe}, 8)]
-    with curved.sharded(grain=512) as shards:
-        models += fit_kernel_models(shards, scaled_splits(curved, curved.splits()), "kernel")
-    forecasts = dict(list(to_pandas(forecast(curved, models)).groupby("model_name")))
+def test_both_learners_find_a_curve_that_no_line_fits(curved):
+    forecasts = dict(list(_forecasts(curved, 1, epochs=11).groupby("model_name")))
     for rows in (forecasts["network"], forecasts["kernel"]):
         assert len(rows) == 2000 and r_squared(rows["actual"], rows["predicted"]) > 0.95
 
 
+def test_forecasts_are_the_same_on_one_and_on_sixteen_partitions(curved):
+    on_one, on_sixteen = (_forecasts(curved, n, epochs=1)["predicted"] for n in (1, 16))
+    np.testing.assert_allclose(on_one, on_sixteen, rtol=1e-8)
+
+
 def test_training_stops_without_progress(curved):
-    network = networks.feed_forward(3, [4], "relu", dropout=0.0)
-    frozen = networks.Recipe(network, networks.squared_loss, learning_rate=0.0, batch_size=256)
-    (training,) = train_recipes(curved, {"frozen": frozen}, epochs=30, patience=3)
-    losses = training.validation_losses
-    assert len(losses) == training.epochs == np.argmin(losses) + 4 < 30
+    frozen = {"frozen": Network([4], squared_loss, learning_rate=0.0)}
+    (training,) = train_networks(curved, scaled_splits(curved), frozen, epochs=30, patience=2)
+    assert len(training.history) == 3
 
 
 def test_the_ensemble_is_the_clipped_mean_of_its_members(spark, delivered_dir, tmp_path):
@@ -116,7 +88,7 @@ def test_the_ensemble_is_the_clipped_mean_of_its_members(spark, delivered_dir, t
     assert score > 0.8 and read_report(tmp_path, "ensemble_scores")["r2"] == pytest.approx(score)
 
 
-def test_repeated_runs_differ_from_each_other_but_not_between_jobs(spark, delivered_dir, tmp_path):
+def test_repeated_runs_differ_from_each_other(spark, delivered_dir, tmp_path):
     runs = experiments.repeated_network_runs(spark, delivered_dir, tmp_path)
     result, log = to_pandas(runs), read_report(tmp_path, "experiment_log")
     assert result["run_no"].tolist() == list(range(1, 11)) and result["r2"].nunique() == 10
@@ -124,27 +96,3 @@ def test_repeated_runs_differ_from_each_other_but_not_between_jobs(spark, delive
     assert result["r2"].min() > 0.8 and result["mae"].max() < 0.1
     assert all(4 <= len(run["epochs"]) <= 12 for run in log["runs"])
     assert log["settings"]["widths"] == [32, 32, 32]
-    assert_same_rows(experiments.repeated_network_runs(spark, delivered_dir), runs)
-
-
-def test_tuning_retrains_the_best_trial_of_each_batch_size(spark, delivered_dir, tmp_path):
-    search = {"batch_sizes": [32, 64], "n_trials": 10, "halving": {1: 1.0, 3: 0.5, 8: 0.2}}
-    result = to_pandas(experiments.network_tuning_search(spark, delivered_dir, tmp_path, **search))
-    assert len(result) == len(pd.read_parquet(tmp_path / "tuning_trials")) == 20
-    assert len(pd.read_parquet(tmp_path / "best_networks")) == 2
-    assert (result["test_r2"].notna() == result["is_best"]).all()
-    for _, trials in result.groupby("batch_size"):
-        assert dict(trials["epochs"].value_counts()) == {1: 5, 3: 3, 8: 2}
-        (best,) = trials.query("is_best").itertuples()
-        assert best.validation_loss == trials["validation_loss"].min() and best.test_r2 > 0.7
-
-
-def test_sequence_networks_share_the_other_models_folds(spark, delivered_dir):
-    result = experiments.sequence_network_forecast(spark, delivered_dir)
-    forest = forecasting.forest_cv_forecast(spark, delivered_dir, settings=SMALL_FOREST).dropna()
-    shared = ["series_id", "graderingsdatum", "fold_no", "actual"]
-    for name in ("recurrent", "attention"):
-        own = result.where(F.col("model_name") == name)
-        assert_same_rows(own.select(shared), forest.select(shared))
-        rows = to_pandas(own)
-        assert r_squared(rows["actual"], rows["predicted"]) > 0.8

@@ -43,6 +43,10 @@ def test_filters_and_pruning_reach_the_scan(spark, tiny_dir, capsys):
     plan = _plan(jobs()["season_daily_weather"](spark, tiny_dir), capsys)
     assert re.search(r"PushedFilters: .*In\(param_key, \[2,5\]\).*GreaterThan\(observed_at", plan)
     assert "loaded_at" not in plan and not re.search("Cartesian|NestedLoop", plan)
+    tree = plan.partition("\n\n")[0]
+    assert "BroadcastHashJoin LeftSemi" in tree[tree.rindex("Aggregate") :]
+    one_crop = _plan(jobs()["pest_visit_pivot"](spark, tiny_dir), capsys)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(groda,H.STVETE\)", one_crop)
     nested = _plan(jobs()["season_span_filter"](spark, tiny_dir), capsys)
     assert "graderingstillfallelist:array<struct<graderingsdatum:string>>>" in nested
 

@@ -69,6 +69,9 @@ def test_a_rerun_replaces_the_weekly_export(spark, awkward_dir, tmp_path):
 
 def test_a_result_is_replaced_only_by_a_complete_one_and_is_kept(spark, tmp_path):
     output = Output(spark, tmp_path)
+    with pytest.raises(Exception, match="stopped by the test"):
+        output.table("numbers", spark.range(3).where(F.raise_error("stopped by the test").isNull()))
+    assert not (tmp_path / "numbers").exists()
     first = output.table("numbers", spark.range(3))
     with pytest.raises(Exception, match="stopped by the test"):
         output.table("numbers", first.where(F.raise_error("stopped by the test").isNull()))

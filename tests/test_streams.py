@@ -2,6 +2,7 @@
 
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from leafcast.sources.responses import QUARANTINE
@@ -55,4 +56,20 @@ def test_a_replayed_batch_is_quarantined_once(spark, awkward_dir, tmp_path):
     _forget_last_batch(tmp_path)
     gradings.stream_grading_upsert(spark, awkward_dir, tmp_path)
     quarantined = TableStore(spark, f"{tmp_path}/grading_stream").read(QUARANTINE)
-    assert dict(quarantined.groupBy("reason").count().collect()) == {"refused": 2, "malformed": 9}
+    assert dict(quarantined.groupBy("reason").count().collect()) == {"refused": 2, "malformed": 15}
+
+
+@pytest.mark.parametrize(("job", "table", "statement"), STREAMS[2:4], ids=["weather", "features"])
+def test_a_batch_of_one_row_writes_one_row_per_table(
+    spark, awkward_dir, tmp_path, job, table, statement
+):
+    rows, data_dir = read_rows(awkward_dir, table), tmp_path / "in"
+    crops = [row.get("groda", "Höstvete") for row in rows]
+    late = rows.pop(crops.index("Höstvete"))
+    add_file(data_dir, table, rows)
+    job(spark, str(data_dir), tmp_path / "out")
+    before = set(tmp_path.glob("out/**/*.parquet"))
+    add_file(data_dir, table, [late])
+    assert_same_rows(job(spark, str(data_dir), tmp_path / "out"), run_sql(statement, awkward_dir))
+    written = set(tmp_path.glob("out/**/*.parquet")) - before
+    assert [pq.read_metadata(path).num_rows for path in written] in ([1], [1, 1])
