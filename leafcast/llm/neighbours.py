@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import ceil
 
 import numpy as np
@@ -22,12 +22,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leafcast.llm.frames import record_batch
+from leafcast.llm.frames import record_batch, settle
 from leafcast.llm.words import ranges
-from leafcast.operators.frames import first_rows
+from leafcast.operators.frames import first_rows, union_all
 
 # A task holds one shard of the index and one block of queries, each of about this size at most.
 BLOCK_BYTES = 64 << 20
+# Slots of this width are so much wider than the unit sphere that every row is a candidate.
+_WIDEST = 64.0
 _SMALLEST_SHARD = 2048
 _QUERIES_AT_ONCE = 128
 _MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -131,7 +133,7 @@ def fit_hash_family(
     """
     vectors = _usable(vectors)
     sample = vectors.orderBy(F.xxhash64("vec_id"), "draw").limit(sample_rows).toArrow()
-    family = HashFamily(width=64.0)
+    family = HashFamily(_WIDEST)
     if not len(sample):
         return family
     dims = pc.mode(sample["dims"])[0]["mode"].as_py()
@@ -181,17 +183,7 @@ def _blocks(rows: DataFrame, family: HashFamily) -> tuple[int, int]:
     return max(ceil((n_bytes or 0) / BLOCK_BYTES), 1), n_rows
 
 
-def nearest_neighbours(
-    queries: DataFrame, vectors: DataFrame, family: HashFamily, k: int = 5
-) -> DataFrame:
-    """``query_id``, ``rank``, ``vec_id`` and exact cosine ``score`` of each query's ``k`` nearest.
-
-    Both tables have ``vec_id`` and ``embedding``, and a query never finds its own id. Ties go to
-    the smaller id. A row takes no part if its id is null or its vector is null, zero, or holds a
-    null or non-finite value. Only vectors of equal length are compared. Of rows that share an id,
-    the one whose vector has the smallest hash counts.
-    """
-    queries, vectors = _usable(queries), _usable(vectors)
+def _search(queries: DataFrame, vectors: DataFrame, family: HashFamily, k: int) -> DataFrame:
     (n_shards, n_rows), (n_blocks, _) = _blocks(vectors, family), _blocks(queries, family)
     cores = vectors.sparkSession.sparkContext.defaultParallelism
     n_shards = max(n_shards, min(cores // n_blocks, n_rows // _SMALLEST_SHARD))
@@ -213,3 +205,28 @@ def nearest_neighbours(
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= k)
+
+
+def nearest_neighbours(
+    queries: DataFrame, vectors: DataFrame, family: HashFamily, k: int = 5
+) -> DataFrame:
+    """``query_id``, ``rank``, ``vec_id`` and exact cosine ``score`` of each query's ``k`` nearest.
+
+    Both tables have ``vec_id`` and ``embedding``, and a query never finds its own id. Ties go to
+    the smaller id. A row takes no part if its id is null or its vector is null, zero, or holds a
+    null or non-finite value. Only vectors of equal length are compared. Of rows that share an id,
+    the one whose vector has the smallest hash counts.
+
+    A query that meets fewer than ``k`` rows is asked again with wider slots, so it only stays short
+    if the table has no more.
+    """
+    queries, vectors = _usable(queries), _usable(vectors)
+    answers = []
+    while True:
+        found = settle(_search(queries, vectors, family, k))
+        served = found.where(F.col("rank") == k).select("query_id")
+        queries = settle(queries.join(served.toDF("vec_id"), "vec_id", "left_anti"))
+        if family.width >= _WIDEST or queries.isEmpty():
+            return union_all([*answers, found])
+        answers.append(found.join(served, "query_id", "left_semi"))
+        family = replace(family, width=4 * family.width)

@@ -45,6 +45,12 @@ def test_clustered_vectors_need_few_candidates_and_any_sharding_agrees(spark, mo
     assert sorted(nearest_neighbours(vectors, vectors, family).collect()) == whole
 
 
+def test_a_query_far_from_everything_still_gets_all_its_places(spark):
+    vectors = table(spark, [(0, [-1.0, 0.0]), *[(n, [1.0, n / 1000]) for n in range(1, 9)]])
+    found = nearest_neighbours(vectors, vectors, HashFamily(width=0.1))
+    assert dict(found.groupBy("query_id").count().collect()) == dict.fromkeys(range(9), 5)
+
+
 def test_probes_start_at_home_and_cross_the_nearest_border_first():
     moves = HashFamily(1.0, projections=4, probes=4).perturbations()
     assert moves.tolist() == [[0, 0, 0, 0], [1, 0, 0, 0], [0, 1, 0, 0], [1, 1, 0, 0]]
