@@ -35,7 +35,8 @@ def decision_tree(settings: Settings = None) -> Estimator:
 def random_forest(settings: Settings = None) -> Estimator:
     """A forest of 100 regression trees of full depth, with at most 500 leaves each."""
     leaves = {"minInstancesPerNode": 3, "minWeightFractionPerNode": 0.002}
-    defaults = {"numTrees": 100, "maxDepth": _FULL_DEPTH, **leaves}
+    # Without cached node ids, every pass would send all the growing trees to the executors.
+    defaults = {"numTrees": 100, "maxDepth": _FULL_DEPTH, "cacheNodeIds": True, **leaves}
     return RandomForestRegressor(**_COMMON | defaults | dict(settings or {}))
 
 
