@@ -1,13 +1,54 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
+"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
+
+Before each step, every task replaces the edges that it holds by stars that connect the same nodes.
+That needs no shuffle and saves most of the steps.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafcast.llm.frames import settle
 from leafcast.operators.frames import lookup
 
+# A task contracts about this many edges at a time.
+EDGES_AT_ONCE = 500_000
+
+
+def _as_stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Hang each root under the lowest root it is linked to, and flatten, until all ends agree."""
+    edges = pa.Table.from_batches(batches)
+    nodes, ends = np.unique([column.to_numpy() for column in edges.columns], return_inverse=True)
+    roots = np.arange(len(nodes))
+    while (apart := ends[0] != ends[1]).any():
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+        ends = roots[ends[:, apart]]
+    is_child = nodes[roots] != nodes
+    return pa.record_batch({"node": nodes[is_child], "parent": nodes[roots][is_child]})
+
+
+def _contracted(edges: DataFrame, at_once: int) -> DataFrame:
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= at_once:
+                yield _as_stars(held)
+                held = []
+        if held:
+            yield _as_stars(held)
+
+    edges = settle(edges)
+    tasks = edges.coalesce(1 + edges.count() // at_once)
+    return settle(tasks.mapInArrow(contract, "node long, parent long"))
+
 
 def _lowest_parents(edges: DataFrame, of: str) -> DataFrame:
     return edges.groupBy(F.col("node").alias(of)).agg(F.min("parent").alias("lowest"))
@@ -33,15 +74,13 @@ def _are_stars(edges: DataFrame) -> bool:
     return ends.groupBy("id").agg(roles.alias("roles")).where(F.col("roles") > 1).isEmpty()
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -> DataFrame:
     """Every linked ``node`` but the smallest of its component, with that smallest as ``parent``.
 
-    ``links`` has two columns of ids. Long chains shrink geometrically, and a node with very many
-    links is only ever aggregated or on the splittable side of a join.
+    ``links`` has two columns of long ids. Long chains shrink geometrically, and a node with very
+    many links is only ever aggregated or on the splittable side of a join.
     """
-    ends = links.toDF("one", "other").where(F.col("one") != F.col("other"))
-    edges = ends.select(F.greatest(*ends.columns).alias("node"), F.least(*ends.columns).alias("parent"))
-    edges = settle(edges.distinct())
+    edges = _contracted(links.toDF("node", "parent").dropna(), edges_at_once)
     while not _are_stars(edges):
-        edges = settle(_small_star(_large_star(edges)).distinct())
+        edges = _contracted(_small_star(_large_star(edges)).distinct(), edges_at_once)
     return edges

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from leafcast.llm import near_duplicates
 from leafcast.llm.components import connected_components
@@ -65,11 +66,14 @@ def test_pruning_drops_distant_pairs_and_no_pair_at_the_threshold():
     assert (survivors(80), survivors(50)) == (300, 0)
 
 
-def test_a_long_chain_is_one_component(spark):
+@pytest.mark.parametrize("edges_at_once", [10, 1000])
+def test_a_long_chain_is_one_component_in_few_tasks_or_many(spark, edges_at_once):
     nodes = random.Random(3).sample(range(1000), 60)
-    links = small_frame(spark, [*zip(nodes, nodes[1:]), (2001, 2000), (5000, 5000)], "a long, b long")
+    links = small_frame(
+        spark, [*zip(nodes, nodes[1:]), (2001, 2000), (5000, 5000)], "a long, b long"
+    )
     expected = {node: min(nodes) for node in nodes if node != min(nodes)} | {2001: 2000}
-    assert dict(connected_components(links).collect()) == expected
+    assert dict(connected_components(links, edges_at_once).collect()) == expected
 
 
 def test_kept_rows_keep_their_columns_whatever_their_names(spark):
