@@ -3,12 +3,14 @@
 The pairs of a bucket are never listed. Exact copies are set aside behind their first document. Then
 each member of a bucket is compared with the bucket's smallest document alone, which connects a
 group of near copies of any size with linear work. Only where a bucket still holds several groups
-after that are its members compared across groups, in tiles of bounded size, so no link is lost.
+after that are its members compared across groups, so that no link is lost. That happens inside
+tiles of bounded size, which give out nothing but the links that join two groups.
 """
 
 from __future__ import annotations
 
-from functools import lru_cache, partial
+from collections.abc import Iterator
+from functools import cache, lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,23 +22,27 @@ from leafcast.llm.frames import annotate, expand, settle, spare_name, whole_text
 from leafcast.llm.signatures import SIGNATURE_LENGTH, Resemblance, signature_matrix
 from leafcast.operators.frames import broadcast_if_small, lookup
 
-# Each side of a tile has about this many documents at most.
+# Each side of a tile has about this many seats. A document takes one per so many shingles.
 TILE_SIDE = 256
+SEAT_SHINGLES = 1024
 _PAIRS = "one long, other long"
 
 
+def _with_signature(texts: DataFrame, rule: Resemblance) -> DataFrame:
+    return annotate(texts, [F.col("text")], rule.sign, "n_shingles long, signature binary")
+
+
 def _signed(texts: DataFrame, rule: Resemblance) -> DataFrame:
-    """Each row's ``n_shingles``, and either its ``signature`` or the ``original`` that it copies."""
+    """Each row's ``n_shingles``, and its ``signature`` or else the ``original`` that it copies."""
     texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
     copied = (
         texts.groupBy("digest")
         .agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    signed = annotate(texts, [F.col("text")], rule.sign, "n_shingles long, signature binary")
     takes_part = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
     is_copy = F.coalesce("first", "doc_id") != F.col("doc_id")
-    return lookup(signed.drop("text"), copied, ["digest"]).select(
+    return lookup(_with_signature(texts, rule).drop("text"), copied, ["digest"]).select(
         "doc_id",
         "n_shingles",
         F.when(takes_part & ~is_copy, F.col("signature")).alias("signature"),
@@ -49,7 +55,9 @@ def _bucket_members(signed: DataFrame, rule: Resemblance) -> DataFrame:
     width = 2 * rule.band_length
     band = F.explode(F.lit(list(range(SIGNATURE_LENGTH // rule.band_length))))
     bucket = F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, F.lit(width)))
-    members = signed.withColumn("band", band).select("doc_id", "band", bucket.alias("bucket"))
+    seats = F.ceil(F.col("n_shingles") / SEAT_SHINGLES).alias("seats")
+    banded = signed.withColumn("band", band)
+    members = banded.select("doc_id", "band", bucket.alias("bucket"), seats)
     shared = (
         members.groupBy("bucket")
         .agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"))
@@ -64,47 +72,45 @@ def _with_both(pairs: DataFrame, documents: DataFrame, column: str) -> DataFrame
     return pairs.select(f"one_{column}", f"other_{column}", "one", "other")
 
 
-def _prune_pairs(left: pa.Array, right: pa.Array, one: pa.Array, other: pa.Array, rule: Resemblance):
-    rows = np.arange(len(left))
-    alive = rule.plausible(signature_matrix(pa.concat_arrays([left, right])), rows, rows + len(left))
-    return one.take(alive), other.take(alive)
-
+def _prune_pairs(rule: Resemblance, left: pa.Array, right: pa.Array, *ids: pa.Array):
+    minima, rows = signature_matrix(pa.concat_arrays([left, right])), np.arange(len(left))
+    alive = rule.plausible(minima, rows, rows + len(left))
+    return [end.take(alive) for end in ids]
 
-def _confirm_pairs(left: pa.Array, right: pa.Array, one: pa.Array, other: pa.Array, rule: Resemblance):
-    shingles, confirmed = lru_cache(2)(rule.shingles), []
-    for texts in zip(left.cast(pa.binary()), right.cast(pa.binary())):
-        first, second = (shingles(text.as_py()) for text in texts)
-        shared = len(first & second)
-        confirmed.append(rule.reaches(shared, len(first) + len(second) - shared))
-    return one.filter(confirmed), other.filter(confirmed)
 
+def _confirm_pairs(rule: Resemblance, left: pa.Array, right: pa.Array, *ids: pa.Array):
+    shingles = lru_cache(2)(rule.shingles)
+    texts = zip(left.to_pylist(), right.to_pylist())
+    confirmed = [rule.confirms(shingles(one), shingles(other)) for one, other in texts]
+    return [end.filter(confirmed) for end in ids]
 
-def _confirmed(pairs: DataFrame, candidates: DataFrame, rule: Resemblance) -> DataFrame:
-    """The pairs whose full shingle sets are near enough."""
-    texts = _with_both(pairs, candidates, "text")
-    return expand(texts, texts.columns, partial(_confirm_pairs, rule=rule), _PAIRS)
 
-
-def _pivot_pairs(members: DataFrame, candidates: DataFrame, rule: Resemblance) -> DataFrame:
+def _pivot_links(members: DataFrame, candidates: DataFrame, rule: Resemblance) -> DataFrame:
+    """The confirmed links to pivots. Texts are fetched only for pairs that survive the pruning."""
     pairs = members.select(F.col("pivot").alias("one"), F.col("doc_id").alias("other")).distinct()
-    signatures = _with_both(pairs, candidates, "signature")
-    return expand(signatures, signatures.columns, partial(_prune_pairs, rule=rule), _PAIRS)
+    for column, sift in (("signature", _prune_pairs), ("text", _confirm_pairs)):
+        both = _with_both(pairs, candidates, column)
+        pairs = expand(both, both.columns, partial(sift, rule), _PAIRS)
+    return pairs
 
 
 def _in_mixed_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
     """The members of buckets that hold several groups. Strays are those outside the largest."""
-    members = members.where(F.col("size") > 2).join(groups.toDF("doc_id", "group"), "doc_id", "left")
-    members = members.select("bucket", "band", "doc_id", F.coalesce("group", "doc_id").alias("group"))
+    members = (
+        members.where(F.col("size") > 2)
+        .join(groups.toDF("doc_id", "group"), "doc_id", "left")
+        .select("bucket", "band", "doc_id", "seats", F.coalesce("group", "doc_id").alias("group"))
+    )
     mixed = (
         members.groupBy("bucket", "group")
-        .count()
+        .agg(F.sum("seats").alias("seats"))
         .groupBy("bucket")
         .agg(
-            F.max(F.struct("count", "group"))["group"].alias("largest"),
-            F.sum("count").alias("n_members"),
-            (F.sum("count") - F.max("count")).alias("n_strays"),
+            F.max(F.struct("seats", "group"))["group"].alias("largest"),
+            F.sum("seats").alias("member_seats"),
+            (F.sum("seats") - F.max("seats")).alias("stray_seats"),
         )
-        .where(F.col("n_strays") > 0)
+        .where(F.col("stray_seats") > 0)
     )
     members = lookup(members, mixed, ["bucket"], "inner")
     return members.withColumn("is_stray", F.col("group") != F.col("largest"))
@@ -113,53 +119,59 @@ def _in_mixed_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
 def _tiles(members: DataFrame) -> DataFrame:
     """Cut each bucket's strays, and all its members, into lanes; a tile is one lane of each."""
 
-    def side(asks: bool, own: str, across: str) -> list[Column]:
-        n_own, n_across = (F.ceil(F.col(f"n_{kind}") / TILE_SIDE) for kind in (own, across))
+    def side(own: str, across: str) -> list[Column]:
+        n_own, n_across = (F.ceil(F.col(f"{kind}_seats") / TILE_SIDE) for kind in (own, across))
         return [
-            F.lit(asks).alias("asks"),
-            F.pmod(F.xxhash64("doc_id"), n_own).alias(own),
-            F.explode(F.sequence(F.lit(0), n_across - 1)).alias(across),
+            F.lit(own == "stray").alias("asks"),
+            F.pmod(F.xxhash64("doc_id"), n_own).alias(f"{own}_lane"),
+            F.explode(F.sequence(F.lit(0), n_across - 1)).alias(f"{across}_lane"),
         ]
 
-    asking = members.where("is_stray").select("*", *side(True, "strays", "members"))
-    sides = asking.unionByName(members.select("*", *side(False, "members", "strays")))
-    member = F.struct("signature", "doc_id", "group", "is_stray", "asks", "n_shingles")
-    return sides.groupBy("bucket", "band", "strays", "members").agg(F.collect_list(member).alias("tile"))
-
-
-def _prune_tiles(tiles: pa.Array, bands: pa.Array, rule: Resemblance):
-    found = []
-    for tile, band in zip(tiles, bands.to_pylist()):
-        signatures, *columns = tile.values.flatten()
-        ids, groups, is_stray, asks, sizes = (part.to_numpy(zero_copy_only=False) for part in columns)
-        one, other = np.flatnonzero(asks)[:, None], np.flatnonzero(~asks)
-        is_open = (groups[one] != groups[other]) & (~is_stray[other] | (ids[one] < ids[other]))
-        is_open &= rule.reaches(np.minimum(sizes[one], sizes[other]), np.maximum(sizes[one], sizes[other]))
-        row, column = np.nonzero(is_open)
-        minima, one, other = signature_matrix(signatures), one[row, 0], other[column]
-        alive = rule.plausible(minima, one, other)
-        one, other = one[alive], other[alive]
-        # A pair that shares several bands is reported by the first of them only.
-        bands_of = minima.reshape(len(ids), -1, rule.band_length)[:, :band]
-        is_first = ~(bands_of[one] == bands_of[other]).all(axis=2).any(axis=1)
-        found.append((ids[one[is_first]], ids[other[is_first]]))
-    return map(np.concatenate, zip(*found))
+    asking = members.where("is_stray").select("*", *side("stray", "member"))
+    seat = F.struct("signature", "text", "doc_id", "group", "is_stray", "asks", "n_shingles")
+    return (
+        asking.unionByName(members.select("*", *side("member", "stray")))
+        .groupBy("bucket", "band", "stray_lane", "member_lane")
+        .agg(F.collect_list(seat).alias("tile"))
+    )
+
+
+def _link_tile(rule: Resemblance, tile: pa.StructArray, band: int) -> Iterator[tuple[int, int]]:
+    signatures, texts, *numbers = tile.flatten()
+    ids, groups, is_stray, asks, sizes = map(np.array, numbers)
+    one, other = np.flatnonzero(asks)[:, None], np.flatnonzero(~asks)
+    is_open = (groups[one] != groups[other]) & (~is_stray[other] | (ids[one] < ids[other]))
+    is_open &= rule.reaches(sizes[one], sizes[other]) & rule.reaches(sizes[other], sizes[one])
+    row, column = np.nonzero(is_open)
+    minima, one, other = signature_matrix(signatures), one[row, 0], other[column]
+    alive = rule.plausible(minima, one, other)
+    one, other = one[alive], other[alive]
+    # A pair that shares several bands is left to the first of them.
+    earlier = minima.reshape(len(ids), -1, rule.band_length)[:, :band]
+    is_first = ~(earlier[one] == earlier[other]).all(axis=2).any(axis=1)
+
+    shingles = cache(lambda seat: rule.shingles(texts[seat].as_py()))
+    for a, b in zip(one[is_first].tolist(), other[is_first].tolist()):
+        if groups[a] != groups[b] and rule.confirms(shingles(a), shingles(b)):
+            groups = np.where(groups == groups[a], groups[b], groups)
+            yield ids[a], ids[b]
+
+
+def _link_tiles(rule: Resemblance, tiles: pa.Array, bands: pa.Array):
+    each = zip(tiles, bands.to_pylist())
+    return zip(*[link for tile, band in each for link in _link_tile(rule, tile.values, band)])
 
 
 def _links(texts: DataFrame, signed: DataFrame, rule: Resemblance) -> DataFrame:
     """Confirmed links, enough of them to connect every group of different texts."""
-    originals = signed.where(F.col("signature").isNotNull()).drop("original")
-    members = settle(_bucket_members(originals, rule))
+    members = settle(_bucket_members(signed.dropna(subset="signature"), rule))
     involved = broadcast_if_small(members.select("doc_id").distinct())
-    texts, originals = (rows.join(involved, "doc_id").distinct() for rows in (texts, originals))
-    candidates = settle(texts.join(originals, "doc_id"))
+    candidates = settle(_with_signature(texts.join(involved, "doc_id").distinct(), rule))
 
     members = members.where(F.col("doc_id") != F.col("pivot"))
-    groups = connected_components(_confirmed(_pivot_pairs(members, candidates, rule), candidates, rule))
-    mixed = settle(_in_mixed_buckets(members, groups))
-    tiles = _tiles(mixed.join(candidates.drop("text"), "doc_id"))
-    crossing = expand(tiles, ["tile", "band"], partial(_prune_tiles, rule=rule), _PAIRS)
-    return groups.union(_confirmed(crossing, candidates, rule))
+    groups = connected_components(_pivot_links(members, candidates, rule))
+    tiles = _tiles(settle(_in_mixed_buckets(members, groups)).join(candidates, "doc_id"))
+    return groups.union(expand(tiles, ["tile", "band"], partial(_link_tiles, rule), _PAIRS))
 
 
 def near_duplicate_groups(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
@@ -184,5 +196,6 @@ def near_duplicate_groups(docs: DataFrame, rule: Resemblance = Resemblance()) ->
 def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
     """The rows of ``docs`` that ``near_duplicate_groups`` keeps, with all their columns."""
     dropped_id = spare_name()
-    dropped = near_duplicate_groups(docs, rule).where(~F.col("kept")).select("doc_id").toDF(dropped_id)
+    groups = near_duplicate_groups(docs, rule)
+    dropped = groups.where(~F.col("kept")).select(F.col("doc_id").alias(dropped_id))
     return docs.join(broadcast_if_small(dropped), F.col("doc_id") == F.col(dropped_id), "left_anti")

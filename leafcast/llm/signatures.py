@@ -59,19 +59,25 @@ class Resemblance:
         above t is P(Binomial(n + 1, t) <= m) (Satuluri and Parthasarathy, 2012).
         """
         sizes, t = range(BATCH_LENGTH + 1, SIGNATURE_LENGTH + 2, BATCH_LENGTH), self.threshold
-        posteriors = (
-            accumulate([comb(n, m) * t**m * (1 - t) ** (n - m) for m in range(n - 1)]) for n in sizes
-        )
-        return [sum(mass < self.miss / len(sizes) for mass in masses) for masses in posteriors]
+        chances = ([comb(n, m) * t**m * (1 - t) ** (n - m) for m in range(n - 1)] for n in sizes)
+        return [sum(mass < self.miss / len(sizes) for mass in accumulate(own)) for own in chances]
+
+    @cached_property
+    def _ratio(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(10**6)
 
     def reaches(self, shared, union):
         """Whether sets with this intersection and union size are near enough, without rounding."""
-        least = Fraction(self.threshold).limit_denominator(10**6)
-        return shared * least.denominator >= union * least.numerator
+        return shared * self._ratio.denominator >= union * self._ratio.numerator
+
+    def confirms(self, one: set, other: set) -> bool:
+        """Whether two exact sets of shingles are near enough."""
+        shared = len(one & other)
+        return self.reaches(shared, len(one) + len(other) - shared)
 
-    def shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
+    def shingles(self, text: str) -> set[tuple[bytes, ...]]:
         """A text's exact set of shingles."""
-        words = text.lower().split()
+        words = text.encode().lower().split()
         return set(zip(*[words[skip:] for skip in range(min(self.shingle_words, len(words)))]))
 
     def shingle_hashes(self, texts: pa.Array) -> list[np.ndarray]:
@@ -91,7 +97,8 @@ class Resemblance:
         """Each text's number of distinct shingles, and its signature."""
         hashes = self.shingle_hashes(texts)
         counts = np.array(list(map(len, hashes)))
-        values, firsts = np.concatenate(hashes).astype(np.uint32), bounds_of(counts)[:-1][counts > 0]
+        values = np.concatenate(hashes).astype(np.uint32)
+        firsts = bounds_of(counts)[:-1][counts > 0]
         minima = np.zeros((SIGNATURE_LENGTH, len(counts)), np.uint32)
         minima[:, counts > 0] = [np.minimum.reduceat(values * by, firsts) for by in _MULTIPLIERS]
         return counts, [row.tobytes() for row in (minima ^ minima >> 16).T.astype("<u2")]
