@@ -36,8 +36,8 @@ TEXTS = {
 def run_stages(spark, folder, texts):
     """The rows that each stage wrote."""
     rows = [
-        (doc_id, text, "xx" if doc_id < 6 else None, len(text or ""), "mine")
-        for doc_id, text in texts.items()
+        (doc_id, text, "xx" if doc_id in range(6) else None, len(text or ""), "mine")
+        for doc_id, text in texts
     ]
     table = pa.Table.from_pylist([dict(zip(SCHEMA.names, row)) for row in rows], SCHEMA)
     pq.write_table(table, folder / "documents.parquet")
@@ -48,16 +48,20 @@ def run_stages(spark, folder, texts):
 
 @pytest.fixture(scope="module")
 def stages(spark, tmp_path_factory):
-    return run_stages(spark, tmp_path_factory.mktemp("pipeline"), TEXTS)
+    odd_rows = [(4, TEXTS[4]), (9, ""), (10, sentence(10, 30_000)), (None, TEXTS[1])]
+    return run_stages(spark, tmp_path_factory.mktemp("pipeline"), [*TEXTS.items(), *odd_rows])
 
 
 def test_each_stage_keeps_what_it_should(stages):
     kept = [stage["doc_id"].to_pylist() for stage in stages]
-    assert kept == [[1, 2, 3, 4, 5], [1, 3, 4, 5], [1, 3, 4], [1, 3, 4], [1, 3, 4]]
+    assert kept[0] == [1, 2, 3, 4, 4, 5, 10, None]
+    assert kept[1] == [1, 3, 4, 4, 5, 10, None]
+    assert kept[2] == kept[3] == [1, 3, 4, 4, 10, None]
+    assert set(kept[4]) == set(kept[3])
 
 
 def test_texts_change_only_where_something_was_found(stages):
-    clean, shortened, private = stages[3]["text"].to_pylist()
+    clean, shortened, private, *_ = stages[3]["text"].to_pylist()
     assert (clean, shortened) == (TEXTS[1], sentence(3, 100))
     assert private[:-15] == TEXTS[4][:-15] and CARD not in private and len(private) == len(TEXTS[4])
 
@@ -70,4 +74,4 @@ def test_documents_keep_their_columns(stages):
 
 
 def test_no_documents_give_no_sequences(spark, tmp_path):
-    assert not any(map(len, run_stages(spark, tmp_path, {})))
+    assert not any(map(len, run_stages(spark, tmp_path, [])))
