@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from leafcast.domain import SEED, SERIES, VISIT
 from leafcast.models.examples import FORECASTS, Examples, in_fixed_order, in_fold
 from leafcast.operators.frames import small_frame, union_all
-from leafcast.runtime import materialize, run_concurrently
+from leafcast.runtime import CONCURRENT_JOBS, materialize, run_concurrently
 
 # Parameters of an MLlib estimator, such as {"maxDepth": 12}, that override the defaults here.
 Settings = Mapping[str, Any] | None
@@ -24,6 +24,8 @@ _COMMON = {"featuresCol": "vector", "labelCol": "target", "seed": SEED, "maxMemo
 # Trees grow as deep as MLlib allows. A leaf's least share of the rows bounds their size instead,
 # which would otherwise grow with the data until no machine could hold the model.
 _FULL_DEPTH = 30
+# A growing forest takes far more memory than the other models.
+_FORESTS_AT_ONCE = 7
 
 
 def decision_tree(settings: Settings = None) -> Estimator:
@@ -101,5 +103,7 @@ def cross_validate(
 
     splits = dict.fromkeys((None if pooled else number, fold) for number, fold in examples.splits())
     fits = [(name, *split) for split in splits for name in estimators]
-    parts = run_concurrently(examples.spark, forecasts, fits)
+    has_forest = any(isinstance(each, RandomForestRegressor) for each in estimators.values())
+    at_once = _FORESTS_AT_ONCE if has_forest else CONCURRENT_JOBS
+    parts = run_concurrently(examples.spark, forecasts, fits, at_once)
     return union_all([small_frame(examples.spark, [], FORECASTS), *parts])

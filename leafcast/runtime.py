@@ -16,7 +16,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-CONCURRENT_JOBS = 16
+CONCURRENT_JOBS = 20
 
 # These can only be set when the application starts.
 START_SETTINGS = {
@@ -126,10 +126,13 @@ def fan_out(rows: DataFrame, keys: Iterable[str]) -> DataFrame:
 
 
 def run_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    action: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int = CONCURRENT_JOBS,
 ) -> list[Result]:
     """Run one Spark action per item side by side, so that short stages fill the cluster."""
-    pool = ThreadPoolExecutor(CONCURRENT_JOBS)
+    pool = ThreadPoolExecutor(at_once)
     try:
         # Each thread needs its own copy of the caller's job properties, hence one wrapper each.
         pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
