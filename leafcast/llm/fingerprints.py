@@ -191,8 +191,8 @@ def compare_versions(rows: DataFrame, versions: Sequence[str], base: str = "text
     """Compare the text in ``base`` with those in the columns ``versions``, through their sketches.
 
     ``base`` gives way to its ``fingerprint``. Each version's column becomes a struct of its own
-    ``fingerprint``, the digests ``removed`` from the base and ``added`` to it, and ``likeness``:
-    shared paragraphs as a part of all. A null text is empty, and two empty texts have likeness 1.
+    ``fingerprint``, the digests ``removed`` from the base and ``added`` to it, and ``likeness``,
+    their paragraphs' Jaccard index. A null text is empty, and two empty texts have likeness 1.
     A difference of any size is recovered, and every row is compared on its own.
     """
     row, digests = spare_name(), spare_name()
