@@ -1 +1 @@
-"""Data-parallel model training: MLlib where it has the model, shard passes where not."""
+"""Model training: MLlib where it has the model, sums that Spark adds up where it has not."""

@@ -1,6 +1,13 @@
 """The data set builds, restated as DuckDB SQL."""
 
-from leafcast.domain import CROP_PESTS, TRITICALE, WEATHER_COLUMNS, pest_columns
+from leafcast.domain import (
+    CROP_PESTS,
+    PEST_COLUMNS,
+    TRITICALE,
+    WEATHER_COLUMNS,
+    pest_columns,
+    pest_name,
+)
 from leafcast.plans.common_sql import (
     BLOTCH_GRADINGS,
     GRADINGS,
@@ -13,6 +20,7 @@ from leafcast.plans.common_sql import (
     trailing_weather,
 )
 from leafcast.plans.gradings_sql import pivoted_pests
+from leafcast.plans.ingest_sql import ANSWERS, MERGED_READINGS
 
 _WEATHER = ", ".join(WEATHER_COLUMNS)
 
@@ -93,3 +101,45 @@ SELECT series_id, graderingsdatum, groda, sortnamn, jordart, plojt, ekologisk, {
 FROM crop_panel
 WHERE {each("{0} IS NOT NULL", ["sortnamn", "jordart", "ekologisk", *WEATHER_COLUMNS], " AND ")}
 """
+
+_FIELD_SEASON = "crop, northing, easting, skordear, sort"
+_CROP_PESTS = [(crop, list(pests), pest_columns(crop)) for crop, pests in CROP_PESTS.items()]
+_LATEST = "first_value({0} IGNORE NULLS) OVER whole_series AS {0}"
+
+# Records are numbered in list order, the latest answer first. The series' own ids are left out.
+PANEL_FROM_DOWNLOADS = f"""
+WITH {ANSWERS}, {MERGED_READINGS},
+station_readings AS (SELECT station_id, param_key, observed_at, after AS reading FROM merged),
+field_seasons AS (
+    SELECT row_number() OVER (ORDER BY fetched_at DESC, response_id DESC, place) AS series_id,
+           response_id, record.*
+    FROM (SELECT *, unnest(records) AS record, generate_subscripts(records, 1) AS place
+          FROM answers)),
+{GRADINGS},
+crops(crop, pests, own) AS (VALUES {each("{0}", _CROP_PESTS)}),
+kept AS (
+    SELECT * FROM gradings JOIN crops ON lower(groda) = lower(crop)
+    WHERE located AND {MODELLED_METHOD} AND graderingsdatum IS NOT NULL
+        AND list_contains(pests, skadegorare)
+    QUALIFY response_id = first_value(response_id) OVER (
+        PARTITION BY {_FIELD_SEASON}, graderingsdatum, skadegorare ORDER BY series_id)),
+described AS (
+    SELECT * REPLACE ({each(_LATEST, ["lan", "jordart", "forfrukt"])}) FROM kept
+    WINDOW whole_series AS (PARTITION BY {_FIELD_SEASON} ORDER BY series_id
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)),
+pivoted AS (
+    SELECT {_FIELD_SEASON}, graderingsdatum, lan, jordart, forfrukt, lat, lon, own,
+           {pivoted_pests([pest_name(column) for column in PEST_COLUMNS])}
+    FROM described GROUP BY ALL)
+SELECT crop AS groda, northing, easting, skordear, sort AS sortnamn, graderingsdatum,
+       week(graderingsdatum)::INTEGER AS iso_week,
+       week(min(graderingsdatum) OVER series) BETWEEN 15 AND 19
+           AND week(max(graderingsdatum) OVER series) BETWEEN 26 AND 29 AS full_season,
+       lan, jordart, forfrukt, lat, lon, stage,
+       {each("CASE WHEN list_contains(own, '{0}') THEN {0} END AS {0}", PEST_COLUMNS)}, {_WEATHER}
+FROM pivoted
+LEFT JOIN {trailing_weather("pivoted", "graderingsdatum", WEATHER_COLUMNS, 3, "2016-01-01")}
+    USING (northing, easting, graderingsdatum)
+WHERE stage IS NOT NULL
+WINDOW series AS (PARTITION BY {_FIELD_SEASON})
+"""

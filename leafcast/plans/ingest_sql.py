@@ -5,8 +5,9 @@ from leafcast.plans.common_sql import day, number
 _RECORDS = """[{
     "groda": "VARCHAR", "sort": "VARCHAR", "skordear": "INTEGER",
     "latitud": "VARCHAR", "longitud": "VARCHAR",
+    "lan": "VARCHAR", "jordart": "VARCHAR", "forfrukt": "VARCHAR",
     "graderingstillfalleList": [{
-        "graderingsdatum": "VARCHAR", "utvecklingsstadium": "DOUBLE",
+        "graderingsdatum": "VARCHAR", "graderingstyp": "VARCHAR", "utvecklingsstadium": "DOUBLE",
         "graderingList": [{"skadegorare": "VARCHAR", "matmetod": "VARCHAR",
                            "varde": "DOUBLE"}]}]}]"""
 
@@ -75,10 +76,11 @@ SELECT station_id, param_key, line_no, header[quality_at - 1] AS parameter_title
 FROM split WHERE strftime(TRY_CAST(moment AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = moment
 """
 
-MERGED_READING_COUNTS = f"""
-WITH stored AS (
+# Defines ``merged``: each reading ``before`` and ``after`` the files are applied.
+MERGED_READINGS = f"""
+stored AS (
     SELECT station_id, param_key, observed_at, reading AS before, true AS is_stored
-    FROM station_readings
+    FROM main.station_readings
     QUALIFY row_number() OVER (PARTITION BY station_id, param_key, observed_at
                                ORDER BY loaded_at DESC, reading DESC NULLS LAST) = 1),
 files AS (
@@ -87,7 +89,10 @@ files AS (
                                ORDER BY line_no DESC) = 1),
 merged AS (
     SELECT *, CASE WHEN is_filed THEN reading ELSE before END AS after
-    FROM stored FULL JOIN files USING (station_id, param_key, observed_at))
+    FROM stored FULL JOIN files USING (station_id, param_key, observed_at))"""
+
+MERGED_READING_COUNTS = f"""
+WITH {MERGED_READINGS}
 SELECT station_id, param_key, count(*) FILTER (is_stored IS NULL) AS n_inserted,
        count(*) FILTER (is_stored AND before IS DISTINCT FROM after) AS n_updated,
        count(*) FILTER (is_stored AND before IS NOT DISTINCT FROM after) AS n_kept,

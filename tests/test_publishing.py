@@ -5,13 +5,20 @@ from pyspark.sql import functions as F
 
 from leafcast.domain import BLOTCH, VISIT, Period
 from leafcast.operators.gradings import cut_seasons
-from leafcast.plans import datasets, gradings, preparation
+from leafcast.plans import datasets, datasets_sql, gradings, preparation
 from leafcast.sources.csv_files import read_csv, write_csv
 from leafcast.sources.feature_files import read_feature_files, write_feature_files
 from leafcast.sources.output import Output
 from leafcast.sources.responses import read_season_json
 from leafcast.sources.tables import SchemaMismatch, load_table
-from tests.support import read_csv_folder, read_report, settings, to_pandas
+from tests.support import (
+    assert_same_rows,
+    read_csv_folder,
+    read_report,
+    run_sql,
+    settings,
+    to_pandas,
+)
 
 POINT = r"POINT \(\d+\.\d+ \d+\.\d+\)"
 
@@ -38,6 +45,13 @@ def test_built_crops_feed_training_and_replace_only_themselves(spark, delivered_
     assert not preparation.training_set_prepare(spark, str(tmp_path)).isEmpty()
 
 
+def test_the_downloaded_panel_matches_its_sql_and_feeds_training(spark, delivered_dir, tmp_path):
+    panel = datasets.download_panel_build(spark, delivered_dir, tmp_path)
+    expected = run_sql(datasets_sql.PANEL_FROM_DOWNLOADS, delivered_dir)
+    assert_same_rows(panel.drop("series_id"), expected)
+    assert not preparation.training_set_prepare(spark, str(tmp_path)).isEmpty()
+
+
 def test_a_build_takes_the_weathers_span_and_the_stations_reach(spark, tiny_dir):
     def rain(**options):
         measures = ["rain_sum", "rain_max"]
