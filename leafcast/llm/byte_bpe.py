@@ -9,9 +9,8 @@ their positions and joined through a shuffle. Each document is then put together
 from __future__ import annotations
 
 import base64
-from collections import Counter
 from collections.abc import Mapping
-from itertools import accumulate, repeat
+from itertools import accumulate, pairwise, repeat
 from pathlib import Path
 
 import numpy as np
@@ -24,13 +23,17 @@ from pyspark.sql import functions as F
 
 from leafcast.llm.frames import annotate, expand, settle, spare_name, whole_text
 from leafcast.llm.merging import merge_pairs
-from leafcast.llm.words import bounds_of
+from leafcast.llm.words import Words, bounds_of, hashes_of, ranges
 
 # The split pattern that GPT-2 style rank files are made for.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-FREQUENT_WORDS = 500_000
+FREQUENT_WORDS = 1_000_000
 LONGEST_FREQUENT_WORD = 32
 
+_SPLITTER = regex.compile(SPLIT_PATTERN)
+# The bytes with which the UTF-8 form of a white space character can begin.
+_MAY_BE_BLANK = np.isin(np.arange(256), list(b"\t\n\x0b\x0c\r \xc2\xe1\xe2\xe3"))
+
 
 def load_ranks(path: str) -> dict[bytes, int]:
     """A rank file: on each line a token in base 64 and its rank, which is also its id."""
@@ -52,19 +55,44 @@ def encode_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return ids
 
 
-def _split(text: str, splitter: regex.Pattern) -> list[str]:
-    return splitter.findall(text, concurrent=False)
+def _chunks(texts: pa.Array) -> Words:
+    """Cut texts at each space that a visible character follows. A match always starts there."""
+    data = b"".join(texts.cast(pa.binary()).to_pylist())
+    codes, text_bounds = np.frombuffer(data, np.uint8), bounds_of(pc.binary_length(texts))
+    is_cut = np.zeros(len(codes) + 1, bool)
+    is_cut[:-2] = (codes[:-1] == ord(" ")) & ~_MAY_BE_BLANK[codes[1:]]
+    is_cut[text_bounds - 1] = False
+    is_cut[text_bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return Words.of_lists(pa.ListArray.from_arrays(np.searchsorted(cuts, text_bounds), chunks))
+
 
+def _pre_tokens(texts: pa.Array) -> Words:
+    """The matches of the split pattern, which runs on the distinct chunks only.
 
-def _lexicon(docs: DataFrame, ranks: Mapping[bytes, int], splitter: regex.Pattern) -> DataFrame:
+    It takes them many at a time: any chunk may follow another, except one that opened a text.
+    """
+    chunks = _chunks(texts)
+    spellings, openers = chunks.spellings(), chunks.bounds[:-1][np.diff(chunks.bounds) > 0]
+    matches = []
+    for start, end in pairwise([*np.unique(chunks.codes[openers]), None]):
+        matches += _SPLITTER.findall("".join(spellings[start:end]), concurrent=False)
+    matches = pa.array(matches, pa.string())
+    starts = (bounds_of(pc.binary_length(parts)) for parts in (matches, chunks.distinct))
+    words = Words.of_lists(pa.ListArray.from_arrays(np.searchsorted(*starts), matches))
+    sizes = np.diff(words.bounds)[chunks.codes]
+    in_turn = words.codes[ranges(words.bounds[chunks.codes], sizes)]
+    return Words(words.distinct, in_turn, bounds_of(sizes)[chunks.bounds])
+
+
+def _lexicon(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     """Every distinct ``word`` with its number of ``uses`` and its ``ids``."""
     vocabulary = docs.sparkSession.sparkContext.broadcast(dict(ranks))
 
     def count(texts: pa.Array):
-        uses = Counter()
-        for text in texts.to_pylist():
-            uses.update(_split(text, splitter))
-        return list(uses), list(uses.values())
+        words = _pre_tokens(texts)
+        return words.distinct, np.bincount(words.codes)
 
     def encode(words: pa.Array):
         spellings = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
@@ -93,30 +121,35 @@ class _FrequentWords:
     compressed, it is much smaller than the text or its ids, so it is what a shuffle carries.
     """
 
-    def __init__(self, lexicon: DataFrame, most: int, splitter: regex.Pattern):
+    def __init__(self, lexicon: DataFrame, most: int):
         table, context = _most_frequent(lexicon, most), lexicon.sparkSession.sparkContext
-        self._words = context.broadcast((table["word"].combine_chunks(), {}))
+        spellings = pa.concat_arrays([pa.array([""]), table["word"].combine_chunks()])
+        hashes = hashes_of(spellings)
+        by_hash = np.argsort(hashes).astype("<u4")
+        self._index = context.broadcast((spellings, hashes[by_hash], by_hash))
         self._ids = context.broadcast(table["ids"].combine_chunks())
-        self._splitter = splitter
 
-    def _numbered(self, text: str) -> tuple[list[str], np.ndarray]:
-        spellings, numbers = self._words.value
-        if not numbers:
-            numbers.update(zip(spellings.to_pylist(), range(1, len(spellings) + 1)))
-        words = _split(text, self._splitter)
-        return words, np.fromiter(map(numbers.get, words, repeat(0)), "<u4", len(words))
+    def _numbers(self, words: Words) -> np.ndarray:
+        """Each word's number. The hash proposes a frequent word, and the spelling decides."""
+        spellings, hashes, by_hash = self._index.value
+        proposed = by_hash.take(np.searchsorted(hashes, hashes_of(words.distinct)), mode="clip")
+        is_same = np.asarray(pc.equal(spellings.take(proposed), words.distinct))
+        return (proposed * is_same)[words.codes]
 
     def other_words(self, texts: pa.Array):
         """For each text, the position and spelling of every word that is not frequent."""
-        numbered = map(self._numbered, texts.to_pylist())
-        gaps = ((words, np.flatnonzero(numbers == 0).tolist()) for words, numbers in numbered)
-        return [[[(at, words[at]) for at in positions] for words, positions in gaps]]
+        words = _pre_tokens(texts)
+        gaps = np.flatnonzero(self._numbers(words) == 0)
+        bounds = np.searchsorted(gaps, words.bounds)
+        positions = gaps - np.repeat(words.bounds[:-1], np.diff(bounds))
+        found = {"position": positions, "word": words.distinct.take(words.codes[gaps])}
+        return [pa.ListArray.from_arrays(bounds, pa.record_batch(found).to_struct_array())]
 
     def outlines(self, texts: pa.Array):
         """Each text's outline."""
-        compress = zstandard.ZstdCompressor(level=1).compress
-        numbered = (self._numbered(text)[1] for text in texts.to_pylist())
-        return [[compress(own.view(np.uint8).reshape(-1, 4).T.tobytes()) for own in numbered]]
+        words, compress = _pre_tokens(texts), zstandard.ZstdCompressor(level=1).compress
+        planes = self._numbers(words).view(np.uint8).reshape(-1, 4).T
+        return [[compress(own.tobytes()) for own in np.hsplit(planes, words.bounds[1:-1])]]
 
     def assemble(self, outlines: pa.Array, other_ids: pa.Array):
         """Each text's ids, from its outline and the ids of its other words in their order."""
@@ -131,22 +164,15 @@ class _FrequentWords:
 
 
 def encode_texts(
-    docs: DataFrame,
-    ranks: Mapping[bytes, int],
-    *,
-    pattern: str = SPLIT_PATTERN,
-    frequent_words: int = FREQUENT_WORDS,
+    docs: DataFrame, ranks: Mapping[bytes, int], *, frequent_words: int = FREQUENT_WORDS
 ) -> DataFrame:
-    """Add ``ids``: the whole text's tokens, with each match of ``pattern`` encoded on its own.
+    """Add ``ids``: the whole text's tokens, with each match of the split pattern encoded apart.
 
     There are no special tokens. A null or empty text has no ids, and every row gets its own, also
     if its ``doc_id`` is null or repeated. ``frequent_words`` changes the plan, never the result.
     """
-    splitter = regex.compile(pattern)
-    if splitter.groups:
-        raise ValueError("the split pattern must not have capturing groups")
-    lexicon = _lexicon(docs, ranks, splitter)
-    frequent = _FrequentWords(lexicon, frequent_words, splitter)
+    lexicon = _lexicon(docs, ranks)
+    frequent = _FrequentWords(lexicon, frequent_words)
 
     key, outline, other_ids = spare_name(), spare_name(), spare_name()
     docs = docs.withColumn(key, F.struct("doc_id", F.xxhash64(whole_text())))

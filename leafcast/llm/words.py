@@ -38,15 +38,20 @@ class Words(NamedTuple):
         return cls(distinct, np.delete(codes, blanks), bounds - np.searchsorted(blanks, bounds))
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of every word, the same in all tasks."""
-        spellings = self.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[self.codes]
+        """The hash of every word."""
+        return hashes_of(self.distinct)[self.codes]
 
     def spellings(self) -> list[str]:
         """The distinct words as Python strings."""
         return self.distinct.to_numpy(zero_copy_only=False).tolist()
 
 
+def hashes_of(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string, the same in all tasks."""
+    spellings = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
+
+
 def bounds_of(sizes: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where consecutive segments of the given sizes start, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -1,5 +1,6 @@
 """Byte-level BPE against the tiktoken library, and its round trip."""
 
+import random
 from hashlib import sha256
 
 import pytest
@@ -38,6 +39,9 @@ def test_ids_do_not_depend_on_how_many_words_are_broadcast(spark, ranks, library
     rows = [
         *ODD_TEXTS, prose(1, 20_000, 300), (50, "twice"), (50, "twice"), (50, "other"), (None, "x")
     ]
+    blanks = [char for char in map(chr, range(0x3001)) if char.isspace()]
+    draw, parts = random.Random(0), [*blanks, *[" "] * 20, *["a", "'s", "1", "é", "€", "."] * 4]
+    rows += ["".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(500)]
     docs = documents(spark, rows, ids="mine", word="kept")
     result = decode_ids(encode_texts(docs, ranks, frequent_words=frequent_words), ranks).collect()
     assert len(result) == len(rows)
