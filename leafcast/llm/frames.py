@@ -117,6 +117,11 @@ def settle(rows: DataFrame) -> DataFrame:
 
 
 def over_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal out a table that is stored in too few files to keep the cluster busy."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 0 < 2 * len(scan.inputFiles()) <= cores else scan
+    """Deal out a small table that is stored in too few files to keep the cluster busy.
+
+    Files that are large enough to give every core several splits are read as they are, so at most
+    about one split per core is ever shuffled.
+    """
+    cores, files = scan.sparkSession.sparkContext.defaultParallelism, len(scan.inputFiles())
+    is_small = 0 < 2 * files <= cores and scan.rdd.getNumPartitions() <= cores + files
+    return scan.repartition(cores) if is_small else scan
