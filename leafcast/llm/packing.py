@@ -28,17 +28,19 @@ _SLOTS = (
 )
 
 
-def _word_tokenizer(path: str) -> Tokenizer:
-    """A tokenizer that drops white space, so that a text's ids are those of its words in turn."""
+def _load_tokenizer(path: str) -> Tokenizer:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    whole = tokenizer.encode(_PROBE, add_special_tokens=False).ids
-    if np.array(whole, _ID).tobytes() != b"".join(_encode_words(tokenizer, _PROBE.split())):
-        raise ValueError("the tokenizer must drop white space")
     return tokenizer
 
 
+def _drops_white_space(tokenizer: Tokenizer) -> bool:
+    """Whether a text's ids are those of its words in turn."""
+    whole = tokenizer.encode(_PROBE, add_special_tokens=False).ids
+    return np.array(whole, _ID).tobytes() == b"".join(_encode_words(tokenizer, _PROBE.split()))
+
+
 def _encode_words(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
     """The packed ids of each word. One call for all words is much cheaper than one for each."""
     encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
@@ -47,20 +49,32 @@ def _encode_words(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
     return [ids[start:end] for start, end in zip(ends, ends[1:])]
 
 
+def _ids_word_by_word(texts: pa.Array, tokenizer: Tokenizer, memo: dict) -> list[np.ndarray]:
+    words = Words.of(texts)
+    encoded = remembered(memo, words.spellings(), lambda new: _encode_words(tokenizer, new))
+    bounds = bounds_of(list(map(len, encoded))) // _ID.itemsize
+    in_turn = pa.LargeListArray.from_arrays(bounds, np.frombuffer(b"".join(encoded), _ID))
+    in_turn = in_turn.take(words.codes)
+    return np.split(in_turn.values.to_numpy(), in_turn.offsets.to_numpy()[words.bounds[1:-1]])
+
+
+def _ids_text_by_text(texts: pa.Array, tokenizer: Tokenizer) -> list[np.ndarray]:
+    encodings = (tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
+    return [np.array(encoding.ids, _ID) for encoding in encodings]
+
+
 def _pieces(docs: DataFrame, tokenizer: Tokenizer, end_id: int, longest: int) -> DataFrame:
     """Each document's ids and ``end_id``, cut after every ``longest`` of them."""
     # A worker keeps a broadcast value from task to task, and with it the memo of encoded words.
     shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
-    end = np.array([end_id], _ID)
+    end, by_words = np.array([end_id], _ID), _drops_white_space(tokenizer)
 
     def cut(texts: pa.Array, doc_ids: pa.Array):
-        (encoder, memo), words = shared.value, Words.of(texts)
-        encoded = remembered(memo, words.spellings(), lambda new: _encode_words(encoder, new))
-        bounds = bounds_of(list(map(len, encoded))) // _ID.itemsize
-        in_turn = pa.LargeListArray.from_arrays(bounds, np.frombuffer(b"".join(encoded), _ID))
-        in_turn = in_turn.take(words.codes)
-        text_ends = in_turn.offsets.to_numpy()[words.bounds[1:-1]]
-        of_texts = np.split(in_turn.values.to_numpy(), text_ends)
+        encoder, memo = shared.value
+        if by_words:
+            of_texts = _ids_word_by_word(texts, encoder, memo)
+        else:
+            of_texts = _ids_text_by_text(texts, encoder)
         pieces = []
         for doc_id, text_ids in zip(doc_ids.to_pylist(), of_texts):
             ids = np.concatenate([text_ids, end])
@@ -122,7 +136,8 @@ def pack_documents(
 
     A piece has ``doc_id``, ``start``, ``length``, ``doc_tokens``, its sequence's ``padding`` and
     its ``ids`` as little-endian unsigned 32-bit numbers. A caller who needs only something derived
-    from the ids names it as ``content``, and the ids are then neither stored nor shuffled.
+    from the ids names it as ``content``, and the ids are then neither stored nor shuffled. Any
+    tokenizer file will do; one that drops white space encodes each distinct word only once.
 
     A document is cut only where it outgrows a window. If the lengths fit together so badly that
     more than ``most_padding`` of the room would be padding, beyond the last sequence, documents are
@@ -130,7 +145,7 @@ def pack_documents(
     """
     if window < 1:
         raise ValueError("the window must hold at least one token")
-    tokenizer, longest = _word_tokenizer(tokenizer_path), window
+    tokenizer, longest = _load_tokenizer(tokenizer_path), window
     carried = ["doc_id", "start", "length", content(F.col("ids")), "doc_tokens"]
     while True:
         pieces = settle(_pieces(docs, tokenizer, end_id, longest).select(carried))
@@ -151,3 +166,26 @@ def pack_documents(
         F.expr("first_offset + place % per_sequence * length").alias("offset"),
         "padding",
     )
+
+
+def assemble_sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:
+    """One row per sequence of ``pack_documents``, as a trainer reads it.
+
+    ``ids`` holds the ``n_tokens`` ids of its pieces and then ``pad_id`` for its padding. ``pieces``
+    lists each one's ``offset``, ``length``, ``doc_id`` and ``start``, from which attention masks
+    and positions follow. A group is one window at most, and no pieces give no sequences.
+    """
+    place = ["offset", "length", "doc_id", "start"]
+    sequences = pieces.groupBy("sequence_id", "padding").agg(
+        F.sum("length").alias("n_tokens"),
+        F.sort_array(F.collect_list(F.struct(*place, "ids"))).alias("pieces"),
+    )
+    # Only strings can be joined. The casts leave the bytes as they are.
+    ids = F.array_join(F.col("pieces.ids").cast("array<string>"), "").cast("binary")
+    n_bytes = (_ID.itemsize * (F.col("n_tokens") + F.col("padding"))).cast("int")
+    return sequences.select(
+        "sequence_id",
+        "n_tokens",
+        F.rpad(ids, n_bytes, F.lit(np.array(pad_id, _ID).tobytes())).alias("ids"),
+        F.transform("pieces", lambda piece: piece.dropFields("ids")).alias("pieces"),
+    )

@@ -10,10 +10,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from leafcast.llm.packing import pack_documents
+from leafcast.llm.packing import assemble_sequences, pack_documents
 from leafcast.llm.packing_plan import non_negative_least_squares, plan_layouts
 from leafcast.llm.queries import PACKING_TOKENIZER, packed_pieces, tokenizer_path
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 
 @pytest.fixture(scope="module")
@@ -91,6 +91,22 @@ def test_every_row_is_packed_even_without_a_unique_id(spark, rows):
     assert gapless_totals(pieces, "sequence_id", "offset") == ({0: 5} if rows else {})
 
 
-def test_a_tokenizer_that_keeps_white_space_is_refused(spark):
-    with pytest.raises(ValueError, match="white space"):
-        pack_documents(documents(spark, []), tokenizer_path("byte_bpe_50k.json"))
+@pytest.mark.parametrize("name", [PACKING_TOKENIZER, "byte_bpe_50k.json"])
+def test_every_text_can_be_read_back_from_the_sequences(spark, name):
+    texts, path = [*ODD_TEXTS, prose(1, 300)], tokenizer_path(name)
+    pieces = pack_documents(documents(spark, texts), path, window=100)
+    found = []
+    for sequence in assemble_sequences(pieces, pad_id=70_000).collect():
+        ids, size = np.frombuffer(sequence.ids, "<u4").tolist(), sequence.n_tokens
+        assert ids[size:] == [70_000] * (0 if size.bit_count() == 1 else 100 - size)
+        for offset, length, doc_id, start in sequence.pieces:
+            found.append((doc_id, start, ids[offset : offset + length]))
+    tokenizer = Tokenizer.from_file(path)
+    for doc_id, text in enumerate(texts):
+        read_back = [token for own, _, ids in sorted(found) if own == doc_id for token in ids]
+        assert read_back == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
+
+
+def test_no_pieces_give_no_sequences(spark):
+    pieces = pack_documents(documents(spark, []), tokenizer_path(PACKING_TOKENIZER))
+    assert assemble_sequences(pieces).collect() == []
