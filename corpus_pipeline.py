@@ -6,17 +6,21 @@ but the last return the columns that they were given, with ``n_chars`` following
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafcast.llm.frames import over_all_cores, spare_name
 from leafcast.llm.language import UNDETERMINED, fit_language_filters, identify_languages
 from leafcast.llm.near_duplicates import drop_near_duplicates
-from leafcast.llm.packing import pack_documents
+from leafcast.llm.packing import assemble_sequences, pack_documents
 from leafcast.llm.pseudonyms import pseudonymise
 from leafcast.llm.queries import PACKING_TOKENIZER, pseudonym_key, tokenizer_path
 from leafcast.llm.substrings import remove_repeated_passages
-from leafcast.runtime import fresh_folder
+from leafcast.runtime import build_session
+from leafcast.sources.files import exists
+from leafcast.sources.output import Output
 
 # A text with a smaller share of known n-grams is in none of the learned languages.
 LEAST_LANGUAGE_SCORE = 0.3
@@ -78,10 +82,43 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and reread."""
-    docs, folder = spark.read.parquet(f"{sf_dir}/documents.parquet"), fresh_folder(spark)
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, *, resume: bool = False
+) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written under its stage's name and reread.
+
+    The folder is ``output_dir`` or a new one in the shared folder, and it belongs to one run. A
+    result only appears there once it is whole, so with ``resume`` an interrupted run goes on after
+    its last finished stage.
+    """
+    docs, output = spark.read.parquet(f"{sf_dir}/documents.parquet"), Output(spark, output_dir)
+    if not resume and any(exists(spark, output.path(name)) for name, _ in STAGES):
+        raise FileExistsError(f"{output.folder} holds an earlier run: resume it, or name another")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        resume = resume and exists(spark, output.path(name))
+        if not resume:
+            output.table(name, stage(spark, docs, sf_dir))
+        docs = spark.read.parquet(output.path(name))
     return docs
+
+
+def publish(spark: SparkSession, data_dir: str, output_dir: str, *, resume: bool = False) -> None:
+    """Run the stages, then write the padded ``sequences`` and ``funnel.json``, each step's rows."""
+    output, pieces = Output(spark, output_dir), run(spark, data_dir, output_dir, resume=resume)
+    output.table("sequences", assemble_sequences(pieces))
+    tables = {"documents": f"{data_dir}/documents.parquet"}
+    tables |= {name: output.path(name) for name in (*dict(STAGES), "sequences")}
+    output.report("funnel", {name: spark.read.parquet(at).count() for name, at in tables.items()})
+
+
+def main() -> None:
+    """The command line, for ``spark-submit`` or plain Python."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="the folder for all results of this run")
+    parser.add_argument("--resume", action="store_true", help="go on after the last finished stage")
+    publish(build_session(), **vars(parser.parse_args()))
+
+
+if __name__ == "__main__":
+    main()
