@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafcast.llm.components import connected_components
-from leafcast.llm.frames import annotate, expand, settle, spare_name, whole_text
+from leafcast.llm.frames import annotate, columns_except, expand, settle, spare_name, whole_text
 from leafcast.llm.signatures import SIGNATURE_LENGTH, Resemblance, signature_matrix
 from leafcast.operators.frames import broadcast_if_small, lookup
 
@@ -193,9 +193,32 @@ def near_duplicate_groups(docs: DataFrame, rule: Resemblance = Resemblance()) ->
     )
 
 
+def _each_once(docs: DataFrame) -> DataFrame:
+    """One row per id and text. Where the other columns differ, their hash decides."""
+    row = F.struct(*columns_except(docs, []))
+    chosen = F.min_by(row, F.xxhash64(F.to_json(row))).alias("row")
+    return docs.groupBy("doc_id", F.sha2(whole_text(), 256)).agg(chosen).select("row.*")
+
+
 def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
-    """The rows of ``docs`` that ``near_duplicate_groups`` keeps, with all their columns."""
-    dropped_id = spare_name()
-    groups = near_duplicate_groups(docs, rule)
-    dropped = groups.where(~F.col("kept")).select(F.col("doc_id").alias(dropped_id))
-    return docs.join(broadcast_if_small(dropped), F.col("doc_id") == F.col(dropped_id), "left_anti")
+    """The rows of ``docs`` that ``near_duplicate_groups`` keeps, with all their columns.
+
+    A document that was delivered several times, with the same id and text, stays once. Only the
+    rows of repeated ids are grouped for that. Rows without an id all stay.
+    """
+    marked_id, is_kept = spare_name(), spare_name()
+    dropped_or_repeated = settle(
+        near_duplicate_groups(docs, rule)
+        .dropna(subset="doc_id")
+        .groupBy(F.col("doc_id").alias(marked_id))
+        .agg(F.bool_and("kept").alias(is_kept), F.count("*").alias("rows"))
+        .where(~F.col(is_kept) | (F.col("rows") > 1))
+        .drop("rows")
+    )
+
+    def joined(marks: DataFrame, how: str) -> DataFrame:
+        ids = broadcast_if_small(marks.select(marked_id), is_stored=True)
+        return docs.join(ids, F.col("doc_id") == F.col(marked_id), how)
+
+    single, repeated = joined(dropped_or_repeated, "left_anti"), dropped_or_repeated.where(is_kept)
+    return single if repeated.isEmpty() else single.union(_each_once(joined(repeated, "left_semi")))

@@ -1,6 +1,7 @@
 """Groups of near copies, against all pairs and SQL."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -80,7 +81,15 @@ def test_kept_rows_keep_their_columns_whatever_their_names(spark):
     text = prose(1, 50)
     rows = [(4, text), (4, text), (7, text + " more"), (7, text + " more"), (9, None), (None, text)]
     kept = by_id(drop_near_duplicates(documents(spark, rows, kept="mine", component_id="too")))
-    assert [tuple(row) for row in kept] == [(*rows[at], "mine", "too") for at in (0, 1, 4, 5)]
+    assert [tuple(row) for row in kept] == [(*rows[at], "mine", "too") for at in (0, 4, 5)]
+
+
+def test_a_row_that_was_delivered_many_times_stays_once(spark):
+    once = [(1, prose(1, 50)), (1, prose(2, 50)), (2, None), (3, prose(3, 50))]
+    unnumbered = [(None, "no id")] * 2
+    rows = [*once, *[once[0]] * 300, once[2], *unnumbered]
+    kept = drop_near_duplicates(documents(spark, rows, **{"row": "mine", "a.b": "too"})).collect()
+    assert Counter(map(tuple, kept)) == Counter((*row, "mine", "too") for row in once + unnumbered)
 
 
 def test_an_empty_table_has_no_groups(spark):

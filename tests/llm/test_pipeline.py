@@ -1,11 +1,13 @@
 """Every stage's decisions take effect, and clean documents come through untouched."""
 
+import json
 import random
 from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -33,30 +35,38 @@ TEXTS = {
 }
 
 
-def run_stages(spark, folder, texts):
-    """The rows that each stage wrote."""
+def write_documents(folder, texts):
     rows = [
         (doc_id, text, "xx" if doc_id in range(6) else None, len(text or ""), "mine")
         for doc_id, text in texts
     ]
     table = pa.Table.from_pylist([dict(zip(SCHEMA.names, row)) for row in rows], SCHEMA)
     pq.write_table(table, folder / "documents.parquet")
-    with mock.patch.object(corpus_pipeline, "fresh_folder", return_value=str(folder)):
-        corpus_pipeline.run(spark, str(folder))
+
+
+def run_stages(spark, folder, texts):
+    """The rows that each stage wrote."""
+    write_documents(folder, texts)
+    corpus_pipeline.publish(spark, str(folder), str(folder))
     return [pq.read_table(folder / name).sort_by("doc_id") for name, _ in corpus_pipeline.STAGES]
 
 
 @pytest.fixture(scope="module")
-def stages(spark, tmp_path_factory):
+def folder(tmp_path_factory):
+    return tmp_path_factory.mktemp("pipeline")
+
+
+@pytest.fixture(scope="module")
+def stages(spark, folder):
     odd_rows = [(4, TEXTS[4]), (9, ""), (10, sentence(10, 30_000)), (None, TEXTS[1])]
-    return run_stages(spark, tmp_path_factory.mktemp("pipeline"), [*TEXTS.items(), *odd_rows])
+    return run_stages(spark, folder, [*TEXTS.items(), *odd_rows])
 
 
 def test_each_stage_keeps_what_it_should(stages):
     kept = [stage["doc_id"].to_pylist() for stage in stages]
     assert kept[0] == [1, 2, 3, 4, 4, 5, 10, None]
-    assert kept[1] == [1, 3, 4, 4, 5, 10, None]
-    assert kept[2] == kept[3] == [1, 3, 4, 4, 10, None]
+    assert kept[1] == [1, 3, 4, 5, 10, None]
+    assert kept[2] == kept[3] == [1, 3, 4, 10, None]
     assert set(kept[4]) == set(kept[3])
 
 
@@ -75,3 +85,27 @@ def test_documents_keep_their_columns(stages):
 
 def test_no_documents_give_no_sequences(spark, tmp_path):
     assert not any(map(len, run_stages(spark, tmp_path, [])))
+
+
+def test_the_sequences_hold_every_piece_and_the_funnel_counts_each_step(stages, folder):
+    sequences = pq.read_table(folder / "sequences")
+    assert sum(sequences["n_tokens"].to_pylist()) == sum(stages[-1]["length"].to_pylist())
+    funnel = json.loads((folder / "funnel.json").read_text())
+    assert list(funnel.values()) == [12, 8, 6, 5, 5, len(stages[-1]), len(sequences)]
+
+
+def test_an_interrupted_run_goes_on_after_its_last_finished_stage(spark, tmp_path):
+    write_documents(tmp_path, TEXTS.items())
+    first = mock.Mock(side_effect=lambda spark, docs, sf_dir: docs.where("doc_id < 4"))
+
+    def run(condition, **options):
+        second = mock.Mock(side_effect=lambda spark, docs, sf_dir: docs.where(condition))
+        with mock.patch.object(corpus_pipeline, "STAGES", [("first", first), ("second", second)]):
+            return corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"), **options)
+
+    with pytest.raises(Exception, match="cut short"):
+        run(F.assert_true(F.col("doc_id") < 3, "cut short").isNull())
+    with pytest.raises(FileExistsError):
+        run("doc_id > 1")
+    assert sorted(row.doc_id for row in run("doc_id > 1", resume=True).collect()) == [2, 3]
+    assert first.call_count == 1
