@@ -18,12 +18,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leafcast.llm.frames import annotate, expand, settle, spare_name, whole_text
+from leafcast.llm.frames import annotate, columns_except, expand, settle, spare_name, whole_text
 from leafcast.llm.merging import merge_pairs
 from leafcast.llm.words import Words, bounds_of, hashes_of, ranges
+from leafcast.operators.frames import compute_once, small_frame
 
 # The split pattern that GPT-2 style rank files are made for.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -56,12 +57,17 @@ def encode_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
 
 
 def _chunks(texts: pa.Array) -> Words:
-    """Cut texts at each space that a visible character follows. A match always starts there."""
+    """Cut texts at two kinds of places where a match always starts.
+
+    One is a space before a visible character, the other an ASCII non-letter after an ASCII letter.
+    """
     data = b"".join(texts.cast(pa.binary()).to_pylist())
     codes, text_bounds = np.frombuffer(data, np.uint8), bounds_of(pc.binary_length(texts))
     is_cut = np.zeros(len(codes) + 1, bool)
     is_cut[:-2] = (codes[:-1] == ord(" ")) & ~_MAY_BE_BLANK[codes[1:]]
     is_cut[text_bounds - 1] = False
+    is_letter = (codes | 0x20) - ord("a") < 26
+    is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (codes[1:] < 0x80)
     is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
     chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
@@ -69,21 +75,22 @@ def _chunks(texts: pa.Array) -> Words:
 
 
 def _pre_tokens(texts: pa.Array) -> Words:
-    """The matches of the split pattern, which runs on the distinct chunks only.
+    """The matches of the split pattern. One spelling may be listed under two codes.
 
-    It takes them many at a time: any chunk may follow another, except one that opened a text.
+    Most chunks are a plain word and so one match. The pattern runs once on each of the others.
     """
     chunks = _chunks(texts)
-    spellings, openers = chunks.spellings(), chunks.bounds[:-1][np.diff(chunks.bounds) > 0]
-    matches = []
-    for start, end in pairwise([*np.unique(chunks.codes[openers]), None]):
-        matches += _SPLITTER.findall("".join(spellings[start:end]), concurrent=False)
-    matches = pa.array(matches, pa.string())
-    starts = (bounds_of(pc.binary_length(parts)) for parts in (matches, chunks.distinct))
-    words = Words.of_lists(pa.ListArray.from_arrays(np.searchsorted(*starts), matches))
-    sizes = np.diff(words.bounds)[chunks.codes]
-    in_turn = words.codes[ranges(words.bounds[chunks.codes], sizes)]
-    return Words(words.distinct, in_turn, bounds_of(sizes)[chunks.bounds])
+    is_plain = np.asarray(pc.utf8_is_alpha(pc.ascii_ltrim(chunks.distinct, " ")))
+    plain, mixed = chunks.distinct.filter(is_plain), chunks.distinct.filter(~is_plain)
+    matches = [_SPLITTER.findall(chunk, concurrent=False) for chunk in mixed.to_pylist()]
+    parts = Words.of_lists(pa.array(matches, pa.list_(plain.type)))
+    codes = np.concatenate([np.arange(len(plain), dtype=np.int32), len(plain) + parts.codes])
+    firsts, sizes = np.cumsum(is_plain, dtype=np.int32) - 1, np.ones(len(is_plain), np.int32)
+    firsts[~is_plain], sizes[~is_plain] = len(plain) + parts.bounds[:-1], np.diff(parts.bounds)
+    sizes = sizes.take(chunks.codes)
+    in_turn = codes.take(ranges(firsts.take(chunks.codes), sizes))
+    distinct = pa.concat_arrays([plain, parts.distinct]).cast(pa.string())
+    return Words(distinct, in_turn, bounds_of(sizes)[chunks.bounds])
 
 
 def _lexicon(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
@@ -132,9 +139,12 @@ class _FrequentWords:
     def _numbers(self, words: Words) -> np.ndarray:
         """Each word's number. The hash proposes a frequent word, and the spelling decides."""
         spellings, hashes, by_hash = self._index.value
-        proposed = by_hash.take(np.searchsorted(hashes, hashes_of(words.distinct)), mode="clip")
+        asked = hashes_of(words.distinct)
+        # Searching in rising order reads the large table once through, instead of all over.
+        rising, proposed = np.argsort(asked), np.empty(len(asked), by_hash.dtype)
+        proposed[rising] = by_hash.take(np.searchsorted(hashes, asked[rising]), mode="clip")
         is_same = np.asarray(pc.equal(spellings.take(proposed), words.distinct))
-        return (proposed * is_same)[words.codes]
+        return (proposed * is_same).take(words.codes)
 
     def other_words(self, texts: pa.Array):
         """For each text, the position and spelling of every word that is not frequent."""
@@ -191,17 +201,22 @@ def encode_texts(
 def decode_ids(rows: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     """Add ``decoded``, the bytes that ``ids`` stand for, by a join with the token-byte table.
 
-    That table is as large as the vocabulary, so it is broadcast and joined inside each task. No ids
-    give no bytes; if ``ids`` is null, or holds a null or an unknown id, ``decoded`` is null.
+    That table is as large as the vocabulary, so every task gets it whole, laid out by id, and joins
+    it without a shuffle or a Python worker. No ids give no bytes; if ``ids`` is null, or holds a
+    null or an unknown id, ``decoded`` is null.
     """
     tokens = {rank: token for token, rank in ranks.items()}
-    table = pa.array(map(tokens.get, range(max(tokens) + 2)), pa.binary())
-    token_bytes = rows.sparkSession.sparkContext.broadcast(table)
-
-    def decode(ids: pa.Array):
-        flat, unknown = ids.flatten().fill_null(-1).to_numpy(), len(token_bytes.value) - 1
-        parts = token_bytes.value.take(np.where((flat < 0) | (flat > unknown), unknown, flat))
-        bounds = bounds_of(pc.list_value_length(ids).fill_null(0).to_numpy())
-        return [pc.binary_join(pa.ListArray.from_arrays(bounds, parts, mask=ids.is_null()), b"")]
-
-    return annotate(rows, [F.col("ids")], decode, "decoded binary")
+    by_id = list(map(tokens.get, range(max(tokens) + 1)))
+    token_bytes = small_frame(rows.sparkSession, [[by_id]], "tokens array<binary>")
+    # Only strings can be joined. The casts leave the bytes as they are, valid UTF-8 or not.
+    spellings = token_bytes.select(F.col("tokens").cast("array<string>")).scalar()
+
+    def joined(parts: Column) -> Column:
+        return F.when(~F.exists(parts, F.isnull), F.array_join(parts, "").cast("binary"))
+
+    ids, table = spare_name(), spare_name()
+    # With the ids computed beforehand, Catalyst reads the table in place instead of per row.
+    ready = compute_once(rows, **{ids: F.col("ids")}).withColumn(table, spellings)
+    parts = F.transform(ids, lambda token: F.get(table, token))
+    decoded = F.transform(F.array(parts), joined)[0].alias("decoded")
+    return ready.select(*columns_except(rows, ["decoded"]), decoded)

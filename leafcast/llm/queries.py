@@ -104,10 +104,12 @@ def byte_bpe_round_trip(
 ) -> DataFrame:
     """Encode every document and decode it again, with digests of the ids and the decoded bytes."""
     ranks = load_ranks(tokenizer_path("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
+    # The JSON writer spells numbers without making a string for each.
+    with_commas = F.substring_index(F.substring_index(F.to_json("ids"), "[", -1), "]", 1)
     return decode_ids(encode_texts(load_documents(spark, data_dir), ranks), ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(with_commas, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

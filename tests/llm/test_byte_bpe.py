@@ -3,7 +3,10 @@
 import random
 from hashlib import sha256
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
+import regex
 import tiktoken
 
 from leafcast.llm.byte_bpe import SPLIT_PATTERN, decode_ids, encode_texts, load_ranks
@@ -50,6 +53,12 @@ def test_ids_do_not_depend_on_how_many_words_are_broadcast(spark, ranks, library
         assert (row.ids, row.decoded, row.word) == (library(text), text.encode(), "kept")
 
 
+def test_what_arrow_takes_for_a_plain_word_is_one_match_of_the_pattern():
+    chars = pa.array(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    letters = "".join(chars.filter(pc.utf8_is_alpha(chars)).to_pylist())
+    assert len(regex.findall(SPLIT_PATTERN, letters)) == 1
+
+
 def test_ids_that_stand_for_nothing_decode_to_null(spark, ranks):
     lists = [[ranks[b"a"], ranks[b"\xff"]], [], None, [1, None], [-1], [10**6]]
     rows = small_frame(spark, enumerate(lists), "place int, ids array<int>")
@@ -57,5 +66,12 @@ def test_ids_that_stand_for_nothing_decode_to_null(spark, ranks):
     assert decoded == [b"a\xff", b"", None, None, None, None]
 
 
+def test_decoding_neither_shuffles_nor_copies_the_table_into_rows(spark, ranks, capsys):
+    decode_ids(spark.range(9).selectExpr("array(int(id)) AS ids"), ranks).explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan and "Python" not in plan
+    assert "lambdafunction(Subquery" in plan
+
+
 def test_an_empty_table_has_no_ids(spark, ranks):
     assert decode_ids(encode_texts(documents(spark, []), ranks), ranks).collect() == []
