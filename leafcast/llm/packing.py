@@ -13,70 +13,26 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from leafcast.llm.frames import expand, settle, whole_text
 from leafcast.llm.packing_plan import Layout, plan_layouts
-from leafcast.llm.words import Words, bounds_of, remembered
+from leafcast.llm.tokenizing import TOKEN_ID, TextEncoder
 from leafcast.operators.frames import small_frame
 
-_ID = np.dtype("<u4")
-_PROBE = " It's  two\twords,\n\nperhaps 3 . "
 _SLOTS = (
     "length long, first_number long, end_number long, per_sequence long, "
     "first_sequence long, first_offset long, padding long"
 )
 
 
-def _load_tokenizer(path: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def _drops_white_space(tokenizer: Tokenizer) -> bool:
-    """Whether a text's ids are those of its words in turn."""
-    whole = tokenizer.encode(_PROBE, add_special_tokens=False).ids
-    return np.array(whole, _ID).tobytes() == b"".join(_encode_words(tokenizer, _PROBE.split()))
-
-
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
-    """The packed ids of each word. One call for all words is much cheaper than one for each."""
-    encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-    ids = np.array(encoding.ids, _ID).tobytes()
-    ends = (_ID.itemsize * np.searchsorted(encoding.word_ids, range(len(words) + 1))).tolist()
-    return [ids[start:end] for start, end in zip(ends, ends[1:])]
-
-
-def _ids_word_by_word(texts: pa.Array, tokenizer: Tokenizer, memo: dict) -> list[np.ndarray]:
-    words = Words.of(texts)
-    encoded = remembered(memo, words.spellings(), lambda new: _encode_words(tokenizer, new))
-    bounds = bounds_of(list(map(len, encoded))) // _ID.itemsize
-    in_turn = pa.LargeListArray.from_arrays(bounds, np.frombuffer(b"".join(encoded), _ID))
-    in_turn = in_turn.take(words.codes)
-    return np.split(in_turn.values.to_numpy(), in_turn.offsets.to_numpy()[words.bounds[1:-1]])
-
-
-def _ids_text_by_text(texts: pa.Array, tokenizer: Tokenizer) -> list[np.ndarray]:
-    encodings = (tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
-    return [np.array(encoding.ids, _ID) for encoding in encodings]
-
-
-def _pieces(docs: DataFrame, tokenizer: Tokenizer, end_id: int, longest: int) -> DataFrame:
+def _pieces(docs: DataFrame, encoder: TextEncoder, end_id: int, longest: int) -> DataFrame:
     """Each document's ids and ``end_id``, cut after every ``longest`` of them."""
     # A worker keeps a broadcast value from task to task, and with it the memo of encoded words.
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
-    end, by_words = np.array([end_id], _ID), _drops_white_space(tokenizer)
+    shared, end = docs.sparkSession.sparkContext.broadcast(encoder), np.array([end_id], TOKEN_ID)
 
     def cut(texts: pa.Array, doc_ids: pa.Array):
-        encoder, memo = shared.value
-        if by_words:
-            of_texts = _ids_word_by_word(texts, encoder, memo)
-        else:
-            of_texts = _ids_text_by_text(texts, encoder)
         pieces = []
-        for doc_id, text_ids in zip(doc_ids.to_pylist(), of_texts):
+        for doc_id, text_ids in zip(doc_ids.to_pylist(), shared.value.encode(texts)):
             ids = np.concatenate([text_ids, end])
             for start in range(0, len(ids), longest):
                 piece = ids[start : start + longest]
@@ -145,10 +101,10 @@ def pack_documents(
     """
     if window < 1:
         raise ValueError("the window must hold at least one token")
-    tokenizer, longest = _load_tokenizer(tokenizer_path), window
+    encoder, longest = TextEncoder(tokenizer_path), window
     carried = ["doc_id", "start", "length", content(F.col("ids")), "doc_tokens"]
     while True:
-        pieces = settle(_pieces(docs, tokenizer, end_id, longest).select(carried))
+        pieces = settle(_pieces(docs, encoder, end_id, longest).select(carried))
         histogram = dict(pieces.groupBy("length").count().collect())
         layouts = plan_layouts(histogram, window)
         sequences = sum(layout.sequences for layout in layouts)
@@ -182,10 +138,10 @@ def assemble_sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:
     )
     # Only strings can be joined. The casts leave the bytes as they are.
     ids = F.array_join(F.col("pieces.ids").cast("array<string>"), "").cast("binary")
-    n_bytes = (_ID.itemsize * (F.col("n_tokens") + F.col("padding"))).cast("int")
+    n_bytes = (TOKEN_ID.itemsize * (F.col("n_tokens") + F.col("padding"))).cast("int")
     return sequences.select(
         "sequence_id",
         "n_tokens",
-        F.rpad(ids, n_bytes, F.lit(np.array(pad_id, _ID).tobytes())).alias("ids"),
+        F.rpad(ids, n_bytes, F.lit(np.array(pad_id, TOKEN_ID).tobytes())).alias("ids"),
         F.transform("pieces", lambda piece: piece.dropFields("ids")).alias("pieces"),
     )
