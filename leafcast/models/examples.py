@@ -18,9 +18,15 @@ FORECASTS = """dataset int, series_id bigint, graderingsdatum date, fold_no int,
     actual double, model_name string, predicted double"""
 
 
+def dealt_by(rows: DataFrame, key: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """``rows`` dealt and sorted by key, so that MLlib's seeded draws ignore row order."""
+    dealt = rows.repartition(tasks, *key) if tasks else rows.repartition(*key)
+    return dealt.sortWithinPartitions(F.xxhash64(*key), *key)
+
+
 def in_fixed_order(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Store ``rows`` dealt and sorted by key, so that MLlib's seeded draws ignore row order."""
-    return materialize(rows.repartition(*key).sortWithinPartitions(F.xxhash64(*key), *key))
+    """Store ``rows`` as ``dealt_by`` orders them."""
+    return materialize(dealt_by(rows, key))
 
 
 class Examples:
@@ -46,6 +52,7 @@ class Examples:
             "target",
         )
         self.rows = in_fixed_order(rows, [*VISIT, "dataset"])
+        self.n_partitions = self.rows.rdd.getNumPartitions()
         self.spark = samples.sparkSession
         self.sizes: dict[int, dict[int | None, int]] = {}
         for number, fold, size in self.rows.groupBy("dataset", "fold_no").count().collect():

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafcast.domain import SEED, SERIES, VISIT
-from leafcast.models.examples import FORECASTS, Examples, in_fixed_order, in_fold
+from leafcast.models.examples import FORECASTS, Examples, dealt_by, in_fixed_order, in_fold
 from leafcast.operators.frames import small_frame, union_all
-from leafcast.runtime import CONCURRENT_JOBS, materialize, run_concurrently
+from leafcast.runtime import CONCURRENT_JOBS, cached, materialize, run_concurrently
 
 # Parameters of an MLlib estimator, such as {"maxDepth": 12}, that override the defaults here.
 Settings = Mapping[str, Any] | None
@@ -84,11 +84,31 @@ def _fits_at_once(fits: Sequence[tuple[Estimator, int]], cores: int) -> int:
     return max(1, sum(tasks <= _TASKS_PER_CORE * cores for tasks in accumulate(largest)))
 
 
+def _tasks(examples: Examples, estimator: Estimator, size: int, at_once: int = 1) -> int:
+    """The tasks for one of ``at_once`` fits: those its rows need, or its share of the cores.
+
+    For every node that it grows, MLlib builds and shuffles one histogram per task, however few rows
+    the task has. Tasks beyond those that keep the cores busy therefore only multiply the work.
+    """
+    cores = examples.spark.sparkContext.defaultParallelism
+    return max(_least_tasks(estimator, size, cores), min(examples.n_partitions, cores // at_once))
+
+
+def _fit(estimator: Estimator, training: DataFrame, tasks: int, is_dealt: bool) -> Model:
+    if is_dealt:
+        return estimator.fit(with_vector(training))
+    dealt = dealt_by(training, [*VISIT, "dataset"], tasks)
+    # Equal plans share one cache entry, which the first fit to end would take from the others.
+    with cached(dealt.select("features", "target", F.lit(estimator.uid))) as rows:
+        return estimator.fit(with_vector(rows))
+
+
 def fit_without_fold(examples: Examples, estimator: Estimator, left_out: int = 0) -> Model | None:
     """Fit one model to the examples outside a fold; ``None`` if there are none."""
-    if not examples.training_size(left_out=left_out):
+    if not (size := examples.training_size(left_out=left_out)):
         return None
-    return estimator.fit(with_vector(examples.rows.where(~in_fold(left_out))))
+    training, tasks = examples.rows.where(~in_fold(left_out)), _tasks(examples, estimator, size)
+    return _fit(estimator, training, tasks, is_dealt=tasks == examples.n_partitions)
 
 
 def with_prediction(rows: DataFrame, model: Model | None, name: str = "predicted") -> DataFrame:

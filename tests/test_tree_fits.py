@@ -45,3 +45,10 @@ def test_forests_that_fill_the_cluster_grow_one_at_a_time(spark, fits, monkeypat
     monkeypatch.setattr(trees, "FOREST_ROWS_PER_TASK", max(1, 100 // cores))
     trees.cross_validate(_examples(spark, 3), {"forest": trees.random_forest()})
     assert [(sum(sizes), running) for sizes, running in fits] == [(200, 1)] * 3
+
+
+def test_a_large_forest_gets_more_tasks_and_not_larger_ones(spark, fits, monkeypatch):
+    monkeypatch.setattr(trees, "FOREST_ROWS_PER_TASK", 100)
+    trees.fit_without_fold(_examples(spark, 17), trees.random_forest())
+    ((sizes, _),) = fits
+    assert sum(sizes) == 1600 and max(sizes) < 150
