@@ -52,3 +52,9 @@ def test_a_large_forest_gets_more_tasks_and_not_larger_ones(spark, fits, monkeyp
     trees.fit_without_fold(_examples(spark, 17), trees.random_forest())
     ((sizes, _),) = fits
     assert sum(sizes) == 1600 and max(sizes) < 150
+
+
+def test_small_fits_side_by_side_share_the_cores(spark, fits):
+    trees.cross_validate(_examples(spark, 7), {"forest": trees.random_forest()})
+    share = max(1, spark.sparkContext.defaultParallelism // 7)
+    assert [(sum(sizes), len(sizes) <= share) for sizes, _ in fits] == [(600, True)] * 7
