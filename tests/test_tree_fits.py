@@ -58,3 +58,11 @@ def test_small_fits_side_by_side_share_the_cores(spark, fits):
     trees.cross_validate(_examples(spark, 7), {"forest": trees.random_forest()})
     share = max(1, spark.sparkContext.defaultParallelism // 7)
     assert [(sum(sizes), len(sizes) <= share) for sizes, _ in fits] == [(600, True)] * 7
+
+
+def test_forests_on_chosen_features_are_limited_like_any_other(spark, fits, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(trees, "FOREST_ROWS_PER_TASK", max(1, 100 // cores))
+    forest = trees.on_features(trees.random_forest(), [0])
+    trees.cross_validate(_examples(spark, 3), {"forest": forest})
+    assert [(sum(sizes), running) for sizes, running in fits] == [(200, 1)] * 3
