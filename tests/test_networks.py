@@ -1,5 +1,6 @@
 """The networks' gradients are right, and training does not depend on how rows are partitioned."""
 
+import tracemalloc
 from copy import copy
 
 import numpy as np
@@ -36,6 +37,23 @@ def test_loss_slopes_match_finite_differences(loss):
     np.testing.assert_allclose(slopes, numeric, rtol=1e-6)
 
 
+def test_a_large_block_gives_the_sums_of_its_parts_in_little_memory():
+    network, rng = Network([192, 224], huber_loss(1.0)), np.random.default_rng(0)
+    weights, features = network.start(16, seed=0), rng.random((5000, 16))
+    parts = np.split(features, 50)
+    tracemalloc.start()
+    try:
+        sums = network.sums(weights, features, features[:, 0])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 5_000_000
+    expected = sum(network.sums(weights, part, part[:, 0]) for part in parts)
+    np.testing.assert_allclose(sums, expected, atol=1e-9)
+    in_turn = np.concatenate([network.predict(weights, part) for part in parts])
+    np.testing.assert_allclose(network.predict(weights, features), in_turn, atol=1e-12)
+
+
 @pytest.fixture(scope="module")
 def curved(spark):
     """A curved target of two features and a constant one, with every fourth row held out."""
