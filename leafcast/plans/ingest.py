@@ -67,6 +67,8 @@ CURRENT_READINGS = StoredTable(
     loaded_at timestamp_ntz, reading double, quality string, stored_at timestamp_ntz,
     stored_reading double""",
     lambda: month_number(F.col("observed_at")),
+    order=READING_KEY,
+    dealt=True,
 )
 # The readings that arrived on each day, as they were when they were merged.
 APPLIED_LOADS = StoredTable("applied_loads", "load_day date, n_rows bigint, checksum bigint")
@@ -163,26 +165,27 @@ def station_archive_ingest(
     return store.read(FILE_READINGS)
 
 
+def _in_time_ranges(readings: DataFrame) -> DataFrame:
+    """Deal out readings so that one shuffle serves both grouping by key and writing by month."""
+    return readings.repartitionByRange("observed_at", *STATION)
+
+
 def _merge_readings(current: DataFrame, arriving: DataFrame) -> DataFrame:
     """Per key, a file beats a stored row; then the later load and the greater reading win.
 
-    Both sides have one row per key. Only maxima are taken, so merging again changes nothing.
+    Only maxima are taken, so merging again changes nothing.
     """
-
-    def claims(rows: DataFrame, side: str) -> DataFrame:
-        value = F.struct("from_file", "loaded_at", "reading", "quality").alias(f"{side}_value")
-        stored = F.struct("stored_at", "stored_reading").alias(f"{side}_stored")
-        return rows.select(*READING_KEY, value, stored)
-
-    both = claims(current, "old").join(claims(arriving, "new"), list(READING_KEY), "full")
-    winners = {name: F.greatest(f"old_{name}", f"new_{name}") for name in ("value", "stored")}
-    return both.withColumns(winners).select(*READING_KEY, "value.*", "stored.*")
+    value = F.max(F.struct("from_file", "loaded_at", "reading", "quality")).alias("value")
+    stored = F.max(F.struct("stored_at", "stored_reading")).alias("stored")
+    both = _in_time_ranges(current.unionByName(arriving.select(current.columns)))
+    return both.groupBy(*READING_KEY).agg(value, stored).select(*READING_KEY, "value.*", "stored.*")
 
 
 def _stored_values(readings: DataFrame) -> DataFrame:
     """The last loaded reading for each time."""
     own = {"stored_at": F.col("loaded_at"), "stored_reading": F.col("reading")}
-    return latest_readings(readings).withColumns({"from_file": F.lit(False), **own})
+    latest = latest_readings(_in_time_ranges(readings))
+    return latest.withColumns({"from_file": F.lit(False), **own})
 
 
 def _merge_new_loads(store: TableStore, readings: DataFrame) -> None:
@@ -194,7 +197,10 @@ def _merge_new_loads(store: TableStore, readings: DataFrame) -> None:
     new = materialize(store.without_stored(loads, APPLIED_LOADS, loads.columns))
     # The calendar limits the days of arrival.
     arriving = readings.join(F.broadcast(new), load_day == F.col("load_day"), "left_semi")
-    store.upsert(CURRENT_READINGS, _stored_values(arriving), _merge_readings)
+    if store.folders(CURRENT_READINGS):
+        store.upsert(CURRENT_READINGS, _stored_values(arriving), _merge_readings)
+    else:
+        store.append(CURRENT_READINGS, _stored_values(arriving))
     store.append(APPLIED_LOADS, new)
 
 

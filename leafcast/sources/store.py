@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +38,9 @@ class StoredTable:
     Partition names are few, never null and safe in a path: months, crops, parameters. In a table
     with a ``key``, an appended row takes the place of any earlier row with that key, without
     anything being rewritten. Files are sorted by ``order``, so that filters on it skip most pages.
+
+    A table is ``dealt`` if its writers bring each partition's rows in few tasks of even size
+    already. They are then written from where they are, without another shuffle.
     """
 
     name: str
@@ -45,6 +48,7 @@ class StoredTable:
     partition: Callable[[], Column] = lambda: F.lit("all")
     key: Sequence[str] = ()
     order: Sequence[str] = ()
+    dealt: bool = False
 
     @property
     def file_schema(self) -> str:
@@ -127,7 +131,7 @@ class TableStore:
         if small := [path for paths in scattered for path in self._small_ones(paths)]:
             for name, paths in folders.items():
                 folders[name] = [path for path in paths if path not in small]
-            self._add(table, self._scan(table, small))
+            self._add(replace(table, dealt=False), self._scan(table, small))
 
     def _add(self, table: StoredTable, rows: DataFrame) -> None:
         for partition, path in self._write(table, rows).items():
@@ -147,7 +151,7 @@ class TableStore:
             kept = self.read(table, reached).join(keys, keys.columns, "left_anti")
             for name in reached:
                 del self.folders(table)[name]
-            self._add(table, kept)
+            self._add(replace(table, dealt=False), kept)
 
     def replace(self, table: StoredTable, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions they fall in."""
@@ -170,8 +174,10 @@ class TableStore:
             rows = rows.withColumn(_VERSION, F.lit(version))
         conformed = rows.to(StructType.fromDDL(table.file_schema))
         placed = conformed.withColumn(_PARTITION, table.partition().cast("string"))
-        # Rebalancing gives a small partition one file and splits a crowded one over many tasks.
-        placed = placed.hint("rebalance", _PARTITION).sortWithinPartitions(_PARTITION, *table.order)
+        if not table.dealt:
+            # Rebalancing gives a small partition one file and splits a crowded one over many tasks.
+            placed = placed.hint("rebalance", _PARTITION)
+        placed = placed.sortWithinPartitions(_PARTITION, *table.order)
         placed.write.partitionBy(_PARTITION).parquet(f"{self.folder}/{path}")
         names = list_names(self.spark, f"{self.folder}/{path}/{_PARTITION}=*")
         return {name.partition("=")[2]: f"{path}/{name}" for name in names}
