@@ -73,18 +73,22 @@ def readings_in(
     return readings.where(strictly_inside(F.col("observed_at"), period))
 
 
-def latest_readings(readings: DataFrame) -> DataFrame:
-    """One row per station, parameter and time: the last loaded, then the greatest reading."""
-    return first_rows(readings, READING_KEY, [*map(F.desc, ["loaded_at", "reading", "quality"])], 1)
+def latest_readings(readings: DataFrame, day: str | None = None) -> DataFrame:
+    """One row per station, parameter and time: the last loaded, then the greatest reading.
+
+    If the column ``day`` holds their UTC day, readings partitioned by it are not shuffled again.
+    """
+    key = (day, *READING_KEY) if day else READING_KEY
+    return first_rows(readings, key, [*map(F.desc, ["loaded_at", "reading", "quality"])], 1)
 
 
-def station_days(readings: DataFrame) -> DataFrame:
+def station_days(readings: DataFrame, day: str | None = None) -> DataFrame:
     """Counts and ``day_min``, ``day_max``, ``day_mean``, ``day_sum`` per station and UTC day.
 
-    A day with only null readings sums to 0.
+    A day with only null readings sums to 0. ``day`` is as in ``latest_readings``.
     """
-    reading = F.col("reading")
-    return readings.groupBy(*STATION, F.to_date("observed_at").alias("obs_date")).agg(
+    reading, obs_date = F.col("reading"), F.col(day) if day else F.to_date("observed_at")
+    return readings.groupBy(*STATION, obs_date.alias("obs_date")).agg(
         F.count("*").alias("n_rows"),
         F.count(reading).alias("n_values"),
         *[aggregate_named(how, reading).alias(f"day_{how}") for how in WEATHER_AGGREGATES],

@@ -26,6 +26,7 @@ DAILY_WEATHER = StoredTable(
     day_min double, day_max double, day_mean double, day_sum double""",
     lambda: month_number(F.col("obs_date")),
     key=STATION_DAY,
+    dealt=True,
 )
 
 
@@ -57,7 +58,10 @@ def stream_daily_weather(
 
     def apply_batch(readings: DataFrame) -> None:
         arriving = readings.withColumn("obs_date", F.to_date("observed_at"))
-        days = station_days(latest_readings(arriving.unionByName(_of_same_days(store, arriving))))
+        known = arriving.unionByName(_of_same_days(store, arriving))
+        # This one shuffle serves the choice among corrections, the days and the monthly files.
+        known = known.repartitionByRange("obs_date", *STATION)
+        days = station_days(latest_readings(known, "obs_date"), "obs_date")
         store.append(DAILY_WEATHER, days.withColumnRenamed("n_rows", "n_times"))
         store.append(RECEIVED_READINGS, arriving)
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from leafcast.plans.ingest import archive_readings_upsert
+from leafcast.streaming.weather import stream_daily_weather
 from tests.support import write_tables
 
 N_READINGS = 3000
@@ -53,3 +54,8 @@ def test_readings_are_stored_after_one_shuffle(spark, readings_dir, write_plans)
     merged = archive_readings_upsert(spark, readings_dir).collect()
     assert sum(row["n_kept"] for row in merged) == N_READINGS
     assert _shuffles(write_plans["current_readings"]) == 1
+
+
+def test_daily_weather_is_stored_after_one_shuffle(spark, readings_dir, write_plans):
+    assert stream_daily_weather(spark, readings_dir).count() == N_READINGS
+    assert _shuffles(write_plans["daily_weather"]) == 1
