@@ -2,6 +2,8 @@
 
 import threading
 import time
+from itertools import pairwise
+from statistics import median
 
 import pytest
 from pyspark.ml.feature import SQLTransformer
@@ -66,3 +68,19 @@ def test_forests_on_chosen_features_are_limited_like_any_other(spark, fits, monk
     forest = trees.on_features(trees.random_forest(), [0])
     trees.cross_validate(_examples(spark, 3), {"forest": forest})
     assert [(sum(sizes), running) for sizes, running in fits] == [(200, 1)] * 3
+
+
+def test_a_large_forest_meets_like_rows_together_and_always_in_one_order(spark, monkeypatch):
+    orders = []
+
+    def note(_, rows):
+        orders.append([row["target"] for row in rows.collect()])
+
+    monkeypatch.setattr(RandomForestRegressor, "_fit", note)
+    monkeypatch.setattr(trees, "ORDERED_FROM_ROWS", 1000, raising=False)
+    examples = _examples(spark, 11)
+    for _ in range(2):
+        trees.fit_without_fold(examples, trees.random_forest())
+    first, second = orders
+    assert first == second and sorted(first) == [n for n in range(1100) if n % 11]
+    assert median(abs(one - other) for one, other in pairwise(first)) < 1100 / 16
