@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from leafcast.domain import SITE
+from leafcast.domain import DAY, SITE
 from leafcast.operators.cell_tree import CELL, build_tree, with_cells_in_reach, with_home_cell
 from leafcast.operators.frames import broadcast_if_small, first_rows
 from leafcast.runtime import fan_out, materialize
@@ -27,6 +27,9 @@ from leafcast.runtime import fan_out, materialize
 # The most points, and about the most queries, that one task holds at a time.
 CELL_SIZE = 50_000
 
+# In a search among recent points, the day on which a point was observed.
+SEEN_ON = "seen_on"
+
 # Up to this many distances are cheaper to measure than to rule out.
 _FEW_DISTANCES = 8192
 
@@ -73,12 +76,14 @@ def _closest(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarra
     return numbers, distances
 
 
-def _search_cells(queries: DataFrame, points: DataFrame, cell: Sequence[str], k: int) -> DataFrame:
+def _search_cells(
+    queries: DataFrame, points: DataFrame, cell: Sequence[str], k: int, days_back: int | None
+) -> DataFrame:
     """Add to each query the ``nearest`` among the points that agree with it in ``cell``."""
     details = [name for name in points.columns if name not in (*cell, *SITE)]
 
-    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        offered, size = offered.sort_by([(n, "ascending") for n in details]), min(k, len(offered))
+    def answer(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        size = min(k, len(offered))
         positions = [np.column_stack(side.select(SITE).columns) for side in (asking, offered)]
         numbers, distances = _closest(*positions, size)
         fields = [offered[name].combine_chunks().take(numbers.ravel()) for name in details]
@@ -86,6 +91,17 @@ def _search_cells(queries: DataFrame, points: DataFrame, cell: Sequence[str], k:
         starts = size * np.arange(len(asking) + 1)
         return asking.append_column("nearest", pa.ListArray.from_arrays(starts, hits))
 
+    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        offered = offered.sort_by([(name, "ascending") for name in details])
+        if days_back is None or not len(asking):
+            return answer(asking, offered)
+        asked, seen = asking[DAY].to_numpy(), offered[SEEN_ON].to_numpy()
+        answers = []
+        for day in np.unique(asked):
+            recent = offered.filter((seen <= day) & (seen >= day - np.timedelta64(days_back, "D")))
+            answers.append(answer(asking.filter(asked == day), recent))
+        return pa.concat_tables(answers)
+
     hit = StructType([StructField("distance", DoubleType()), *points.select(details).schema])
     schema = StructType([*queries.schema, StructField("nearest", ArrayType(hit.toNullable()))])
     # Both sides may stem from one table; fresh column names keep Spark from mixing them up.
@@ -94,7 +110,12 @@ def _search_cells(queries: DataFrame, points: DataFrame, cell: Sequence[str], k:
 
 
 def _search_salted(
-    queries: DataFrame, points: DataFrame, cell: Sequence[str], k: int, cell_size: int
+    queries: DataFrame,
+    points: DataFrame,
+    cell: Sequence[str],
+    k: int,
+    cell_size: int,
+    days_back: int | None,
 ) -> DataFrame:
     """``_search_cells`` with a copy of each cell for every ``cell_size`` of its queries."""
     queries, n_copies = materialize(queries), F.ceil(F.count("*") / cell_size).alias("_copies")
@@ -103,17 +124,27 @@ def _search_salted(
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_copies") - 1))
     asking = queries.join(demand, cell).withColumn("_salt", one_salt)
     offered = points.join(demand, cell).withColumn("_salt", every_salt).drop("_copies")
-    return _search_cells(asking, offered, [*cell, "_salt"], k).drop("_copies", "_salt")
+    return _search_cells(asking, offered, [*cell, "_salt"], k, days_back).drop("_copies", "_salt")
 
 
 def _search_tree(
-    queries: DataFrame, points: DataFrame, by: Sequence[str], k: int, reach: float, cell_size: int
+    queries: DataFrame,
+    points: DataFrame,
+    by: Sequence[str],
+    k: int,
+    reach: float,
+    cell_size: int,
+    days_back: int | None,
 ) -> DataFrame:
-    place = [*by, *SITE]
-    # Of many points at one position only the first k can ever be chosen.
-    contenders = first_rows(points, place, [n for n in points.columns if n not in place], k)
-    tree = build_tree(contenders, by, max(cell_size, k))
-    search = partial(_search_salted, points=tree.points, cell=[*by, CELL], k=k, cell_size=cell_size)
+    place = spot = [*by, *SITE]
+    details = [name for name in points.columns if name not in place]
+    if days_back is not None:
+        place, spot = [*place, DAY], [*spot, SEEN_ON]
+    # Of many points at one position, and of one day, only the first k can ever be chosen.
+    contenders, days_per_group = first_rows(points, spot, details, k), 2 * (days_back or 0) + 1
+    tree = build_tree(contenders, by, max(cell_size, k * days_per_group))
+    limits = {"k": k, "cell_size": cell_size, "days_back": days_back}
+    search = partial(_search_salted, points=tree.points, cell=[*by, CELL], **limits)
 
     at_home = materialize(search(with_home_cell(queries, tree, by, k)))
     own_reach = F.least(F.get("nearest.distance", k - 1), F.lit(reach)).alias("_reach")
@@ -137,6 +168,7 @@ def nearest_points(
     k: int,
     within: float | None = None,
     cell_size: int = CELL_SIZE,
+    days_back: int | None = None,
 ) -> DataFrame:
     """For each query, the ``k`` nearest points of its group, strictly nearer than ``within``.
 
@@ -144,13 +176,22 @@ def nearest_points(
     those. The points' other columns are their details, which break ties in their column order.
     The result has the queries that find a point, with ``nearest``: an array of records of
     ``distance`` and the details, nearest first.
+
+    With ``days_back``, queries are also told apart by their day, and find only points ``seen_on``
+    that day or up to so many days before. The queries of ``days_back`` + 1 days in a row then share
+    their cells, so that a point is copied twice at most and not once for every day.
     """
     reach = math.inf if within is None else float(within)
     queries, points = (side.where(F.hypot(*SITE) < math.inf) for side in (queries, points))
+    if days_back is not None:
+        days = [F.col(DAY), F.col(SEEN_ON), F.date_add(SEEN_ON, days_back)]
+        own, first, last = (F.floor(F.unix_date(day) / (days_back + 1)) for day in days)
+        queries, by = queries.dropna(subset=DAY).withColumn("_span", own), [*by, "_span"]
+        points = points.withColumn("_span", F.explode(F.sequence(first, last)))
     if _largest_group(queries, points, by) <= cell_size:
-        found = _search_cells(queries, points, by, k)
+        found = _search_cells(queries, points, by, k, days_back)
     else:
-        found = _search_tree(queries, points, by, k, reach, cell_size)
+        found = _search_tree(queries, points, by, k, reach, cell_size, days_back)
     if within is not None:
         found = found.withColumn("nearest", F.filter("nearest", lambda hit: hit.distance < reach))
-    return found.where(F.size("nearest") > 0)
+    return found.where(F.size("nearest") > 0).drop("_span")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leafcast.domain import DAY, SERIES, SITE
 from leafcast.operators.frames import first_rows, lookup
-from leafcast.operators.nearest import CELL_SIZE, nearest_points
+from leafcast.operators.nearest import CELL_SIZE, SEEN_ON, nearest_points
 from leafcast.runtime import materialize
 
 
@@ -26,12 +26,9 @@ def with_recent_neighbours(
     # Beyond the first k + 1 series at a site on a day, none can be anybody's neighbour.
     seen = observations.select(*place, SERIES, value)
     contenders = materialize(first_rows(seen, place, [SERIES], k + 1))
-    seen_on = F.col("seen_on")
-    points = contenders.withColumnRenamed(DAY, "seen_on").withColumn(
-        DAY, F.explode(F.array(*[F.date_add(seen_on, lag) for lag in range(days_back + 1)]))
-    )
-    queries = contenders.select(*place).distinct()
-    found = nearest_points(queries, points, [DAY], k + days_back + 1, cell_size=cell_size)
+    points = contenders.withColumnRenamed(DAY, SEEN_ON)
+    queries, places = contenders.select(*place).distinct(), k + days_back + 1
+    found = nearest_points(queries, points, [], places, cell_size=cell_size, days_back=days_back)
     others = F.filter("nearest", lambda other: other[SERIES] != F.col(SERIES))
     return lookup(observations, found, place).select(
         *observations.columns, F.slice(others, 1, k).alias("neighbours")

@@ -8,6 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from leafcast.operators import nearest as searching
 from leafcast.operators.nearest import nearest_points
 from leafcast.operators.neighbours import with_recent_neighbours
 
@@ -89,3 +90,21 @@ def test_neighbours_at_a_crowded_site_and_of_daily_series(spark):
             if other[0] != series_id and 0 <= (day - other[1]).days <= 7
         ]
         assert list(map(tuple, neighbours or [])) == sorted(candidates)[:3]
+
+
+def test_an_observation_is_not_copied_for_every_day_on_which_it_counts(spark, monkeypatch):
+    offered, search = [], searching._search_cells
+
+    def note(queries, points, *limits):
+        offered.append(points.count())
+        return search(queries, points, *limits)
+
+    monkeypatch.setattr(searching, "_search_cells", note)
+    observations = [(n, date(2021, 5, 1) + timedelta(days=n), 1.0 * n, 0.0, 1.0) for n in range(40)]
+    schema = "series_id bigint, graderingsdatum date, northing double, easting double, varde double"
+
+    result = with_recent_neighbours(spark.createDataFrame(observations, schema), "varde", 9, 7)
+
+    found = dict(result.select("series_id", "neighbours.series_id").collect())
+    assert found == {n: list(range(max(0, n - 7), n))[::-1] for n in range(40)}
+    assert 0 < sum(offered) <= 2 * len(observations)
