@@ -58,7 +58,9 @@ def latest_visits(gradings: DataFrame) -> DataFrame:
         return F.when(F.col("groda").isin(crops), F.coalesce(graded, F.lit(0.0))).alias(column)
 
     position = F.struct("record_pos", "visit_pos", "grading_pos")
-    answers = gradings.groupBy(*_VISIT_KEY, "skadegorare", *_FETCH).agg(
+    # One shuffle of the narrow gradings serves all three groupings within a visit.
+    dealt = gradings.repartition(*VISIT)
+    answers = dealt.groupBy(*_VISIT_KEY, "skadegorare", *_FETCH).agg(
         F.avg("stage").alias("stage"),
         first_known(F.col("varde"), position).alias("varde"),
         *map(claim, ATTRIBUTES),

@@ -104,7 +104,8 @@ def _station_blocks(readings: DataFrame, measures: Sequence[Measure]) -> DataFra
 
     def daily(how: str) -> Column:
         reading = F.coalesce("reading", F.lit(0.0)) if how == "sum" else F.col("reading")
-        by_day = [F.when(F.col("at") == at, reading) for at in range(_BLOCK_DAYS)]
+        is_used = F.col("param_key").isin([m.param_key for m in measures if m.aggregate == how])
+        by_day = [F.when((F.col("at") == at) & is_used, reading) for at in range(_BLOCK_DAYS)]
         return F.array(*[F.call_function(how, value) for value in by_day]).alias(how)
 
     def if_own(measure: Measure) -> Column:
@@ -133,7 +134,7 @@ def site_weather(
 
     ``spans`` asks for sites from a ``first_day`` to a ``last_day``; a few days around them come
     along. ``n_MEASURE`` counts the stations that had a value; a silent one is not replaced. Days
-    far from any reading are left out. Readings of other stations are dropped at the scan.
+    far from any reading are left out. Readings of other stations or days are dropped at the scan.
     """
     param_keys = [measure.param_key for measure in measures]
     blocks = F.explode(F.sequence(_block("first_day"), _block("last_day"))).alias("block")
@@ -143,7 +144,9 @@ def site_weather(
     linked = broadcast_if_small(links.select(*STATION).distinct())
     wanted = readings_in(readings, period, param_keys).join(linked, list(STATION), "left_semi")
     needed = fan_out(links, SITE).select(*SITE, *STATION, F.explode("blocks").alias("block"))
-    reported = _station_blocks(wanted, measures)
+    # The calendar limits the blocks.
+    asked = [block for (block,) in links.select(F.explode("blocks")).distinct().collect()]
+    reported = _station_blocks(wanted.where(_block(F.to_date("observed_at")).isin(asked)), measures)
     delivered = fan_out(lookup(needed, reported, [*STATION, "block"], "inner"), SITE)
     figures = []
     for measure in measures:

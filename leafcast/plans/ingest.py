@@ -32,6 +32,9 @@ from leafcast.sources.tables import load_table
 
 GRADING_STORE, ARCHIVE_STORE, READING_STORE = "grading_store", "archive_store", "reading_store"
 
+# A task sorts this many readings twice in about 150 MB of memory.
+READINGS_PER_TASK = 500_000
+
 _GRADING = """response_id bigint, record_pos int, visit_pos int, grading_pos int, groda string,
     sortnamn string, skordear int, northing double, easting double, graderingsdatum date,
     stage double, skadegorare string, matmetod string, varde double"""
@@ -166,7 +169,13 @@ def station_archive_ingest(
 
 
 def _in_time_ranges(readings: DataFrame) -> DataFrame:
-    """Deal out readings so that one shuffle serves both grouping by key and writing by month."""
+    """Deal out readings so that one shuffle serves both grouping by key and writing by month.
+
+    More readings get more tasks, not larger ones, so that sorting them needs no disk.
+    """
+    tasks = -(-readings.count() // READINGS_PER_TASK)
+    if tasks > int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return readings.repartitionByRange(tasks, "observed_at", *STATION)
     return readings.repartitionByRange("observed_at", *STATION)
 
 

@@ -5,9 +5,12 @@ from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from io import StringIO
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from leafcast.operators.downloads import latest_visits, modelled_gradings
+from leafcast.plans import ingest
 from leafcast.plans.ingest import archive_readings_upsert
 from leafcast.streaming.weather import stream_daily_weather
 from tests.support import write_tables
@@ -59,3 +62,17 @@ def test_readings_are_stored_after_one_shuffle(spark, readings_dir, write_plans)
 def test_daily_weather_is_stored_after_one_shuffle(spark, readings_dir, write_plans):
     assert stream_daily_weather(spark, readings_dir).count() == N_READINGS
     assert _shuffles(write_plans["daily_weather"]) == 1
+
+
+def test_more_readings_are_sorted_in_more_tasks(spark, readings_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "READINGS_PER_TASK", 200, raising=False)
+    archive_readings_upsert(spark, readings_dir, tmp_path)
+    files = (tmp_path / "reading_store" / "current_readings").rglob("*.parquet")
+    sizes = [pq.read_metadata(file).num_rows for file in files]
+    assert sum(sizes) == N_READINGS and max(sizes) < 300
+
+
+def test_gradings_are_shuffled_once_on_their_way_to_visits(spark, capsys):
+    gradings = modelled_gradings(spark.createDataFrame([], ingest.LOADED_GRADINGS.schema))
+    latest_visits(gradings).explain()
+    assert len(re.findall(r"\bExchange .*\bgraderingsdatum#", capsys.readouterr().out)) == 1
