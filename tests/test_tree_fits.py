@@ -84,3 +84,9 @@ def test_a_large_forest_meets_like_rows_together_and_always_in_one_order(spark,
     first, second = orders
     assert first == second and sorted(first) == [n for n in range(1100) if n % 11]
     assert median(abs(one - other) for one, other in pairwise(first)) < 1100 / 16
+
+
+def test_only_the_named_folds_models_forecast_their_own_training_rows(spark, fits):
+    forest = {"forest": trees.random_forest()}
+    forecasts = trees.cross_validate(_examples(spark, 3), forest, everywhere=[0])
+    assert dict(forecasts.groupBy("left_out").count().collect()) == {0: 300, 1: 100, 2: 100}
