@@ -90,3 +90,31 @@ def test_only_the_named_folds_models_forecast_their_own_training_rows(spark, fit
     forest = {"forest": trees.random_forest()}
     forecasts = trees.cross_validate(_examples(spark, 3), forest, everywhere=[0])
     assert dict(forecasts.groupBy("left_out").count().collect()) == {0: 300, 1: 100, 2: 100}
+
+
+def _boost_only_together(monkeypatch, n_fits):
+    """Make each boosted fit wait until ``n_fits`` run, and note its number of rows."""
+    together, sizes = threading.Barrier(n_fits, timeout=60), []
+
+    def note(_, rows):
+        together.wait()
+        sizes.append(rows.count())
+        return SQLTransformer(statement="SELECT *, 0D AS prediction FROM __THIS__")
+
+    monkeypatch.setattr(GBTRegressor, "_fit", note)
+    return sizes
+
+
+def test_boosted_fits_of_just_over_one_wave_run_side_by_side(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(trees, "ROWS_PER_TASK", -(-100 // (3 * cores // 2)))
+    sizes = _boost_only_together(monkeypatch, 2)
+    trees.cross_validate(_examples(spark, 2), {"boost": trees.boosted_trees()}, pooled=True)
+    assert sizes == [100, 100]
+
+
+def test_boosted_fits_that_fill_the_cluster_run_one_at_a_time(spark, fits, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(trees, "ROWS_PER_TASK", max(1, 100 // cores))
+    trees.cross_validate(_examples(spark, 3), {"boost": trees.boosted_trees()})
+    assert [(sum(sizes), running) for sizes, running in fits] == [(200, 1)] * 3
