@@ -118,3 +118,20 @@ def test_boosted_fits_that_fill_the_cluster_run_one_at_a_time(spark, fits, monke
     monkeypatch.setattr(trees, "ROWS_PER_TASK", max(1, 100 // cores))
     trees.cross_validate(_examples(spark, 3), {"boost": trees.boosted_trees()})
     assert [(sum(sizes), running) for sizes, running in fits] == [(200, 1)] * 3
+
+
+def test_a_fit_among_many_data_sets_reads_only_its_own(spark):
+    reads, number = spark.sparkContext.accumulator(0), F.col("series_id") % 3
+
+    def count_read():
+        reads.add(1)
+        return True
+
+    rows = _examples(spark, 2).rows.withColumn("target", number.cast("double"))
+    examples = Examples(rows, F.col("features"), F.col("fold_no"), number)
+    examples.rows = examples.rows.where(F.udf(count_read, "boolean").asNondeterministic()())
+    forecasts = trees.cross_validate(examples, {"tree": trees.decision_tree()}).collect()
+    assert sorted((row["series_id"], row["predicted"]) for row in forecasts) == [
+        (n, n % 3) for n in range(200)
+    ]
+    assert reads.value <= 3 * 200
