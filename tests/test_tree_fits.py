@@ -135,3 +135,24 @@ def test_a_fit_among_many_data_sets_reads_only_its_own(spark):
         (n, n % 3) for n in range(200)
     ]
     assert reads.value <= 3 * 200
+
+
+@pytest.fixture
+def vectors_built(spark, monkeypatch):
+    """How often a row's features have been turned into a vector."""
+    built, to_vector = spark.sparkContext.accumulator(0), trees.array_to_vector
+
+    def count(features):
+        built.add(1)
+        return features
+
+    counted = F.udf(count, "array<double>")
+    monkeypatch.setattr(trees, "array_to_vector", lambda column: to_vector(counted(column)))
+    return built
+
+
+def test_each_fold_builds_a_rows_vector_once(spark, vectors_built, monkeypatch):
+    monkeypatch.setattr(trees, "ROWS_PER_TASK", 20)
+    boost = {"boost": trees.boosted_trees({"maxIter": 2})}
+    assert trees.cross_validate(_examples(spark, 2), boost).count() == 200
+    assert vectors_built.value == 2 * 200
